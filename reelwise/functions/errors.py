@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 SIGNIFICANT_ERROR = 1.5
 
 VERDICT_COUNTS = ("false_positives", "false_negatives", "true_positives")
+ERROR_REPORT = (
+    "n_predictions",
+    "sum_error",
+    "mae",
+    "rmse",
+    "significant_errors",
+    *VERDICT_COUNTS,
+    "accuracy",
+)
 
 
 def abs_error(prediction: str = "prediction") -> Column:
@@ -40,13 +49,15 @@ def error_figure(name: str, prediction: str = "prediction", weight: str = "1") -
     predicted = rows_where(f"{prediction} IS NOT NULL")
     close = rows_where(f"abs({miss}) <= {SIGNIFICANT_ERROR}")
     total_error = f"sum({weight} * abs({miss}))"
+    total_squared = f"sum({weight} * {miss} * {miss})"
     figures = {
         "n_rows": rows_where("true"),
         "n_predictions": predicted,
         "n_dropped": rows_where(f"{prediction} IS NULL"),
         "sum_error": f"coalesce({total_error}, 0)",
+        "sum_squared_error": f"coalesce({total_squared}, 0)",
         "mae": f"try_divide({total_error}, {predicted})",
-        "rmse": f"sqrt(try_divide(sum({weight} * {miss} * {miss}), {predicted}))",
+        "rmse": f"sqrt(try_divide({total_squared}, {predicted}))",
         "significant_errors": rows_where(f"abs({miss}) > {SIGNIFICANT_ERROR}"),
         "false_positives": rows_where(f"{miss} > {SIGNIFICANT_ERROR}"),
         "false_negatives": rows_where(f"{miss} < -{SIGNIFICANT_ERROR}"),
@@ -59,8 +70,3 @@ def error_figure(name: str, prediction: str = "prediction", weight: str = "1") -
 def error_figures(*names: str, weight: str = "1") -> list[Column]:
     """Several figures of ``error_figure`` for the column ``prediction``, each under its name."""
     return [error_figure(name, weight=weight).alias(name) for name in names]
-
-
-def better_model() -> Column:
-    """``ALS`` if ``als_rmse`` is below ``knn_rmse``, else ``KNN``."""
-    return F.when(F.col("als_rmse") < F.col("knn_rmse"), "ALS").otherwise("KNN")

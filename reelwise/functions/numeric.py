@@ -9,34 +9,37 @@ from pyspark.sql import functions as F
 # which a cluster adds up a sum cannot decide a ranking.
 RANKING_SCALE = 1e9
 
+# A spelled-out sum is three times as fast as ``aggregate``, but a longer one would not compile.
+_MAX_SPELLED_OUT = 64
+
 
 def rounded(value: str) -> Column:
-    """``value`` at nine decimals. ``round`` would build a BigDecimal for every row."""
-    return F.rint(F.col(value) * RANKING_SCALE) / RANKING_SCALE
+    """``value`` at nine decimals. ``F.round`` would build a BigDecimal for every row."""
+    return F.expr(f"rint({value} * {RANKING_SCALE}D) / {RANKING_SCALE}D")
 
 
 def weighted_mean(value: str, weight: str) -> Column:
     """The aggregate mean of ``value`` by ``weight``; null if the weights sum to 0."""
-    return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
-
+    return F.expr(f"try_divide(sum({value} * {weight}), sum({weight}))")
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns, in double precision and from left to right.
 
-    The sum is spelled out because ``aggregate`` and ``zip_with`` are not code-generated.
-    """
-    terms = (f"double({left}[{index}]) * double({right}[{index}])" for index in range(length))
-    return F.expr(" + ".join(terms) or "double(NULL)")
+def dot(left: str, right: str, length: int | None = None) -> Column:
+    """The dot product of two arrays, in double precision and from left to right."""
+    if not length or length > _MAX_SPELLED_OUT:
+        products = f"zip_with({left}, {right}, (x, y) -> double(x) * y)"
+        return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
+    terms = (f"double(get({left}, {axis})) * get({right}, {axis})" for axis in range(length))
+    return F.expr(" + ".join(terms))
 
 
 def norm(vector: str) -> Column:
     """The Euclidean length of an array column."""
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * double(x)))")
+    return F.expr(f"sqrt(aggregate({vector}, 0D, (total, x) -> total + double(x) * x))")
 
 
 def is_zero(vector: str) -> Column:
     """Every number in the array column is 0."""
-    return (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
+    return F.expr(f"array_max({vector}) = 0 AND array_min({vector}) = 0")
 
 
 def hash_bucket(count: Column | int, *columns: Column | str) -> Column:

@@ -8,6 +8,8 @@ MAX_RATING = 5.0
 
 PAIR = ["user_id", "movie_id"]
 
+FAULTS = ("missing_id", "missing_rating", "unrated", "out_of_range", "unlisted_movie")
+
 
 def has_ids() -> Column:
     """The row names both a user and a movie."""
@@ -30,7 +32,7 @@ def is_rating_or_withdrawal() -> Column:
 
 
 def fault(is_listed: Column) -> Column:
-    """The first reason why the row cannot be used, or null if there is none."""
+    """The first of ``FAULTS`` that applies to the row, or null if it can be used."""
     rating = F.col("rating")
     return (
         F.when(~has_ids(), "missing_id")

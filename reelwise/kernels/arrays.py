@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and numpy matrices."""
+"""Conversions between Arrow list columns and numpy arrays, and numbering within runs."""
 
 from __future__ import annotations
 
@@ -21,3 +21,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The length of each list; 0 for null."""
     return np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
+
+
+def position_in_run(ascending: np.ndarray) -> np.ndarray:
+    """For each value of a sorted array, the number of equal values before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

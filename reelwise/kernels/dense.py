@@ -4,47 +4,60 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelwise.kernels.arrays import list_lengths, to_matrix
+from reelwise.kernels.arrays import list_lengths, position_in_run, to_matrix
+
+WINNERS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "place": pa.int64(),
+        "item_id": pa.int64(),
+        "score": pa.float64(),
+        "wanted": pa.int64(),
+    }
+)
 
 _SCORES_AT_ONCE = 1_000_000
-_RESULT = pa.schema({"query_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
+_TINY = 1e-100
 
 
 def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.Table:
     """Each probe's ``wanted`` best items that are not ``barred`` and may reach its ``floor``.
 
     Ties go to the smaller item id. With a ``scale``, scores are compared in steps of 1 / scale.
+    A product in single precision finds the contenders, which are then scored exactly.
     """
     if not probes.num_rows or not items.num_rows:
-        return _RESULT.empty_table()
-    items = items.sort_by("item_id")
-    item_ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"])
-    longest = np.linalg.norm(vectors, axis=1).max()
+        return WINNERS.empty_table()
+    reach = (probes["wanted"].to_numpy() + list_lengths(probes["barred"])).max()
+    item_ids, vectors = _first_copies(items.sort_by("item_id"), reach)
+    longest = max(np.linalg.norm(vectors, axis=1).max(), _TINY)
+    shrunk = np.ascontiguousarray(vectors.T / longest, dtype=np.float32)
+    slack = 4 * (len(shrunk) + 2) * np.finfo(np.float32).eps
+
     found = []
     for batch in probes.to_batches(max(1, _SCORES_AT_ONCE // len(item_ids))):
-        queries = to_matrix(batch["features"])
-        wanted = np.minimum(batch["wanted"].to_numpy(), len(item_ids))
-        rows = np.arange(len(queries))
-
-        scores = queries @ vectors.T
-        # A zero query ties on every item; letting ids decide here keeps its shortlist short.
-        scores[~queries.any(axis=1)] = -np.arange(len(item_ids))
-        barred = np.searchsorted(item_ids, batch["barred"].flatten().to_numpy())
-        scores[np.repeat(rows, list_lengths(batch["barred"])), barred] = -np.inf
-
-        last_wanted = np.partition(scores, np.unique(-wanted), axis=1)[rows, -wanted]
-        slack = 1e-12 * longest * np.linalg.norm(queries, axis=1) + (2 / scale if scale else 0)
-        cutoff = np.maximum(last_wanted, batch["floor"].to_numpy()) - slack
-        row, column = np.nonzero(scores >= np.nan_to_num(cutoff)[:, None])
-
-        # A matrix product adds in no fixed order, which would break ties between equal vectors.
-        exact = sum(left[row] * right[column] for left, right in zip(queries.T, vectors.T))
+        queries, wanted = to_matrix(batch["features"]), batch["wanted"].to_numpy()
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), _TINY)
+        rough = (queries / lengths[:, None]).astype(np.float32) @ shrunk
+        # A zero query ties on every item; letting ids decide here leaves it few contenders.
+        rough[~queries.any(axis=1)] = np.linspace(1, 0, len(item_ids))
+        rough[_barred_cells(batch["barred"], item_ids)] = -np.inf
+
+        units = lengths * longest
+        cutoff = np.maximum(_reached_by(rough, wanted), batch["floor"].to_numpy() / units)
+        cutoff = np.clip(cutoff - slack - (2 / scale if scale else 0) / units, -2, 2)
+        contenders = np.flatnonzero(rough >= cutoff.astype(np.float32)[:, None])
+        row, column = np.divmod(contenders, len(item_ids))
+
+        # Adding from left to right gives equal vectors equal scores, in whichever tile they lie.
+        exact = (queries[row] * vectors[column]).cumsum(axis=1)[:, -1]
         order = np.lexsort((column, -(np.rint(exact * scale) if scale else exact), row))
-        kept = order[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
-        query_ids = batch["query_id"].to_numpy()[row[kept]]
-        found.append(pa.record_batch([query_ids, item_ids[column[kept]], exact[kept]], _RESULT))
-    return pa.Table.from_batches(found, _RESULT)
+        query_ids, places = batch["query_id"].to_numpy()[row], position_in_run(row) + 1
+        columns = [query_ids, places, item_ids[column[order]], exact[order], wanted[row]]
+        found.append(pa.record_batch(columns, WINNERS).filter(places <= wanted[row]))
+    return pa.Table.from_batches(found, WINNERS).combine_chunks()
 
 
 def score_bound(queries: np.ndarray, low: np.ndarray, high: np.ndarray, radius: float) -> np.ndarray:
@@ -59,3 +72,28 @@ def score_bound(queries: np.ndarray, low: np.ndarray, high: np.ndarray, radius:
     scaled = queries * (radius / lengths)[:, None]
     gap = scaled - np.clip(scaled, low, high)
     return lengths * (radius * (1 + 1e-12) - np.einsum("ij,ij->i", gap, gap) / (2 * radius))
+
+
+def _first_copies(items: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of the items; of equal vectors, only the first ``reach`` can be listed."""
+    ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"])
+    _, original = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    by_original = np.argsort(original, kind="stable")
+    kept = np.sort(by_original[position_in_run(original[by_original]) < reach])
+    return ids[kept], vectors[kept]
+
+
+def _barred_cells(barred: pa.Array, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.repeat(np.arange(len(barred)), list_lengths(barred))
+    ids = pc.list_flatten(barred).to_numpy()
+    columns = np.searchsorted(item_ids, ids).clip(max=len(item_ids) - 1)
+    is_present = item_ids[columns] == ids
+    return rows[is_present], columns[is_present]
+
+
+def _reached_by(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row, a score that ``counts`` of its scores reach: that many group maxima do."""
+    n_rows, n_columns = scores.shape
+    groups = min(n_columns, max(128, 2 * int(counts.max())))
+    maxima = scores[:, : n_columns - n_columns % groups].reshape(n_rows, -1, groups).max(axis=1)
+    return np.sort(maxima, axis=1)[np.arange(n_rows), -np.minimum(counts, groups)]

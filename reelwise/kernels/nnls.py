@@ -1,57 +1,73 @@
-"""Non-negative ridge regressions, many at a time.
-
-A regression is held as its *moments*: the weighted sum of z z' over its rows, where z is the row's
-inputs followed by its target. Moments of parts add up, and they also give the error of any answer.
-"""
+"""Non-negative ridge regressions, many at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-10
 _FULL_EXCHANGES = 3
 _MAX_STEPS = 10_000
 
 
-def moments_of_runs(rows: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The moments of each run of ``rows`` that begins at one of ``starts``."""
-    runs = np.split(rows * np.sqrt(weights)[:, None], starts[1:])
-    return np.stack([run.T @ run for run in runs])
-
+def solve_nonnegative(
+    inputs: np.ndarray, targets: np.ndarray, ridges: np.ndarray, prior: np.ndarray | None = None
+) -> np.ndarray:
+    """For each matrix A, its t and its ridge, the x >= 0 minimising |Ax - t|^2 + ridge |x|^2.
 
-def squared_errors(moments: np.ndarray, solutions: np.ndarray) -> np.ndarray:
-    """The weighted sum of squared errors of each regression under its solution."""
-    extended = np.column_stack([solutions, np.full(len(solutions), -1.0)])
-    return np.maximum(np.einsum("ni,nij,nj->n", extended, moments, extended), 0.0)
+    A matrix ``prior`` P adds x'Px to every loss.
+    """
+    _, n_rows, rank = inputs.shape
+    pulls = np.vecmat(targets, inputs)
+    if n_rows < rank and prior is None:
+        return _pivot(_solve_by_rows, pulls > 0, inputs, targets, ridges)
+    grams = inputs.mT @ inputs + (0.0 if prior is None else prior)
+    return _pivot(_solve_by_columns, pulls > 0, grams, pulls, ridges)
 
 
-def solve_nonnegative(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each positive definite G and its b, the x >= 0 that minimises x'Gx - 2b'x.
+def _pivot(solve: Callable[..., np.ndarray], free: np.ndarray, *problems: np.ndarray) -> np.ndarray:
+    """Block principal pivoting (Kim and Park, 2011).
 
-    Block principal pivoting (Kim and Park, 2011): solve for the variables taken to be positive,
-    exchange those that break an optimality condition, and repeat. A problem that stops improving
-    exchanges one variable at a time, which cannot cycle.
+    ``solve`` gives the value of each ``free`` variable, and for the others how much they would
+    like to grow. Variables on the wrong side of 0 are exchanged until there are none. A problem
+    that stops improving exchanges one at a time, which cannot cycle.
     """
-    count, size = targets.shape
-    solutions = np.zeros((count, size))
-    unsolved = np.arange(count)
-    free = targets > 0
-    fewest = np.full(count, size + 1)
-    credit = np.full(count, _FULL_EXCHANGES)
+    solutions = np.zeros(free.shape)
+    unsolved = np.arange(len(free))
+    fewest = np.full(len(free), free.shape[1] + 1)
+    credit = np.full(len(free), _FULL_EXCHANGES)
     for _ in range(_MAX_STEPS):
-        system = np.where(free[:, :, None] & free[:, None, :], grams, np.eye(size))
-        trial = np.linalg.solve(system, (targets * free)[:, :, None])
-        slope = ((grams @ trial)[:, :, 0] - targets) / np.diagonal(grams, axis1=1, axis2=2)
-        solutions[unsolved] = np.maximum(trial[:, :, 0], 0.0)
-
-        broken = np.where(free, trial[:, :, 0], slope) < -_TOLERANCE
-        n_broken = broken.sum(axis=1)
-        if not n_broken.any():
+        trial = solve(free, *problems)
+        solutions[unsolved] = np.maximum(trial, 0.0) * free
+        wrong = np.where(free, trial, -trial) < -_TOLERANCE
+        n_wrong = wrong.sum(axis=1)
+        if not n_wrong.any():
             return solutions
-        credit = np.where(n_broken < fewest, _FULL_EXCHANGES, credit - 1)
-        fewest = np.minimum(fewest, n_broken)
-        free ^= broken & ((credit >= 0)[:, None] | (broken.cumsum(axis=1) == 1))
-        unsolved, grams, targets, free, fewest, credit = (
-            values[n_broken > 0] for values in (unsolved, grams, targets, free, fewest, credit)
-        )
+        credit = np.where(n_wrong < fewest, _FULL_EXCHANGES, credit - 1)
+        fewest = np.minimum(fewest, n_wrong)
+        free ^= wrong & ((credit >= 0)[:, None] | (wrong.cumsum(axis=1) == 1))
+        left = np.flatnonzero(n_wrong)
+        unsolved, free, fewest, credit = unsolved[left], free[left], fewest[left], credit[left]
+        problems = tuple(part[left] for part in problems)
     raise ArithmeticError("Non-negative least squares did not converge; raise the regularisation.")
+
+
+def _solve_by_columns(
+    free: np.ndarray, grams: np.ndarray, pulls: np.ndarray, ridges: np.ndarray
+) -> np.ndarray:
+    """The normal equations. With the other columns zeroed, their rows yield the slopes."""
+    return _solve_ridge(grams * free[:, None, :].astype(float), pulls, ridges)
+
+
+def _solve_by_rows(
+    free: np.ndarray, inputs: np.ndarray, targets: np.ndarray, ridges: np.ndarray
+) -> np.ndarray:
+    """The same answer from one equation per row, which is far less work for a short history."""
+    kernels = (inputs * free[:, None, :].astype(float)) @ inputs.mT
+    return np.vecmat(_solve_ridge(kernels, targets, ridges), inputs)
+
+
+def _solve_ridge(systems: np.ndarray, sides: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    np.einsum("nii->ni", systems)[:] += ridges[:, None]
+    return np.linalg.solve(systems, sides[:, :, None])[:, :, 0]

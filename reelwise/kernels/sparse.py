@@ -7,57 +7,89 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from reelwise.kernels.arrays import list_lengths, to_matrix
+from reelwise.kernels.arrays import list_lengths, position_in_run, to_matrix
+
+MATCHES = pa.schema(
+    {"id": pa.int64(), "neighbor_id": pa.int64(), "similarity": pa.float64(), "shared": pa.int64()}
+)
+
+_PRODUCTS_AT_ONCE = 50_000
+_SLOTS = 4_000_000
 
 
 @dataclass(frozen=True)
-class _Entries:
-    """The entries of one list per feature, end to end; ``owner`` indexes ``ids`` and ``hubs``."""
+class _Side:
+    """One list of entries per feature, end to end. An entry's ``owner`` indexes ``ids``."""
 
     lengths: np.ndarray
-    ids: np.ndarray
     owner: np.ndarray
     weights: np.ndarray
-    hubs: np.ndarray | None
-
+    ids: np.ndarray
+    hubs: np.ndarray
+    hub_norms: np.ndarray
 
-def _unpack(lists: pa.ChunkedArray) -> _Entries:
-    entries = lists.combine_chunks().flatten()
-    ids, first, owner = np.unique(entries.field("id"), return_index=True, return_inverse=True)
-    hubs = to_matrix(entries.field("hubs").take(first)) if "hubs" in entries.type.names else None
-    return _Entries(list_lengths(lists), ids, owner, entries.field("weight").to_numpy(), hubs)
+    @classmethod
+    def unpack(cls, lists: pa.ChunkedArray, n_hubs: int) -> _Side:
+        entries = lists.combine_chunks().flatten()
+        codes = entries.field("id").dictionary_encode()
+        ids, owner = codes.dictionary.to_numpy(), codes.indices.to_numpy().astype(np.int64)
+        hubs = np.zeros((len(ids), n_hubs))
+        if n_hubs and (has_hubs := list_lengths(entries.field("hubs")) > 0).any():
+            hubs[owner[has_hubs]] = to_matrix(entries.field("hubs").drop_null())
+        weights = entries.field("weight").to_numpy()
+        return cls(list_lengths(lists), owner, weights, ids, hubs, np.linalg.norm(hubs, axis=1))
 
 
-def nearest_in_tile(tile: pa.Table, n: int, scale: float) -> pa.Table:
+def nearest_in_tile(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table:
     """The ``n`` nearest ``holders`` of each of the ``askers`` in a tile with one row per feature.
 
     Similarities are compared in steps of 1 / ``scale``, and ties go to the smaller id.
     """
-    askers, holders = _unpack(tile["askers"]), _unpack(tile["holders"])
-    feature = np.repeat(np.arange(tile.num_rows), askers.lengths)
-    list_ends = np.cumsum(holders.lengths)
-    by_asker = np.split(np.argsort(askers.owner), np.cumsum(np.bincount(askers.owner))[:-1])
-    slot_of = np.empty(len(holders.ids), dtype=np.int64)
+    askers, holders = (_Side.unpack(tile[name], n_hubs) for name in ("askers", "holders"))
+    by_asker = np.argsort(askers.owner, kind="stable")
+    feature = np.repeat(np.arange(tile.num_rows), askers.lengths)[by_asker]
+    owner, weight, length = askers.owner[by_asker], askers.weights[by_asker], holders.lengths[feature]
+    list_end = np.cumsum(holders.lengths)[feature]
+
+    at_once = max(1, _SLOTS // len(holders.ids))
+    slot_of = np.empty(at_once * len(holders.ids), dtype=np.int32)
+    products = np.bincount(owner, length).astype(np.int64)
+    batch = np.cumsum(products) // _PRODUCTS_AT_ONCE + np.arange(len(products)) // at_once
+
     found = []
-    for asker, cells in enumerate(by_asker):
-        lengths = holders.lengths[feature[cells]]
+    for cells in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(batch[owner])) + 1):
+        lengths = length[cells]
         steps = np.arange(lengths.sum())
-        entry = steps + np.repeat(list_ends[feature[cells]] - np.cumsum(lengths), lengths)
-        met = holders.owner[entry]
-
-        # All entries of one holder are summed in the slot of one of them; nothing is sorted.
-        slot_of[met] = steps
-        slots = slot_of[met]
-        products = np.repeat(askers.weights[cells], lengths) * holders.weights[entry]
-        used = np.flatnonzero((slots == steps) & (holders.ids[met] != askers.ids[asker]))
-        others, similarity = met[used], np.bincount(slots, products)[used]
-        if askers.hubs is not None:
-            similarity += holders.hubs[others] @ askers.hubs[asker]
-
-        rank = others - np.rint(similarity * scale).astype(np.int64) * len(holders.ids)
-        best = np.argpartition(rank, n)[:n] if len(rank) > n else np.arange(len(rank))
-        own_id = np.full(len(best), askers.ids[asker])
-        shared = np.bincount(slots)[used[best]]
-        found.append((own_id, holders.ids[others[best]], similarity[best], shared))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, names=["id", "neighbor_id", "similarity", "shared"])
+        entry = steps + np.repeat(list_end[cells] - np.cumsum(lengths), lengths)
+        asker, holder = np.repeat(owner[cells], lengths), holders.owner[entry]
+
+        # The products of one pair are summed in the slot of one of them; nothing is sorted.
+        pair = holder + (asker - asker[0]) * len(holders.ids)
+        slot_of[pair] = steps
+        slots = slot_of[pair].astype(np.int64)
+        terms = np.repeat(weight[cells], lengths) * holders.weights[entry]
+        sums = np.bincount(slots, terms, len(steps))
+
+        at_most = sums + askers.hub_norms[asker] * holders.hub_norms[holder] if n_hubs else sums
+        spans = products[asker[0] : asker[-1] + 1]
+        kept = np.flatnonzero(at_most >= np.repeat(_reached_by(sums, spans, n + 1), spans) - 2 / scale)
+        kept = kept[(slots[kept] == kept) & (askers.ids[asker[kept]] != holders.ids[holder[kept]])]
+        asker, holder = asker[kept], holder[kept]
+        in_hubs = askers.hubs[asker] * holders.hubs[holder]
+        similarity = sums[kept] + in_hubs.sum(axis=1)
+        shared = np.bincount(slots)[kept] + np.count_nonzero(in_hubs, axis=1)
+
+        order = np.lexsort((holders.ids[holder], -np.rint(similarity * scale), asker))
+        best = order[position_in_run(asker) < n]
+        found.append(
+            (askers.ids[asker[best]], holders.ids[holder[best]], similarity[best], shared[best])
+        )
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], MATCHES)
+
+
+def _reached_by(values: np.ndarray, spans: np.ndarray, count: int) -> np.ndarray:
+    """For each span of values, one that ``count`` of them reach: that many group maxima do."""
+    groups = 4 * count
+    starts = (np.cumsum(spans) - spans)[:, None] + spans[:, None] * np.arange(groups) // groups
+    maxima = np.maximum.reduceat(values, starts.ravel()).reshape(-1, groups)
+    return np.where(spans >= groups, np.sort(maxima, axis=1)[:, -count], 0.0)

@@ -1,100 +1,82 @@
-"""Training by alternating least squares.
+"""Training by non-negative alternating least squares.
 
-Spark ML's ALS does the work wherever it can. It takes only 32-bit ids, so ids are swapped for codes
-around it. It also holds all ratings of one id in one task and cannot weigh repeats; when an id is
-too hot for that, the same objective is minimised with ``LeastSquares``, which can do both.
+Spark ML's ALS does the work where it can. It cannot weigh repeated ratings, spread one id over
+several tasks, start from given vectors, or fit several settings in one pass; for those cases the
+same objective is minimised with ``LeastSquares``.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import replace
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import hash_fraction
 from reelwise.functions.ratings import PAIR
+from reelwise.kernels.regression import Ridge
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import AlsSettings
 from reelwise.operators.least_squares import LeastSquares, gram_matrix
-from reelwise.operators.split import mean_ratings
+from reelwise.operators.tallies import mean_ratings
 from reelwise.session import core_count, shuffle_width
 from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize
 
-# The most ratings of one id, and about the most of one block, that Spark ML gets in one task.
-SPARK_ML_ID_RATINGS = 250_000
-SPARK_ML_BLOCK_RATINGS = 2_000_000
+# Spark ML works through all ratings of an id in one task. Above this many, the id is too hot.
+SPARK_ML_ID_RATINGS = 10_000
 
+_SPARK_ML_BLOCK_RATINGS = 2_000_000
 _MAX_CODE = 2**31 - 1
 
+# Vectors are written to the shared folder after this many iterations, which cuts the lineage.
+_ITERATIONS_PER_CHECKPOINT = 3
+
 
 def fit_als(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
     """Fit a model to stored tallies. Save or store it if it is to be read more than once."""
     if settings.implicit:
         tallies = materialize(mean_ratings(tallies).selectExpr(*PAIR, "rating", "1L AS copies"))
-    trainer = Trainer(tallies)
-    return trainer.decode(trainer.fit(trainer.encode(tallies), settings))
+    ids = tallies.unpivot("copies", PAIR, "side", "id")
+    ids = ids.groupBy("side", "id").agg(F.sum("copies").alias("n_ratings"))
+    n_ids, n_ratings, hottest = ids.selectExpr(
+        "count(*)", "sum(n_ratings) div 2", "max(n_ratings)"
+    ).first()
+    if 0 < n_ids < _MAX_CODE // 2 and hottest <= SPARK_ML_ID_RATINGS:
+        return _fit_with_spark_ml(tallies, _with_codes(ids), n_ratings, settings)
+    return FactorModel(*fit_side_by_side(tallies, [settings]), settings)
 
 
-class Trainer:
-    """Looks at the ids of some tallies once, to fit any number of models to parts of them."""
+def fit_side_by_side(tallies: DataFrame, grid: Sequence[AlsSettings]) -> tuple[DataFrame, DataFrame]:
+    """The user and the movie vectors of several settings, end to end in one ``features`` column.
 
-    def __init__(self, tallies: DataFrame):
-        self._codes = _assign_codes(tallies)
-        self._n_ratings, hottest, last_code = (
-            self._codes.selectExpr("sum(n_ratings) div 2", "max(n_ratings)", "max(code)")
-            .fillna(0)
-            .first()
-        )
-        self.uses_spark_ml = hottest <= SPARK_ML_ID_RATINGS and last_code <= _MAX_CODE
-
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Put the ids that ``fit`` works with in the place of ``user_id`` and ``movie_id``."""
-        for column in PAIR:
-            frame = self._translate(frame, column, "id", "code")
-        return frame
-
-    def decode(self, model: FactorModel) -> FactorModel:
-        """Give a model from ``fit`` the original ids."""
-        return replace(
-            model,
-            users=self._translate(model.users, "user_id", "code", "id"),
-            movies=self._translate(model.movies, "movie_id", "code", "id"),
-        )
+    The settings share every shuffle of the stored ``tallies``, so they must agree on the number of
+    iterations. An implicit model is fitted alone, on one tally per pair.
+    """
+    iterations, implicit = grid[0].iterations, grid[0].implicit
+    if len(grid) > 1 and any(s.implicit or s.iterations != iterations for s in grid):
+        raise ValueError(f"These settings cannot be fitted side by side: {grid}")
+    if implicit:
+        # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
+        tallies = tallies.selectExpr(*PAIR, "copies", "rating weight", "1 + 1 / rating rating")
+    user_side, movie_side = _both_sides(tallies, sum(settings.rank for settings in grid))
 
-    def fit(self, encoded: DataFrame, settings: AlsSettings, fits_at_once: int = 1) -> FactorModel:
-        """Fit a model to encoded tallies, on this fit's share of the cluster."""
-        if encoded.isEmpty():
-            return _random_model(encoded, settings)
-        if not self.uses_spark_ml:
-            return _alternate(materialize(encoded), settings)
-        cores = math.ceil(core_count(encoded.sparkSession) / fits_at_once)
-        blocks = max(cores, math.ceil(self._n_ratings / SPARK_ML_BLOCK_RATINGS))
-        estimator = ALS(
-            userCol="user_id",
-            itemCol="movie_id",
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.reg_param,
-            implicitPrefs=settings.implicit,
-            nonnegative=True,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=settings.seed,
-        )
-        ratings = encoded.select(*PAIR, F.expr("explode(array_repeat(rating, int(copies))) rating"))
-        return FactorModel.from_spark_ml(estimator.fit(ratings), settings)
+    def refit(side: LeastSquares, key: str, held: DataFrame) -> DataFrame:
+        prior = gram_matrix(held) if implicit else None
+        fits = side.solve(held, [Ridge(s.rank, s.reg_param, prior) for s in grid])
+        vectors = fits.selectExpr(key, "CAST(features AS array<float>)")
+        return materialize(vectors) if implicit else vectors
 
-    def _translate(self, frame: DataFrame, column: str, source: str, target: str) -> DataFrame:
-        if not self.uses_spark_ml:
-            return frame
-        side = self._codes.where(F.col("side") == column)
-        lookup = side.selectExpr(f"{source} AS {column}", f"{target} AS translated")
-        joined = frame.join(lookup, column)
-        return joined.withColumn(column, F.col("translated")).select(*frame.columns)
+    users = random_vectors(tallies.select("user_id").distinct(), grid)
+    for iteration in range(1, iterations + 1):
+        movies = refit(movie_side, "movie_id", users)
+        if not implicit and (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
+            movies = materialize(movies)
+        users = refit(user_side, "user_id", movies)
+    return users, movies
 
 
 def continue_training(
@@ -105,64 +87,76 @@ def continue_training(
     ``movies`` must cover the stored ``tallies``. Returns the model, and the ``objective`` and
     ``rmse`` after each ``iteration``.
     """
-    user_side = LeastSquares(tallies, "user_id", "movie_id")
-    movie_side = LeastSquares(tallies, "movie_id", "user_id")
-    trace = None
+    user_side, movie_side = _both_sides(tallies, settings.rank)
+    ridge = [Ridge(settings.rank, settings.reg_param)]
+    losses = []
     for iteration in range(1, settings.iterations + 1):
-        users = user_side.solve(movies, settings.reg_param).select("user_id", "features")
-        if iteration == settings.iterations:
-            users = stages.table(f"users-{iteration}", lambda: users)
-        fits = stages.table(f"movies-{iteration}", lambda: movie_side.solve(users, settings.reg_param))
+        users = user_side.solve(movies, ridge).select("user_id", "features")
+        fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, ridge))
         movies = fits.select("movie_id", "features")
-        loss = fits.selectExpr(
-            f"{iteration}L AS iteration",
-            "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
-            "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
+        losses.append(
+            fits.selectExpr(
+                f"{iteration}L AS iteration",
+                "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
+                "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
+            )
         )
-        trace = trace.union(loss) if trace else loss
-    return FactorModel(users, movies, settings), trace
-
-
-def _assign_codes(tallies: DataFrame) -> DataFrame:
-    """``side, id, n_ratings, code``. Partition p of P hands out the codes p, p + P, p + 2P, ..."""
-    width = shuffle_width(tallies.sparkSession)
-    ids = tallies.unpivot("copies", PAIR, "side", "id")
-    counted = ids.groupBy("side", "id").agg(F.sum("copies").alias("n_ratings"))
-    in_order = counted.repartition(width, "side", "id").sortWithinPartitions("side", "id")
+    return FactorModel(users, movies, settings), reduce(DataFrame.union, losses)
+
+
+def random_vectors(ids: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
+    """Add ``features``: per setting, a positive vector of length about 1 from the seed and id."""
+
+    def vector(settings: AlsSettings) -> Column:
+        top = math.sqrt(3 / settings.rank)
+        axes = F.expr(f"sequence(1, {settings.rank})")
+        seed = F.lit(settings.seed)
+        return F.transform(axes, lambda axis: hash_fraction(seed, *ids.columns, axis) * top)
+
+    return ids.withColumn("features", F.concat(*map(vector, grid)).cast("array<float>"))
+
+
+def _fit_with_spark_ml(
+    tallies: DataFrame, codes: DataFrame, n_ratings: int, settings: AlsSettings
+) -> FactorModel:
+    """Spark ML takes only 32-bit ids, so the ids are swapped for their ``codes`` around it."""
+
+    def translate(frame: DataFrame, column: str, source: str, target: str) -> DataFrame:
+        lookup = codes.where(f"side = '{column}'").select(source, target).toDF(column, "new_id")
+        translated = frame.join(lookup, column).withColumn(column, F.col("new_id"))
+        return translated.select(*frame.columns)
+
+    for column in PAIR:
+        tallies = translate(tallies, column, "id", "code")
+    blocks = max(core_count(tallies.sparkSession), math.ceil(n_ratings / _SPARK_ML_BLOCK_RATINGS))
+    estimator = ALS(
+        userCol="user_id",
+        itemCol="movie_id",
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.reg_param,
+        implicitPrefs=settings.implicit,
+        nonnegative=True,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=settings.seed,
+    )
+    ratings = tallies.selectExpr(*PAIR, "explode(array_repeat(rating, int(copies))) AS rating")
+    coded = FactorModel.from_spark_ml(estimator.fit(ratings))
+    users = translate(coded.users, "user_id", "code", "id")
+    return FactorModel(users, translate(coded.movies, "movie_id", "code", "id"), settings)
+
+
+def _with_codes(ids: DataFrame) -> DataFrame:
+    """Store a small unique ``code`` per id: partition p of P hands out p, p + P, p + 2P, ..."""
+    width = shuffle_width(ids.sparkSession)
+    in_order = ids.repartition(width, "side", "id").sortWithinPartitions("side", "id")
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return materialize(in_order.withColumn("code", position * width + F.spark_partition_id()))
 
 
-def _random_model(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Positive vectors of length about 1 that depend only on the seed and the id."""
-
-    def vectors(key: str) -> DataFrame:
-        features = F.transform(
-            F.sequence(F.lit(1), F.lit(settings.rank)),
-            lambda axis: hash_fraction(F.lit(settings.seed), key, axis) * (3 / settings.rank) ** 0.5,
-        )
-        ids = tallies.select(key).distinct()
-        return ids.withColumn("features", features.cast("array<float>"))
-
-    return FactorModel(vectors("user_id"), vectors("movie_id"), settings)
-
-
-def _alternate(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
-    if settings.implicit:
-        # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
-        tallies = tallies.selectExpr(*PAIR, "copies", "rating AS weight", "1 + 1 / rating AS rating")
-    sides = {
-        "user_id": LeastSquares(tallies, "user_id", "movie_id"),
-        "movie_id": LeastSquares(tallies, "movie_id", "user_id"),
-    }
-
-    def refit(key: str, held: DataFrame) -> DataFrame:
-        background = gram_matrix(held) if settings.implicit else 0.0
-        fits = sides[key].solve(held, settings.reg_param, background)
-        return materialize(fits.select(key, F.col("features").cast("array<float>")))
-
-    model = _random_model(tallies, settings)
-    for _ in range(settings.iterations):
-        movies = refit("movie_id", model.users)
-        model = FactorModel(refit("user_id", movies), movies, settings)
-    return model
+def _both_sides(tallies: DataFrame, length: int) -> tuple[LeastSquares, LeastSquares]:
+    return (
+        LeastSquares(tallies, "user_id", "movie_id", length),
+        LeastSquares(tallies, "movie_id", "user_id", length),
+    )

@@ -14,6 +14,7 @@ from reelwise.functions.ratings import PAIR, capped
 from reelwise.models.settings import LIST_SIZE, AlsSettings
 from reelwise.operators.catalog import listed
 from reelwise.operators.dot_search import best_matches
+from reelwise.operators.ranking import top_n
 from reelwise.sources import files
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import Tables
@@ -43,11 +44,11 @@ class FactorModel:
         return cls(tables.read("user_factors"), tables.read("movie_factors"), settings)
 
     @classmethod
-    def from_spark_ml(cls, model: ALSModel, settings: AlsSettings | None = None) -> FactorModel:
+    def from_spark_ml(cls, model: ALSModel) -> FactorModel:
         """The vectors of a model of Spark ML."""
         users = model.userFactors.selectExpr("bigint(id) AS user_id", "features")
         movies = model.itemFactors.selectExpr("bigint(id) AS movie_id", "features")
-        return cls(users, movies, settings)
+        return cls(users, movies)
 
     def save(self, path: str) -> FactorModel:
         """Write vectors and settings over any earlier model at ``path``; return the saved model."""
@@ -60,10 +61,6 @@ class FactorModel:
         files.write_json(spark, f"{path}/model.json", {"complete": True, "settings": settings})
         return FactorModel.load(spark, path)
 
-    def stored(self) -> FactorModel:
-        """The same model, cut off from the lineage of its training."""
-        return replace(self, users=materialize(self.users), movies=materialize(self.movies))
-
     def within(self, catalog: DataFrame) -> FactorModel:
         """The model without the movies that are not in ``catalog``."""
         return replace(self, movies=listed(self.movies, catalog))
@@ -96,7 +93,10 @@ class FactorModel:
         ``users`` narrows this down to a table of distinct ``user_id``; a column ``wanted`` there
         takes the place of ``n``. Returns ``user_id, place, movie_id, score``.
         """
-        askers = self.users if users is None else materialize(self.users.join(users, "user_id"))
+        askers = self.users
+        if users is not None:
+            askers = materialize(askers.join(users, "user_id"))
+            seen = seen.join(askers, "user_id", "left_semi")
         if "wanted" not in askers.columns:
             askers = askers.withColumn("wanted", F.lit(n))
         return best_matches(
@@ -106,7 +106,7 @@ class FactorModel:
         ).toDF("user_id", "place", "movie_id", "score")
 
     def audience(self, seen: DataFrame, n: int = LIST_SIZE) -> DataFrame:
-        """Each movie's ``n`` best users who have not seen it: ``movie_id, place, user_id, score``."""
+        """``movie_id, place, user_id, score``: each movie's ``n`` best users yet to see it."""
         return best_matches(
             self.movies.toDF("query_id", "features").withColumn("wanted", F.lit(n)),
             self.users.toDF("item_id", "features"),
@@ -114,39 +114,16 @@ class FactorModel:
         ).toDF("movie_id", "place", "user_id", "score")
 
     def similar_movies(self, n: int = LIST_SIZE) -> DataFrame:
-        """Each movie's ``n`` nearest by cosine: ``movie_id, place, similar_movie_id, similarity``.
+        """``movie_id, place, similar_movie_id, similarity``: each movie's ``n`` nearest by cosine.
 
         Zero vectors have no direction and take no part.
         """
-        directions = (
-            self.movies.where(~is_zero("features"))
-            .withColumn("length", norm("features"))
-            .selectExpr("movie_id", "zip_with(features, array_repeat(length, size(features)), (x, n) -> x / n)")
-        )
+        lengths = F.array_repeat(norm("features"), F.size("features"))
+        unit = F.zip_with("features", lengths, lambda value, length: value / length)
+        directions = self.movies.where(~is_zero("features")).select("movie_id", unit)
         directions = materialize(directions.toDF("item_id", "features"))
-        return best_matches(
-            directions.toDF("query_id", "features").withColumn("wanted", F.lit(n)),
-            directions,
-            excluded=directions.selectExpr("item_id AS query_id", "item_id"),
-            round_scores=True,
-        ).toDF("movie_id", "place", "similar_movie_id", "similarity")
-
-
-@dataclass(frozen=True)
-class ModelRegistry:
-    """Numbered versions of a model, of which the newest published one is served."""
-
-    spark: SparkSession
-    path: str
-
-    def publish(self, model: FactorModel) -> None:
-        """Write ``model`` as the next version; it becomes current only once it is whole."""
-        versions = files.committed_children(self.spark, self.path)
-        folder = f"{self.path}/{int(versions[-1]) + 1 if versions else 1:010d}"
-        model.save(folder)
-        files.commit(self.spark, folder)
-
-    def current(self) -> FactorModel | None:
-        """The model to serve, or None before the first is published."""
-        versions = files.committed_children(self.spark, self.path)
-        return FactorModel.load(self.spark, f"{self.path}/{versions[-1]}") if versions else None
+        queries = directions.toDF("query_id", "features").withColumn("wanted", F.lit(n + 1))
+        others = best_matches(queries, directions, at_nine_decimals=True).where("query_id != item_id")
+        return top_n(others, ["query_id"], ["place"], n).toDF(
+            "movie_id", "place", "similar_movie_id", "similarity"
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,11 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or not self.reg_param > 0:
             raise ValueError(f"rank, iterations and reg_param must be positive: {self}")
 
+    @property
+    def label(self) -> str:
+        """A folder name that tells these settings from all others."""
+        return "-".join(map(str, astuple(self)))
+
 
 # The model that is served, the untuned one that it has to beat, and a quick one for trials.
 SERVING = AlsSettings(rank=30, iterations=10, reg_param=0.1)

@@ -44,7 +44,7 @@ def recommend_from_shortlist(
 
     narrowed = replace(model, movies=model.movies.join(shortlist, "movie_id", "left_semi"))
     lists = materialize(narrowed.recommend(seen, n))
-    short = model.users.select("user_id").join(lists.where(F.col("place") == n), "user_id", "left_anti")
+    short = model.users.select("user_id").join(lists.where(f"place = {n}"), "user_id", "left_anti")
     if short.isEmpty():
         return lists
     return lists.join(short, "user_id", "left_anti").union(model.recommend(seen, n, short))

@@ -6,24 +6,24 @@ import math
 import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.errors import error_figure
-from reelwise.functions.numeric import hash_bucket
+from reelwise.functions.numeric import dot, hash_bucket
 from reelwise.functions.ratings import PAIR
-from reelwise.models.als import Trainer
+from reelwise.models.als import fit_side_by_side
 from reelwise.models.settings import FOLDS, GRID, AlsSettings
 from reelwise.operators.split import SEED
-from reelwise.session import core_count
 from reelwise.sources.stages import Stages
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import materialize, scratch_scope
 
-# Every running fit caches its own copy of the ratings, which limits how many should run together.
-MAX_FITS_AT_ONCE = 8
+# While one fold waits for a shuffle, the others keep the cores busy.
+FOLDS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -65,34 +65,43 @@ def deal_folds(tallies: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 def cross_validate(
     tallies: DataFrame, stages: Stages, grid: Sequence[AlsSettings] = GRID, folds: int = FOLDS
 ) -> list[Trial]:
-    """Score every setting on the same folds, several fits at a time.
+    """Score every setting on the same folds.
 
-    Unlike Spark's ``CrossValidator``, this keeps each finished score in ``stages``, so a restart
-    repeats only the fits that were running.
+    Spark's ``CrossValidator`` shuffles the ratings anew for each setting and forgets its scores
+    when it stops. Here the settings of a fold are fitted side by side, and each score is kept in
+    ``stages``, so a restart, or a wider grid, fits only what is missing.
     """
     if folds < 2 or any(settings.implicit for settings in grid):
-        raise ValueError("Cross-validation needs two folds or more, and models that predict ratings.")
+        raise ValueError("Cross-validation needs two folds or more and models of explicit ratings.")
     spark = tallies.sparkSession
-    trainer = Trainer(tallies)
-    dealt = materialize(trainer.encode(deal_folds(tallies, folds)))
-    fits_at_once = min(MAX_FITS_AT_ONCE, core_count(spark))
-
-    def fit_and_score(settings: AlsSettings, fold: int) -> float | None:
-        held_out = F.col("fold") == fold
-        model = trainer.fit(dealt.where(~held_out), settings, fits_at_once)
-        scored = model.score(dealt.where(held_out))
-        return scored.agg(error_figure("rmse", "score", weight="copies")).first()[0]
-
-    def score(settings: AlsSettings, fold: int) -> float | None:
-        name = "-".join(map(str, ("fold", fold, "of", folds, *astuple(settings))))
-        return stages.value(name, lambda: fit_and_score(settings, fold))
-
-    with ThreadPoolExecutor(fits_at_once) as pool:
-        running = [
-            [pool.submit(inheritable_thread_target(spark)(score), settings, fold) for fold in range(folds)]
-            for settings in grid
-        ]
-        try:
-            return [Trial(settings, [fit.result() for fit in fits]) for settings, fits in zip(grid, running)]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    dealt = materialize(deal_folds(tallies, folds))
+
+    def score_fold(fold: int) -> list[float | None]:
+        names = {settings: f"fold-{fold}-of-{folds}-{settings.label}" for settings in grid}
+        missing = [settings for settings in names if not stages.is_finished(names[settings])]
+        for iterations in {settings.iterations for settings in missing}:
+            group = [settings for settings in missing if settings.iterations == iterations]
+            with scratch_scope(spark):
+                scores = _held_out_rmse(dealt, fold, group)
+            for settings, rmse in zip(group, scores):
+                stages.save_value(names[settings], rmse)
+        return [stages.load_value(names[settings]) for settings in grid]
+
+    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+        by_fold = list(pool.map(inheritable_thread_target(spark)(score_fold), range(folds)))
+    return [Trial(settings, list(scores)) for settings, scores in zip(grid, zip(*by_fold))]
+
+
+def _held_out_rmse(dealt: DataFrame, fold: int, grid: Sequence[AlsSettings]) -> list[float | None]:
+    users, movies = fit_side_by_side(dealt.where(f"fold != {fold}"), grid)
+    pairs = (
+        dealt.where(f"fold = {fold}")
+        .join(users.toDF("user_id", "user_vector"), "user_id")
+        .join(movies.toDF("movie_id", "movie_vector"), "movie_id")
+    )
+    scores = {}
+    for settings, start in zip(grid, accumulate((s.rank for s in grid), initial=1)):
+        span = f"{start}, {settings.rank}"
+        scores[f"score_{start}"] = dot(f"slice(user_vector, {span})", f"slice(movie_vector, {span})")
+    errors = (error_figure("rmse", score, weight="copies") for score in scores)
+    return list(pairs.withColumns(scores).agg(*errors).first())

@@ -12,19 +12,15 @@ from reelwise.functions.numeric import rounded
 from reelwise.functions.ratings import PAIR
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.operators.cosine_search import CosineSearch, nearest_first
-from reelwise.operators.ranking import numbered, repeat_rows, top_n
-from reelwise.operators.split import mean_ratings
-from reelwise.operators.unseen import first_unseen
+from reelwise.operators.tallies import mean_ratings
+from reelwise.operators.voting import best_voted
 from reelwise.sources.workspace import materialize
 
 # What a neighbour weighs. "aligned": its own similarity. "shifted": the similarity of the
 # neighbour before it, and 1 for the nearest.
 WEIGHTINGS = {"aligned": "similarity", "shifted": "shifted_weight"}
 
-# Of a neighbour with more movies than this, only the best are read as candidates for a list.
-LONG_HISTORY = 2048
-
-_LIST_COLUMNS = {"id": "user_id", "shared": "shared_movies"}
+NEIGHBOR_LISTS = "user_id long, place long, neighbor_id long, similarity double, shared_movies long"
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
@@ -32,9 +28,16 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
     return materialize(mean_ratings(ratings).drop("n_ratings"))
 
 
+def vote(weighting: str, nearest: int | None = None) -> Column:
+    """For ``UserKnn.poll``: the raters' weighted mean, optionally among the ``nearest`` only."""
+    counts = "their_rating IS NOT NULL" + (f" AND place <= {nearest}" if nearest else "")
+    weight = f"if({counts}, {WEIGHTINGS[weighting]}, NULL)"
+    return F.expr(f"coalesce(try_divide(sum({weight} * their_rating), sum({weight})), 0)")
+
+
 @dataclass(frozen=True)
 class UserKnn:
-    """A ``rating_matrix`` and its ``user_id, place, neighbor_id, similarity, shared_movies``."""
+    """A ``rating_matrix`` and its users' ``NEIGHBOR_LISTS``."""
 
     matrix: DataFrame
     neighbors: DataFrame
@@ -43,8 +46,8 @@ class UserKnn:
     def fit(cls, ratings: DataFrame, n: int = NEIGHBORS, users: DataFrame | None = None) -> UserKnn:
         """Find the ``n`` nearest users of everyone, or of a table of ``user_id``, by cosine."""
         matrix = rating_matrix(ratings)
-        search = CosineSearch(matrix.toDF("id", "feature", "value"))
-        lists = search.nearest(n, of=users and users.selectExpr("user_id AS id"))
+        askers = None if users is None else users.selectExpr("user_id AS id")
+        lists = CosineSearch(matrix.toDF("id", "feature", "value")).nearest(n, of=askers)
         return cls(matrix, _as_user_lists(lists))
 
     def predict(self, pairs: DataFrame, weighting: str = "shifted") -> DataFrame:
@@ -52,24 +55,18 @@ class UserKnn:
 
         The prediction is 0 if the raters weigh nothing. The rows of ``pairs`` must be distinct.
         """
-        return self.poll(pairs, [self.vote(weighting).alias("prediction")])
+        return self.poll(pairs, [vote(weighting).alias("prediction")])
 
     def poll(self, pairs: DataFrame, votes: Sequence[Column]) -> DataFrame:
         """Like ``predict``, with any number of columns from ``vote`` in one pass."""
         their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "their_rating")
-        asked = pairs.join(self._weighted_neighbors(), "user_id", "left").join(
+        asked = pairs.join(materialize(self._weighted_neighbors()), "user_id", "left").join(
             their_ratings, ["neighbor_id", "movie_id"], "left"
         )
         # Keeping the first neighbour even without a rating keeps the pair, without joining back.
         answered = asked.where("their_rating IS NOT NULL OR coalesce(place, 1) = 1")
-        return answered.groupBy(*pairs.columns).agg(F.count("their_rating").alias("n_raters"), *votes)
-
-    @staticmethod
-    def vote(weighting: str, nearest: int | None = None) -> Column:
-        """The raters' weighted mean rating, optionally among the ``nearest`` neighbours only."""
-        counts = "their_rating IS NOT NULL" + (f" AND place <= {nearest}" if nearest else "")
-        weight = f"if({counts}, {WEIGHTINGS[weighting]}, NULL)"
-        return F.expr(f"coalesce(try_divide(sum({weight} * their_rating), sum({weight})), 0)")
+        n_raters = F.count("their_rating").alias("n_raters")
+        return answered.groupBy(*pairs.columns).agg(n_raters, *votes)
 
     def recommend_by_sum(self, n: int = LIST_SIZE) -> DataFrame:
         """Rank unseen movies by the sum of the neighbours' ratings, leaving out exact twins."""
@@ -81,60 +78,13 @@ class UserKnn:
         total = F.sum(weight).over(Window.partitionBy("user_id"))
         return self._recommend(F.try_divide(weight, total), n)
 
-    def _weighted_neighbors(self, **columns: Column) -> DataFrame:
-        previous = F.lag("similarity", 1, 1.0).over(Window.partitionBy("user_id").orderBy("place"))
-        return materialize(self.neighbors.withColumn("shifted_weight", previous).withColumns(columns))
-
     def _recommend(self, weight: Column, n: int) -> DataFrame:
-        """``user_id, place, movie_id, score``, where a score sums weight times rating."""
-        neighbors = self._weighted_neighbors(weight=weight)
-        voters = neighbors.where("weight > 0").select("user_id", "neighbor_id", "weight")
-        scores = self._scores(voters, n).where(rounded("score") > 0)
-        unseen = scores.join(self.matrix, PAIR, "left_anti")
-        best = materialize(top_n(unseen, ["user_id"], [rounded("score").desc(), "movie_id"], n))
-        best = best.select("user_id", "place", "movie_id", "score")
-
-        users = neighbors.where("place = 1").select("user_id")
-        lengths = users.join(best.groupBy("user_id").count(), "user_id", "left").fillna(0)
-        short = lengths.selectExpr("user_id", f"{n} - count AS wanted").where("wanted > 0")
-        if short.isEmpty():
-            return best
-        taken = self.matrix.select(*PAIR).union(best.select(*PAIR))
-        padding = first_unseen(short, self.matrix.select("movie_id").distinct(), ["movie_id"], taken)
-        return best.union(padding.selectExpr("user_id", f"place + {n} - wanted", "movie_id", "0D"))
-
-    def _scores(self, voters: DataFrame, n: int) -> DataFrame:
-        """Exact scores of all movies that can be among a user's ``n`` best.
-
-        A shared account can be the neighbour of very many users. A movie that only this neighbour
-        rated cannot beat the unseen ones that it rated higher, so its top n movies, plus one for
-        each that the user has seen, are its only candidates; for the rest it is looked up.
-        """
-        their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "rating")
-        sizes = self.matrix.groupBy("user_id").count()
-        long_histories = sizes.where(F.col("count") > LONG_HISTORY).toDF("neighbor_id", "length")
-        vote = F.col("weight") * F.col("rating")
-        if long_histories.isEmpty():
-            return voters.join(their_ratings, "neighbor_id").groupBy(*PAIR).agg(F.sum(vote).alias("score"))
-
-        long_histories = materialize(long_histories)
-        longest = top_n(voters.join(long_histories, "neighbor_id"), ["user_id"], [F.desc("length"), "neighbor_id"], 1)
-        longest = materialize(longest.select(*voters.columns))
-        ranked = numbered(
-            their_ratings.join(long_histories, "neighbor_id", "left_semi"),
-            ["neighbor_id"],
-            [rounded("rating").desc(), "movie_id"],
-        )
-        depths = longest.join(sizes, "user_id").selectExpr("user_id", "neighbor_id", f"count + {n} AS depth")
-        favourites = repeat_rows(depths, "depth", "place").join(ranked, ["neighbor_id", "place"])
-        others = voters.join(longest, ["user_id", "neighbor_id"], "left_anti")
-        votes = others.join(their_ratings, "neighbor_id").select(*PAIR, vote.alias("vote"))
-        partial = votes.union(favourites.select(*PAIR, F.lit(0.0))).groupBy(*PAIR).agg(F.sum("vote").alias("vote"))
-        return (
-            partial.join(longest, "user_id", "left")
-            .join(their_ratings, ["neighbor_id", "movie_id"], "left")
-            .select(*PAIR, (F.col("vote") + F.coalesce(vote, F.lit(0.0))).alias("score"))
-        )
+        voters = self._weighted_neighbors().select("user_id", "neighbor_id", weight.alias("weight"))
+        return best_voted(materialize(voters), self.matrix, n)
+
+    def _weighted_neighbors(self) -> DataFrame:
+        previous = F.lag("similarity", 1, 1.0).over(Window.partitionBy("user_id").orderBy("place"))
+        return self.neighbors.withColumn("shifted_weight", previous)
 
 
 def refreshed_neighbors(
@@ -147,17 +97,24 @@ def refreshed_neighbors(
     """
     search = CosineSearch(matrix.toDF("id", "feature", "value"))
     changed = materialize(changed.selectExpr("user_id AS id").distinct())
-    old = old_lists.withColumnsRenamed({new: old for old, new in _LIST_COLUMNS.items()})
+    old = old_lists.where("shared_movies > 0").selectExpr(
+        "user_id AS id", "neighbor_id", "similarity", "shared_movies AS shared"
+    )
     listing_changed = old.join(changed.toDF("neighbor_id"), "neighbor_id", "left_semi")
     stale = materialize(listing_changed.select("id").union(changed).distinct())
-    sound = materialize(matrix.selectExpr("user_id AS id").subtract(stale))
+    if 2 * stale.count() > old_lists.where("place = 1").count():
+        # Most lists are affected, and one search is cheaper than two.
+        return _as_user_lists(search.nearest(n))
 
-    kept = old.join(sound, "id", "left_semi").where("shared > 0")
-    challengers = search.overlapping(n, of=sound, among=changed)
-    merged = kept.unionByName(challengers).unionByName(search.overlapping(n, of=stale))
-    return _as_user_lists(search.filled(nearest_first(merged.drop("place"), n), n))
+    sound = materialize(matrix.selectExpr("user_id AS id").subtract(stale))
+    kept = old.join(sound, "id", "left_semi")
+    challengers = search.overlapping(n, of=sound, among=changed).drop("place")
+    searched = search.overlapping(n, of=stale).drop("place")
+    merged = nearest_first(kept.unionByName(challengers).unionByName(searched), n)
+    return _as_user_lists(search.filled(merged, n))
 
 
 def _as_user_lists(lists: DataFrame) -> DataFrame:
-    renamed = lists.withColumnsRenamed(_LIST_COLUMNS)
-    return renamed.select("user_id", "place", "neighbor_id", "similarity", "shared_movies")
+    return lists.selectExpr(
+        "id AS user_id", "place", "neighbor_id", "similarity", "shared AS shared_movies"
+    )

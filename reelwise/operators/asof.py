@@ -20,7 +20,7 @@ def with_next_rating(requests: DataFrame, events: DataFrame, within: timedelta)
     after k events is answered by event k + 1, which is an equi-join with one match at most.
     """
     asked = requests.withColumn("at", F.col("requested_at"))
-    rated = events.where("rated_at IS NOT NULL").selectExpr(*PAIR, "rated_at AS at", "event_id", "rating")
+    rated = events.selectExpr(*PAIR, "rated_at AS at", "event_id", "rating").where("at IS NOT NULL")
     timeline = materialize(asked.unionByName(rated.distinct(), allowMissingColumns=True))
     is_event = F.col("event_id").isNotNull()
     order = ["at", F.asc_nulls_first("event_id"), "request_id"]

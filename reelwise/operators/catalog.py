@@ -31,3 +31,18 @@ def with_faults(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(
         *ratings.columns, "title", fault(F.col("is_listed").isNotNull()).alias("fault")
     )
+
+
+def merge_catalog(movies: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Lay ``delivered`` movies over the catalogue, and add the ``outcome`` for each movie."""
+    old, new = (
+        side.select("movie_id", F.struct("title", "genres").alias(name))
+        for name, side in (("old", movies), ("new", delivered))
+    )
+    outcome = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new") != F.col("old"), "updated")
+        .otherwise("unchanged")
+    )
+    merged = old.join(new, "movie_id", "full").withColumn("final", F.coalesce("new", "old"))
+    return merged.select("movie_id", "final.*", outcome.alias("outcome"))

@@ -1,61 +1,49 @@
 """Nearest neighbours by cosine among sparse, positive vectors held as ``id, feature, value`` rows.
 
-Pairs of vectors never become rows. An inverted index lists the holders of each feature; a task gets
-one block of askers and the lists of their features, adds up the products, and emits only each
-asker's best. Three things keep that work in bounds, and none of them changes the answer:
-
-* Blocks are sized by the number of products that their askers need.
-* An asker that needs too many has the index cut into shards, and meets each shard in its own task.
-* *Hubs*, features so common that their lists would dominate the work, are left out of the index.
-  Each vector carries its few hub values along, so that vectors which meet elsewhere get their whole
-  score. Those that share only hubs are found by a pruned dense search over the hub values.
+Results have the columns ``id, neighbor_id, similarity, shared, place``, where ``shared`` counts
+common features. Similarities are compared at nine decimals; ties go to the smaller id.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import RANKING_SCALE, hash_bucket, is_zero, rounded
-from reelwise.kernels.sparse import nearest_in_tile
+from reelwise.functions.numeric import rounded
 from reelwise.operators.dot_search import best_matches
+from reelwise.operators.inverted_index import (
+    InvertedIndex,
+    as_entries,
+    describe_vectors,
+    holder_counts,
+)
 from reelwise.operators.ranking import top_n
-from reelwise.session import core_count
-from reelwise.sources.literals import literal_table
-from reelwise.sources.workspace import materialize
 
-# About how many products one task may compute in all, and for one asker.
-TILE_PRODUCTS = 16_000_000
-ASKER_PRODUCTS = 250_000
-
-HUB_MIN_HOLDERS = 2048
+# Hubs are considered once a feature has more holders than this.
+HUB_HOLDERS = 25_000
 MAX_HUBS = 32
 
-# What taking up an asker costs, and carrying one hub value with an index entry, in products.
-_ASKER_COST = 2000
-_HUB_COST = 0.25
-
-_MATCHES = "id long, neighbor_id long, similarity double, shared long"
+# How much dearer each hub makes the products that stay in the index.
+_COST_PER_HUB = 0.1
 
 
 class CosineSearch:
-    """Exact search among the vectors of ``cells``, a stored table of ``id, feature, value``.
+    """Exact search among the vectors of ``cells``, a stored table.
 
-    Results have the columns ``id, neighbor_id, similarity, shared, place``, where ``shared`` counts
-    common features. Similarities are compared at nine decimals; ties go to the smaller id.
+    Scanning the list of a feature for each of its holders is quadratic in their number. *Hubs*,
+    features so common that they would dominate the work, are therefore left out of the index. Each
+    vector carries its few hub weights along, so vectors that meet elsewhere get their whole score.
+    Those that share only hubs are found by a pruned dense search over the hub weights.
     """
 
     def __init__(self, cells: DataFrame):
-        popularity = _popularity(cells)
-        self._hubs = _choose_hubs(popularity)
-        is_indexed = ~F.col("feature").isin(self._hubs)
-        list_lengths = popularity.withColumn("holders", F.when(is_indexed, F.col("holders")))
-        self._vectors = _describe_vectors(cells, list_lengths, self._hubs)
-        self._indexed = cells.where(is_indexed)
+        counts = holder_counts(cells)
+        self._size, most_holders = counts.agg(F.sum("holders"), F.max("holders")).fillna(0).first()
+        self._hubs = _choose_hubs(counts) if most_holders > HUB_HOLDERS else []
+        self._vectors = describe_vectors(cells, counts, self._hubs)
+        self._cells = cells.where(~F.col("feature").isin(self._hubs))
 
     def overlapping(
         self, n: int, of: DataFrame | None = None, among: DataFrame | None = None
@@ -65,11 +53,14 @@ class CosineSearch:
         ``of`` and ``among`` are tables of ``id`` that narrow down who asks and who can be found.
         """
         askers, holders = self._only(of), self._only(among)
-        found = _scan_index(self._indexed, askers, _entries(self._indexed, holders), n)
+        index = InvertedIndex(as_entries(self._cells, holders), self._size, len(self._hubs))
+        found = index.scan(self._cells, askers, n)
         if self._hubs:
-            # A pair that both searches find has its whole score in the index search.
+            # A pair that both searches find has its whole score from the index.
             found = (
-                found.unionByName(_hub_matches(askers, holders, n))
+                nearest_first(found, n)
+                .drop("place")
+                .unionByName(_hub_matches(askers, holders, n))
                 .groupBy("id", "neighbor_id")
                 .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
             )
@@ -82,21 +73,22 @@ class CosineSearch:
     def filled(self, lists: DataFrame, n: int, of: DataFrame | None = None) -> DataFrame:
         """Fill ``lists`` up to ``n``. Ties at 0 go by id, so the n + 1 smallest ids are enough."""
         smallest = [row.id for row in self._vectors.select("id").orderBy("id").head(n + 1)]
-        entry = F.struct((0 - rounded("similarity")).alias("rank"), "neighbor_id", "similarity", "shared")
-        packed = lists.groupBy("id").agg(F.collect_list(entry).alias("entries"))
-        found = F.coalesce("entries", F.array().cast(packed.schema["entries"].dataType))
+        distance = (1 - rounded("similarity")).alias("distance")
+        entry = F.struct(distance, "neighbor_id", "similarity", "shared")
+        packed = lists.groupBy("id").agg(F.collect_list(entry).alias("found"))
+        found = F.coalesce("found", F.array().cast(packed.schema["found"].dataType))
         strangers = F.array_except(
             F.lit(smallest).cast("array<long>"), F.array_append(found["neighbor_id"], F.col("id"))
         )
         fillers = F.expr(
-            "transform(strangers, s -> struct(0D rank, s neighbor_id, 0D similarity, 0L shared))"
+            "transform(strangers, s -> struct(1D distance, s neighbor_id, 0D similarity, 0L shared))"
         )
         return (
             self._only(of)
             .join(packed, "id", "left")
             .withColumn("strangers", strangers)
             .select("id", F.posexplode(F.slice(F.sort_array(F.concat(found, fillers)), 1, n)))
-            .selectExpr("id", "col.neighbor_id", "col.similarity", "col.shared", "pos + 1L AS place")
+            .selectExpr("id", "col.neighbor_id", "col.similarity", "col.shared", "pos + 1L place")
         )
 
     def _only(self, ids: DataFrame | None) -> DataFrame:
@@ -109,14 +101,11 @@ def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
     Each feature lists only the ``depth`` vectors in which it weighs most. The 2n candidates that
     score best on those lists are then scored in full.
     """
-    popularity = _popularity(cells)
-    list_lengths = popularity.withColumn("holders", F.least("holders", F.lit(depth)))
-    vectors = _describe_vectors(cells, list_lengths, hubs=[])
-    entries = _entries(cells, vectors)
-    if popularity.where(F.col("holders") > depth).isEmpty():
-        return nearest_first(_scan_index(cells, vectors, entries, n), n)
-    heaviest = top_n(entries, ["feature"], [F.desc("entry.weight"), "id"], depth)
-    candidates = nearest_first(_scan_index(cells, vectors, heaviest, 2 * n), 2 * n)
+    counts = holder_counts(cells)
+    size = counts.selectExpr("coalesce(sum(holders), 0)").first()[0]
+    vectors = describe_vectors(cells, counts.withColumn("holders", F.least("holders", F.lit(depth))))
+    heaviest = top_n(as_entries(cells, vectors), ["feature"], [F.desc("entry.weight"), "id"], depth)
+    candidates = nearest_first(InvertedIndex(heaviest, size).scan(cells, vectors, 2 * n), 2 * n)
     return nearest_first(_score_in_full(candidates, cells, vectors), n)
 
 
@@ -126,86 +115,24 @@ def nearest_first(matches: DataFrame, n: int) -> DataFrame:
     return top_n(clamped, ["id"], [rounded("similarity").desc(), "neighbor_id"], n)
 
 
-def _popularity(cells: DataFrame) -> DataFrame:
-    return materialize(cells.groupBy("feature").agg(F.count("*").alias("holders")))
-
-
-def _choose_hubs(popularity: DataFrame) -> list[int]:
+def _choose_hubs(counts: DataFrame) -> list[int]:
     """As many of the commonest features as save more products than carrying them costs."""
-    common = popularity.where(F.col("holders") > HUB_MIN_HOLDERS)
-    commonest = common.orderBy(F.desc("holders"), "feature").head(MAX_HUBS)
-    if not commonest:
-        return []
-    products = popularity.selectExpr("sum(pow(holders, 2))").first()[0]
-    saved = accumulate((row.holders**2 for row in commonest), initial=0)
-    costs = [(products - saving) * (1 + count * _HUB_COST) for count, saving in enumerate(saved)]
+    commonest = counts.orderBy(F.desc("holders"), "feature").head(MAX_HUBS)
+    products = counts.selectExpr("sum(pow(holders, 2))").first()[0]
+    savings = accumulate((row.holders**2 for row in commonest), initial=0)
+    costs = [(products - saved) * (1 + hubs * _COST_PER_HUB) for hubs, saved in enumerate(savings)]
     return [row.feature for row in commonest[: costs.index(min(costs))]]
 
 
-def _describe_vectors(cells: DataFrame, list_lengths: DataFrame, hubs: list[int]) -> DataFrame:
-    """Each vector's ``size``, ``norm``, the ``products`` it needs as an asker, and its ``hubs``."""
-    norm = "sqrt(sum(value * value))"
-    figures = ["count(*) AS size", f"{norm} AS norm", "coalesce(sum(holders), 0) AS products"]
-    if hubs:
-        values = (f"coalesce(try_divide(sum(if(feature = {hub}, value, 0)), {norm}), 0)" for hub in hubs)
-        figures.append(f"array({', '.join(values)}) AS hubs")
-    return materialize(cells.join(list_lengths, "feature").groupBy("id").agg(*map(F.expr, figures)))
-
-
-def _entries(cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The cells of ``vectors`` as index entries, scaled so that every vector has length 1."""
-    weight = F.expr("coalesce(try_divide(value, norm), 0) AS weight")
-    carried = ["hubs"] if "hubs" in vectors.columns else []
-    entry = F.struct("id", weight, *carried)
-    return cells.join(vectors, "id").select("id", "feature", entry.alias("entry"))
-
-
-def _scan_index(cells: DataFrame, askers: DataFrame, index: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best matches of every asker in every shard of the ``index`` that it meets."""
-    spark = cells.sparkSession
-    # Shard counts are powers of 8, so only a handful of versions of the index are ever built.
-    overload = F.greatest(F.col("products") / ASKER_PRODUCTS, F.lit(1))
-    askers = askers.withColumn("shards", F.pow(8, F.ceil(F.log(8.0, overload))).cast("int"))
-    workloads = askers.groupBy("shards").agg(F.sum("products"), F.count("*")).collect()
-
-    scans = [literal_table(spark, [], _MATCHES)]
-    for shards, products, n_askers in workloads:
-        per_shard = products / shards + n_askers * _ASKER_COST
-        to_fill_cores = min(n_askers, math.ceil(core_count(spark) / shards))
-        blocks = max(to_fill_cores, math.ceil(per_shard / TILE_PRODUCTS))
-        asking = _entries(cells, askers.where(F.col("shards") == shards))
-        scans.append(_scan_tiles(asking, index, blocks, shards, n))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _scan_tiles(asking: DataFrame, index: DataFrame, blocks: int, shards: int, n: int) -> DataFrame:
-    if shards > 1:
-        index = index.join(asking, "feature", "left_semi")
-    askers = asking.groupBy("feature", hash_bucket(blocks, "id").alias("block")).agg(
-        F.collect_list("entry").alias("askers")
-    )
-    holders = index.groupBy("feature", hash_bucket(shards, "id").alias("shard")).agg(
-        F.collect_list("entry").alias("holders")
-    )
-    tiles = askers.join(holders, "feature").select(
-        (F.col("block") * shards + F.col("shard")).alias("tile"), "askers", "holders"
-    )
-    return (
-        tiles.repartitionById(blocks * shards, "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: nearest_in_tile(tile, n, RANKING_SCALE), _MATCHES)
-    )
-
-
 def _hub_matches(askers: DataFrame, holders: DataFrame, n: int) -> DataFrame:
-    """Each asker's best matches by hub values alone.
+    """Each asker's best matches by hub weights alone.
 
     Whoever beats a vector here also beats it in full, if that vector shares only hubs with the
     asker. So this finds every true neighbour that the index cannot.
     """
-    queries = askers.where(~is_zero("hubs")).selectExpr("id AS query_id", "hubs AS features")
-    items = holders.where(~is_zero("hubs")).selectExpr("id AS item_id", "hubs AS features")
-    matches = best_matches(queries.withColumn("wanted", F.lit(n + 1)), items, round_scores=True)
+    queries = askers.where("hubs IS NOT NULL").selectExpr("id AS query_id", "hubs AS features")
+    items = holders.where("hubs IS NOT NULL").selectExpr("id AS item_id", "hubs AS features")
+    matches = best_matches(queries.withColumn("wanted", F.lit(n + 1)), items, at_nine_decimals=True)
     return (
         matches.where("query_id != item_id AND score > 0")
         .join(queries.withColumnRenamed("features", "own"), "query_id")
@@ -220,10 +147,11 @@ def _hub_matches(askers: DataFrame, holders: DataFrame, n: int) -> DataFrame:
 
 
 def _score_in_full(pairs: DataFrame, cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The true cosine of each pair, found by looking up the shorter vector's cells in the longer."""
+    """The true cosine of each pair, by looking up the shorter vector's cells in the longer one."""
     own = vectors.select("id", "size", "norm")
     other = own.toDF("neighbor_id", "other_size", "other_norm")
-    oriented = pairs.join(own, "id").join(other, "neighbor_id").selectExpr(
+    described = pairs.join(own, "id").join(other, "neighbor_id")
+    oriented = described.selectExpr(
         "id",
         "neighbor_id",
         "norm * other_norm AS norms",

@@ -3,47 +3,45 @@
 Items are cut into *tiles* of bounded size. The queries that need a tile are dealt into *lanes* of
 bounded size, and one task multiplies one lane with one tile and emits only the winners.
 
-With more than one tile, a query does not visit them all. Items are sorted into *regions* of similar
-length and direction. A query first scans one tile of its most promising region, which gives it a
-*floor*: a score that its last winner is sure to reach. It then visits only the regions whose upper
-bound reaches that floor.
+Unless the search is small, a query does not visit every tile. It first scans one tile of its most
+promising region, which gives it a *floor*: a score that its last winner is sure to reach. It then
+visits only the regions whose upper bound reaches that floor.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.numeric import RANKING_SCALE, hash_bucket, is_zero, norm, rounded
-from reelwise.kernels.arrays import to_matrix
-from reelwise.kernels.dense import best_in_tile, score_bound
-from reelwise.operators.ranking import running_total, top_n
+from reelwise.functions.numeric import RANKING_SCALE, hash_bucket, is_zero, rounded
+from reelwise.kernels.dense import WINNERS, best_in_tile
+from reelwise.operators.ranking import top_n
+from reelwise.operators.regions import MAX_REGIONS, Regions
 from reelwise.operators.unseen import first_unseen
 from reelwise.session import core_count
+from reelwise.sources.literals import literal_table
 from reelwise.sources.workspace import materialize
 
-# A tile holds from this many items to twice as many.
-TILE_ITEMS = 8192
-LANE_QUERIES = 32_768
+TILE_ITEMS = 16_384
+LANE_QUERIES = 65_536
 
-# Bounds the directory of regions that every task gets; beyond it, regions hold several tiles.
-MAX_REGIONS = 4096
+# Up to this many scores, computing them all is quicker than sorting the items into regions.
+EXHAUSTIVE_SCORES = 20_000_000_000
 
-_Batches = Iterator[pa.RecordBatch]
+_MIN_LANE_QUERIES = 256
+_NO_FLOOR = -math.inf
 
 
 def best_matches(
     queries: DataFrame,
     items: DataFrame,
     excluded: DataFrame | None = None,
-    round_scores: bool = False,
+    at_nine_decimals: bool = False,
 ) -> DataFrame:
     """For every query, its ``wanted`` items of highest dot product; ties go to the smaller id.
 
@@ -51,181 +49,139 @@ def best_matches(
         queries: ``query_id, features, wanted``; read several times.
         items: ``item_id, features``; read several times.
         excluded: ``query_id, item_id`` pairs to leave out; repeats are allowed.
-        round_scores: compare scores at nine decimals.
+        at_nine_decimals: scores that agree to nine decimals count as tied.
 
     Returns:
         ``query_id, place, item_id, score``
     """
-    queries = queries.where("wanted > 0")
+    queries = queries.where("wanted > 0").withColumn("wanted", F.expr("bigint(wanted)"))
     n_queries, longest, n_zero, n_items = queries.agg(
-        F.count("*"), F.max("wanted"), F.count_if(is_zero("features"))
-    ).select("*", items.groupBy().count().scalar()).first()
-    search = _Search(excluded, longest or 1, RANKING_SCALE if round_scores else None)
-    if n_items < 2 * TILE_ITEMS or not n_queries:
-        found = search.in_one_tile(queries, items, n_queries)
+        F.count("*"),
+        F.max("wanted"),
+        F.count_if(is_zero("features")),
+        items.groupBy().count().scalar(),
+    ).first()
+    n_tiles = max(1, math.ceil(n_items / TILE_ITEMS))
+    scale = RANKING_SCALE if at_nine_decimals else None
+
+    if n_tiles == 1 or n_queries * n_items <= EXHAUSTIVE_SCORES:
+        search = _Search(excluded, longest or 1, scale, tiles_per_region=n_tiles)
+        best = search.everywhere(queries, items, n_queries)
     else:
-        found = search.in_regions(queries.where(~is_zero("features")), items)
+        search = _Search(excluded, longest, scale, math.ceil(n_tiles / MAX_REGIONS))
+        best = search.by_region(queries.where(~is_zero("features")), items, n_tiles)
         if n_zero:
-            found = found.unionByName(search.by_id(queries.where(is_zero("features")), items))
-    return search.winners(found, queries).select("query_id", "place", "item_id", "score")
+            best = best.unionByName(search.by_id(queries.where(is_zero("features")), items))
+    return best.select("query_id", "place", "item_id", "score")
 
 
 @dataclass(frozen=True)
 class _Search:
+    """A *probe* is a query with a ``floor``, addressed to one ``tile`` of one ``region``."""
+
     excluded: DataFrame | None
     longest: int
     scale: float | None
+    tiles_per_region: int
 
-    def winners(self, found: DataFrame, queries: DataFrame) -> DataFrame:
-        """Merge the winners of all tiles."""
-        score = rounded("score") if self.scale else F.col("score")
-        placed = top_n(found, ["query_id"], [score.desc(), "item_id"], self.longest)
-        return placed.join(queries.drop("features"), "query_id").where("place <= wanted")
-
-    def in_one_tile(self, queries: DataFrame, items: DataFrame, n_queries: int) -> DataFrame:
-        """Scan a catalogue that is known to be small."""
-        lanes = max(1, math.ceil(n_queries / _lane_size(queries, n_queries)))
-        layout = {"tile": F.lit(0), "first_lane": F.lit(0), "lanes": F.lit(lanes)}
-        probes = queries.withColumns({**layout, "floor": F.lit(-math.inf)})
-        items = items.withColumns(layout)
-        return self._scan(probes, items, self._barred(items), lanes)
+    def everywhere(self, queries: DataFrame, items: DataFrame, n_queries: int) -> DataFrame:
+        """Scan all tiles, as one region."""
+        tiled = self._tiled(items.withColumn("region", F.lit(0)))
+        address = {"region": F.lit(0), "tile": self._every_tile(), "floor": F.lit(_NO_FLOOR)}
+        found = self._scan(queries.withColumns(address), tiled, self._barred(tiled), {0: n_queries})
+        return found if self.tiles_per_region == 1 else self._merged(found)
 
-    def in_regions(self, queries: DataFrame, items: DataFrame) -> DataFrame:
+    def by_region(self, queries: DataFrame, items: DataFrame, n_tiles: int) -> DataFrame:
         """Scan one tile per query for a floor, then the tiles that can reach it."""
-        tiled, tiles_per_region, directory = _cut_into_regions(self._without_spare_copies(items))
-        barred = self._barred(tiled)
-        barred = barred and materialize(barred)
+        if self.excluded is None:
+            # Of equal vectors, only those with the smallest ids can be listed.
+            items = materialize(top_n(items, ["features"], ["item_id"], self.longest))
+            n_tiles = math.ceil(items.count() / TILE_ITEMS)
+        regions = Regions(items, math.ceil(n_tiles / self.tiles_per_region))
+        tiled = self._tiled(regions.items)
+        barred = None if self.excluded is None else materialize(self._barred(tiled))
+
+        def scan(probes: DataFrame) -> DataFrame:
+            demand = probes.groupBy("region").agg(F.count("*") / self.tiles_per_region)
+            return self._scan(probes, tiled, barred, dict(demand.head(MAX_REGIONS)))
+
+        any_tile = hash_bucket(self.tiles_per_region, "region", "query_id")
+        opening = materialize(regions.most_promising(queries).withColumn("tile", any_tile))
+        first_found = materialize(scan(opening.withColumn("floor", F.lit(_NO_FLOOR))))
 
-        opening = _with_region(queries, lambda batches: _nearest_region(batches, directory.value))
-        opening = opening.withColumn("tile", F.col("region") * tiles_per_region).drop("region")
-        opening = materialize(opening.withColumn("floor", F.lit(-math.inf)))
-        first_found = materialize(self._scan_by_demand(opening, tiled, barred))
-
-        last_winners = self.winners(first_found, queries).where("place = wanted")
         margin = 2 / self.scale if self.scale else 0.0
-        floors = last_winners.select("query_id", (F.col("score") - margin).alias("floor"))
-        primed = opening.drop("floor").join(floors, "query_id", "left").fillna({"floor": -math.inf})
-        visits = _with_region(
-            primed.withColumnRenamed("tile", "scanned"),
-            lambda batches: _reachable_regions(batches, directory.value),
+        floors = first_found.where("place = wanted").select("query_id", F.col("score") - margin)
+        primed = (
+            opening.withColumnsRenamed({"region": "first_region", "tile": "first_tile"})
+            .join(floors.toDF("query_id", "floor"), "query_id", "left")
+            .fillna({"floor": _NO_FLOOR})
         )
-        first_tile = F.col("region") * tiles_per_region
-        tiles = F.explode(F.sequence(first_tile, first_tile + (tiles_per_region - 1)))
-        probes = visits.withColumn("tile", tiles).where("tile != scanned").drop("region", "scanned")
-        return first_found.unionByName(self._scan_by_demand(materialize(probes), tiled, barred))
+        visits = regions.reachable(primed).withColumn("tile", self._every_tile())
+        remaining = materialize(visits.where("region != first_region OR tile != first_tile"))
+        return self._merged(first_found.unionByName(scan(remaining)))
 
     def by_id(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Answer zero queries, which tie on every item and so could rule out no region."""
-        seen = self.excluded or queries.selectExpr("query_id", "query_id AS item_id").limit(0)
+        seen = self.excluded
+        if seen is None:
+            seen = literal_table(queries.sparkSession, [], "query_id long, item_id long")
         firsts = first_unseen(queries.drop("features"), items.select("item_id"), ["item_id"], seen)
-        return firsts.select("query_id", "item_id", F.lit(0.0).alias("score"))
+        return firsts.withColumn("score", F.lit(0.0))
+
+    def _tiled(self, items: DataFrame) -> DataFrame:
+        return items.withColumn("tile", hash_bucket(self.tiles_per_region, "item_id"))
 
-    def _without_spare_copies(self, items: DataFrame) -> DataFrame:
-        """Of equal vectors, the smaller ids always win, so only the first few can ever be listed."""
-        reach = self.longest
-        if self.excluded:
-            histories = self.excluded.distinct().groupBy("query_id").count()
-            reach += histories.agg(F.max("count")).first()[0] or 0
-        return materialize(top_n(items, ["features"], ["item_id"], reach).drop("place"))
+    def _every_tile(self) -> Column:
+        return F.expr(f"explode(sequence(0, {self.tiles_per_region - 1}))")
 
     def _barred(self, tiled: DataFrame) -> DataFrame | None:
         """Each query's excluded items tile by tile, so that no list is longer than a tile."""
-        if not self.excluded:
+        if self.excluded is None:
             return None
-        placed = self.excluded.join(tiled.select("item_id", "tile"), "item_id")
-        return placed.groupBy("query_id", "tile").agg(F.collect_set("item_id").alias("barred"))
-
-    def _scan_by_demand(
-        self, probes: DataFrame, tiled: DataFrame, barred: DataFrame | None
-    ) -> DataFrame:
-        """Give each tile as many lanes as its probes need, however unevenly tiles are wanted."""
-        n_probes = probes.count()
-        lane_size = _lane_size(probes, n_probes)
-        tasks = max(1, math.ceil(n_probes / lane_size))
-        demand = probes.groupBy("tile").agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-        layout = materialize(
-            running_total(demand, [], ["tile"], F.col("lanes")).selectExpr(
-                "tile", "int(lanes) AS lanes", "int(running_total - lanes) AS first_lane"
-            )
-        )
-        spread_items = tiled.join(layout, "tile").repartition(tasks, "item_id")
-        return self._scan(probes.join(layout, "tile"), spread_items, barred, tasks)
+        placed = self.excluded.join(tiled.select("item_id", "region", "tile"), "item_id")
+        lists = F.collect_set("item_id").alias("barred")
+        return placed.groupBy("query_id", "region", "tile").agg(lists)
 
     def _scan(
-        self, probes: DataFrame, items: DataFrame, barred: DataFrame | None, tasks: int
+        self,
+        probes: DataFrame,
+        tiled: DataFrame,
+        barred: DataFrame | None,
+        demand: Mapping[int, float],
     ) -> DataFrame:
-        if barred:
-            probes = probes.join(barred, ["query_id", "tile"], "left")
-        else:
+        """Give the tiles of each region as many lanes as its ``demand`` per tile calls for."""
+        spark = probes.sparkSession
+        n_probes = sum(demand.values()) * self.tiles_per_region
+        per_core = math.ceil(n_probes / core_count(spark))
+        lane_size = min(LANE_QUERIES, max(_MIN_LANE_QUERIES, per_core))
+        plan, n_lanes = [], 0
+        for region, count in demand.items():
+            lanes = max(1, math.ceil(count / lane_size))
+            plan.append((region, lanes, n_lanes))
+            n_lanes += lanes * self.tiles_per_region
+        layout = literal_table(spark, plan, "region int, lanes int, first_lane int")
+
+        if barred is None:
             probes = probes.withColumn("barred", F.lit(None).cast("array<long>"))
-        own_lane = F.col("first_lane") + hash_bucket(F.col("lanes"), "query_id")
-        every_lane = F.explode(F.expr("sequence(first_lane, first_lane + lanes - 1)"))
-        sides = (
-            probes.select(own_lane.alias("lane"), "query_id", "features", "wanted", "floor", "barred"),
-            items.select(every_lane.alias("lane"), "item_id", "features"),
+        else:
+            probes = probes.join(barred, ["query_id", "region", "tile"], "left")
+        first = "first_lane + tile * lanes"
+        own_lane = (F.expr(first) + hash_bucket(F.col("lanes"), "query_id")).alias("lane")
+        every_lane = F.expr(f"explode(sequence({first}, {first} + lanes - 1)) AS lane")
+        asking = probes.join(layout, "region").select(
+            own_lane, "query_id", "features", "wanted", "floor", "barred"
+        )
+        offered = tiled.join(layout, "region").select(every_lane, "item_id", "features")
+        left, right = (
+            side.repartitionById(max(1, n_lanes), "lane").groupBy("lane")
+            for side in (asking, offered)
         )
-        left, right = (side.repartitionById(tasks, "lane").groupBy("lane") for side in sides)
         scale = self.scale
         return left.cogroup(right).applyInArrow(
-            lambda lane, tile: best_in_tile(lane, tile, scale),
-            "query_id long, item_id long, score double",
+            lambda lane, tile: best_in_tile(lane, tile, scale), from_arrow_schema(WINNERS)
         )
 
-
-def _lane_size(probes: DataFrame, n_probes: int) -> int:
-    """Small enough to keep every core busy, but not so small that copying the tile dominates."""
-    return min(LANE_QUERIES, max(256, math.ceil(n_probes / core_count(probes.sparkSession))))
-
-
-def _cut_into_regions(items: DataFrame) -> tuple[DataFrame, int, Broadcast]:
-    """The items with their ``tile``, the number of tiles per region, and the regions' outlines."""
-    length = items.select(F.size("features")).first()[0]
-
-    def per_axis(aggregate: str) -> str:
-        return f"array({', '.join(f'{aggregate}(features[{axis}])' for axis in range(length))})"
-
-    n_items, centre = items.selectExpr("count(*)", per_axis("avg")).first()
-    n_tiles = max(1, n_items // TILE_ITEMS)
-    tiles_per_region = math.ceil(n_tiles / MAX_REGIONS)
-
-    offset = F.zip_with("features", F.lit(centre), lambda value, mean: value - mean)
-    described = items.withColumns({"length": norm("features"), "offset": offset})
-    length_band = F.rint(F.log("length") / math.log(1.02))
-    main_axis = F.array_position("offset", F.array_max("offset"))
-    regions = described.repartitionByRange(
-        n_tiles // tiles_per_region, length_band, main_axis, F.array_max("offset"), "item_id"
-    ).select("item_id", "features", "length", F.spark_partition_id().alias("region"))
-    tile = F.col("region") * tiles_per_region + hash_bucket(tiles_per_region, "item_id")
-    tiled = materialize(regions.withColumn("tile", tile))
-
-    outlines = tiled.groupBy("region").agg(
-        F.max("length").alias("radius"),
-        F.expr(per_axis("min")).alias("low"),
-        F.expr(per_axis("max")).alias("high"),
-        F.expr(per_axis("avg")).alias("centre"),
-    )
-    directory = items.sparkSession.sparkContext.broadcast(outlines.toArrow())
-    return tiled.select("item_id", "features", "tile"), tiles_per_region, directory
-
-
-def _with_region(queries: DataFrame, route: Callable[[_Batches], _Batches]) -> DataFrame:
-    return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, region int")
-
-
-def _nearest_region(batches: _Batches, directory: pa.Table) -> _Batches:
-    regions, centres = directory["region"].to_numpy(), to_matrix(directory["centre"])
-    for batch in batches:
-        for part in pa.table(batch).to_batches(1024):
-            best = (to_matrix(part["features"]) @ centres.T).argmax(axis=1)
-            yield part.append_column("region", pa.array(regions[best]))
-
-
-def _reachable_regions(batches: _Batches, directory: pa.Table) -> _Batches:
-    regions, radii = directory["region"].to_numpy(), directory["radius"].to_numpy()
-    lows, highs = to_matrix(directory["low"]), to_matrix(directory["high"])
-    for batch in batches:
-        queries, floors = to_matrix(batch["features"]), batch["floor"].to_numpy()
-        for region, low, high, radius in zip(regions, lows, highs, radii):
-            visitors = batch.filter(score_bound(queries, low, high, radius) >= floors)
-            if visitors.num_rows:
-                yield visitors.append_column("region", pa.array(np.full(len(visitors), region)))
+    def _merged(self, found: DataFrame) -> DataFrame:
+        score = rounded("score") if self.scale else F.col("score")
+        placed = top_n(found, ["query_id"], [score.desc(), "item_id"], self.longest)
+        return placed.where("place <= wanted")

@@ -8,6 +8,7 @@ blocks; its moments, a small square matrix, are summed before it is solved.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,36 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numeric import hash_bucket
-from reelwise.kernels.arrays import to_lists, to_matrix
-from reelwise.kernels.nnls import moments_of_runs, solve_nonnegative, squared_errors
+from reelwise.kernels.arrays import to_matrix
+from reelwise.kernels.regression import FITS, Ridge, fit_block, fit_moments
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
-BLOCK_ROWS = 400_000
+# About the most numbers that a block receives: its tallies times the length of a held vector.
+BLOCK_NUMBERS = 16_000_000
+
+# An id with more tallies than this is spread over several blocks.
 HOT_ID_ROWS = 50_000
 
-_SOLVED_AT_ONCE = 256
-_FITS = pa.schema(
-    {
-        "id": pa.int64(),
-        "n_ratings": pa.int64(),
-        "features": pa.list_(pa.float64()),
-        "squared_error": pa.float64(),
-        "own_penalty": pa.float64(),
-        "held_penalty": pa.float64(),
-        "moments": pa.list_(pa.float64()),
-    }
-)
+# A smaller block would cost more to start than to solve.
+_MIN_BLOCK_NUMBERS = 250_000
 
 
 class LeastSquares:
-    """Tallies laid out once, to fit the vectors of ``key`` against those of ``other`` many times.
+    """Stored tallies, laid out once to fit the vectors of ``key`` against those of ``other``.
 
-    A vector x >= 0 minimises the sum over its tallies of ``weight`` (``rating`` - x.y)^2, plus
-    ``reg_param`` |x|^2 for each of their ``copies``. Without a ``weight`` column, it is ``copies``.
+    A vector x >= 0 of the given ``length`` minimises the sum over its tallies of
+    ``weight`` (``rating`` - x.y)^2, plus a penalty for each of their ``copies``. Without a
+    ``weight`` column, the weight is ``copies``.
     """
 
-    def __init__(self, tallies: DataFrame, key: str, other: str):
+    def __init__(self, tallies: DataFrame, key: str, other: str, length: int):
         self._key = key
         weight = "weight" if "weight" in tallies.columns else "copies"
         rows = tallies.selectExpr(
@@ -53,10 +48,11 @@ class LeastSquares:
         )
         sizes = rows.groupBy("id").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        self._blocks = max(core_count(rows.sparkSession), math.ceil(total / BLOCK_ROWS))
+        busy_cores = min(core_count(rows.sparkSession), 1 + total * length // _MIN_BLOCK_NUMBERS)
+        self._blocks = max(busy_cores, math.ceil(total * length / BLOCK_NUMBERS))
         self._has_hot_ids = largest > HOT_ID_ROWS
         if self._has_hot_ids:
-            pieces = sizes.select("id", F.ceil(F.col("count") / HOT_ID_ROWS).alias("pieces"))
+            pieces = sizes.selectExpr("id", f"ceil(count / {HOT_ID_ROWS}) AS pieces")
             rows = rows.join(materialize(pieces.where("pieces > 1")), "id", "left")
             rows = materialize(rows.fillna({"pieces": 1}))
         else:
@@ -65,14 +61,12 @@ class LeastSquares:
         self._rows = rows.withColumn("block", block)
         self._routes = materialize(self._rows.select("other", "block").distinct())
 
-    def solve(
-        self, held: DataFrame, reg_param: float, background: np.ndarray | float = 0.0
-    ) -> DataFrame:
+    def solve(self, held: DataFrame, models: Sequence[Ridge]) -> DataFrame:
         """Fit every vector against ``held``, a table of id and features that covers all tallies.
 
-        ``background`` is a matrix B that adds x'Bx to every loss. The result has the key,
-        ``n_ratings``, ``features``, and the parts of the loss: ``squared_error``, ``own_penalty``,
-        and ``held_penalty``, the like penalty on the held vector of each rating.
+        With several ``models``, ``features`` holds their vectors end to end. The result has the
+        key, ``n_ratings``, ``features``, and the parts of the loss: ``squared_error``,
+        ``own_penalty``, and ``held_penalty``, the like penalty on the held vector of each rating.
         """
         delivered = self._routes.join(held.toDF("other", "features"), "other")
         rows, vectors = (
@@ -80,17 +74,12 @@ class LeastSquares:
             for side in (self._rows, delivered)
         )
         fits = rows.cogroup(vectors).applyInArrow(
-            lambda block, needed: _fit_block(block, needed, reg_param, background),
-            from_arrow_schema(_FITS),
+            lambda block, needed: fit_block(block, needed, models), from_arrow_schema(FITS)
         )
         if self._has_hot_ids:
             fits = materialize(fits)
-            summed = _sum_moments(fits.where("moments IS NOT NULL"))
-            hot_fits = summed.mapInArrow(
-                lambda batches: (_fit_summed(batch, reg_param, background) for batch in batches),
-                fits.schema,
-            )
-            fits = fits.where("moments IS NULL").unionByName(hot_fits)
+            hot_fits = _solve_pieces(fits.where("moments IS NOT NULL"), models)
+            fits = fits.where("moments IS NULL").drop("moments").unionByName(hot_fits)
         return fits.drop("moments").withColumnRenamed("id", self._key)
 
 
@@ -106,61 +95,21 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
         lambda batches: map(square, batches), "cell long, value double"
     )
     cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    return cells["value"].to_numpy().reshape(math.isqrt(len(cells)), -1)
+    rank = math.isqrt(len(cells))
+    return cells["value"].to_numpy().reshape(rank, rank)
+
+
+def _solve_pieces(pieces: DataFrame, models: Sequence[Ridge]) -> DataFrame:
+    """Add up each hot id's moments cell by cell, so that no task gets all its pieces."""
 
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from fit_moments(pa.table(batch), models).to_batches()
 
-def _sum_moments(parts: DataFrame) -> DataFrame:
-    cells = parts.select("id", "n_ratings", F.posexplode("moments").alias("cell", "value"))
+    cells = pieces.select("id", "n_ratings", F.posexplode("moments").alias("cell", "value"))
     sums = cells.groupBy("id", "cell").agg(
         F.sum("n_ratings").alias("n_ratings"), F.sum("value").alias("value")
     )
     in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))["value"]
-    return sums.groupBy("id", "n_ratings").agg(in_order.alias("moments"))
-
-
-def _fit_block(
-    rows: pa.Table, held: pa.Table, reg_param: float, background: np.ndarray | float
-) -> pa.Table:
-    """Solve the ids that lie wholly in this block, and pass on the moments of the others."""
-    rows, held = rows.sort_by("id"), held.sort_by("other")
-    vectors = to_matrix(held["features"])
-    partner = np.searchsorted(held["other"].to_numpy(), rows["other"].to_numpy())
-    ratings, weights = rows["rating"].to_numpy(), rows["weight"].to_numpy()
-    ids, starts = np.unique(rows["id"].to_numpy(), return_index=True)
-    counts = np.add.reduceat(rows["copies"].to_numpy(), starts)
-    is_whole = rows["pieces"].to_numpy()[starts] == 1
-    ends = np.append(starts[1:], len(rows))
-
-    fits = [_FITS.empty_table()]
-    for first in range(0, len(ids), _SOLVED_AT_ONCE):
-        chunk = slice(first, first + _SOLVED_AT_ONCE)
-        span = slice(starts[first], ends[chunk][-1])
-        inputs = np.column_stack([vectors[partner[span]], ratings[span]])
-        moments = moments_of_runs(inputs, weights[span], starts[chunk] - span.start)
-        flat = to_lists(moments.reshape(len(moments), -1))
-        parts = pa.record_batch({"id": ids[chunk], "n_ratings": counts[chunk], "moments": flat})
-        fits.append(pa.table(parts.filter(~is_whole[chunk])))
-        if is_whole[chunk].any():
-            fits.append(pa.table(_fit_summed(parts.filter(is_whole[chunk]), reg_param, background)))
-    return pa.concat_tables(fits, promote_options="default").combine_chunks()
-
-
-def _fit_summed(
-    summed: pa.RecordBatch, reg_param: float, background: np.ndarray | float
-) -> pa.RecordBatch:
-    flat = to_matrix(summed["moments"])
-    rank = math.isqrt(flat.shape[1]) - 1
-    moments = flat.reshape(-1, rank + 1, rank + 1)
-    grams, targets = moments[:, :rank, :rank], moments[:, :rank, rank]
-    ridge = reg_param * summed["n_ratings"].to_numpy()
-    features = solve_nonnegative(grams + background + ridge[:, None, None] * np.eye(rank), targets)
-    columns = {
-        "id": summed["id"],
-        "n_ratings": summed["n_ratings"],
-        "features": to_lists(features),
-        "squared_error": squared_errors(moments, features),
-        "own_penalty": ridge * (features**2).sum(axis=1),
-        "held_penalty": reg_param * np.trace(grams, axis1=1, axis2=2),
-        "moments": pa.nulls(len(summed), _FITS.field("moments").type),
-    }
-    return pa.record_batch(columns, _FITS)
+    summed = sums.groupBy("id", "n_ratings").agg(in_order.alias("moments"))
+    return summed.mapInArrow(solve, pieces.drop("moments").schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reelwise.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 # A group with more rows than this is sorted in slices rather than by one task.
-HOT_GROUP_ROWS = 20_000
+HOT_GROUP_ROWS = 50_000
 
 # The most copies that one row is turned into at a time.
 REPEAT_CHUNK = 4096
@@ -27,11 +27,12 @@ def top_n(frame: DataFrame, by: Sequence[str], order: Order, n: int) -> DataFram
     """
     limit = frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if n < int(limit):
-        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        placed = frame.withColumn("place", place)
+        window = Window.partitionBy(*by).orderBy(*order)
+        placed = frame.withColumn("_place", F.row_number().over(window))
     else:
-        placed = numbered(materialize(frame), by, order)
-    return placed.where(F.col("place") <= n).withColumn("place", F.col("place").cast("long"))
+        placed = numbered(materialize(frame), by, _place=order)
+    first = placed.where(f"_place <= {n}")
+    return first.withColumn("place", F.col("_place").cast("long")).drop("_place")
 
 
 def first_rows(frame: DataFrame, n: int) -> DataFrame:
@@ -41,53 +42,43 @@ def first_rows(frame: DataFrame, n: int) -> DataFrame:
     return rows.select(F.posexplode("rows")).selectExpr("bigint(pos + 1) AS place", "col.*")
 
 
-def numbered(frame: DataFrame, by: Sequence[str], order: Order, name: str = "place") -> DataFrame:
-    """Number all rows of each group from 1, like ``row_number``; see ``running_total``."""
-    totals = running_total(frame, by, order, F.lit(1))
-    return totals.withColumnRenamed("running_total", name).drop("group_total")
+def numbered(frame: DataFrame, by: Sequence[str], **orders: Order) -> DataFrame:
+    """Number all rows of each group from 1, once for each named order; see ``running_total``."""
+
+    def number(rows: DataFrame, total: Callable[..., DataFrame]) -> DataFrame:
+        for name, order in orders.items():
+            totals = total(rows, by, order, F.lit(1))
+            rows = totals.withColumnRenamed("running_total", name).drop("group_total")
+        return rows
+
+    return _by_group_size(frame, by, number)
 
 
 def running_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
     """Add ``running_total``, the group's ``weight`` up to and with this row, and ``group_total``.
 
-    Ordinary groups go through a window. Hot groups are cut into ranges of ``order``, summed within
-    each range and shifted by the totals of the ranges before. Rows that tie in ``order`` cannot be
-    cut apart, so tally copies into ``weight`` first. ``frame`` is read more than once. With an
-    empty ``by``, the whole table is one group.
+    Ordinary groups go through ``windowed_total`` and hot ones through ``sliced_total``. With an
+    empty ``by``, the whole table is one hot group. ``frame`` is read more than once.
     """
-    keyed = frame.withColumn("_group", F.xxhash64(F.lit(0), *by))
-    group = ["_group", *by]
-    hot_groups = _hot_groups(keyed)
-    if not hot_groups:
-        return _windowed_total(keyed, by or group, order, weight).drop("_group")
-    is_hot = F.col("_group").isin(hot_groups)
-    ordinary = _windowed_total(keyed.where(~is_hot), group, order, weight)
-    return ordinary.unionByName(_sliced_total(keyed.where(is_hot), group, order, weight)).drop(
-        "_group"
-    )
+    return _by_group_size(frame, by, lambda rows, total: total(rows, by, order, weight))
 
 
-def repeat_rows(frame: DataFrame, times: str, number: str | None = None) -> DataFrame:
-    """Replace the column ``times`` by that many copies of each row, numbered from 1 in ``number``.
+def separate_hot_groups(frame: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups and those of hot groups, or None if there are none.
 
-    A large count is cut into chunks that are spread over the cluster before they are expanded.
+    Only the largest groups count as hot, one per shuffle partition; any other fits an average task.
     """
-    kept = [name for name in frame.columns if name != times]
-    starts = F.expr(f"sequence(1L, {times}, {REPEAT_CHUNK}L)")
-    chunks = frame.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
-    numbers = F.expr(f"sequence(_start, least(_start + {REPEAT_CHUNK - 1}, {times}))")
-    copies = chunks.repartition(*kept, "_start").select(*kept, F.explode(numbers).alias("_copy"))
-    return copies.withColumnRenamed("_copy", number) if number else copies.drop("_copy")
-
+    group = F.xxhash64(*by)
+    sizes = frame.groupBy(group).count().where(f"count > {HOT_GROUP_ROWS}")
+    largest = sizes.orderBy(F.desc("count")).head(shuffle_width(frame.sparkSession))
+    if not largest:
+        return frame, None
+    is_hot = group.isin([key for key, _ in largest])
+    return frame.where(~is_hot), frame.where(is_hot)
 
-def _hot_groups(keyed: DataFrame) -> list[int]:
-    """The largest groups, one per shuffle partition at most; any other fits an average task."""
-    sizes = keyed.groupBy("_group").count().where(F.col("count") > HOT_GROUP_ROWS)
-    largest = sizes.orderBy(F.desc("count")).limit(shuffle_width(keyed.sparkSession))
-    return [row["_group"] for row in largest.collect()]
 
-
-def _windowed_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
+def windowed_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """``running_total`` for groups that each fit one task."""
     window = Window.partitionBy(*by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -96,20 +87,49 @@ def _windowed_total(frame: DataFrame, by: Sequence[str], order: Order, weight: C
     )
 
 
-def _sliced_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
+def sliced_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """``running_total`` for a few groups of any size.
+
+    The groups are cut into ranges of ``order``, summed within each range, and shifted by the totals
+    of the ranges before. Rows that tie in ``order`` stay together, so tally copies into ``weight``.
+    """
+    width = shuffle_width(frame.sparkSession)
+    labels = {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
     # Range bounds come from a sample, so the slices are stored before anything depends on them.
-    ranges = frame.repartitionByRange(shuffle_width(frame.sparkSession), *by, *order)
-    sliced = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    sliced = sliced.withColumn("_slice", F.struct(*by, "_range"))
-    sizes = sliced.groupBy(*by, "_slice").agg(F.sum(weight).alias("_size"))
-    shifts = _windowed_total(sizes, by, ["_slice"], F.col("_size")).selectExpr(
-        "_slice", "running_total - _size AS _shift", "group_total"
+    sliced = materialize(frame.repartitionByRange(width, *by, *order).withColumns(labels))
+    sizes = sliced.groupBy(*labels).agg(F.sum(weight).alias("_size"))
+    shifts = windowed_total(sizes, ["_group"], ["_range"], F.col("_size")).selectExpr(
+        *labels, "running_total - _size AS _shift", "group_total"
     )
+    within = windowed_total(sliced.repartitionById(width, "_range"), list(labels), order, weight)
     # Hot groups and ranges each number at most the shuffle width, which bounds the shifts.
     return (
-        _windowed_total(sliced, ["_slice"], order, weight)
-        .drop("group_total")
-        .join(F.broadcast(shifts), "_slice")
-        .withColumn("running_total", F.col("running_total") + F.col("_shift"))
-        .drop("_slice", "_range", "_shift")
+        within.drop("group_total")
+        .join(F.broadcast(shifts), list(labels))
+        .withColumn("running_total", F.expr("running_total + _shift"))
+        .drop(*labels, "_shift")
     )
+
+
+def repeat_rows(frame: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Replace the column ``times`` by that many copies of each row, numbered from 1 in ``number``.
+
+    A large count is cut into chunks that are spread over the cluster before they are expanded.
+    """
+    kept = [name for name in frame.columns if name != times]
+    starts = F.expr(f"sequence(1L, {times}, {REPEAT_CHUNK}L)")
+    chunks = frame.where(f"{times} > 0").withColumn("_start", F.explode(starts))
+    spread = chunks.repartition(shuffle_width(frame.sparkSession), *kept, "_start")
+    numbers = F.expr(f"sequence(_start, least(_start + {REPEAT_CHUNK - 1}, {times}))")
+    copies = spread.select(*kept, F.explode(numbers).alias("_copy"))
+    return copies.withColumnRenamed("_copy", number) if number else copies.drop("_copy")
+
+
+def _by_group_size(
+    frame: DataFrame, by: Sequence[str], apply: Callable[..., DataFrame]
+) -> DataFrame:
+    if not by:
+        return apply(frame, sliced_total)
+    ordinary, hot = separate_hot_groups(frame, by)
+    result = apply(ordinary, windowed_total)
+    return result if hot is None else result.unionByName(apply(hot, sliced_total))

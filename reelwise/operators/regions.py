@@ -1,0 +1,93 @@
+"""Vectors sorted into *regions* of similar length and direction, so that a search can skip most."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions.numeric import norm
+from reelwise.kernels.arrays import to_matrix
+from reelwise.kernels.dense import score_bound
+from reelwise.sources.workspace import materialize
+
+# Bounds the directory of outlines that every task gets, to a few megabytes.
+MAX_REGIONS = 4096
+
+_LENGTH_BAND = 1.02
+_QUERIES_AT_ONCE = 1024
+
+_Router = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
+
+
+class Regions:
+    """``items`` of ``item_id, features`` with their ``region``, and each region's outline."""
+
+    def __init__(self, items: DataFrame, count: int):
+        rank = items.select(F.size("features")).first()[0]
+
+        def per_axis(aggregate: str) -> Column:
+            return F.array(*(F.expr(f"{aggregate}(features[{axis}])") for axis in range(rank)))
+
+        centre = items.select(per_axis("avg")).first()[0]
+        offset = F.zip_with("features", F.lit(centre), lambda value, mean: value - mean)
+        described = items.withColumns({"length": norm("features"), "offset": offset}).selectExpr(
+            "item_id",
+            "features",
+            "length",
+            f"rint(log({_LENGTH_BAND}, length)) AS band",
+            "array_position(offset, array_max(offset)) AS main_axis",
+            "array_max(offset) AS main_offset",
+        )
+        ranges = described.repartitionByRange(
+            min(count, MAX_REGIONS), "band", "main_axis", "main_offset", "item_id"
+        )
+        self.items = materialize(
+            ranges.select("item_id", "features", "length", F.spark_partition_id().alias("region"))
+        )
+        outlines = self.items.groupBy("region").agg(
+            F.max("length").alias("radius"),
+            per_axis("min").alias("low"),
+            per_axis("max").alias("high"),
+            per_axis("avg").alias("centre"),
+        )
+        self._directory = items.sparkSession.sparkContext.broadcast(outlines.toArrow())
+
+    def most_promising(self, queries: DataFrame) -> DataFrame:
+        """Add the ``region`` with whose centre each query scores highest."""
+        return self._route(queries, _to_most_promising)
+
+    def reachable(self, queries: DataFrame) -> DataFrame:
+        """One row per query and ``region`` in which it might score as much as its ``floor``."""
+        return self._route(queries, _to_reachable)
+
+    def _route(self, queries: DataFrame, router: _Router) -> DataFrame:
+        directory = self._directory
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in pa.table(batch).to_batches(_QUERIES_AT_ONCE):
+                    yield router(part, directory.value)
+
+        return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, region int")
+
+
+def _to_most_promising(batch: pa.RecordBatch, directory: pa.Table) -> pa.RecordBatch:
+    best = (to_matrix(batch["features"]) @ to_matrix(directory["centre"]).T).argmax(axis=1)
+    return batch.append_column("region", pa.array(directory["region"].to_numpy()[best]))
+
+
+def _to_reachable(batch: pa.RecordBatch, directory: pa.Table) -> pa.RecordBatch:
+    queries, floors = to_matrix(batch["features"]), batch["floor"].to_numpy()
+    boxes = zip(to_matrix(directory["low"]), to_matrix(directory["high"]))
+    bounds = [
+        score_bound(queries, low, high, radius)
+        for (low, high), radius in zip(boxes, directory["radius"].to_numpy())
+    ]
+    outline, query = np.nonzero(np.stack(bounds) >= floors)
+    regions = pa.array(directory["region"].to_numpy()[outline])
+    return batch.take(query).append_column("region", regions)

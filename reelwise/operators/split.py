@@ -1,9 +1,4 @@
-"""Balanced train and test halves: every user's ratings are shared out evenly, an odd one to train.
-
-The halves are held as *tallies*, one row per user, movie and rating with its number of ``copies``.
-Repeats are thus combined before the first shuffle, and an account that rates the same movies over
-and over costs no more than one that rates them once.
-"""
+"""Balanced train and test halves: every user's ratings are shared evenly, an odd one to train."""
 
 from __future__ import annotations
 
@@ -12,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.numeric import weighted_mean
 from reelwise.functions.ratings import PAIR
-from reelwise.operators.ranking import Order, numbered, repeat_rows, running_total
+from reelwise.operators import ranking
+from reelwise.operators.tallies import tally
 from reelwise.sources.workspace import materialize
 
 SEED = 42
@@ -33,50 +28,38 @@ class Split:
 
     tallies: DataFrame
 
+    def half(self, name: str) -> DataFrame:
+        """The tallies of one half."""
+        return self.tallies.where(F.col("half") == name).drop("half")
+
     @property
     def train(self) -> DataFrame:
-        """The tallies of the train half."""
-        return self.tallies.where(F.col("half") == TRAIN).drop("half")
+        """The tallies that models learn from."""
+        return self.half(TRAIN)
 
     @property
     def test(self) -> DataFrame:
-        """The tallies of the test half."""
-        return self.tallies.where(F.col("half") == TEST).drop("half")
+        """The tallies that models are measured on."""
+        return self.half(TEST)
 
     def stored(self) -> Split:
         """The same split, computed once for a job that reads it several times."""
         return Split(materialize(self.tallies))
 
 
-def tally(ratings: DataFrame, *also_by: str) -> DataFrame:
-    """Combine equal ratings of one movie by one user into a row with their ``copies``."""
-    return ratings.groupBy(*PAIR, "rating", *also_by).agg(F.count("*").alias("copies"))
-
-
-def untally(tallies: DataFrame) -> DataFrame:
-    """One row per copy."""
-    return repeat_rows(tallies, "copies")
-
-
-def mean_ratings(ratings: DataFrame) -> DataFrame:
-    """The user-by-movie matrix in long form: each pair's mean ``rating`` and its ``n_ratings``.
-
-    Takes tallies or single ratings.
-    """
-    if "copies" not in ratings.columns:
-        ratings = ratings.withColumn("copies", F.lit(1))
-    return ratings.groupBy(*PAIR).agg(
-        weighted_mean("rating", "copies").alias("rating"), F.sum("copies").alias("n_ratings")
-    )
-
-
 def balanced_split(ratings: DataFrame, seed: int = SEED) -> Split:
     """Shuffle each user's movies by a seeded hash and put the first half of the ratings in train.
 
-    The result depends on neither the order nor the partitioning of ``ratings``.
+    The result depends on neither the order nor the partitioning of ``ratings``. Ordinary users
+    are tallied and ordered after one shuffle; hot accounts are tallied before any.
     """
     order = [F.md5(F.concat_ws("|", F.lit(seed), *PAIR)), "rating"]
-    placed = running_total(tally(ratings), ["user_id"], order, F.col("copies"))
+    by_user = (["user_id"], order, F.col("copies"))
+    ordinary, hot = ranking.separate_hot_groups(ratings, ["user_id"])
+    placed = ranking.windowed_total(tally(ordinary.repartition("user_id")), *by_user)
+    if hot is not None:
+        placed = placed.unionByName(ranking.sliced_total(tally(hot), *by_user))
+
     beyond_train = "running_total - (group_total + 1) div 2"
     shared_out = placed.withColumn("n_test", F.expr(f"least(copies, greatest({beyond_train}, 0))"))
     halves = f"stack(2, '{TRAIN}', copies - n_test, '{TEST}', n_test) AS (half, copies)"
@@ -86,17 +69,17 @@ def balanced_split(ratings: DataFrame, seed: int = SEED) -> Split:
 def assign_halves(ratings: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     """Add ``half`` to ratings that have a unique ``key``, shuffling each user's by that key."""
     order = [F.xxhash64(F.lit(seed), key), key]
-    placed = running_total(ratings, ["user_id"], order, F.lit(1))
+    placed = ranking.running_total(ratings, ["user_id"], order, F.lit(1))
     in_train = F.expr("running_total <= (group_total + 1) div 2")
     return placed.select(*ratings.columns, F.when(in_train, TRAIN).otherwise(TEST).alias("half"))
 
 
-def continue_halves(arrivals: DataFrame, earlier: DataFrame, order: Order) -> DataFrame:
+def continue_halves(arrivals: DataFrame, earlier: DataFrame, order: ranking.Order) -> DataFrame:
     """Deal ``arrivals`` to the halves in turn, going on from each user's ``earlier.n_ratings``.
 
     Adds ``half`` and the user's totals ``n_train`` and ``n_test`` just after that row.
     """
-    counted = numbered(arrivals, ["user_id"], order).join(earlier, "user_id", "left")
+    counted = ranking.numbered(arrivals, ["user_id"], place=order).join(earlier, "user_id", "left")
     total = "(coalesce(n_ratings, 0) + place)"
     return counted.selectExpr(
         *arrivals.columns,
@@ -120,7 +103,9 @@ def split_balance(split: Split) -> DataFrame:
 def require_balanced(balance: DataFrame) -> None:
     """Raise ``UnbalancedSplitError``, naming users, unless all of ``split_balance`` is balanced."""
     unbalanced = balance.where("NOT balanced")
-    named = unbalanced.orderBy("user_id").limit(_USERS_NAMED_IN_ERROR).collect()
+    named = unbalanced.orderBy("user_id").head(_USERS_NAMED_IN_ERROR)
     if named:
-        users = ", ".join(f"{row.user_id} ({row.n_train} train, {row.n_test} test)" for row in named)
-        raise UnbalancedSplitError(f"{unbalanced.count()} unbalanced users, first of all: {users}")
+        users = (f"{row.user_id} ({row.n_train} train, {row.n_test} test)" for row in named)
+        raise UnbalancedSplitError(
+            f"{unbalanced.count()} unbalanced users, beginning with: {', '.join(users)}"
+        )

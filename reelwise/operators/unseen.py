@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import Order, numbered, repeat_rows, top_n
-from reelwise.sources.workspace import materialize
 
 
 def first_unseen(askers: DataFrame, items: DataFrame, order: Order, seen: DataFrame) -> DataFrame:
     """For every asker, the first ``wanted`` items by ``order`` that they have not seen.
 
-    ``seen`` has two columns, the key of ``askers`` and the key of ``items``. The result has the
-    columns of both tables and ``place``. An asker who has seen s items finds the answer among the
-    first ``wanted`` + s, so the work grows with the histories, not with askers times items.
+    ``askers`` and ``items`` are stored tables, and ``seen`` has two columns, the key of each. The
+    result has the columns of both and ``place``. An asker who has seen s items finds the answer
+    among the first ``wanted`` + s, so the work grows with the histories, not askers times items.
     """
     asker, item = seen.columns
-    askers = materialize(askers)
-    longest = askers.agg(F.max("wanted")).first()[0] or 0
+    longest, n_items = askers.agg(F.max("wanted"), items.groupBy().count().scalar()).first()
     history = seen.join(askers, asker, "left_semi").distinct()
-    ranking = numbered(items, [], order, "position")
-    depth = F.least(F.col("wanted") + F.coalesce("count", F.lit(0)), items.groupBy().count().scalar())
-    depths = askers.join(history.groupBy(asker).count(), asker, "left")
-    positions = repeat_rows(depths.select(*askers.columns, depth.alias("depth")), "depth", "position")
-    candidates = positions.join(materialize(ranking), "position")
+    depths = askers.join(history.groupBy(asker).count(), asker, "left").selectExpr(
+        *askers.columns, f"least(wanted + coalesce(count, 0L), {n_items}) AS depth"
+    )
+    ranking = numbered(items, [], position=order)
+    candidates = repeat_rows(depths, "depth", "position").join(ranking, "position")
     unseen = candidates.join(history, [asker, item], "left_anti")
-    return top_n(unseen, [asker], ["position"], longest).where("place <= wanted").drop("position")
+    best = top_n(unseen, [asker], ["position"], longest or 0)
+    return best.where("place <= wanted").drop("position")

@@ -32,14 +32,17 @@ _MOVIE_LINE = rf'\A( *+{_ID} *+|" *+{_ID} *+"),{_CSV_FIELD},{_CSV_FIELD}\z'
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the columns of ``schemas.RATINGS`` to every line below a header.
 
-    The status is ``ok``, ``out_of_range``, or ``malformed`` with null values. Works on streams.
+    The status is ``ok``, ``out_of_range``, or ``malformed`` with null values. The lines are parsed
+    once, however often the result is read.
     """
     bare = F.translate("line_text", _PADDING, "")
     fields = F.when(F.col("line_text").rlike(_RATING_LINE), F.split(bare, ","))
     status = (
         F.when(F.col("user_id").isNull(), MALFORMED).when(on_scale(), OK).otherwise(OUT_OF_RANGE)
     )
-    return _typed(lines, fields, schemas.RATINGS).withColumn("status", status)
+    parsed = _typed(lines, fields, schemas.RATINGS).withColumn("status", status)
+    text_if_rejected = F.when(F.col("status") != OK, F.col("line_text"))
+    return materialize(parsed.withColumn("line_text", text_if_rejected))
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:

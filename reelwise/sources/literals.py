@@ -21,3 +21,8 @@ def with_all_labels(report: DataFrame, column: str, labels: Iterable[str]) -> Da
     """Give ``report`` a row of nulls for each of the ``labels`` that it lacks in ``column``."""
     expected = literal_table(report.sparkSession, zip(labels), f"{column} string")
     return expected.join(report, column, "left")
+
+
+def one_user(spark: SparkSession, user_id: int | None) -> DataFrame | None:
+    """A table of just this ``user_id``. None stands for all users and stays None."""
+    return None if user_id is None else literal_table(spark, [[user_id]], "user_id long")

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.functions.numeric import hash_bucket
+from reelwise.session import shuffle_width
+from reelwise.sources import files
+
 # Quotes are doubled, and padding and empty text are kept, so that titles survive a round trip.
 _CSV_DIALECT = {
     "header": "true",
@@ -20,6 +25,29 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def write_by_user(frame: DataFrame, path: str, *order: str) -> DataFrame:
+    """Like ``write_table``, laid out so that ``read_user`` opens only one folder.
+
+    Files are cut by range, so that a hot account fills several rather than one huge one.
+    """
+    spark = frame.sparkSession
+    buckets = shuffle_width(spark)
+    layout = ["user_bucket", "user_id", *order]
+    bucketed = frame.withColumn("user_bucket", hash_bucket(buckets, "user_id"))
+    in_order = bucketed.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    stored = write_table(in_order, path, partition_by="user_bucket")
+    files.write_json(spark, f"{path}/_layout.json", {"user_buckets": buckets})
+    return stored.drop("user_bucket")
+
+
+def read_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:
+    """One user's rows of a table from ``write_by_user``."""
+    buckets = files.read_json(spark, f"{path}/_layout.json")["user_buckets"]
+    own_bucket = F.col("user_bucket") == hash_bucket(buckets, F.lit(user_id).cast("long"))
+    rows = spark.read.parquet(path).where(own_bucket & (F.col("user_id") == user_id))
+    return rows.drop("user_bucket")
+
+
 def export_csv(frame: DataFrame, path: str) -> None:
     """Replace the export at ``path`` by headed CSV files that spreadsheets can open."""
     frame.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")

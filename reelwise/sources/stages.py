@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelwise.sources import files
 from reelwise.sources.sinks import write_table
@@ -33,10 +34,14 @@ class Stages:
         fingerprint = hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
         return cls(spark, f"{out_dir}/stages/{fingerprint}")
 
+    def is_finished(self, name: str) -> bool:
+        """Whether this or an earlier run has finished the stage."""
+        return files.is_committed(self.spark, f"{self.path}/{name}")
+
     def folder(self, name: str, write: Callable[[str], object]) -> str:
-        """The stage's folder; ``write(folder)`` fills it unless an earlier run has done so."""
+        """The stage's folder; ``write(folder)`` fills it unless the stage is finished."""
         folder = f"{self.path}/{name}"
-        if files.is_committed(self.spark, folder):
+        if self.is_finished(name):
             _log.info("Reusing finished stage %s", name)
         else:
             write(folder)
@@ -45,11 +50,19 @@ class Stages:
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored result of ``build()``."""
-        return self.spark.read.parquet(self.folder(name, lambda path: write_table(build(), path)))
-
-    def value(self, name: str, compute: Callable[[], Any]) -> Any:
-        """The stored result of ``compute()``, a small value that JSON can hold."""
-        folder = self.folder(
-            name, lambda path: files.write_json(self.spark, f"{path}/value.json", compute())
-        )
-        return files.read_json(self.spark, f"{folder}/value.json")
+
+        def write(folder: str) -> None:
+            schema = write_table(build(), folder).schema
+            files.write_json(self.spark, f"{folder}/_schema.json", schema.jsonValue())
+
+        folder = self.folder(name, write)
+        schema = StructType.fromJson(files.read_json(self.spark, f"{folder}/_schema.json"))
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def save_value(self, name: str, value: Any) -> None:
+        """Finish a stage with a small ``value`` that JSON can hold."""
+        self.folder(name, lambda path: files.write_json(self.spark, f"{path}/value.json", value))
+
+    def load_value(self, name: str) -> Any:
+        """The value that a stage was finished with."""
+        return files.read_json(self.spark, f"{self.path}/{name}/value.json")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.functions.ratings import is_usable
 from reelwise.session import apply_defaults
 from reelwise.sources import csv_lines, files, schemas
 
@@ -24,7 +27,28 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        """The catalogue."""
+        return self.read("movies")
+
+    @cached_property
+    def usable_ratings(self) -> DataFrame:
+        """The rating history without missing ids and ratings off the scale; repeats stay."""
+        return self.read("ratings").where(is_usable())
+
+    @property
+    def listed_ratings(self) -> DataFrame:
+        """The usable ratings of movies in the catalogue."""
+        known = self.usable_ratings.join(self.movies, "movie_id", "left_semi")
+        return known.select(*schemas.RATINGS.names)
+
+    @property
+    def usable_events(self) -> DataFrame:
+        """The usable ratings of the feed, without redeliveries."""
+        return self.read("rating_feed").where(is_usable()).dropDuplicates(["event_id"])
 
     def path(self, table: str) -> str:
         """Where ``table`` is read from."""

@@ -40,9 +40,12 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and read it back. The copy lasts as long as the scope or session."""
-    spark = frame.sparkSession
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once and read it back, in its own session unless another is given.
+
+    The copy lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    spark = spark or frame.sparkSession
     if scope := _scope.get():
         folder = f"{scope}/{uuid.uuid4().hex}"
         frame.write.parquet(folder)
