@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long lists as a matrix; None keeps the column's type."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

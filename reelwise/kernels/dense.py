@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,82 +20,107 @@ WINNERS = pa.schema(
     }
 )
 
-_SCORES_AT_ONCE = 1_000_000
+_QUERIES_AT_ONCE = 512
+_ITEMS_AT_ONCE = 4096
+_MIN_GROUPS = 64
 _TINY = 1e-100
 
 
+@dataclass(frozen=True)
+class _Tile:
+    """Items by ascending id, and from longest to shortest as ``rough`` vectors of length <= 1."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    by_length: np.ndarray
+    lengths: np.ndarray
+    rough: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, reach: int) -> _Tile:
+        """Of equal vectors, only the first ``reach`` can be listed, so the others are left out."""
+        items = items.sort_by("item_id")
+        vectors = to_matrix(items["features"])
+        _, original = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+        by_original = np.argsort(original, kind="stable")
+        kept = np.sort(by_original[position_in_run(original[by_original]) < reach])
+        lengths = np.maximum(np.linalg.norm(vectors[kept], axis=1), _TINY)
+        by_length = np.argsort(-lengths)
+        rough = (vectors[kept[by_length]] / lengths.max()).astype(np.float32)
+        ids = items["item_id"].to_numpy()[kept]
+        return cls(ids, vectors[kept], by_length, lengths[by_length], rough)
+
+
 def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.Table:
     """Each probe's ``wanted`` best items that are not ``barred`` and may reach its ``floor``.
 
     Ties go to the smaller item id. With a ``scale``, scores are compared in steps of 1 / scale.
-    A product in single precision finds the contenders, which are then scored exactly.
     """
     if not probes.num_rows or not items.num_rows:
         return WINNERS.empty_table()
-    reach = (probes["wanted"].to_numpy() + list_lengths(probes["barred"])).max()
-    item_ids, vectors = _first_copies(items.sort_by("item_id"), reach)
-    longest = max(np.linalg.norm(vectors, axis=1).max(), _TINY)
-    shrunk = np.ascontiguousarray(vectors.T / longest, dtype=np.float32)
-    slack = 4 * (len(shrunk) + 2) * np.finfo(np.float32).eps
-
+    tile = _Tile.of(items, (probes["wanted"].to_numpy() + list_lengths(probes["barred"])).max())
+    position = np.argsort(tile.by_length)
     found = []
-    for batch in probes.to_batches(max(1, _SCORES_AT_ONCE // len(item_ids))):
+    for batch in probes.sort_by("wanted").to_batches(_QUERIES_AT_ONCE):
         queries, wanted = to_matrix(batch["features"]), batch["wanted"].to_numpy()
-        lengths = np.maximum(np.linalg.norm(queries, axis=1), _TINY)
-        rough = (queries / lengths[:, None]).astype(np.float32) @ shrunk
-        # A zero query ties on every item; letting ids decide here leaves it few contenders.
-        rough[~queries.any(axis=1)] = np.linspace(1, 0, len(item_ids))
-        rough[_barred_cells(batch["barred"], item_ids)] = -np.inf
-
-        units = lengths * longest
-        cutoff = np.maximum(_reached_by(rough, wanted), batch["floor"].to_numpy() / units)
-        cutoff = np.clip(cutoff - slack - (2 / scale if scale else 0) / units, -2, 2)
-        contenders = np.flatnonzero(rough >= cutoff.astype(np.float32)[:, None])
-        row, column = np.divmod(contenders, len(item_ids))
+        barred_row, barred_item = _barred_cells(batch["barred"], tile.ids)
+        barred = barred_row, position[barred_item]
+        row, item = _contenders(batch, tile, barred, tolerance=2 / scale if scale else 0.0)
 
         # Adding from left to right gives equal vectors equal scores, in whichever tile they lie.
-        exact = (queries[row] * vectors[column]).cumsum(axis=1)[:, -1]
-        order = np.lexsort((column, -(np.rint(exact * scale) if scale else exact), row))
-        query_ids, places = batch["query_id"].to_numpy()[row], position_in_run(row) + 1
-        columns = [query_ids, places, item_ids[column[order]], exact[order], wanted[row]]
+        exact = (queries[row] * tile.vectors[item]).cumsum(axis=1)[:, -1]
+        order = np.lexsort((item, -(np.rint(exact * scale) if scale else exact), row))
+        row, item, exact = row[order], item[order], exact[order]
+        places = position_in_run(row) + 1
+        columns = [batch["query_id"].to_numpy()[row], places, tile.ids[item], exact, wanted[row]]
         found.append(pa.record_batch(columns, WINNERS).filter(places <= wanted[row]))
     return pa.Table.from_batches(found, WINNERS).combine_chunks()
 
 
-def score_bound(queries: np.ndarray, low: np.ndarray, high: np.ndarray, radius: float) -> np.ndarray:
-    """The most that each query can score with a vector in the box that is at most ``radius`` long.
+def _contenders(
+    probes: pa.RecordBatch, tile: _Tile, barred: tuple[np.ndarray, np.ndarray], tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The probes and items whose single-precision score leaves them a chance.
 
-    Scaled to that length, a query t has t.x = (|t|^2 + |x|^2 - |t - x|^2) / 2, and |t - x| is at
-    least the distance from t to the box.
+    Items are taken from longest to shortest, and a probe stops once they are too short to reach
+    its cutoff. The cutoff is the ``wanted``-th largest maximum of some disjoint groups of items.
     """
-    if radius == 0:
-        return np.zeros(len(queries))
-    lengths = np.linalg.norm(queries, axis=1)
-    scaled = queries * (radius / lengths)[:, None]
-    gap = scaled - np.clip(scaled, low, high)
-    return lengths * (radius * (1 + 1e-12) - np.einsum("ij,ij->i", gap, gap) / (2 * radius))
-
+    queries, wanted = to_matrix(probes["features"]), probes["wanted"].to_numpy()
+    lengths = np.maximum(np.linalg.norm(queries, axis=1), _TINY)
+    directions, units = (queries / lengths[:, None]).astype(np.float32), lengths * tile.lengths[0]
+    is_zero = ~queries.any(axis=1)
+    slack = 4 * (queries.shape[1] + 2) * np.finfo(np.float32).eps + ~is_zero * tolerance / units
+    cutoff = np.clip(probes["floor"].to_numpy() / units - slack, -2, 2)
+    groups = max(_MIN_GROUPS, 2 * min(int(wanted.max()), len(tile.ids)))
+    maxima = np.full((len(queries), groups), -np.inf, dtype=np.float32)
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    step = max(1, _ITEMS_AT_ONCE // groups) * groups
+    for start in range(0, len(tile.ids), step):
+        is_active = cutoff <= tile.lengths[start] / tile.lengths[0]
+        if not len(active := np.flatnonzero(is_active)):
+            break
+        items = tile.by_length[start : start + step]
+        scores = tile.rough[start : start + step] @ directions[active].T
+        # A zero query ties on every item; letting ids decide here leaves it few contenders.
+        scores[:, is_zero[active]] = -items[:, None] / len(tile.ids)
+        row, position = barred
+        is_here = is_active[row] & (position >= start) & (position < start + step)
+        scores[position[is_here] - start, np.searchsorted(active, row[is_here])] = -np.inf
 
-def _first_copies(items: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of the items; of equal vectors, only the first ``reach`` can be listed."""
-    ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"])
-    _, original = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-    by_original = np.argsort(original, kind="stable")
-    kept = np.sort(by_original[position_in_run(original[by_original]) < reach])
-    return ids[kept], vectors[kept]
+        grouped = scores[: len(items) - len(items) % groups].reshape(-1, groups, len(active))
+        maxima[active] = np.maximum(maxima[active], grouped.max(axis=0, initial=-np.inf).T)
+        last = np.sort(maxima[active])[np.arange(len(active)), -np.minimum(wanted[active], groups)]
+        cutoff[active] = np.maximum(cutoff[active], last - slack[active])
+        cell = np.flatnonzero(scores >= cutoff[active].astype(np.float32))
+        found.append((active[cell % len(active)], items[cell // len(active)], scores.flat[cell]))
+    row, item, score = map(np.concatenate, zip(*found))
+    return row[score >= cutoff[row]], item[score >= cutoff[row]]
 
 
 def _barred_cells(barred: pa.Array, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(barred)), list_lengths(barred))
     ids = pc.list_flatten(barred).to_numpy()
-    columns = np.searchsorted(item_ids, ids).clip(max=len(item_ids) - 1)
-    is_present = item_ids[columns] == ids
-    return rows[is_present], columns[is_present]
-
-
-def _reached_by(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each row, a score that ``counts`` of its scores reach: that many group maxima do."""
-    n_rows, n_columns = scores.shape
-    groups = min(n_columns, max(128, 2 * int(counts.max())))
-    maxima = scores[:, : n_columns - n_columns % groups].reshape(n_rows, -1, groups).max(axis=1)
-    return np.sort(maxima, axis=1)[np.arange(n_rows), -np.minimum(counts, groups)]
+    items = np.searchsorted(item_ids, ids).clip(max=len(item_ids) - 1)
+    is_present = item_ids[items] == ids
+    return rows[is_present], items[is_present]

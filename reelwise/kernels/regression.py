@@ -49,7 +49,8 @@ def fit_block(rows: pa.Table, held: pa.Table, models: Sequence[Ridge]) -> pa.Tab
     """Solve the ids that lie wholly in this block, and pass on the moments of the others."""
     rows = rows.sort_by("id")
     partner = pc.index_in(rows["other"], held["other"]).to_numpy()
-    vectors = [np.pad(part, ((0, 0), (0, 1))) for part in _cut(held["features"], models)]
+    ends = np.cumsum([model.rank for model in models])
+    vectors = np.hsplit(to_matrix(held["features"], dtype=None), ends[:-1])
     ratings, scales = rows["rating"].to_numpy(), np.sqrt(rows["weight"].to_numpy())
     ids, starts, sizes = np.unique(rows["id"].to_numpy(), return_index=True, return_counts=True)
     counts = np.add.reduceat(rows["copies"].to_numpy(), starts)
@@ -60,8 +61,7 @@ def fit_block(rows: pa.Table, held: pa.Table, models: Sequence[Ridge]) -> pa.Tab
         is_rating = steps < sizes[group, None]
         row = starts[group, None] + steps * is_rating
         for held_vectors in vectors:
-            matrices = held_vectors.take(partner[row], axis=0)
-            matrices[:, :, -1] = ratings[row]
+            matrices = np.dstack([held_vectors[partner[row]], ratings[row]])
             yield np.multiply(matrices, (scales[row] * is_rating)[:, :, None], out=matrices)
 
     fits = [FITS.empty_table()]
@@ -84,10 +84,6 @@ def fit_moments(summed: pa.Table, models: Sequence[Ridge]) -> pa.Table:
     return _solve(summed["id"].to_numpy(), summed["n_ratings"].to_numpy(), regressions, models)
 
 
-def _cut(features: pa.ChunkedArray, models: Sequence[Ridge]) -> list[np.ndarray]:
-    return np.hsplit(to_matrix(features), np.cumsum([model.rank for model in models])[:-1])
-
-
 def _similar_sizes(members: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Small groups of ``members`` that waste little when padded to the same number of rows."""
     classes = np.ceil(2 * np.log2(sizes[members]))

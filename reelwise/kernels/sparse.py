@@ -1,4 +1,4 @@
-"""The best cosines within one tile of an inverted index."""
+"""The best dot products within one tile of an inverted index."""
 
 from __future__ import annotations
 
@@ -10,10 +10,10 @@ import pyarrow as pa
 from reelwise.kernels.arrays import list_lengths, position_in_run, to_matrix
 
 MATCHES = pa.schema(
-    {"id": pa.int64(), "neighbor_id": pa.int64(), "similarity": pa.float64(), "shared": pa.int64()}
+    {"id": pa.int64(), "match_id": pa.int64(), "score": pa.float64(), "shared": pa.int64()}
 )
 
-_PRODUCTS_AT_ONCE = 50_000
+_PRODUCTS_AT_ONCE = 30_000
 _SLOTS = 4_000_000
 
 
@@ -40,56 +40,55 @@ class _Side:
         return cls(list_lengths(lists), owner, weights, ids, hubs, np.linalg.norm(hubs, axis=1))
 
 
-def nearest_in_tile(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table:
-    """The ``n`` nearest ``holders`` of each of the ``askers`` in a tile with one row per feature.
+def best_in_index(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table:
+    """The ``n`` best ``holders`` of each of the ``askers`` in a tile with one row per feature.
 
-    Similarities are compared in steps of 1 / ``scale``, and ties go to the smaller id.
+    Scores are compared in steps of 1 / ``scale``, and ties go to the smaller id.
     """
     askers, holders = (_Side.unpack(tile[name], n_hubs) for name in ("askers", "holders"))
     by_asker = np.argsort(askers.owner, kind="stable")
+    owner, weight = askers.owner[by_asker], askers.weights[by_asker]
     feature = np.repeat(np.arange(tile.num_rows), askers.lengths)[by_asker]
-    owner, weight, length = askers.owner[by_asker], askers.weights[by_asker], holders.lengths[feature]
-    list_end = np.cumsum(holders.lengths)[feature]
+    list_length, list_end = holders.lengths[feature], np.cumsum(holders.lengths)[feature]
 
     at_once = max(1, _SLOTS // len(holders.ids))
     slot_of = np.empty(at_once * len(holders.ids), dtype=np.int32)
-    products = np.bincount(owner, length).astype(np.int64)
+    products = np.bincount(owner, list_length).astype(np.int64)
     batch = np.cumsum(products) // _PRODUCTS_AT_ONCE + np.arange(len(products)) // at_once
 
     found = []
     for cells in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(batch[owner])) + 1):
-        lengths = length[cells]
+        lengths = list_length[cells]
         steps = np.arange(lengths.sum())
         entry = steps + np.repeat(list_end[cells] - np.cumsum(lengths), lengths)
         asker, holder = np.repeat(owner[cells], lengths), holders.owner[entry]
 
         # The products of one pair are summed in the slot of one of them; nothing is sorted.
-        pair = holder + (asker - asker[0]) * len(holders.ids)
+        pair = holder * at_once + (asker - asker[0])
         slot_of[pair] = steps
         slots = slot_of[pair].astype(np.int64)
         terms = np.repeat(weight[cells], lengths) * holders.weights[entry]
         sums = np.bincount(slots, terms, len(steps))
 
-        at_most = sums + askers.hub_norms[asker] * holders.hub_norms[holder] if n_hubs else sums
         spans = products[asker[0] : asker[-1] + 1]
-        kept = np.flatnonzero(at_most >= np.repeat(_reached_by(sums, spans, n + 1), spans) - 2 / scale)
-        kept = kept[(slots[kept] == kept) & (askers.ids[asker[kept]] != holders.ids[holder[kept]])]
+        floors = np.repeat(_reached_by(sums, spans, n) - 2 / scale, spans)
+        at_most = sums + askers.hub_norms[asker] * holders.hub_norms[holder] if n_hubs else sums
+        kept = np.flatnonzero(at_most >= floors)
+        kept = kept[slots[kept] == kept]
         asker, holder = asker[kept], holder[kept]
         in_hubs = askers.hubs[asker] * holders.hubs[holder]
-        similarity = sums[kept] + in_hubs.sum(axis=1)
+        scores = sums[kept] + in_hubs.sum(axis=1)
         shared = np.bincount(slots)[kept] + np.count_nonzero(in_hubs, axis=1)
 
-        order = np.lexsort((holders.ids[holder], -np.rint(similarity * scale), asker))
+        order = np.lexsort((holders.ids[holder], -np.rint(scores * scale), asker))
         best = order[position_in_run(asker) < n]
-        found.append(
-            (askers.ids[asker[best]], holders.ids[holder[best]], similarity[best], shared[best])
-        )
+        found.append((askers.ids[asker[best]], holders.ids[holder[best]], scores[best], shared[best]))
     return pa.table([np.concatenate(parts) for parts in zip(*found)], MATCHES)
 
 
 def _reached_by(values: np.ndarray, spans: np.ndarray, count: int) -> np.ndarray:
-    """For each span of values, one that ``count`` of them reach: that many group maxima do."""
+    """For each span of values, 0 or one that ``count`` of them reach: that many group maxima do."""
     groups = 4 * count
     starts = (np.cumsum(spans) - spans)[:, None] + spans[:, None] * np.arange(groups) // groups
     maxima = np.maximum.reduceat(values, starts.ravel()).reshape(-1, groups)
-    return np.where(spans >= groups, np.sort(maxima, axis=1)[:, -count], 0.0)
+    return np.sort(maxima, axis=1)[:, -count].clip(min=0) * (spans >= groups)

@@ -27,7 +27,7 @@ from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize
 
 # Spark ML works through all ratings of an id in one task. Above this many, the id is too hot.
-SPARK_ML_ID_RATINGS = 10_000
+SPARK_ML_ID_RATINGS = 50_000
 
 _SPARK_ML_BLOCK_RATINGS = 2_000_000
 _MAX_CODE = 2**31 - 1
@@ -50,11 +50,14 @@ def fit_als(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
     return FactorModel(*fit_side_by_side(tallies, [settings]), settings)
 
 
-def fit_side_by_side(tallies: DataFrame, grid: Sequence[AlsSettings]) -> tuple[DataFrame, DataFrame]:
+def fit_side_by_side(
+    tallies: DataFrame, grid: Sequence[AlsSettings], share: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
     """The user and the movie vectors of several settings, end to end in one ``features`` column.
 
     The settings share every shuffle of the stored ``tallies``, so they must agree on the number of
-    iterations. An implicit model is fitted alone, on one tally per pair.
+    iterations. An implicit model is fitted alone, on one tally per pair. ``share`` is the part of
+    the cluster that this fit can count on.
     """
     iterations, implicit = grid[0].iterations, grid[0].implicit
     if len(grid) > 1 and any(s.implicit or s.iterations != iterations for s in grid):
@@ -62,7 +65,7 @@ def fit_side_by_side(tallies: DataFrame, grid: Sequence[AlsSettings]) -> tuple[D
     if implicit:
         # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
         tallies = tallies.selectExpr(*PAIR, "copies", "rating weight", "1 + 1 / rating rating")
-    user_side, movie_side = _both_sides(tallies, sum(settings.rank for settings in grid))
+    user_side, movie_side = _both_sides(tallies, sum(settings.rank for settings in grid), share)
 
     def refit(side: LeastSquares, key: str, held: DataFrame) -> DataFrame:
         prior = gram_matrix(held) if implicit else None
@@ -70,7 +73,8 @@ def fit_side_by_side(tallies: DataFrame, grid: Sequence[AlsSettings]) -> tuple[D
         vectors = fits.selectExpr(key, "CAST(features AS array<float>)")
         return materialize(vectors) if implicit else vectors
 
-    users = random_vectors(tallies.select("user_id").distinct(), grid)
+    user_ids = tallies.select("user_id").distinct()
+    users = random_vectors(user_ids.repartition(shuffle_width(tallies.sparkSession), "user_id"), grid)
     for iteration in range(1, iterations + 1):
         movies = refit(movie_side, "movie_id", users)
         if not implicit and (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
@@ -155,8 +159,5 @@ def _with_codes(ids: DataFrame) -> DataFrame:
     return materialize(in_order.withColumn("code", position * width + F.spark_partition_id()))
 
 
-def _both_sides(tallies: DataFrame, length: int) -> tuple[LeastSquares, LeastSquares]:
-    return (
-        LeastSquares(tallies, "user_id", "movie_id", length),
-        LeastSquares(tallies, "movie_id", "user_id", length),
-    )
+def _both_sides(tallies: DataFrame, length: int, share: float = 1.0) -> list[LeastSquares]:
+    return [LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1])]

@@ -12,6 +12,7 @@ from reelwise.functions.ratings import PAIR
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.user_knn import rating_matrix
 from reelwise.operators.cosine_search import CosineSearch
+from reelwise.operators.inverted_index import best_products
 from reelwise.operators.ranking import top_n
 from reelwise.sources.workspace import materialize
 
@@ -28,7 +29,8 @@ class ItemKnn:
         """Find each movie's up to ``n`` nearest movies of positive cosine."""
         matrix = rating_matrix(ratings)
         cells = matrix.selectExpr("movie_id AS id", "user_id AS feature", "rating AS value")
-        neighbors = CosineSearch(cells).overlapping(n).selectExpr(
+        lists = CosineSearch(cells).overlapping(n)
+        neighbors = lists.selectExpr(
             "id AS movie_id", "place", "neighbor_id", "similarity", "shared AS shared_users"
         )
         return cls(matrix, materialize(neighbors))
@@ -49,17 +51,19 @@ class ItemKnn:
             F.count("*").alias("n_rated"),
             weighted_mean("own_rating", "similarity").alias("prediction"),
         )
+        answers = ["n_rated", "prediction"]
         answered = pairs.join(materialize(predictions), PAIR, "left")
-        return answered.select(*pairs.columns, "n_rated", "prediction").fillna(
-            0, ["n_rated", "prediction"]
-        )
+        return answered.select(*pairs.columns, *answers).fillna(0, answers)
 
     def recommend(self, n: int = LIST_SIZE) -> DataFrame:
-        """``user_id, place, movie_id, score``; rated movies lend neighbours rating x similarity."""
-        lent = self.matrix.join(self.neighbors, "movie_id").selectExpr(
-            "user_id", "neighbor_id AS movie_id", "rating * similarity AS share"
-        )
-        scores = lent.groupBy(*PAIR).agg(F.sum("share").alias("score"))
-        unseen = scores.join(self.matrix, PAIR, "left_anti")
-        best = top_n(unseen, ["user_id"], [rounded("score").desc(), "movie_id"], n)
-        return best.select("user_id", "place", "movie_id", "score")
+        """``user_id, place, movie_id, score``; rated movies lend neighbours rating x similarity.
+
+        A rated movie also lends itself minus infinity, which keeps it off the user's list.
+        """
+        lent = self.neighbors.selectExpr("neighbor_id id", "movie_id feature", "similarity weight")
+        movies = self.neighbors.where("place = 1")
+        lent = lent.union(movies.selectExpr("movie_id", "movie_id", "double('-inf')"))
+        size = max(self.matrix.count(), lent.count())
+        found = best_products(self.matrix.toDF("id", "feature", "weight"), lent, n, size)
+        best = top_n(found, ["id"], [rounded("score").desc(), "match_id"], n)
+        return best.selectExpr("id AS user_id", "place", "match_id AS movie_id", "score")

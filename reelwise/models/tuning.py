@@ -23,7 +23,7 @@ from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize, scratch_scope
 
 # While one fold waits for a shuffle, the others keep the cores busy.
-FOLDS_AT_ONCE = 3
+FOLDS_AT_ONCE = 5
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def cross_validate(
 
 
 def _held_out_rmse(dealt: DataFrame, fold: int, grid: Sequence[AlsSettings]) -> list[float | None]:
-    users, movies = fit_side_by_side(dealt.where(f"fold != {fold}"), grid)
+    users, movies = fit_side_by_side(dealt.where(f"fold != {fold}"), grid, 1 / FOLDS_AT_ONCE)
     pairs = (
         dealt.where(f"fold = {fold}")
         .join(users.toDF("user_id", "user_vector"), "user_id")

@@ -1,4 +1,4 @@
-"""Nearest neighbours by cosine among sparse, positive vectors held as ``id, feature, value`` rows.
+"""Nearest neighbours by cosine among sparse, positive vectors held as ``id, feature, value`` cells.
 
 Results have the columns ``id, neighbor_id, similarity, shared, place``, where ``shared`` counts
 common features. Similarities are compared at nine decimals; ties go to the smaller id.
@@ -6,6 +6,7 @@ common features. Similarities are compared at nine decimals; ties go to the smal
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
 from reelwise.operators.dot_search import best_matches
-from reelwise.operators.inverted_index import (
-    InvertedIndex,
-    as_entries,
-    describe_vectors,
-    holder_counts,
-)
+from reelwise.operators.inverted_index import best_products
 from reelwise.operators.ranking import top_n
+from reelwise.sources.workspace import materialize
 
 # Hubs are considered once a feature has more holders than this.
 HUB_HOLDERS = 25_000
@@ -28,6 +25,8 @@ MAX_HUBS = 32
 # How much dearer each hub makes the products that stay in the index.
 _COST_PER_HUB = 0.1
 
+_MATCH = ("id", "neighbor_id", "similarity", "shared")
+
 
 class CosineSearch:
     """Exact search among the vectors of ``cells``, a stored table.
@@ -39,10 +38,10 @@ class CosineSearch:
     """
 
     def __init__(self, cells: DataFrame):
-        counts = holder_counts(cells)
-        self._size, most_holders = counts.agg(F.sum("holders"), F.max("holders")).fillna(0).first()
-        self._hubs = _choose_hubs(counts) if most_holders > HUB_HOLDERS else []
-        self._vectors = describe_vectors(cells, counts, self._hubs)
+        holders = cells.groupBy("feature").count()
+        self._size, most_holders = holders.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        self._hubs = _choose_hubs(materialize(holders)) if most_holders > HUB_HOLDERS else []
+        self._vectors = _describe_vectors(cells, self._hubs)
         self._cells = cells.where(~F.col("feature").isin(self._hubs))
 
     def overlapping(
@@ -53,14 +52,14 @@ class CosineSearch:
         ``of`` and ``among`` are tables of ``id`` that narrow down who asks and who can be found.
         """
         askers, holders = self._only(of), self._only(among)
-        index = InvertedIndex(as_entries(self._cells, holders), self._size, len(self._hubs))
-        found = index.scan(self._cells, askers, n)
+        sides = _unit_cells(self._cells, askers), _unit_cells(self._cells, holders)
+        found = best_products(*sides, n + 1, self._size, len(self._hubs)).toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.
             found = (
                 nearest_first(found, n)
-                .drop("place")
-                .unionByName(_hub_matches(askers, holders, n))
+                .select(*_MATCH)
+                .union(_hub_matches(askers, holders, n + 1))
                 .groupBy("id", "neighbor_id")
                 .agg(F.max("similarity").alias("similarity"), F.max("shared").alias("shared"))
             )
@@ -73,15 +72,14 @@ class CosineSearch:
     def filled(self, lists: DataFrame, n: int, of: DataFrame | None = None) -> DataFrame:
         """Fill ``lists`` up to ``n``. Ties at 0 go by id, so the n + 1 smallest ids are enough."""
         smallest = [row.id for row in self._vectors.select("id").orderBy("id").head(n + 1)]
-        distance = (1 - rounded("similarity")).alias("distance")
-        entry = F.struct(distance, "neighbor_id", "similarity", "shared")
+        entry = F.struct((1 - rounded("similarity")).alias("gap"), *_MATCH[1:])
         packed = lists.groupBy("id").agg(F.collect_list(entry).alias("found"))
         found = F.coalesce("found", F.array().cast(packed.schema["found"].dataType))
         strangers = F.array_except(
             F.lit(smallest).cast("array<long>"), F.array_append(found["neighbor_id"], F.col("id"))
         )
         fillers = F.expr(
-            "transform(strangers, s -> struct(1D distance, s neighbor_id, 0D similarity, 0L shared))"
+            "transform(strangers, s -> struct(1D gap, s neighbor_id, 0D similarity, 0L shared))"
         )
         return (
             self._only(of)
@@ -98,30 +96,60 @@ class CosineSearch:
 def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
     """Nearly the ``n`` nearest vectors, with true similarities, at a cost linear in ``cells``.
 
-    Each feature lists only the ``depth`` vectors in which it weighs most. The 2n candidates that
-    score best on those lists are then scored in full.
+    Each feature lists only the ``depth`` vectors in which it weighs most. The candidates that score
+    best on those lists then get back what their unlisted cells add.
     """
-    counts = holder_counts(cells)
-    size = counts.selectExpr("coalesce(sum(holders), 0)").first()[0]
-    vectors = describe_vectors(cells, counts.withColumn("holders", F.least("holders", F.lit(depth))))
-    heaviest = top_n(as_entries(cells, vectors), ["feature"], [F.desc("entry.weight"), "id"], depth)
-    candidates = nearest_first(InvertedIndex(heaviest, size).scan(cells, vectors, 2 * n), 2 * n)
-    return nearest_first(_score_in_full(candidates, cells, vectors), n)
+    unit = _unit_cells(cells, _describe_vectors(cells))
+    crowded = cells.groupBy("feature").count().where(f"count > {depth}")
+    in_order = [F.desc("weight"), "id"]
+    heaviest = top_n(unit.join(crowded, "feature", "left_semi"), ["feature"], in_order, depth)
+    last = heaviest.where(f"place = {depth}").selectExpr("feature", "weight least", "id last_id")
+    marked = unit.join(materialize(last), "feature", "left")
+    is_listed = F.expr("least IS NULL OR weight > least OR (weight = least AND id <= last_id)")
+
+    found = best_products(unit, marked.where(is_listed), n + 1, cells.count()).toDF(*_MATCH)
+    candidates = materialize(nearest_first(found, n).select(*_MATCH))
+    unlisted = marked.where(~is_listed).selectExpr("id neighbor_id", "feature", "weight their_weight")
+    missed = (
+        candidates.join(unlisted, "neighbor_id")
+        .join(marked.where("least IS NOT NULL"), ["id", "feature"])
+        .selectExpr("id", "neighbor_id", "weight * their_weight", "1L")
+    )
+    totals = candidates.union(missed).groupBy("id", "neighbor_id").sum("similarity", "shared")
+    return nearest_first(totals.toDF(*_MATCH), n)
 
 
 def nearest_first(matches: DataFrame, n: int) -> DataFrame:
-    """The ``n`` best of each ``id``'s matches, with their ``place``."""
-    clamped = matches.withColumn("similarity", F.least("similarity", F.lit(1.0)))
+    """The ``n`` best of each ``id``'s matches with others, with their ``place``."""
+    others = matches.where("id != neighbor_id")
+    clamped = others.withColumn("similarity", F.least("similarity", F.lit(1.0)))
     return top_n(clamped, ["id"], [rounded("similarity").desc(), "neighbor_id"], n)
 
 
-def _choose_hubs(counts: DataFrame) -> list[int]:
+def _choose_hubs(holders: DataFrame) -> list[int]:
     """As many of the commonest features as save more products than carrying them costs."""
-    commonest = counts.orderBy(F.desc("holders"), "feature").head(MAX_HUBS)
-    products = counts.selectExpr("sum(pow(holders, 2))").first()[0]
-    savings = accumulate((row.holders**2 for row in commonest), initial=0)
+    commonest = holders.orderBy(F.desc("count"), "feature").head(MAX_HUBS)
+    products = holders.selectExpr("sum(pow(count, 2))").first()[0]
+    savings = accumulate((count**2 for _, count in commonest), initial=0)
     costs = [(products - saved) * (1 + hubs * _COST_PER_HUB) for hubs, saved in enumerate(savings)]
-    return [row.feature for row in commonest[: costs.index(min(costs))]]
+    return [feature for feature, _ in commonest[: costs.index(min(costs))]]
+
+
+def _describe_vectors(cells: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
+    """Store each vector's ``norm`` and the weights of its ``hubs``, null if it has none."""
+    norm = "sqrt(sum(value * value))"
+    figures = [F.expr(norm).alias("norm")]
+    if hubs:
+        values = (f"sum(if(feature = {hub}, value, 0))" for hub in hubs)
+        weights = F.array(*(F.expr(f"coalesce(try_divide({value}, {norm}), 0)") for value in values))
+        figures.append(F.when(F.bool_or(F.col("feature").isin(hubs)), weights).alias("hubs"))
+    return materialize(cells.groupBy("id").agg(*figures))
+
+
+def _unit_cells(cells: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cells of described ``vectors`` with their ``weight`` in a vector of length 1."""
+    weight = F.expr("coalesce(try_divide(value, norm), 0)")
+    return cells.join(vectors, "id").withColumn("weight", weight).drop("value", "norm")
 
 
 def _hub_matches(askers: DataFrame, holders: DataFrame, n: int) -> DataFrame:
@@ -132,38 +160,11 @@ def _hub_matches(askers: DataFrame, holders: DataFrame, n: int) -> DataFrame:
     """
     queries = askers.where("hubs IS NOT NULL").selectExpr("id AS query_id", "hubs AS features")
     items = holders.where("hubs IS NOT NULL").selectExpr("id AS item_id", "hubs AS features")
-    matches = best_matches(queries.withColumn("wanted", F.lit(n + 1)), items, at_nine_decimals=True)
+    matches = best_matches(queries.withColumn("wanted", F.lit(n)), items, at_nine_decimals=True)
+    shared = "bigint(size(filter(own, (weight, hub) -> weight > 0 AND features[hub] > 0)))"
     return (
-        matches.where("query_id != item_id AND score > 0")
+        matches.where("score > 0")
         .join(queries.withColumnRenamed("features", "own"), "query_id")
         .join(items, "item_id")
-        .selectExpr(
-            "query_id AS id",
-            "item_id AS neighbor_id",
-            "score AS similarity",
-            "bigint(size(filter(own, (value, hub) -> value > 0 AND features[hub] > 0))) AS shared",
-        )
-    )
-
-
-def _score_in_full(pairs: DataFrame, cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The true cosine of each pair, by looking up the shorter vector's cells in the longer one."""
-    own = vectors.select("id", "size", "norm")
-    other = own.toDF("neighbor_id", "other_size", "other_norm")
-    described = pairs.join(own, "id").join(other, "neighbor_id")
-    oriented = described.selectExpr(
-        "id",
-        "neighbor_id",
-        "norm * other_norm AS norms",
-        "if(size <= other_size, id, neighbor_id) AS shorter",
-        "if(size <= other_size, neighbor_id, id) AS longer",
-    )
-    return (
-        oriented.join(cells.toDF("shorter", "feature", "value"), "shorter")
-        .join(cells.toDF("longer", "feature", "other_value"), ["longer", "feature"])
-        .groupBy("id", "neighbor_id")
-        .agg(
-            F.expr("coalesce(sum(try_divide(value * other_value, norms)), 0) AS similarity"),
-            F.count("*").alias("shared"),
-        )
+        .selectExpr("query_id", "item_id", "score", shared)
     )

@@ -27,7 +27,8 @@ from reelwise.session import core_count
 from reelwise.sources.literals import literal_table
 from reelwise.sources.workspace import materialize
 
-TILE_ITEMS = 16_384
+TILE_ITEMS = 131_072
+REGION_ITEMS = 16_384
 LANE_QUERIES = 65_536
 
 # Up to this many scores, computing them all is quicker than sorting the items into regions.
@@ -69,7 +70,7 @@ def best_matches(
         best = search.everywhere(queries, items, n_queries)
     else:
         search = _Search(excluded, longest, scale, math.ceil(n_tiles / MAX_REGIONS))
-        best = search.by_region(queries.where(~is_zero("features")), items, n_tiles)
+        best = search.by_region(queries.where(~is_zero("features")), items)
         if n_zero:
             best = best.unionByName(search.by_id(queries.where(is_zero("features")), items))
     return best.select("query_id", "place", "item_id", "score")
@@ -91,13 +92,12 @@ class _Search:
         found = self._scan(queries.withColumns(address), tiled, self._barred(tiled), {0: n_queries})
         return found if self.tiles_per_region == 1 else self._merged(found)
 
-    def by_region(self, queries: DataFrame, items: DataFrame, n_tiles: int) -> DataFrame:
+    def by_region(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """Scan one tile per query for a floor, then the tiles that can reach it."""
         if self.excluded is None:
             # Of equal vectors, only those with the smallest ids can be listed.
             items = materialize(top_n(items, ["features"], ["item_id"], self.longest))
-            n_tiles = math.ceil(items.count() / TILE_ITEMS)
-        regions = Regions(items, math.ceil(n_tiles / self.tiles_per_region))
+        regions = Regions(items, REGION_ITEMS)
         tiled = self._tiled(regions.items)
         barred = None if self.excluded is None else materialize(self._barred(tiled))
 

@@ -1,15 +1,13 @@
-"""Scanning an inverted index of sparse vectors held as ``id, feature, value`` rows, or *cells*.
+"""The best dot products between two sets of sparse vectors, held as ``id, feature, weight`` rows.
 
-Pairs of vectors never become rows. The index lists the *holders* of each feature. A task gets one
-block of *askers* and the lists of just their features, adds up the products, and emits only each
-asker's best. Where those lists are too long for a task, the index is cut into *shards* by holder.
+Pairs of vectors never become rows. An inverted index lists the *holders* of each feature. A task
+gets one block of *askers* and the lists of just their features, adds up the products, and emits
+only each asker's best. Where those lists are too long for a task, the index is cut into *shards*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numeric import RANKING_SCALE, hash_bucket
-from reelwise.kernels.sparse import MATCHES, nearest_in_tile
+from reelwise.kernels.sparse import MATCHES, best_in_index
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
@@ -27,83 +25,69 @@ TILE_ENTRIES = 4_000_000
 # An index of up to this many tiles is sharded for all askers alike, which lets blocks be large.
 SMALL_INDEX_TILES = 32
 
-# In a larger index, an asker may need this share of a tile from each shard.
-_ASKER_SHARE = 1 / 16
+# In a larger index, a tile has room for at least this many askers.
+_ASKERS_PER_TILE = 16
 
 
-def holder_counts(cells: DataFrame) -> DataFrame:
-    """Store each ``feature`` with its number of ``holders``."""
-    return materialize(cells.groupBy("feature").agg(F.count("*").alias("holders")))
+def best_products(
+    askers: DataFrame, holders: DataFrame, n: int, size: int, n_hubs: int = 0
+) -> DataFrame:
+    """For each asker and shard, the ``n`` best holders that share a feature and score at least 0.
 
+    Args:
+        askers, holders: ``id, feature, weight``.
+        n: scores are compared at nine decimals, and ties go to the smaller id.
+        size: the most rows that either side has.
+        n_hubs: with hubs, each row also carries ``hubs``, a further, dense part of its vector, or
+            null if that is zero. It adds to the scores but makes no vectors meet.
 
-def describe_vectors(cells: DataFrame, counts: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
-    """Store each vector's ``size``, its ``norm``, and the index ``entries`` it needs as an asker.
-
-    The features named in ``hubs`` need no entries. Their weights go into the array ``hubs``, which
-    is null for a vector without any.
+    Returns:
+        ``id, match_id, score, shared``, where ``shared`` counts the common features.
     """
-    norm = "sqrt(sum(value * value))"
-    is_hub = f"feature IN ({', '.join(map(str, hubs))})" if hubs else "false"
-    figures = ["count(*) AS size", f"{norm} AS norm", f"sum(if({is_hub}, 0, holders)) AS entries"]
-    if hubs:
-        values = (f"sum(if(feature = {hub}, value, 0))" for hub in hubs)
-        weights = ", ".join(f"coalesce(try_divide({value}, {norm}), 0)" for value in values)
-        figures.append(f"if(any({is_hub}), array({weights}), NULL) AS hubs")
-    return materialize(cells.join(counts, "feature").groupBy("id").agg(*map(F.expr, figures)))
-
-
-def as_entries(cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The cells of described ``vectors`` as index entries, scaled to vectors of length 1."""
-    weight = F.expr("coalesce(try_divide(value, norm), 0) AS weight")
-    carried = ["hubs"] if "hubs" in vectors.columns else []
-    entry = F.struct("id", weight, *carried)
-    return cells.join(vectors, "id").select("id", "feature", entry.alias("entry"))
-
-
-@dataclass(frozen=True)
-class InvertedIndex:
-    """At most ``size`` rows from ``as_entries``, each carrying ``n_hubs`` hub weights."""
-
-    entries: DataFrame
-    size: int
-    n_hubs: int = 0
-
-    def scan(self, cells: DataFrame, askers: DataFrame, n: int) -> DataFrame:
-        """``id, neighbor_id, similarity, shared``: the ``n`` best of each asker in each shard."""
-        cores = core_count(cells.sparkSession)
-        tiles = max(1, math.ceil(self.size / TILE_ENTRIES))
-        if tiles <= SMALL_INDEX_TILES:
-            blocks = max(tiles, math.ceil(cores / tiles))
-            return self._scan_tiles(as_entries(cells, askers), blocks, tiles, n)
-
-        # Shard counts are powers of 8, so only a handful of versions of the index are ever built.
-        overload = f"greatest(entries / {TILE_ENTRIES * _ASKER_SHARE}D, 1)"
-        askers = askers.withColumn("shards", F.expr(f"int(pow(8, ceil(log(8, {overload}))))"))
-        needs = askers.groupBy("shards").agg(F.sum("entries"), F.count("*"))
-        scans = [cells.sparkSession.createDataFrame(MATCHES.empty_table())]
-        for shards, entries, n_askers in needs.collect():
-            asking = as_entries(cells, askers.where(f"shards = {shards}"))
-            asked = self.entries.join(asking.select("feature").distinct(), "feature", "left_semi")
-            blocks = min(n_askers, math.ceil(max(cores, entries / TILE_ENTRIES) / shards))
-            scans.append(replace(self, entries=asked)._scan_tiles(asking, blocks, shards, n))
-        return reduce(DataFrame.unionByName, scans)
-
-    def _scan_tiles(self, asking: DataFrame, blocks: int, shards: int, n: int) -> DataFrame:
-        askers = asking.groupBy("feature", hash_bucket(blocks, "id").alias("block")).agg(
-            F.collect_list("entry").alias("askers")
-        )
-        holders = self.entries.groupBy("feature", hash_bucket(shards, "id").alias("shard")).agg(
-            F.collect_list("entry").alias("holders")
-        )
-        tiles = askers.join(holders, "feature").selectExpr(
-            f"block * {shards} + shard AS tile", "askers", "holders"
-        )
-        n_hubs = self.n_hubs
-        return (
-            tiles.repartitionById(blocks * shards, "tile")
-            .groupBy("tile")
-            .applyInArrow(
-                lambda tile: nearest_in_tile(tile, n, n_hubs, RANKING_SCALE),
-                from_arrow_schema(MATCHES),
-            )
+    cores = core_count(askers.sparkSession)
+    tiles = max(1, math.ceil(size / TILE_ENTRIES))
+    if tiles <= SMALL_INDEX_TILES:
+        return _scan(askers, holders, max(tiles, math.ceil(cores / tiles)), tiles, n, n_hubs)
+
+    needs = _needs(askers, holders)
+    classes = needs.groupBy("shards").agg(F.sum("entries"), F.count("*"))
+    scans = [askers.sparkSession.createDataFrame(MATCHES.empty_table())]
+    for shards, entries, n_askers in classes.collect():
+        asking = askers.join(needs.where(f"shards = {shards}"), "id", "left_semi")
+        asked = holders.join(asking.select("feature").distinct(), "feature", "left_semi")
+        blocks = min(n_askers, math.ceil(max(cores, entries / TILE_ENTRIES) / shards))
+        scans.append(_scan(asking, asked, blocks, shards, n, n_hubs))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _needs(askers: DataFrame, holders: DataFrame) -> DataFrame:
+    """How many index ``entries`` each asker needs, and into how many ``shards`` to cut them.
+
+    Shard counts are powers of 8, so there are only a handful, however large the index is.
+    """
+    lengths = materialize(holders.groupBy("feature").count())
+    needs = askers.join(lengths, "feature").groupBy("id").agg(F.sum("count").alias("entries"))
+    overload = f"greatest(entries * {_ASKERS_PER_TILE} / {TILE_ENTRIES}, 1)"
+    return materialize(needs.withColumn("shards", F.expr(f"int(pow(8, ceil(log(8, {overload}))))")))
+
+
+def _scan(
+    askers: DataFrame, holders: DataFrame, blocks: int, shards: int, n: int, n_hubs: int
+) -> DataFrame:
+    def lists(rows: DataFrame, parts: int, part: str, name: str) -> DataFrame:
+        entry = F.struct("id", "weight", *(["hubs"] if n_hubs else []))
+        # Partial lists would save nothing in the shuffle, so the rows are moved first.
+        placed = rows.withColumn(part, hash_bucket(parts, "id")).repartition("feature", part)
+        return placed.groupBy("feature", part).agg(F.collect_list(entry).alias(name))
+
+    met = lists(askers, blocks, "block", "askers").join(
+        lists(holders, shards, "shard", "holders"), "feature"
+    )
+    tiles = met.selectExpr(f"block * {shards} + shard AS tile", "askers", "holders")
+    return (
+        tiles.repartitionById(blocks * shards, "tile")
+        .groupBy("tile")
+        .applyInArrow(
+            lambda tile: best_in_index(tile, n, n_hubs, RANKING_SCALE), from_arrow_schema(MATCHES)
         )
+    )

@@ -22,14 +22,15 @@ from reelwise.kernels.regression import FITS, Ridge, fit_block, fit_moments
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
-# About the most numbers that a block receives: its tallies times the length of a held vector.
-BLOCK_NUMBERS = 16_000_000
+# About the most tallies in a block, and the most numbers that their held vectors may add up to.
+BLOCK_ROWS = 1_000_000
+BLOCK_NUMBERS = 64_000_000
 
 # An id with more tallies than this is spread over several blocks.
 HOT_ID_ROWS = 50_000
 
 # A smaller block would cost more to start than to solve.
-_MIN_BLOCK_NUMBERS = 250_000
+_MIN_BLOCK_ROWS = 10_000
 
 
 class LeastSquares:
@@ -37,10 +38,11 @@ class LeastSquares:
 
     A vector x >= 0 of the given ``length`` minimises the sum over its tallies of
     ``weight`` (``rating`` - x.y)^2, plus a penalty for each of their ``copies``. Without a
-    ``weight`` column, the weight is ``copies``.
+    ``weight`` column, the weight is ``copies``. Small inputs are spread over a ``share`` of the
+    cluster's cores.
     """
 
-    def __init__(self, tallies: DataFrame, key: str, other: str, length: int):
+    def __init__(self, tallies: DataFrame, key: str, other: str, length: int, share: float = 1.0):
         self._key = key
         weight = "weight" if "weight" in tallies.columns else "copies"
         rows = tallies.selectExpr(
@@ -48,8 +50,8 @@ class LeastSquares:
         )
         sizes = rows.groupBy("id").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        busy_cores = min(core_count(rows.sparkSession), 1 + total * length // _MIN_BLOCK_NUMBERS)
-        self._blocks = max(busy_cores, math.ceil(total * length / BLOCK_NUMBERS))
+        cores = min(math.ceil(core_count(rows.sparkSession) * share), 1 + total // _MIN_BLOCK_ROWS)
+        self._blocks = max(cores, math.ceil(total / min(BLOCK_ROWS, BLOCK_NUMBERS / length)))
         self._has_hot_ids = largest > HOT_ID_ROWS
         if self._has_hot_ids:
             pieces = sizes.selectExpr("id", f"ceil(count / {HOT_ID_ROWS}) AS pieces")

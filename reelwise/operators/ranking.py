@@ -87,25 +87,31 @@ def windowed_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Co
     )
 
 
-def sliced_total(frame: DataFrame, by: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """``running_total`` for a few groups of any size.
+def sliced_total(
+    frame: DataFrame, by: Sequence[str], order: Order, weight: Column, slices: Column | None = None
+) -> DataFrame:
+    """``running_total`` for groups of any size.
 
-    The groups are cut into ranges of ``order``, summed within each range, and shifted by the totals
-    of the ranges before. Rows that tie in ``order`` stay together, so tally copies into ``weight``.
+    The groups are cut into slices, summed within each, and shifted by the totals of the slices
+    before. ``slices`` must ascend with ``order``; by default they are sampled ranges of it. Rows
+    that tie in ``order`` stay together, so tally copies into ``weight`` first.
     """
-    width = shuffle_width(frame.sparkSession)
-    labels = {"_group": F.struct(F.lit(0), *by), "_range": F.spark_partition_id()}
-    # Range bounds come from a sample, so the slices are stored before anything depends on them.
-    sliced = materialize(frame.repartitionByRange(width, *by, *order).withColumns(labels))
-    sizes = sliced.groupBy(*labels).agg(F.sum(weight).alias("_size"))
-    shifts = windowed_total(sizes, ["_group"], ["_range"], F.col("_size")).selectExpr(
+    frame = frame.withColumn("_group", F.struct(F.lit(0), *by))
+    if slices is None:
+        ranges = frame.repartitionByRange(shuffle_width(frame.sparkSession), *by, *order)
+        # Another sample would give other ranges, so they are stored before they are read twice.
+        frame = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    else:
+        frame = frame.withColumn("_slice", slices)
+    labels = ["_group", "_slice"]
+    sizes = frame.groupBy(*labels).agg(F.sum(weight).alias("_size"))
+    shifts = windowed_total(sizes, ["_group"], ["_slice"], F.col("_size")).selectExpr(
         *labels, "running_total - _size AS _shift", "group_total"
     )
-    within = windowed_total(sliced.repartitionById(width, "_range"), list(labels), order, weight)
-    # Hot groups and ranges each number at most the shuffle width, which bounds the shifts.
     return (
-        within.drop("group_total")
-        .join(F.broadcast(shifts), list(labels))
+        windowed_total(frame, labels, order, weight)
+        .drop("group_total")
+        .join(shifts, labels)
         .withColumn("running_total", F.expr("running_total + _shift"))
         .drop(*labels, "_shift")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import norm
 from reelwise.kernels.arrays import to_matrix
-from reelwise.kernels.dense import score_bound
 from reelwise.sources.workspace import materialize
 
 # Bounds the directory of outlines that every task gets, to a few megabytes.
@@ -27,13 +26,14 @@ _Router = Callable[[pa.RecordBatch, pa.Table], pa.RecordBatch]
 class Regions:
     """``items`` of ``item_id, features`` with their ``region``, and each region's outline."""
 
-    def __init__(self, items: DataFrame, count: int):
+    def __init__(self, items: DataFrame, region_size: int):
         rank = items.select(F.size("features")).first()[0]
 
         def per_axis(aggregate: str) -> Column:
             return F.array(*(F.expr(f"{aggregate}(features[{axis}])") for axis in range(rank)))
 
-        centre = items.select(per_axis("avg")).first()[0]
+        n_items, centre = items.agg(F.count("*"), per_axis("avg")).first()
+        count = min(math.ceil(n_items / region_size), MAX_REGIONS)
         offset = F.zip_with("features", F.lit(centre), lambda value, mean: value - mean)
         described = items.withColumns({"length": norm("features"), "offset": offset}).selectExpr(
             "item_id",
@@ -43,9 +43,7 @@ class Regions:
             "array_position(offset, array_max(offset)) AS main_axis",
             "array_max(offset) AS main_offset",
         )
-        ranges = described.repartitionByRange(
-            min(count, MAX_REGIONS), "band", "main_axis", "main_offset", "item_id"
-        )
+        ranges = described.repartitionByRange(count, "band", "main_axis", "main_offset", "item_id")
         self.items = materialize(
             ranges.select("item_id", "features", "length", F.spark_partition_id().alias("region"))
         )
@@ -85,9 +83,23 @@ def _to_reachable(batch: pa.RecordBatch, directory: pa.Table) -> pa.RecordBatch:
     queries, floors = to_matrix(batch["features"]), batch["floor"].to_numpy()
     boxes = zip(to_matrix(directory["low"]), to_matrix(directory["high"]))
     bounds = [
-        score_bound(queries, low, high, radius)
+        _score_bound(queries, low, high, radius)
         for (low, high), radius in zip(boxes, directory["radius"].to_numpy())
     ]
     outline, query = np.nonzero(np.stack(bounds) >= floors)
     regions = pa.array(directory["region"].to_numpy()[outline])
     return batch.take(query).append_column("region", regions)
+
+
+def _score_bound(queries: np.ndarray, low: np.ndarray, high: np.ndarray, radius: float) -> np.ndarray:
+    """The most that each query can score with a vector in the box that is at most ``radius`` long.
+
+    Scaled to that length, a query t has t.x = (|t|^2 + |x|^2 - |t - x|^2) / 2, and |t - x| is at
+    least the distance from t to the box.
+    """
+    if radius == 0:
+        return np.zeros(len(queries))
+    lengths = np.linalg.norm(queries, axis=1)
+    scaled = queries * (radius / lengths)[:, None]
+    gap = scaled - np.clip(scaled, low, high)
+    return lengths * (radius * (1 + 1e-12) - np.vecdot(gap, gap) / (2 * radius))

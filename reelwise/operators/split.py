@@ -17,6 +17,9 @@ TRAIN, TEST = "train", "test"
 
 _USERS_NAMED_IN_ERROR = 20
 
+# A hot account is sorted in 65,536 even slices, by the first hex digits of its hashes.
+_DIGITS_PER_SLICE = 4
+
 
 class UnbalancedSplitError(ValueError):
     """Some user's halves differ by more than one rating."""
@@ -53,12 +56,13 @@ def balanced_split(ratings: DataFrame, seed: int = SEED) -> Split:
     The result depends on neither the order nor the partitioning of ``ratings``. Ordinary users
     are tallied and ordered after one shuffle; hot accounts are tallied before any.
     """
-    order = [F.md5(F.concat_ws("|", F.lit(seed), *PAIR)), "rating"]
-    by_user = (["user_id"], order, F.col("copies"))
+    digest = F.md5(F.concat_ws("|", F.lit(seed), *PAIR))
+    by_user = (["user_id"], [digest, "rating"], F.col("copies"))
     ordinary, hot = ranking.separate_hot_groups(ratings, ["user_id"])
     placed = ranking.windowed_total(tally(ordinary.repartition("user_id")), *by_user)
     if hot is not None:
-        placed = placed.unionByName(ranking.sliced_total(tally(hot), *by_user))
+        slices = F.substring(digest, 1, _DIGITS_PER_SLICE)
+        placed = placed.unionByName(ranking.sliced_total(tally(hot), *by_user, slices))
 
     beyond_train = "running_total - (group_total + 1) div 2"
     shared_out = placed.withColumn("n_test", F.expr(f"least(copies, greatest({beyond_train}, 0))"))
