@@ -28,7 +28,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # The jobs run many small, similar queries; these settings make each cheaper to set up.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         **(conf or {}),
     }
     builder = SparkSession.builder.appName("reelwise").config(map=settings)

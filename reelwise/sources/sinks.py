@@ -50,7 +50,8 @@ def read_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:
 
 def export_csv(frame: DataFrame, path: str) -> None:
     """Replace the export at ``path`` by headed CSV files that spreadsheets can open."""
-    frame.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    arrays = {name: F.to_json(name) for name, kind in frame.dtypes if kind.startswith("array")}
+    frame.withColumns(arrays).write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

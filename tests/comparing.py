@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,14 @@ from pyspark.sql import DataFrame
 from reelwise.sources import schemas
 
 
+def sql_of(job: Callable) -> str | None:
+    """The statement of the job's name in the SQL module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -22,7 +31,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
