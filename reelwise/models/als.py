@@ -62,6 +62,8 @@ def fit_side_by_side(
     iterations, implicit = grid[0].iterations, grid[0].implicit
     if len(grid) > 1 and any(s.implicit or s.iterations != iterations for s in grid):
         raise ValueError(f"These settings cannot be fitted side by side: {grid}")
+    if tallies.isEmpty():
+        return tuple(random_vectors(tallies.select(key), grid) for key in PAIR)
     if implicit:
         # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
         tallies = tallies.selectExpr(*PAIR, "copies", "rating weight", "1 + 1 / rating rating")

@@ -56,4 +56,6 @@ def export_csv(frame: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read the files of ``export_csv`` under a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true").csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    # Bare empty fields are always null; by default, quoted empty text would become null as well.
+    return reader.csv(path, multiLine=True, nullValue="\0")
