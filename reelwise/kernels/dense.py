@@ -108,12 +108,18 @@ def _contenders(
         is_here = is_active[row] & (position >= start) & (position < start + step)
         scores[position[is_here] - start, np.searchsorted(active, row[is_here])] = -np.inf
 
-        grouped = scores[: len(items) - len(items) % groups].reshape(-1, groups, len(active))
-        maxima[active] = np.maximum(maxima[active], grouped.max(axis=0, initial=-np.inf).T)
+        if missing := -len(items) % groups:
+            scores = np.pad(scores, ((0, missing), (0, 0)), constant_values=-np.inf)
+        grouped = scores.reshape(-1, groups, len(active))
+        tops = grouped.max(axis=0)
+        maxima[active] = np.maximum(maxima[active], tops.T)
         last = np.sort(maxima[active])[np.arange(len(active)), -np.minimum(wanted[active], groups)]
         cutoff[active] = np.maximum(cutoff[active], last - slack[active])
-        cell = np.flatnonzero(scores >= cutoff[active].astype(np.float32))
-        found.append((active[cell % len(active)], items[cell // len(active)], scores.flat[cell]))
+
+        group, row = np.nonzero(tops >= cutoff[active])
+        members = grouped[:, group, row]
+        member, hit = np.nonzero(members >= cutoff[active[row]])
+        found.append((active[row[hit]], items[member * groups + group[hit]], members[member, hit]))
     row, item, score = map(np.concatenate, zip(*found))
     return row[score >= cutoff[row]], item[score >= cutoff[row]]
 

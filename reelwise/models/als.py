@@ -22,7 +22,7 @@ from reelwise.models.factors import FactorModel
 from reelwise.models.settings import AlsSettings
 from reelwise.operators.least_squares import LeastSquares, gram_matrix
 from reelwise.operators.tallies import mean_ratings
-from reelwise.session import core_count, shuffle_width
+from reelwise.session import core_count, freeing_shuffles, shuffle_width
 from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize
 
@@ -33,7 +33,7 @@ _SPARK_ML_BLOCK_RATINGS = 2_000_000
 _MAX_CODE = 2**31 - 1
 
 # Vectors are written to the shared folder after this many iterations, which cuts the lineage.
-_ITERATIONS_PER_CHECKPOINT = 3
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def fit_als(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -75,13 +75,15 @@ def fit_side_by_side(
         vectors = fits.selectExpr(key, "CAST(features AS array<float>)")
         return materialize(vectors) if implicit else vectors
 
-    user_ids = tallies.select("user_id").distinct()
-    users = random_vectors(user_ids.repartition(shuffle_width(tallies.sparkSession), "user_id"), grid)
-    for iteration in range(1, iterations + 1):
-        movies = refit(movie_side, "movie_id", users)
-        if not implicit and (iterations - iteration) % _ITERATIONS_PER_CHECKPOINT == 0:
-            movies = materialize(movies)
-        users = refit(user_side, "user_id", movies)
+    spark = tallies.sparkSession
+    user_ids = tallies.select("user_id").distinct().repartition(shuffle_width(spark))
+    users = random_vectors(user_ids, grid)
+    with freeing_shuffles(spark):
+        for remaining in reversed(range(iterations)):
+            movies = refit(movie_side, "movie_id", users)
+            if not implicit and remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                movies = materialize(movies)
+            users = refit(user_side, "user_id", movies)
     return users, movies
 
 
@@ -95,18 +97,17 @@ def continue_training(
     """
     user_side, movie_side = _both_sides(tallies, settings.rank)
     ridge = [Ridge(settings.rank, settings.reg_param)]
+    figures = (
+        "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
+        "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
+    )
     losses = []
-    for iteration in range(1, settings.iterations + 1):
-        users = user_side.solve(movies, ridge).select("user_id", "features")
-        fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, ridge))
-        movies = fits.select("movie_id", "features")
-        losses.append(
-            fits.selectExpr(
-                f"{iteration}L AS iteration",
-                "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
-                "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
-            )
-        )
+    with freeing_shuffles(tallies.sparkSession):
+        for iteration in range(1, settings.iterations + 1):
+            users = user_side.solve(movies, ridge).select("user_id", "features")
+            fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, ridge))
+            movies = fits.select("movie_id", "features")
+            losses.append(fits.selectExpr(f"{iteration}L AS iteration", *figures))
     return FactorModel(users, movies, settings), reduce(DataFrame.union, losses)
 
 

@@ -10,6 +10,7 @@ from reelwise.kernels.regression import Ridge
 from reelwise.models.als import random_vectors
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import SERVING, AlsSettings
+from reelwise.operators.joins import keys_of
 from reelwise.operators.least_squares import LeastSquares
 from reelwise.operators.tallies import tally
 from reelwise.sources.workspace import materialize
@@ -35,7 +36,7 @@ def refit_touched(model: FactorModel, ratings: DataFrame, touched: DataFrame) ->
     settings = _settings_of(model)
 
     def refit(key: str, held: DataFrame) -> DataFrame:
-        own_ratings = ratings.join(touched.select(key).distinct(), key, "left_semi")
+        own_ratings = ratings.join(keys_of(touched, key), key, "left_semi")
         fits = _fit(own_ratings, key, held, settings)
         return materialize(fits.selectExpr(key, "CAST(features AS array<float>)"))
 

@@ -19,6 +19,7 @@ from reelwise.functions.ratings import PAIR
 from reelwise.models.als import fit_side_by_side
 from reelwise.models.settings import FOLDS, GRID, AlsSettings
 from reelwise.operators.split import SEED
+from reelwise.session import freeing_shuffles
 from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize, scratch_scope
 
@@ -87,7 +88,7 @@ def cross_validate(
                 stages.save_value(names[settings], rmse)
         return [stages.load_value(names[settings]) for settings in grid]
 
-    with ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+    with freeing_shuffles(spark), ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
         by_fold = list(pool.map(inheritable_thread_target(spark)(score_fold), range(folds)))
     return [Trial(settings, list(scores)) for settings, scores in zip(grid, zip(*by_fold))]
 

@@ -12,6 +12,7 @@ from reelwise.functions.numeric import rounded
 from reelwise.functions.ratings import PAIR
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.operators.cosine_search import CosineSearch, nearest_first
+from reelwise.operators.joins import lookup
 from reelwise.operators.tallies import mean_ratings
 from reelwise.operators.voting import best_voted
 from reelwise.sources.workspace import materialize
@@ -58,13 +59,21 @@ class UserKnn:
         return self.poll(pairs, [vote(weighting).alias("prediction")])
 
     def poll(self, pairs: DataFrame, votes: Sequence[Column]) -> DataFrame:
-        """Like ``predict``, with any number of columns from ``vote`` in one pass."""
-        their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "their_rating")
-        asked = pairs.join(materialize(self._weighted_neighbors()), "user_id", "left").join(
-            their_ratings, ["neighbor_id", "movie_id"], "left"
+        """Like ``predict``, with any number of columns from ``vote`` in one pass.
+
+        Few neighbours have rated a given movie. Each therefore carries a small Bloom filter of
+        their movies, and only those that pass it are shuffled to look up the rating.
+        """
+        bits = {f"filter_{seed}": f"shiftleft(1L, hash({seed}, movie_id))" for seed in (1, 2)}
+        filters = self.matrix.groupBy(F.col("user_id").alias("neighbor_id")).agg(
+            *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
         )
-        # Keeping the first neighbour even without a rating keeps the pair, without joining back.
-        answered = asked.where("their_rating IS NOT NULL OR coalesce(place, 1) = 1")
+        voters = self._weighted_neighbors().join(lookup(filters), "neighbor_id")
+        voters = materialize(voters.withColumnRenamed("user_id", "asker"))
+        may_have_rated = " AND ".join(f"{word} & {bit} != 0" for word, bit in bits.items())
+        asked = pairs.join(voters, F.expr(f"user_id = asker AND {may_have_rated}"), "left")
+        their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "their_rating")
+        answered = asked.join(their_ratings, ["neighbor_id", "movie_id"], "left")
         n_raters = F.count("their_rating").alias("n_raters")
         return answered.groupBy(*pairs.columns).agg(n_raters, *votes)
 

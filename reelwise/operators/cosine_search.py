@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numeric import rounded
 from reelwise.operators.dot_search import best_matches
 from reelwise.operators.inverted_index import best_products
+from reelwise.operators.joins import lookup
 from reelwise.operators.ranking import top_n
 from reelwise.sources.workspace import materialize
 
@@ -90,7 +91,7 @@ class CosineSearch:
         )
 
     def _only(self, ids: DataFrame | None) -> DataFrame:
-        return self._vectors if ids is None else self._vectors.join(ids, "id", "left_semi")
+        return self._vectors if ids is None else lookup(self._vectors.join(ids, "id", "left_semi"))
 
 
 def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
@@ -100,7 +101,7 @@ def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
     best on those lists then get back what their unlisted cells add.
     """
     unit = _unit_cells(cells, _describe_vectors(cells))
-    crowded = cells.groupBy("feature").count().where(f"count > {depth}")
+    crowded = materialize(cells.groupBy("feature").count().where(f"count > {depth}"))
     in_order = [F.desc("weight"), "id"]
     heaviest = top_n(unit.join(crowded, "feature", "left_semi"), ["feature"], in_order, depth)
     last = heaviest.where(f"place = {depth}").selectExpr("feature", "weight least", "id last_id")

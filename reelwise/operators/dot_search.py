@@ -1,11 +1,11 @@
 """Exact top-n search by dot product, where neither side fits in one task.
 
 Items are cut into *tiles* of bounded size. The queries that need a tile are dealt into *lanes* of
-bounded size, and one task multiplies one lane with one tile and emits only the winners.
+bounded size, and one task scores one lane against one tile and emits only the winners.
 
-Unless the search is small, a query does not visit every tile. It first scans one tile of its most
-promising region, which gives it a *floor*: a score that its last winner is sure to reach. It then
-visits only the regions whose upper bound reaches that floor.
+A score is at most the product of the two lengths. Tiles therefore run from the longest items to the
+shortest (Teflioudi, Gemulla and Mykytiuk, 2015). The first tile gives each query a *floor*, a score
+that its last winner is sure to reach, and the query goes on only to tiles that can reach it too.
 """
 
 from __future__ import annotations
@@ -14,27 +14,25 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.numeric import RANKING_SCALE, hash_bucket, is_zero, rounded
+from reelwise.functions.numeric import RANKING_SCALE, hash_bucket, is_zero, norm, rounded
 from reelwise.kernels.dense import WINNERS, best_in_tile
+from reelwise.operators.joins import lookup
 from reelwise.operators.ranking import top_n
-from reelwise.operators.regions import MAX_REGIONS, Regions
 from reelwise.operators.unseen import first_unseen
 from reelwise.session import core_count
 from reelwise.sources.literals import literal_table
 from reelwise.sources.workspace import materialize
 
 TILE_ITEMS = 131_072
-REGION_ITEMS = 16_384
-LANE_QUERIES = 65_536
+LANE_QUERIES = 131_072
 
-# Up to this many scores, computing them all is quicker than sorting the items into regions.
-EXHAUSTIVE_SCORES = 20_000_000_000
-
-_MIN_LANE_QUERIES = 256
+_MIN_LANE_QUERIES = 512
 _NO_FLOOR = -math.inf
 
 
@@ -62,15 +60,11 @@ def best_matches(
         F.count_if(is_zero("features")),
         items.groupBy().count().scalar(),
     ).first()
-    n_tiles = max(1, math.ceil(n_items / TILE_ITEMS))
-    scale = RANKING_SCALE if at_nine_decimals else None
-
-    if n_tiles == 1 or n_queries * n_items <= EXHAUSTIVE_SCORES:
-        search = _Search(excluded, longest or 1, scale, tiles_per_region=n_tiles)
-        best = search.everywhere(queries, items, n_queries)
+    search = _Search(excluded, longest, RANKING_SCALE if at_nine_decimals else None)
+    if n_items <= TILE_ITEMS or not n_queries:
+        best = search.first_tile(queries, items.withColumn("tile", F.lit(0)), n_queries)
     else:
-        search = _Search(excluded, longest, scale, math.ceil(n_tiles / MAX_REGIONS))
-        best = search.by_region(queries.where(~is_zero("features")), items)
+        best = search.all_tiles(queries.where(~is_zero("features")), items, n_queries)
         if n_zero:
             best = best.unionByName(search.by_id(queries.where(is_zero("features")), items))
     return best.select("query_id", "place", "item_id", "score")
@@ -78,110 +72,110 @@ def best_matches(
 
 @dataclass(frozen=True)
 class _Search:
-    """A *probe* is a query with a ``floor``, addressed to one ``tile`` of one ``region``."""
+    """A *probe* is a query with a ``floor``, addressed to one ``tile``."""
 
     excluded: DataFrame | None
     longest: int
     scale: float | None
-    tiles_per_region: int
-
-    def everywhere(self, queries: DataFrame, items: DataFrame, n_queries: int) -> DataFrame:
-        """Scan all tiles, as one region."""
-        tiled = self._tiled(items.withColumn("region", F.lit(0)))
-        address = {"region": F.lit(0), "tile": self._every_tile(), "floor": F.lit(_NO_FLOOR)}
-        found = self._scan(queries.withColumns(address), tiled, self._barred(tiled), {0: n_queries})
-        return found if self.tiles_per_region == 1 else self._merged(found)
-
-    def by_region(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Scan one tile per query for a floor, then the tiles that can reach it."""
-        if self.excluded is None:
-            # Of equal vectors, only those with the smallest ids can be listed.
-            items = materialize(top_n(items, ["features"], ["item_id"], self.longest))
-        regions = Regions(items, REGION_ITEMS)
-        tiled = self._tiled(regions.items)
-        barred = None if self.excluded is None else materialize(self._barred(tiled))
 
-        def scan(probes: DataFrame) -> DataFrame:
-            demand = probes.groupBy("region").agg(F.count("*") / self.tiles_per_region)
-            return self._scan(probes, tiled, barred, dict(demand.head(MAX_REGIONS)))
+    def first_tile(self, queries: DataFrame, tiled: DataFrame, n_queries: int) -> DataFrame:
+        """Every query's winners in tile 0."""
+        probes = queries.withColumns({"tile": F.lit(0), "floor": F.lit(_NO_FLOOR)})
+        return self._scan(probes, tiled.where("tile = 0"), self.excluded, {0: n_queries})
 
-        any_tile = hash_bucket(self.tiles_per_region, "region", "query_id")
-        opening = materialize(regions.most_promising(queries).withColumn("tile", any_tile))
-        first_found = materialize(scan(opening.withColumn("floor", F.lit(_NO_FLOOR))))
+    def all_tiles(self, queries: DataFrame, items: DataFrame, n_queries: int) -> DataFrame:
+        """Scan the first tile for a floor, then the tiles that can reach it."""
+        tiled = self._by_length(items)
+        first_found = materialize(self.first_tile(queries, tiled, n_queries))
 
         margin = 2 / self.scale if self.scale else 0.0
         floors = first_found.where("place = wanted").select("query_id", F.col("score") - margin)
-        primed = (
-            opening.withColumnsRenamed({"region": "first_region", "tile": "first_tile"})
-            .join(floors.toDF("query_id", "floor"), "query_id", "left")
-            .fillna({"floor": _NO_FLOOR})
-        )
-        visits = regions.reachable(primed).withColumn("tile", self._every_tile())
-        remaining = materialize(visits.where("region != first_region OR tile != first_tile"))
-        return self._merged(first_found.unionByName(scan(remaining)))
+        primed = queries.join(floors.toDF("query_id", "floor"), "query_id", "left")
+        probes = materialize(_to_further_tiles(primed.fillna({"floor": _NO_FLOOR}), tiled))
+        demand = dict(probes.groupBy("tile").count().collect())
+        if not demand:
+            return first_found
+        excluded = self.excluded
+        if excluded is not None:
+            excluded = excluded.join(probes.where("tile = 1"), "query_id", "left_semi")
+        found = first_found.unionByName(self._scan(probes, tiled, excluded, demand))
+
+        score = rounded("score") if self.scale else F.col("score")
+        placed = top_n(found, ["query_id"], [score.desc(), "item_id"], self.longest)
+        return placed.where("place <= wanted")
 
     def by_id(self, queries: DataFrame, items: DataFrame) -> DataFrame:
-        """Answer zero queries, which tie on every item and so could rule out no region."""
+        """Answer zero queries, which tie on every item and so could rule out no tile."""
         seen = self.excluded
         if seen is None:
             seen = literal_table(queries.sparkSession, [], "query_id long, item_id long")
-        firsts = first_unseen(queries.drop("features"), items.select("item_id"), ["item_id"], seen)
+        askers = materialize(queries.drop("features"))
+        firsts = first_unseen(askers, items.select("item_id"), ["item_id"], seen)
         return firsts.withColumn("score", F.lit(0.0))
 
-    def _tiled(self, items: DataFrame) -> DataFrame:
-        return items.withColumn("tile", hash_bucket(self.tiles_per_region, "item_id"))
-
-    def _every_tile(self) -> Column:
-        return F.expr(f"explode(sequence(0, {self.tiles_per_region - 1}))")
-
-    def _barred(self, tiled: DataFrame) -> DataFrame | None:
-        """Each query's excluded items tile by tile, so that no list is longer than a tile."""
+    def _by_length(self, items: DataFrame) -> DataFrame:
+        """Store the items with their ``length`` and ``tile``."""
+        items = items.withColumn("length", norm("features"))
         if self.excluded is None:
-            return None
-        placed = self.excluded.join(tiled.select("item_id", "region", "tile"), "item_id")
-        lists = F.collect_set("item_id").alias("barred")
-        return placed.groupBy("query_id", "region", "tile").agg(lists)
+            # Of equal vectors, only those with the smallest ids can be listed.
+            items = top_n(items, ["length", "features"], ["item_id"], self.longest)
+        items = materialize(items.select("item_id", "features", "length"))
+        n_tiles = math.ceil(items.count() / TILE_ITEMS)
+        ranges = items.repartitionByRange(n_tiles, F.desc("length"), "item_id")
+        return materialize(ranges.withColumn("tile", F.spark_partition_id()))
 
     def _scan(
         self,
         probes: DataFrame,
         tiled: DataFrame,
-        barred: DataFrame | None,
-        demand: Mapping[int, float],
+        excluded: DataFrame | None,
+        demand: Mapping[int, int],
     ) -> DataFrame:
-        """Give the tiles of each region as many lanes as its ``demand`` per tile calls for."""
+        """Give each tile as many lanes as its ``demand``, the number of its probes, calls for."""
         spark = probes.sparkSession
-        n_probes = sum(demand.values()) * self.tiles_per_region
-        per_core = math.ceil(n_probes / core_count(spark))
+        per_core = math.ceil(sum(demand.values()) / core_count(spark))
         lane_size = min(LANE_QUERIES, max(_MIN_LANE_QUERIES, per_core))
         plan, n_lanes = [], 0
-        for region, count in demand.items():
+        for tile, count in demand.items():
             lanes = max(1, math.ceil(count / lane_size))
-            plan.append((region, lanes, n_lanes))
-            n_lanes += lanes * self.tiles_per_region
-        layout = literal_table(spark, plan, "region int, lanes int, first_lane int")
-
-        if barred is None:
-            probes = probes.withColumn("barred", F.lit(None).cast("array<long>"))
-        else:
-            probes = probes.join(barred, ["query_id", "region", "tile"], "left")
-        first = "first_lane + tile * lanes"
-        own_lane = (F.expr(first) + hash_bucket(F.col("lanes"), "query_id")).alias("lane")
-        every_lane = F.expr(f"explode(sequence({first}, {first} + lanes - 1)) AS lane")
-        asking = probes.join(layout, "region").select(
-            own_lane, "query_id", "features", "wanted", "floor", "barred"
-        )
-        offered = tiled.join(layout, "region").select(every_lane, "item_id", "features")
+            plan.append((tile, lanes, n_lanes))
+            n_lanes += lanes
+        layout = literal_table(spark, plan, "tile int, lanes int, first_lane int")
+
+        own_lane = F.col("first_lane") + hash_bucket(F.col("lanes"), "query_id")
+        asking = _with_barred(probes, tiled, excluded).join(layout, "tile")
+        asking = asking.select(own_lane.alias("lane"), *probes.columns, "barred")
+        every_lane = F.expr("explode(sequence(first_lane, first_lane + lanes - 1)) AS lane")
+        # A tile is spread out first, so that no single task has to make all its copies.
+        spread = tiled.join(layout, "tile").repartition(n_lanes, "item_id")
+        offered = spread.select(every_lane, "item_id", "features")
         left, right = (
-            side.repartitionById(max(1, n_lanes), "lane").groupBy("lane")
-            for side in (asking, offered)
+            side.repartitionById(n_lanes, "lane").groupBy("lane") for side in (asking, offered)
         )
         scale = self.scale
         return left.cogroup(right).applyInArrow(
             lambda lane, tile: best_in_tile(lane, tile, scale), from_arrow_schema(WINNERS)
         )
 
-    def _merged(self, found: DataFrame) -> DataFrame:
-        score = rounded("score") if self.scale else F.col("score")
-        placed = top_n(found, ["query_id"], [score.desc(), "item_id"], self.longest)
-        return placed.where("place <= wanted")
+
+def _with_barred(probes: DataFrame, tiled: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Add ``barred``, the probe's excluded items in its tile; no list is longer than a tile."""
+    if excluded is None:
+        return probes.withColumn("barred", F.lit(None).cast("array<long>"))
+    placed = excluded.join(lookup(tiled.select("item_id", "tile")), "item_id")
+    lists = placed.groupBy("query_id", "tile").agg(F.collect_set("item_id").alias("barred"))
+    return probes.join(lists, ["query_id", "tile"], "left")
+
+
+def _to_further_tiles(queries: DataFrame, tiled: DataFrame) -> DataFrame:
+    """One probe per query and later tile whose longest item might reach the query's ``floor``."""
+    longest_items = tiled.groupBy("tile").agg(F.max("length").alias("radius"))
+    tiles, radii = (column.to_numpy() for column in longest_items.toArrow().sort_by("tile").columns)
+
+    @F.arrow_udf("int")
+    def last_tile(needed: pa.Array) -> pa.Array:
+        reaching = np.searchsorted(-radii * (1 + 1e-12), -needed.to_numpy(), side="right")
+        return pa.array(tiles[np.maximum(reaching, 1) - 1])
+
+    routed = queries.withColumn("last", last_tile(F.try_divide("floor", norm("features"))))
+    return routed.withColumn("tile", F.expr("explode(sequence(0, last))")).where("tile > 0")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numeric import RANKING_SCALE, hash_bucket
 from reelwise.kernels.sparse import MATCHES, best_in_index
+from reelwise.operators.joins import keys_of, lookup
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
@@ -54,7 +55,7 @@ def best_products(
     scans = [askers.sparkSession.createDataFrame(MATCHES.empty_table())]
     for shards, entries, n_askers in classes.collect():
         asking = askers.join(needs.where(f"shards = {shards}"), "id", "left_semi")
-        asked = holders.join(asking.select("feature").distinct(), "feature", "left_semi")
+        asked = holders.join(keys_of(asking, "feature"), "feature", "left_semi")
         blocks = min(n_askers, math.ceil(max(cores, entries / TILE_ENTRIES) / shards))
         scans.append(_scan(asking, asked, blocks, shards, n, n_hubs))
     return reduce(DataFrame.unionByName, scans)
@@ -65,7 +66,7 @@ def _needs(askers: DataFrame, holders: DataFrame) -> DataFrame:
 
     Shard counts are powers of 8, so there are only a handful, however large the index is.
     """
-    lengths = materialize(holders.groupBy("feature").count())
+    lengths = lookup(holders.groupBy("feature").count())
     needs = askers.join(lengths, "feature").groupBy("id").agg(F.sum("count").alias("entries"))
     overload = f"greatest(entries * {_ASKERS_PER_TILE} / {TILE_ENTRIES}, 1)"
     return materialize(needs.withColumn("shards", F.expr(f"int(pow(8, ceil(log(8, {overload}))))")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR
 from reelwise.operators import ranking
+from reelwise.operators.joins import lookup
 from reelwise.operators.tallies import tally
+from reelwise.session import shuffle_width
 from reelwise.sources.workspace import materialize
 
 SEED = 42
@@ -17,9 +20,6 @@ TRAIN, TEST = "train", "test"
 
 _USERS_NAMED_IN_ERROR = 20
 
-# A hot account is sorted in 65,536 even slices, by the first hex digits of its hashes.
-_DIGITS_PER_SLICE = 4
-
 
 class UnbalancedSplitError(ValueError):
     """Some user's halves differ by more than one rating."""
@@ -61,7 +61,9 @@ def balanced_split(ratings: DataFrame, seed: int = SEED) -> Split:
     ordinary, hot = ranking.separate_hot_groups(ratings, ["user_id"])
     placed = ranking.windowed_total(tally(ordinary.repartition("user_id")), *by_user)
     if hot is not None:
-        slices = F.substring(digest, 1, _DIGITS_PER_SLICE)
+        # The first hex digits of the hashes cut even slices, several for each task.
+        digits = 2 + int(math.log(shuffle_width(ratings.sparkSession), 16))
+        slices = F.substring(digest, 1, digits)
         placed = placed.unionByName(ranking.sliced_total(tally(hot), *by_user, slices))
 
     beyond_train = "running_total - (group_total + 1) div 2"
@@ -83,9 +85,9 @@ def continue_halves(arrivals: DataFrame, earlier: DataFrame, order: ranking.Orde
 
     Adds ``half`` and the user's totals ``n_train`` and ``n_test`` just after that row.
     """
-    counted = ranking.numbered(arrivals, ["user_id"], place=order).join(earlier, "user_id", "left")
+    counted = ranking.numbered(arrivals, ["user_id"], place=order)
     total = "(coalesce(n_ratings, 0) + place)"
-    return counted.selectExpr(
+    return counted.join(lookup(earlier), "user_id", "left").selectExpr(
         *arrivals.columns,
         f"if({total} % 2 = 1, '{TRAIN}', '{TEST}') AS half",
         f"({total} + 1) div 2 AS n_train",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.joins import lookup
 from reelwise.operators.ranking import Order, numbered, repeat_rows, top_n
 
 
@@ -17,7 +18,7 @@ def first_unseen(askers: DataFrame, items: DataFrame, order: Order, seen: DataFr
     """
     asker, item = seen.columns
     longest, n_items = askers.agg(F.max("wanted"), items.groupBy().count().scalar()).first()
-    history = seen.join(askers, asker, "left_semi").distinct()
+    history = seen.join(lookup(askers), asker, "left_semi").distinct()
     depths = askers.join(history.groupBy(asker).count(), asker, "left").selectExpr(
         *askers.columns, f"least(wanted + coalesce(count, 0L), {n_items}) AS depth"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR
 from reelwise.operators.catalog import with_titles
+from reelwise.operators.joins import keys_of
 from reelwise.operators.ranking import first_rows, running_total
 from reelwise.operators.split import balanced_split
 from reelwise.operators.statistics import describe, sparsity_report
@@ -45,7 +46,7 @@ def cold_start_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that occur only in the test half, so that no model can score them."""
     tables = Tables(spark, data_dir)
     split = balanced_split(tables.listed_ratings).stored()
-    cold = split.test.join(split.train.select("movie_id").distinct(), "movie_id", "left_anti")
+    cold = split.test.join(keys_of(split.train, "movie_id"), "movie_id", "left_anti")
     losses = cold.groupBy("movie_id").agg(
         F.sum("copies").alias("n_dropped"), F.count_distinct("user_id").alias("n_users")
     )

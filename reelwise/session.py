@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
-    # Split a hot join key even where that costs the next operator a shuffle.
+    # Split a hot join key early, even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # A shuffled rating takes about 16 bytes, so this is still a million rows per task.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Join by hashing rather than sorting once every partition is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # No event is too late for the streams, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +49,23 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return apply_defaults(builder.getOrCreate())
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each query as soon as the query ends.
+
+    Training shuffles its vectors dozens of times, which would otherwise fill the executors' disks.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

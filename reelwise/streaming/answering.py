@@ -12,6 +12,7 @@ from reelwise.models.factors import FactorModel
 from reelwise.models.settings import LIST_SIZE
 from reelwise.operators.asof import with_next_rating
 from reelwise.operators.catalog import with_titles
+from reelwise.operators.joins import keys_of
 from reelwise.operators.requests import answer, longest_wanted, open_requests
 from reelwise.sources import schemas
 from reelwise.sources.tables import Tables
@@ -65,9 +66,9 @@ def stream_request_outcomes(
         events.append(new_events, batch)
         new_requests = arrivals.where("request_id IS NOT NULL").select(schemas.SCORE_REQUESTS.names)
         scored = model.score(new_requests).drop("score")
-        waiting = outcomes.read(batch - 1, only=new_events.select(*PAIR).distinct())
+        waiting = outcomes.read(batch - 1, only=keys_of(new_events, *PAIR))
         requests = scored.union(waiting.select(*scored.columns))
-        ratings = events.read().join(arrivals.select(*PAIR).distinct(), PAIR, "left_semi")
+        ratings = events.read().join(keys_of(arrivals, *PAIR), PAIR, "left_semi")
         outcomes.upsert(with_next_rating(requests, ratings, OUTCOME_WINDOW), batch)
 
     feed = tables.stream("rating_feed").where(is_usable())

@@ -10,6 +10,7 @@ from reelwise.functions.ratings import PAIR, is_usable, rating_day, sparsity
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import LIST_SIZE
 from reelwise.operators.catalog import listed, with_titles
+from reelwise.operators.joins import keys_of
 from reelwise.operators.latest import latest_ratings
 from reelwise.operators.ranking import top_n, windowed_total
 from reelwise.sources.tables import Tables
@@ -51,7 +52,7 @@ def stream_user_top_rated(
 
     def update(changes: DataFrame, batch: int) -> None:
         current.upsert(listed(changes, tables.movies), batch)
-        users = changes.select("user_id").distinct()
+        users = keys_of(changes, "user_id")
         rated = current.read(batch, only=users).where("rating > 0")
         best = top_n(rated, ["user_id"], [F.desc("rating"), "movie_id"], LIST_SIZE)
         lists.upsert(with_titles(best, tables.movies), batch, cleared=users)

@@ -65,10 +65,8 @@ def tiny_limits(monkeypatch):
     """Makes small tables take the paths meant for huge ones and for hot keys."""
     monkeypatch.setattr(ranking, "HOT_GROUP_ROWS", 20)
     monkeypatch.setattr(ranking, "REPEAT_CHUNK", 3)
-    monkeypatch.setattr(dot_search, "TILE_ITEMS", 16)
-    monkeypatch.setattr(dot_search, "REGION_ITEMS", 8)
+    monkeypatch.setattr(dot_search, "TILE_ITEMS", 10)
     monkeypatch.setattr(dot_search, "LANE_QUERIES", 32)
-    monkeypatch.setattr(dot_search, "EXHAUSTIVE_SCORES", 0)
     monkeypatch.setattr(cosine_search, "HUB_HOLDERS", 10)
     monkeypatch.setattr(cosine_search, "MAX_HUBS", 3)
     monkeypatch.setattr(inverted_index, "TILE_ENTRIES", 200)

@@ -10,7 +10,7 @@ from reelwise.functions.errors import ERROR_REPORT, error_figures
 from reelwise.functions.numeric import dot
 from reelwise.functions.ratings import capped
 from reelwise.models.user_knn import UserKnn, vote
-from reelwise.operators import dot_search, inverted_index, ranking, regions
+from reelwise.operators import dot_search, inverted_index, ranking
 from reelwise.operators.split import balanced_split, split_balance
 from reelwise.operators.statistics import describe, sparsity_report
 from reelwise.plans.common_sql import USABLE, USER_NEIGHBORS
@@ -94,11 +94,7 @@ def test_neighbours_are_exact_with_hubs_and_shards(
     assert_matches_sql(model.neighbors, exact, odd_dir)
 
 
-@pytest.mark.parametrize("exhaustive_scores", [0, 10**9], ids=["regions", "all_tiles"])
-def test_best_matches_are_exact_across_tiles(spark, tiny_limits, monkeypatch, exhaustive_scores):
-    monkeypatch.setattr(dot_search, "EXHAUSTIVE_SCORES", exhaustive_scores)
-    for module in (dot_search, regions):
-        monkeypatch.setattr(module, "MAX_REGIONS", 4)
+def test_best_matches_are_exact_across_tiles(spark, tiny_limits):
     dice = np.random.default_rng(3)
     queries, items = dice.integers(-1, 3, (60, 3)) / 2, dice.integers(-1, 4, (120, 3)) / 2
     queries[:2] = 0
