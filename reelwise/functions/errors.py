@@ -26,7 +26,7 @@ def abs_error(prediction: str = "prediction") -> Column:
 
 
 def verdict(prediction: str = "prediction") -> Column:
-    """``true_positive`` if close enough, else ``false_positive`` (too high) or ``false_negative``."""
+    """``true_positive`` if close, else ``false_positive`` (too high) or ``false_negative``."""
     miss = F.col(prediction) - F.col("rating")
     return (
         F.when(F.abs(miss) <= SIGNIFICANT_ERROR, "true_positive")

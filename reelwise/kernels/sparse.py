@@ -82,7 +82,8 @@ def best_in_index(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table
 
         order = np.lexsort((holders.ids[holder], -np.rint(scores * scale), asker))
         best = order[position_in_run(asker) < n]
-        found.append((askers.ids[asker[best]], holders.ids[holder[best]], scores[best], shared[best]))
+        columns = askers.ids[asker], holders.ids[holder], scores, shared
+        found.append([column[best] for column in columns])
     return pa.table([np.concatenate(parts) for parts in zip(*found)], MATCHES)
 
 

@@ -29,7 +29,9 @@ from reelwise.sources.workspace import materialize
 # Spark ML works through all ratings of an id in one task. Above this many, the id is too hot.
 SPARK_ML_ID_RATINGS = 50_000
 
-_SPARK_ML_BLOCK_RATINGS = 2_000_000
+# The fewest ratings worth a block of their own, and about the most that one should hold.
+_SPARK_ML_BLOCK_RATINGS = (4000, 2_000_000)
+
 _MAX_CODE = 2**31 - 1
 
 # Vectors are written to the shared folder after this many iterations, which cuts the lineage.
@@ -135,7 +137,9 @@ def _fit_with_spark_ml(
 
     for column in PAIR:
         tallies = translate(tallies, column, "id", "code")
-    blocks = max(core_count(tallies.sparkSession), math.ceil(n_ratings / _SPARK_ML_BLOCK_RATINGS))
+    fewest, most = _SPARK_ML_BLOCK_RATINGS
+    cores = min(core_count(tallies.sparkSession), math.ceil(n_ratings / fewest))
+    blocks = max(cores, math.ceil(n_ratings / most))
     estimator = ALS(
         userCol="user_id",
         itemCol="movie_id",

@@ -123,7 +123,6 @@ class FactorModel:
         directions = self.movies.where(~is_zero("features")).select("movie_id", unit)
         directions = materialize(directions.toDF("item_id", "features"))
         queries = directions.toDF("query_id", "features").withColumn("wanted", F.lit(n + 1))
-        others = best_matches(queries, directions, at_nine_decimals=True).where("query_id != item_id")
-        return top_n(others, ["query_id"], ["place"], n).toDF(
-            "movie_id", "place", "similar_movie_id", "similarity"
-        )
+        nearest = best_matches(queries, directions, at_nine_decimals=True)
+        others = top_n(nearest.where("query_id != item_id"), ["query_id"], ["place"], n)
+        return others.toDF("movie_id", "place", "similar_movie_id", "similarity")

@@ -102,7 +102,7 @@ def _held_out_rmse(dealt: DataFrame, fold: int, grid: Sequence[AlsSettings]) ->
     )
     scores = {}
     for settings, start in zip(grid, accumulate((s.rank for s in grid), initial=1)):
-        span = f"{start}, {settings.rank}"
-        scores[f"score_{start}"] = dot(f"slice(user_vector, {span})", f"slice(movie_vector, {span})")
+        own = (f"slice({side}_vector, {start}, {settings.rank})" for side in ("user", "movie"))
+        scores[f"score_{start}"] = dot(*own)
     errors = (error_figure("rmse", score, weight="copies") for score in scores)
     return list(pairs.withColumns(scores).agg(*errors).first())

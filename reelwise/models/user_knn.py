@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
-from reelwise.functions.ratings import PAIR
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.operators.cosine_search import CosineSearch, nearest_first
 from reelwise.operators.joins import lookup

@@ -110,9 +110,9 @@ def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
 
     found = best_products(unit, marked.where(is_listed), n + 1, cells.count()).toDF(*_MATCH)
     candidates = materialize(nearest_first(found, n).select(*_MATCH))
-    unlisted = marked.where(~is_listed).selectExpr("id neighbor_id", "feature", "weight their_weight")
+    unlisted = marked.where(~is_listed).select("id", "feature", "weight")
     missed = (
-        candidates.join(unlisted, "neighbor_id")
+        candidates.join(unlisted.toDF("neighbor_id", "feature", "their_weight"), "neighbor_id")
         .join(marked.where("least IS NOT NULL"), ["id", "feature"])
         .selectExpr("id", "neighbor_id", "weight * their_weight", "1L")
     )
@@ -142,8 +142,9 @@ def _describe_vectors(cells: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
     figures = [F.expr(norm).alias("norm")]
     if hubs:
         values = (f"sum(if(feature = {hub}, value, 0))" for hub in hubs)
-        weights = F.array(*(F.expr(f"coalesce(try_divide({value}, {norm}), 0)") for value in values))
-        figures.append(F.when(F.bool_or(F.col("feature").isin(hubs)), weights).alias("hubs"))
+        weights = (F.expr(f"coalesce(try_divide({value}, {norm}), 0)") for value in values)
+        has_hubs = F.bool_or(F.col("feature").isin(hubs))
+        figures.append(F.when(has_hubs, F.array(*weights)).alias("hubs"))
     return materialize(cells.groupBy("id").agg(*figures))
 
 

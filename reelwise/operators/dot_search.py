@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -132,22 +133,19 @@ class _Search:
         demand: Mapping[int, int],
     ) -> DataFrame:
         """Give each tile as many lanes as its ``demand``, the number of its probes, calls for."""
-        spark = probes.sparkSession
-        per_core = math.ceil(sum(demand.values()) / core_count(spark))
+        per_core = math.ceil(sum(demand.values()) / core_count(probes.sparkSession))
         lane_size = min(LANE_QUERIES, max(_MIN_LANE_QUERIES, per_core))
-        plan, n_lanes = [], 0
-        for tile, count in demand.items():
-            lanes = max(1, math.ceil(count / lane_size))
-            plan.append((tile, lanes, n_lanes))
-            n_lanes += lanes
-        layout = literal_table(spark, plan, "tile int, lanes int, first_lane int")
-
-        own_lane = F.col("first_lane") + hash_bucket(F.col("lanes"), "query_id")
-        asking = _with_barred(probes, tiled, excluded).join(layout, "tile")
-        asking = asking.select(own_lane.alias("lane"), *probes.columns, "barred")
-        every_lane = F.expr("explode(sequence(first_lane, first_lane + lanes - 1)) AS lane")
+        lanes = (math.ceil(demand.get(tile, 0) / lane_size) for tile in range(max(demand) + 1))
+        starts = list(accumulate(lanes, initial=0))
+        n_lanes = max(starts[-1], 1)
+        layout = F.expr(f"array({', '.join(map(str, starts))})")
+        first, end = F.get(layout, "tile"), F.get(layout, F.col("tile") + 1)
+
+        own_lane = (first + hash_bucket(end - first, "query_id")).alias("lane")
+        asking = _with_barred(probes, tiled, excluded).select(own_lane, *probes.columns, "barred")
         # A tile is spread out first, so that no single task has to make all its copies.
-        spread = tiled.join(layout, "tile").repartition(n_lanes, "item_id")
+        spread = tiled.where(end > first).repartition(n_lanes, "item_id")
+        every_lane = F.explode(F.sequence(first, end - 1)).alias("lane")
         offered = spread.select(every_lane, "item_id", "features")
         left, right = (
             side.repartitionById(n_lanes, "lane").groupBy("lane") for side in (asking, offered)

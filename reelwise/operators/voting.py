@@ -60,7 +60,7 @@ def _scores(voters: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
         ["neighbor_id"],
         place=[rounded("rating").desc(), "movie_id"],
     )
-    depths = longest.join(sizes, "user_id").selectExpr("user_id", "neighbor_id", f"count + {n} depth")
+    depths = longest.join(sizes, "user_id").withColumn("depth", F.col("count") + n)
     favourites = repeat_rows(depths, "depth", "place").join(ranked, ["neighbor_id", "place"])
     others = voters.join(longest, ["user_id", "neighbor_id"], "left_anti")
     partial = _summed(_votes(others, their_ratings).union(favourites.selectExpr(*PAIR, "0D")))

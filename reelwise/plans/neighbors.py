@@ -38,7 +38,7 @@ def knn_user_neighbors(
 def knn_recommend_by_sum(
     spark: SparkSession, data_dir: str, n: int = LIST_SIZE, user_id: int | None = None
 ) -> DataFrame:
-    """Recommend ``n`` unseen movies to everyone, or to one user, by the neighbours' summed stars."""
+    """Recommend ``n`` unseen movies to everyone, or to one user, by the neighbours' star total."""
     tables = Tables(spark, data_dir)
     model = UserKnn.fit(balanced_split(tables.listed_ratings).train, users=one_user(spark, user_id))
     return with_titles(model.recommend_by_sum(n), tables.movies)
@@ -68,8 +68,9 @@ def knn_predict_test_half(
 def knn_user_errors(spark: SparkSession, data_dir: str, weighting: str = "shifted") -> DataFrame:
     """Report for every user how well their neighbours predict their test ratings."""
     predicted = _test_predictions(spark, data_dir, weighting)
+    predicted = predicted.withColumn("prediction", rounded("prediction"))
     figures = error_figures("n_predictions", "mae", "rmse", *VERDICT_COUNTS, weight="copies")
-    return predicted.withColumn("prediction", rounded("prediction")).groupBy("user_id").agg(*figures)
+    return predicted.groupBy("user_id").agg(*figures)
 
 
 def knn_global_errors(spark: SparkSession, data_dir: str, weighting: str = "shifted") -> DataFrame:

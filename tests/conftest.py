@@ -22,9 +22,13 @@ from tests.odd_tables import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    """A local session in which any join that turns into a cross join fails."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -68,7 +68,8 @@ def run_with_a_stop(spark, job, folder, out, last_table):
     ],
 )
 def test_result_survives_batches_and_a_stop(spark, tmp_path, out, job, last_table):
-    assert_matches_sql(run_with_a_stop(spark, job, tmp_path, out, last_table), sql_of(job), tmp_path)
+    result = run_with_a_stop(spark, job, tmp_path, out, last_table)
+    assert_matches_sql(result, sql_of(job), tmp_path)
 
 
 def test_every_line_is_loaded_or_rejected_once(spark, tmp_path, out):

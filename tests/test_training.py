@@ -77,9 +77,8 @@ def test_global_report_sums_up_the_written_predictions(spark, sample_dir, shared
     report = training.als_global_report(spark, sample_dir, shared_out).first()
     misses = np.array([prediction - rating for *_, rating, prediction in predictions])
     high, low, close = sum(misses > 1.5), sum(misses < -1.5), sum(abs(misses) <= 1.5)
-    assert list(report) == pytest.approx(
-        [len(misses), abs(misses).mean(), rmse(misses), high + low, high, low, close, close / len(misses)]
-    )
+    assert report[:3] == pytest.approx((len(misses), abs(misses).mean(), rmse(misses)))
+    assert report[3:] == (high + low, high, low, close, close / len(misses))
     written = spark.read.parquet(f"{shared_out}/predictions")
     assert "title" in written.columns
     assert_same_rows(rows_of(written.drop("title", "abs_error")), predictions)
@@ -118,7 +117,8 @@ def test_ranked_errors_number_each_users_rows(spark, sample_dir, shared_out, pre
 def test_both_models_are_compared_on_the_same_rows(spark, sample_dir, shared_out, predictions):
     by_neighbors = rows_of(run_sql(neighbors_sql.KNN_PREDICT_TEST_HALF, sample_dir))
     knn = {(user, movie): prediction for user, movie, _, _, prediction in by_neighbors}
-    expected = [(u, m, r, p, knn[u, m], abs(p - r), abs(knn[u, m] - r)) for u, m, r, p in predictions]
+    both = [(user, movie, *rest, knn[user, movie]) for user, movie, *rest in predictions]
+    expected = [(*row, abs(row[3] - row[2]), abs(row[4] - row[2])) for row in both]
     assert_same_rows(rows_of(training.als_knn_residuals(spark, sample_dir, shared_out)), expected)
 
     errors = [rmse(row[column] for row in expected) for column in (5, 6)]
@@ -126,7 +126,7 @@ def test_both_models_are_compared_on_the_same_rows(spark, sample_dir, shared_out
     assert_same_rows(rows_of(winner), [(len(expected), *errors, "ALS")])
 
 
-def test_recommendations_are_the_best_unseen_and_the_model_is_kept(spark, odd_dir, out, monkeypatch):
+def test_lists_hold_the_best_unseen_and_the_model_is_kept(spark, odd_dir, out, monkeypatch):
     train = ratings_of(odd_dir, SPLIT, "train")
     lists = rows_of(training.als_recommend_unseen(spark, odd_dir, out).drop("title"))
     model = FactorModel.load(spark, f"{out}/model")
@@ -149,8 +149,8 @@ def test_implicit_lists_beat_random_picks(spark, sample_dir, shared_out, train,
         candidates[user].append((user, place, movie, score, (user, movie) in watched))
 
     assert_same_rows(lists, [row for rows in candidates.values() for row in rows[:5]])
-    by_chance = sum(len(rows[:5]) * np.mean([row[4] for row in rows]) for rows in candidates.values())
-    assert sum(row[4] for row in lists) > by_chance
+    by_chance = (len(rows[:5]) * np.mean([row[4] for row in rows]) for rows in candidates.values())
+    assert sum(row[4] for row in lists) > sum(by_chance)
 
 
 def test_a_reloaded_model_scores_the_same(spark, odd_dir, out):
@@ -217,7 +217,8 @@ def test_warm_start_follows_the_exact_path_and_resumes(spark, odd_dir, out):
         users = plain_als.fit_users(ratings, movies, 0.1)
         movies = plain_als.fit_movies(ratings, users, 0.1)
         loss = plain_als.objective(ratings, users, movies, 0.1)
-        expected.append(pytest.approx((iteration, loss, plain_als.model_rmse(ratings, users, movies))))
+        error = plain_als.model_rmse(ratings, users, movies)
+        expected.append(pytest.approx((iteration, loss, error)))
 
     training.als_warm_start(spark, odd_dir, out, iterations=2)
     finished = set(Path(out).glob("stages/*/iteration-*/part-*"))
@@ -237,7 +238,7 @@ def test_new_users_get_their_best_vectors(spark, odd_dir, out):
     assert best and sorted(row.user_id for row in fitted) == sorted(best)
     for user, n_ratings, objective, features in fitted:
         x = best[user]
-        losses = [(x @ movies[m] - rating) ** 2 + 0.1 * x @ x for u, m, rating in events if u == user]
+        losses = [(x @ movies[m] - r) ** 2 + 0.1 * x @ x for u, m, r in events if u == user]
         assert (n_ratings, objective) == pytest.approx((len(losses), sum(losses)))
         assert features == pytest.approx(x, abs=1e-7)
     assert Tables(spark, out).read("user_factors").count() == len(users) + len(best)
