@@ -7,7 +7,7 @@ parts add up, so an id that is too hot for one block can be spread over many.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,39 +34,46 @@ FITS = pa.schema(
 
 
 @dataclass(frozen=True)
-class Ridge:
-    """One model's ``rank`` numbers of a vector x, and their penalty.
+class Ridges:
+    """One vector x of ``rank`` numbers for each of ``reg_params``, end to end.
 
-    The penalty is ``reg_param`` |x|^2 per rating, plus x'Px if there is a ``prior`` P.
+    Its penalty is that parameter times |x|^2 per rating, plus x'Px if there is a ``prior`` P.
     """
 
     rank: int
-    reg_param: float
+    reg_params: Sequence[float]
     prior: np.ndarray | None = None
 
 
-def fit_block(rows: pa.Table, held: pa.Table, models: Sequence[Ridge]) -> pa.Table:
+def fit_block(rows: pa.Table, held: pa.Table, layout: Sequence[Ridges]) -> pa.Table:
     """Solve the ids that lie wholly in this block, and pass on the moments of the others."""
-    rows = rows.sort_by("id")
+    by_id = np.argsort(rows["id"].to_numpy())
     partner = pc.index_in(rows["other"], held["other"]).to_numpy()
-    ends = np.cumsum([model.rank for model in models])
-    vectors = np.hsplit(to_matrix(held["features"], dtype=None), ends[:-1])
+    vectors = _cut(to_matrix(held["features"], dtype=None), layout, lambda rank: (rank,))
     ratings, scales = rows["rating"].to_numpy(), np.sqrt(rows["weight"].to_numpy())
-    ids, starts, sizes = np.unique(rows["id"].to_numpy(), return_index=True, return_counts=True)
-    counts = np.add.reduceat(rows["copies"].to_numpy(), starts)
-    is_whole = rows["pieces"].to_numpy()[starts] == 1
+    ids, sizes = np.unique(rows["id"].to_numpy(), return_counts=True)
+    starts = np.cumsum(sizes) - sizes
+    counts = np.add.reduceat(rows["copies"].to_numpy()[by_id], starts)
+    is_whole = rows["pieces"].to_numpy()[by_id[starts]] == 1
 
     def regressions(group: np.ndarray) -> Iterator[np.ndarray]:
+        """For each of the ``layout``, an array by id, parameter, rating and column."""
         steps = np.arange(sizes[group].max())
         is_rating = steps < sizes[group, None]
-        row = starts[group, None] + steps * is_rating
-        for held_vectors in vectors:
-            matrices = np.dstack([held_vectors[partner[row]], ratings[row]])
-            yield np.multiply(matrices, (scales[row] * is_rating)[:, :, None], out=matrices)
+        row = by_id[starts[group, None] + steps * is_rating]
+        scale = (scales[row] * is_rating)[:, None, :]
+        for part in vectors:
+            matrices = np.empty((len(group), part.shape[1], len(steps), part.shape[2] + 1))
+            matrices[..., :-1] = part[partner[row]].swapaxes(1, 2)
+            matrices[..., -1] = ratings[row][:, None, :]
+            # Most weights are 1, and only the other rows need scaling.
+            member, _, step = np.nonzero(scale != 1)
+            matrices[member, :, step] *= scale[member, :, step, None]
+            yield matrices
 
     fits = [FITS.empty_table()]
     for group in _similar_sizes(np.flatnonzero(is_whole), sizes):
-        fits.append(_solve(ids[group], counts[group], regressions(group), models))
+        fits.append(_solve(ids[group], counts[group], regressions(group), layout))
     for group in _similar_sizes(np.flatnonzero(~is_whole), sizes):
         moments = [(part.mT @ part).reshape(len(group), -1) for part in regressions(group)]
         columns = [ids[group], counts[group], to_lists(np.hstack(moments))]
@@ -74,14 +81,20 @@ def fit_block(rows: pa.Table, held: pa.Table, models: Sequence[Ridge]) -> pa.Tab
     return pa.concat_tables(fits, promote_options="default").combine_chunks()
 
 
-def fit_moments(summed: pa.Table, models: Sequence[Ridge]) -> pa.Table:
+def fit_moments(summed: pa.Table, layout: Sequence[Ridges]) -> pa.Table:
     """Solve ids from their summed moments, by way of a square matrix with the same moments."""
     regressions = []
-    ends = np.cumsum([(model.rank + 1) ** 2 for model in models])
-    for model, flat in zip(models, np.hsplit(to_matrix(summed["moments"]), ends[:-1])):
-        values, axes = np.linalg.eigh(flat.reshape(len(flat), model.rank + 1, -1))
-        regressions.append(np.sqrt(np.maximum(values, 0.0))[:, :, None] * axes.mT)
-    return _solve(summed["id"].to_numpy(), summed["n_ratings"].to_numpy(), regressions, models)
+    for moments in _cut(to_matrix(summed["moments"]), layout, lambda rank: (rank + 1, rank + 1)):
+        values, axes = np.linalg.eigh(moments)
+        regressions.append(np.sqrt(np.maximum(values, 0.0))[..., None] * axes.mT)
+    return _solve(summed["id"].to_numpy(), summed["n_ratings"].to_numpy(), regressions, layout)
+
+
+def _cut(flat: np.ndarray, layout: Sequence[Ridges], shape_of: Callable) -> list[np.ndarray]:
+    """Split the columns by ``layout``, into one array of ``shape_of(rank)`` per parameter."""
+    shapes = [(len(ridges.reg_params), *shape_of(ridges.rank)) for ridges in layout]
+    parts = np.hsplit(flat, np.prod(shapes, axis=1).cumsum()[:-1])
+    return [part.reshape(-1, *shape) for part, shape in zip(parts, shapes)]
 
 
 def _similar_sizes(members: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
@@ -94,16 +107,22 @@ def _similar_sizes(members: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarra
 
 
 def _solve(
-    ids: np.ndarray, counts: np.ndarray, regressions: Iterable[np.ndarray], models: Sequence[Ridge]
+    ids: np.ndarray, counts: np.ndarray, regressions: Iterable[np.ndarray], layout: Sequence[Ridges]
 ) -> pa.Table:
-    features = []
-    squared_error, own_penalty, held_penalty = np.zeros((3, len(ids)))
-    for model, matrices in zip(models, regressions):
-        inputs, targets = matrices[:, :, :-1], matrices[:, :, -1]
-        solutions = solve_nonnegative(inputs, targets, model.reg_param * counts, model.prior)
-        features.append(solutions)
-        squared_error += ((np.matvec(inputs, solutions) - targets) ** 2).sum(axis=1)
-        own_penalty += model.reg_param * counts * (solutions**2).sum(axis=1)
-        held_penalty += model.reg_param * np.einsum("nij,nij->n", inputs, inputs)
-    columns = [ids, counts, to_lists(np.hstack(features)), squared_error, own_penalty, held_penalty]
-    return pa.table(columns, FITS.names[:-1])
+    features, losses = [], np.zeros((3, len(ids)))
+    for ridges, matrices in zip(layout, regressions):
+        matrices = matrices.reshape(-1, *matrices.shape[2:])
+        inputs, targets = matrices[..., :-1], matrices[..., -1]
+        penalties = np.outer(counts, ridges.reg_params).ravel()
+        solutions = solve_nonnegative(inputs, targets, penalties, ridges.prior)
+        features.append(solutions.reshape(len(ids), -1))
+
+        misses, flat = np.matvec(inputs, solutions) - targets, matrices.reshape(len(matrices), -1)
+        held_squares = np.vecdot(flat, flat) - np.vecdot(targets, targets)
+        parts = (
+            np.vecdot(misses, misses),
+            penalties * np.vecdot(solutions, solutions),
+            np.tile(ridges.reg_params, len(ids)) * held_squares,
+        )
+        losses += np.reshape(parts, (3, len(ids), -1)).sum(axis=2)
+    return pa.table([ids, counts, to_lists(np.hstack(features)), *losses], FITS.names[:-1])

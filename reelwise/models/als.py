@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import hash_fraction
 from reelwise.functions.ratings import PAIR
-from reelwise.kernels.regression import Ridge
+from reelwise.kernels.regression import Ridges
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import AlsSettings
 from reelwise.operators.least_squares import LeastSquares, gram_matrix
@@ -73,7 +74,9 @@ def fit_side_by_side(
 
     def refit(side: LeastSquares, key: str, held: DataFrame) -> DataFrame:
         prior = gram_matrix(held) if implicit else None
-        fits = side.solve(held, [Ridge(s.rank, s.reg_param, prior) for s in grid])
+        ranks = groupby(grid, lambda settings: settings.rank)
+        layout = [Ridges(rank, [s.reg_param for s in alike], prior) for rank, alike in ranks]
+        fits = side.solve(held, layout)
         vectors = fits.selectExpr(key, "CAST(features AS array<float>)")
         return materialize(vectors) if implicit else vectors
 
@@ -98,7 +101,7 @@ def continue_training(
     ``rmse`` after each ``iteration``.
     """
     user_side, movie_side = _both_sides(tallies, settings.rank)
-    ridge = [Ridge(settings.rank, settings.reg_param)]
+    layout = [Ridges(settings.rank, [settings.reg_param])]
     figures = (
         "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
         "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
@@ -106,8 +109,8 @@ def continue_training(
     losses = []
     with freeing_shuffles(tallies.sparkSession):
         for iteration in range(1, settings.iterations + 1):
-            users = user_side.solve(movies, ridge).select("user_id", "features")
-            fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, ridge))
+            users = user_side.solve(movies, layout).select("user_id", "features")
+            fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, layout))
             movies = fits.select("movie_id", "features")
             losses.append(fits.selectExpr(f"{iteration}L AS iteration", *figures))
     return FactorModel(users, movies, settings), reduce(DataFrame.union, losses)

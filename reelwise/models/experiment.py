@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.errors import abs_error, error_figure
@@ -14,16 +14,16 @@ from reelwise.functions.numeric import rounded, weighted_mean
 from reelwise.functions.ratings import PAIR
 from reelwise.models.als import fit_als
 from reelwise.models.factors import FactorModel
-from reelwise.models.settings import AlsSettings
+from reelwise.models.settings import NEIGHBORS, AlsSettings
 from reelwise.models.tuning import Trial, best_trial, cross_validate
-from reelwise.models.user_knn import UserKnn
+from reelwise.models.user_knn import UserKnn, nearest_users
 from reelwise.operators.catalog import with_titles
 from reelwise.operators.split import Split, balanced_split
-from reelwise.operators.tallies import untally
+from reelwise.operators.tallies import mean_ratings, untally
 from reelwise.sources.sinks import export_csv
 from reelwise.sources.stages import Stages
 from reelwise.sources.tables import Tables
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import materialize, output_folder
 
 _log = logging.getLogger(__name__)
 
@@ -41,10 +41,10 @@ class Experiment:
     movies: DataFrame
 
     @classmethod
-    def on_history(cls, tables: Tables, out: str) -> Experiment:
-        """Split the usable ratings of the catalogue's movies."""
-        inputs = [tables.path("ratings"), tables.path("movies")]
-        stages = Stages.for_inputs(tables.spark, out, inputs)
+    def open(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Experiment:
+        """The experiment on the usable ratings of the catalogue's movies."""
+        tables, out = Tables(spark, data_dir), output_folder(spark, out_dir, "experiment")
+        stages = Stages.for_inputs(spark, out, [tables.path("ratings"), tables.path("movies")])
         tallies = stages.table("split", lambda: balanced_split(tables.listed_ratings).tallies)
         return cls(out, stages, Split(tallies), tables.movies)
 
@@ -55,6 +55,13 @@ class Experiment:
         )
         return FactorModel.load(self.stages.spark, folder)
 
+    def user_knn(self, n: int = NEIGHBORS) -> UserKnn:
+        """The neighbour model of the train half."""
+        cells = mean_ratings(self.split.train).drop("n_ratings")
+        matrix = self.stages.table("matrix", lambda: cells)
+        neighbors = self.stages.table(f"neighbors-{n}", lambda: nearest_users(matrix, n))
+        return UserKnn(matrix, neighbors)
+
     def predictions(self, settings: AlsSettings) -> DataFrame:
         """The test tallies that the model can score, with its capped ``prediction``."""
         return self.model(settings).score(self.split.test).drop("score")
@@ -94,7 +101,7 @@ class Experiment:
 
     def residuals(self, settings: AlsSettings) -> DataFrame:
         """The test tallies that ALS can score, with predictions and residuals of ALS and KNN."""
-        by_neighbors = UserKnn.fit(self.split.train).predict(self.split.test)
+        by_neighbors = self.user_knn().predict(self.split.test)
         tallies = by_neighbors.select(*self.split.test.columns, rounded("prediction").alias("knn"))
         both = self.model(settings).score(tallies)
         return both.select(

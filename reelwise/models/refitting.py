@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from reelwise.kernels.regression import Ridge
+from reelwise.kernels.regression import Ridges
 from reelwise.models.als import random_vectors
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import SERVING, AlsSettings
@@ -54,5 +54,5 @@ def _settings_of(model: FactorModel) -> AlsSettings:
 def _fit(ratings: DataFrame, key: str, held: DataFrame, settings: AlsSettings) -> DataFrame:
     other = held.columns[0]
     tallies = materialize(tally(ratings.join(held, other, "left_semi")))
-    ridge = Ridge(settings.rank, settings.reg_param)
-    return LeastSquares(tallies, key, other, settings.rank).solve(held, [ridge])
+    layout = [Ridges(settings.rank, [settings.reg_param])]
+    return LeastSquares(tallies, key, other, settings.rank).solve(held, layout)

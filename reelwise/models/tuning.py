@@ -18,14 +18,12 @@ from reelwise.functions.numeric import dot, hash_bucket
 from reelwise.functions.ratings import PAIR
 from reelwise.models.als import fit_side_by_side
 from reelwise.models.settings import FOLDS, GRID, AlsSettings
+from reelwise.operators.least_squares import blocks_needed
 from reelwise.operators.split import SEED
-from reelwise.session import freeing_shuffles
+from reelwise.session import core_count, freeing_shuffles
 from reelwise.sources.stages import Stages
 from reelwise.sources.workspace import materialize, scratch_scope
 
-# While one fold waits for a shuffle, the others keep the cores busy.
-FOLDS_AT_ONCE = 5
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -70,12 +68,15 @@ def cross_validate(
 
     Spark's ``CrossValidator`` shuffles the ratings anew for each setting and forgets its scores
     when it stops. Here the settings of a fold are fitted side by side, and each score is kept in
-    ``stages``, so a restart, or a wider grid, fits only what is missing.
+    ``stages``, so a restart, or a wider grid, fits only what is missing. Folds run one after the
+    other, unless one alone would leave cores idle.
     """
     if folds < 2 or any(settings.implicit for settings in grid):
         raise ValueError("Cross-validation needs two folds or more and models of explicit ratings.")
     spark = tallies.sparkSession
     dealt = materialize(deal_folds(tallies, folds))
+    blocks = blocks_needed(dealt.count(), sum(settings.rank for settings in grid))
+    at_once = folds if blocks < core_count(spark) else 1
 
     def score_fold(fold: int) -> list[float | None]:
         names = {settings: f"fold-{fold}-of-{folds}-{settings.label}" for settings in grid}
@@ -83,23 +84,22 @@ def cross_validate(
         for iterations in {settings.iterations for settings in missing}:
             group = [settings for settings in missing if settings.iterations == iterations]
             with scratch_scope(spark):
-                scores = _held_out_rmse(dealt, fold, group)
+                users, movies = fit_side_by_side(dealt.where(f"fold != {fold}"), group, 1 / at_once)
+                scores = _rmse_of_each(dealt.where(f"fold = {fold}"), users, movies, group)
             for settings, rmse in zip(group, scores):
                 stages.save_value(names[settings], rmse)
         return [stages.load_value(names[settings]) for settings in grid]
 
-    with freeing_shuffles(spark), ThreadPoolExecutor(FOLDS_AT_ONCE) as pool:
+    with freeing_shuffles(spark), ThreadPoolExecutor(at_once) as pool:
         by_fold = list(pool.map(inheritable_thread_target(spark)(score_fold), range(folds)))
     return [Trial(settings, list(scores)) for settings, scores in zip(grid, zip(*by_fold))]
 
 
-def _held_out_rmse(dealt: DataFrame, fold: int, grid: Sequence[AlsSettings]) -> list[float | None]:
-    users, movies = fit_side_by_side(dealt.where(f"fold != {fold}"), grid, 1 / FOLDS_AT_ONCE)
-    pairs = (
-        dealt.where(f"fold = {fold}")
-        .join(users.toDF("user_id", "user_vector"), "user_id")
-        .join(movies.toDF("movie_id", "movie_vector"), "movie_id")
-    )
+def _rmse_of_each(
+    held_out: DataFrame, users: DataFrame, movies: DataFrame, grid: Sequence[AlsSettings]
+) -> list[float | None]:
+    pairs = held_out.join(users.toDF("user_id", "user_vector"), "user_id")
+    pairs = pairs.join(movies.toDF("movie_id", "movie_vector"), "movie_id")
     scores = {}
     for settings, start in zip(grid, accumulate((s.rank for s in grid), initial=1)):
         own = (f"slice({side}_vector, {start}, {settings.rank})" for side in ("user", "movie"))

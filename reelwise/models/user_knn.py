@@ -20,7 +20,10 @@ from reelwise.sources.workspace import materialize
 # neighbour before it, and 1 for the nearest.
 WEIGHTINGS = {"aligned": "similarity", "shifted": "shifted_weight"}
 
-NEIGHBOR_LISTS = "user_id long, place long, neighbor_id long, similarity double, shared_movies long"
+NEIGHBOR_LISTS = (
+    "user_id long, place long, neighbor_id long, similarity double, shared_movies long, "
+    "shifted_weight double"
+)
 
 
 def rating_matrix(ratings: DataFrame) -> DataFrame:
@@ -28,6 +31,12 @@ def rating_matrix(ratings: DataFrame) -> DataFrame:
     return materialize(mean_ratings(ratings).drop("n_ratings"))
 
 
+def nearest_users(matrix: DataFrame, n: int = NEIGHBORS, of: DataFrame | None = None) -> DataFrame:
+    """The ``NEIGHBOR_LISTS`` of everyone in a ``rating_matrix``, or ``of`` a table of users."""
+    askers = None if of is None else of.selectExpr("user_id AS id")
+    return _as_user_lists(CosineSearch(matrix.toDF("id", "feature", "value")).nearest(n, askers))
+
+
 def vote(weighting: str, nearest: int | None = None) -> Column:
     """For ``UserKnn.poll``: the raters' weighted mean, optionally among the ``nearest`` only."""
     counts = "their_rating IS NOT NULL" + (f" AND place <= {nearest}" if nearest else "")
@@ -37,7 +46,7 @@ def vote(weighting: str, nearest: int | None = None) -> Column:
 
 @dataclass(frozen=True)
 class UserKnn:
-    """A ``rating_matrix`` and its users' ``NEIGHBOR_LISTS``."""
+    """A ``rating_matrix`` and its users' stored ``NEIGHBOR_LISTS``."""
 
     matrix: DataFrame
     neighbors: DataFrame
@@ -46,9 +55,13 @@ class UserKnn:
     def fit(cls, ratings: DataFrame, n: int = NEIGHBORS, users: DataFrame | None = None) -> UserKnn:
         """Find the ``n`` nearest users of everyone, or of a table of ``user_id``, by cosine."""
         matrix = rating_matrix(ratings)
-        askers = None if users is None else users.selectExpr("user_id AS id")
-        lists = CosineSearch(matrix.toDF("id", "feature", "value")).nearest(n, of=askers)
-        return cls(matrix, _as_user_lists(lists))
+        return cls(matrix, materialize(nearest_users(matrix, n, users)))
+
+    def for_user(self, user_id: int | None) -> UserKnn:
+        """The model that answers for just this user; None stands for all users."""
+        if user_id is None:
+            return self
+        return UserKnn(self.matrix, self.neighbors.where(F.col("user_id") == user_id))
 
     def predict(self, pairs: DataFrame, weighting: str = "shifted") -> DataFrame:
         """Add ``n_raters``, the neighbours who rated the movie, and their mean, ``prediction``.
@@ -67,8 +80,8 @@ class UserKnn:
         filters = self.matrix.groupBy(F.col("user_id").alias("neighbor_id")).agg(
             *(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
         )
-        voters = self._weighted_neighbors().join(lookup(filters), "neighbor_id")
-        voters = materialize(voters.withColumnRenamed("user_id", "asker"))
+        voters = self.neighbors.join(lookup(filters), "neighbor_id")
+        voters = voters.withColumnRenamed("user_id", "asker")
         may_have_rated = " AND ".join(f"{word} & {bit} != 0" for word, bit in bits.items())
         asked = pairs.join(voters, F.expr(f"user_id = asker AND {may_have_rated}"), "left")
         their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "their_rating")
@@ -87,12 +100,8 @@ class UserKnn:
         return self._recommend(F.try_divide(weight, total), n)
 
     def _recommend(self, weight: Column, n: int) -> DataFrame:
-        voters = self._weighted_neighbors().select("user_id", "neighbor_id", weight.alias("weight"))
-        return best_voted(materialize(voters), self.matrix, n)
-
-    def _weighted_neighbors(self) -> DataFrame:
-        previous = F.lag("similarity", 1, 1.0).over(Window.partitionBy("user_id").orderBy("place"))
-        return self.neighbors.withColumn("shifted_weight", previous)
+        voters = self.neighbors.select("user_id", "neighbor_id", weight.alias("weight"))
+        return best_voted(voters, self.matrix, n)
 
 
 def refreshed_neighbors(
@@ -124,5 +133,10 @@ def refreshed_neighbors(
 
 def _as_user_lists(lists: DataFrame) -> DataFrame:
     return lists.selectExpr(
-        "id AS user_id", "place", "neighbor_id", "similarity", "shared AS shared_movies"
+        "id AS user_id",
+        "place",
+        "neighbor_id",
+        "similarity",
+        "shared AS shared_movies",
+        "lag(similarity, 1, 1D) OVER (PARTITION BY id ORDER BY place) AS shifted_weight",
     )

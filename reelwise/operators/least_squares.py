@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numeric import hash_bucket
 from reelwise.kernels.arrays import to_matrix
-from reelwise.kernels.regression import FITS, Ridge, fit_block, fit_moments
+from reelwise.kernels.regression import FITS, Ridges, fit_block, fit_moments
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
@@ -33,6 +33,11 @@ HOT_ID_ROWS = 50_000
 _MIN_BLOCK_ROWS = 10_000
 
 
+def blocks_needed(n_tallies: int, length: int) -> int:
+    """The fewest blocks that can hold this many tallies with vectors of this ``length``."""
+    return max(1, math.ceil(n_tallies / min(BLOCK_ROWS, BLOCK_NUMBERS / length)))
+
+
 class LeastSquares:
     """Stored tallies, laid out once to fit the vectors of ``key`` against those of ``other``.
 
@@ -51,7 +56,7 @@ class LeastSquares:
         sizes = rows.groupBy("id").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
         cores = min(math.ceil(core_count(rows.sparkSession) * share), 1 + total // _MIN_BLOCK_ROWS)
-        self._blocks = max(cores, math.ceil(total / min(BLOCK_ROWS, BLOCK_NUMBERS / length)))
+        self._blocks = cores * math.ceil(blocks_needed(total, length) / cores)
         self._has_hot_ids = largest > HOT_ID_ROWS
         if self._has_hot_ids:
             pieces = sizes.selectExpr("id", f"ceil(count / {HOT_ID_ROWS}) AS pieces")
@@ -63,10 +68,10 @@ class LeastSquares:
         self._rows = rows.withColumn("block", block)
         self._routes = materialize(self._rows.select("other", "block").distinct())
 
-    def solve(self, held: DataFrame, models: Sequence[Ridge]) -> DataFrame:
+    def solve(self, held: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
         """Fit every vector against ``held``, a table of id and features that covers all tallies.
 
-        With several ``models``, ``features`` holds their vectors end to end. The result has the
+        ``features`` holds the vectors of all models of ``layout`` end to end. The result has the
         key, ``n_ratings``, ``features``, and the parts of the loss: ``squared_error``,
         ``own_penalty``, and ``held_penalty``, the like penalty on the held vector of each rating.
         """
@@ -76,11 +81,11 @@ class LeastSquares:
             for side in (self._rows, delivered)
         )
         fits = rows.cogroup(vectors).applyInArrow(
-            lambda block, needed: fit_block(block, needed, models), from_arrow_schema(FITS)
+            lambda block, needed: fit_block(block, needed, layout), from_arrow_schema(FITS)
         )
         if self._has_hot_ids:
             fits = materialize(fits)
-            hot_fits = _solve_pieces(fits.where("moments IS NOT NULL"), models)
+            hot_fits = _solve_pieces(fits.where("moments IS NOT NULL"), layout)
             fits = fits.where("moments IS NULL").drop("moments").unionByName(hot_fits)
         return fits.drop("moments").withColumnRenamed("id", self._key)
 
@@ -101,12 +106,12 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
     return cells["value"].to_numpy().reshape(rank, rank)
 
 
-def _solve_pieces(pieces: DataFrame, models: Sequence[Ridge]) -> DataFrame:
+def _solve_pieces(pieces: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
     """Add up each hot id's moments cell by cell, so that no task gets all its pieces."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from fit_moments(pa.table(batch), models).to_batches()
+            yield from fit_moments(pa.table(batch), layout).to_batches()
 
     cells = pieces.select("id", "n_ratings", F.posexplode("moments").alias("cell", "value"))
     sums = cells.groupBy("id", "cell").agg(

@@ -18,8 +18,8 @@ LONG_HISTORY = 4096
 def best_voted(voters: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     """``user_id, place, movie_id, score``: each user's ``n`` best unseen movies of ``matrix``.
 
-    ``voters`` is a stored table of ``user_id, neighbor_id, weight``, and a movie's score sums the
-    weights times the neighbours' ratings. Movies without votes score 0 and fill up short lists.
+    ``voters`` holds ``user_id, neighbor_id, weight``, and a movie's score sums the weights times
+    the neighbours' ratings. Movies without votes score 0 and fill up short lists.
     """
     scores = _scores(voters.where("weight > 0"), matrix, n).where(rounded("score") > 0)
     unseen = scores.join(matrix, PAIR, "left_anti")

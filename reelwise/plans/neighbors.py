@@ -1,4 +1,8 @@
-"""The neighbour models: users like similar users, and movies like similar movies."""
+"""The neighbour models: users like what similar users like, and movies like those they liked.
+
+The jobs that work on the train half share their split and neighbour table when given the same
+``out_dir``.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,13 @@ from pyspark.sql import functions as F
 from reelwise.functions.errors import ERROR_REPORT, VERDICT_COUNTS, error_figure, error_figures
 from reelwise.functions.numeric import rounded
 from reelwise.functions.ratings import PAIR
+from reelwise.models.experiment import Experiment
 from reelwise.models.item_knn import ItemKnn
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.user_knn import WEIGHTINGS, UserKnn, vote
 from reelwise.operators.catalog import with_titles
-from reelwise.operators.split import balanced_split
 from reelwise.operators.tallies import untally
-from reelwise.sources.literals import one_user
-from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import Tables
-from reelwise.sources.workspace import output_folder
 
 
 def knn_user_neighbors(
@@ -28,60 +29,64 @@ def knn_user_neighbors(
 ) -> DataFrame:
     """Find every user's ``n`` most similar users by the cosine of their train ratings.
 
-    Writes the lists to ``user_neighbors``; with the train matrix they make up a ``UserKnn``.
+    Writes the table as a stage of ``out_dir``, where the recommending and predicting jobs find it.
     """
-    out = output_folder(spark, out_dir, "knn_user_neighbors")
-    model = UserKnn.fit(balanced_split(Tables(spark, data_dir).listed_ratings).train, n)
-    return write_table(model.neighbors, f"{out}/user_neighbors")
+    return Experiment.open(spark, data_dir, out_dir).user_knn(n).neighbors.drop("shifted_weight")
 
 
 def knn_recommend_by_sum(
-    spark: SparkSession, data_dir: str, n: int = LIST_SIZE, user_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n: int = LIST_SIZE,
+    user_id: int | None = None,
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to everyone, or to one user, by the neighbours' star total."""
-    tables = Tables(spark, data_dir)
-    model = UserKnn.fit(balanced_split(tables.listed_ratings).train, users=one_user(spark, user_id))
-    return with_titles(model.recommend_by_sum(n), tables.movies)
+    experiment = Experiment.open(spark, data_dir, out_dir)
+    lists = experiment.user_knn().for_user(user_id).recommend_by_sum(n)
+    return with_titles(lists, experiment.movies)
 
 
 def knn_recommend_by_estimate(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     n: int = LIST_SIZE,
     user_id: int | None = None,
     weighting: str = "shifted",
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to everyone, or to one user, by a weighted mean rating."""
-    tables = Tables(spark, data_dir)
-    model = UserKnn.fit(balanced_split(tables.listed_ratings).train, users=one_user(spark, user_id))
-    lists = model.recommend_by_estimate(n, weighting).withColumnRenamed("score", "estimated_rating")
-    return with_titles(lists, tables.movies)
+    experiment = Experiment.open(spark, data_dir, out_dir)
+    lists = experiment.user_knn().for_user(user_id).recommend_by_estimate(n, weighting)
+    return with_titles(lists.withColumnRenamed("score", "estimated_rating"), experiment.movies)
 
 
 def knn_predict_test_half(
-    spark: SparkSession, data_dir: str, weighting: str = "shifted"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weighting: str = "shifted"
 ) -> DataFrame:
     """Predict every test rating from the train ratings of the user's neighbours."""
-    return untally(_test_predictions(spark, data_dir, weighting))
+    experiment = Experiment.open(spark, data_dir, out_dir)
+    return untally(experiment.user_knn().predict(experiment.split.test, weighting))
 
 
-def knn_user_errors(spark: SparkSession, data_dir: str, weighting: str = "shifted") -> DataFrame:
+def knn_user_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weighting: str = "shifted"
+) -> DataFrame:
     """Report for every user how well their neighbours predict their test ratings."""
-    predicted = _test_predictions(spark, data_dir, weighting)
-    predicted = predicted.withColumn("prediction", rounded("prediction"))
+    predicted = _rounded_predictions(Experiment.open(spark, data_dir, out_dir), weighting)
     figures = error_figures("n_predictions", "mae", "rmse", *VERDICT_COUNTS, weight="copies")
     return predicted.groupBy("user_id").agg(*figures)
 
 
-def knn_global_errors(spark: SparkSession, data_dir: str, weighting: str = "shifted") -> DataFrame:
+def knn_global_errors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weighting: str = "shifted"
+) -> DataFrame:
     """Report the neighbour model's test errors, overall and where a neighbour rated the movie.
 
     A movie that no neighbour rated is predicted 0, which dominates the overall figures.
     """
-    predicted = _test_predictions(spark, data_dir, weighting)
-    predicted = predicted.withColumn("prediction", rounded("prediction"))
     voted = "if(n_raters > 0, prediction, NULL)"
-    return predicted.agg(
+    return _rounded_predictions(Experiment.open(spark, data_dir, out_dir), weighting).agg(
         *error_figures(*ERROR_REPORT, weight="copies"),
         error_figure("n_predictions", voted, weight="copies").alias("n_voted"),
         error_figure("rmse", voted, weight="copies").alias("voted_rmse"),
@@ -92,21 +97,25 @@ def knn_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer score requests from the neighbours' whole histories, under both weightings."""
     tables = Tables(spark, data_dir)
     requests = tables.read("score_requests").select("request_id", *PAIR)
+    model = UserKnn.fit(tables.usable_ratings, users=requests.select("user_id").distinct())
     votes = [vote("shifted").alias("prediction"), vote("aligned").alias("aligned_prediction")]
-    return UserKnn.fit(tables.usable_ratings).poll(requests, votes)
+    return model.poll(requests, votes)
 
 
 def knn_settings_sweep(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (5, 10, 19, 30)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sequence[int] = (5, 10, 19, 30),
 ) -> DataFrame:
     """Measure the test error for several numbers of neighbours and both weightings.
 
     A shorter list is the beginning of a longer one, so one search serves all settings.
     """
-    split = balanced_split(Tables(spark, data_dir).listed_ratings).stored()
+    experiment = Experiment.open(spark, data_dir, out_dir)
     settings = {f"{w}_{size}": (size, w) for size, w in product(sizes, WEIGHTINGS)}
     votes = [vote(weighting, size).alias(name) for name, (size, weighting) in settings.items()]
-    predicted = UserKnn.fit(split.train, max(sizes)).poll(split.test, votes)
+    predicted = experiment.user_knn(max(sizes)).poll(experiment.split.test, votes)
     results = [
         F.struct(
             F.lit(size).cast("long").alias("n_neighbors"),
@@ -139,6 +148,7 @@ def item_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return ItemKnn.fit(tables.listed_ratings).predict(requests)
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, weighting: str) -> DataFrame:
-    split = balanced_split(Tables(spark, data_dir).listed_ratings).stored()
-    return UserKnn.fit(split.train).predict(split.test, weighting)
+def _rounded_predictions(experiment: Experiment, weighting: str) -> DataFrame:
+    """At nine decimals, so that rounding noise cannot push an error across the threshold."""
+    predicted = experiment.user_knn().predict(experiment.split.test, weighting)
+    return predicted.withColumn("prediction", rounded("prediction"))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import FAULTS, PAIR
+from reelwise.models.experiment import Experiment
 from reelwise.models.settings import LIST_SIZE
 from reelwise.operators.catalog import with_faults, with_titles
 from reelwise.operators.ranking import numbered, repeat_rows, running_total
 from reelwise.operators.split import TEST, TRAIN, balanced_split, require_balanced, split_balance
-from reelwise.operators.tallies import highest_per_user, mean_ratings, untally
+from reelwise.operators.tallies import highest_per_user, mean_ratings
 from reelwise.sources.literals import literal_table, with_all_labels
 from reelwise.sources.sinks import write_by_user, write_table
 from reelwise.sources.tables import Tables
@@ -61,15 +62,14 @@ def prepare_train_test(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Split each user's ratings into balanced halves, with titles.
 
     Writes the tables ``train`` and ``test``, but only once the split has proved to be balanced.
+    Training and neighbour jobs that are given the same ``out_dir`` start from this split.
     """
-    out = output_folder(spark, out_dir, "prepare_train_test")
-    tables = Tables(spark, data_dir)
-    split = balanced_split(tables.listed_ratings).stored()
-    require_balanced(split_balance(split))
+    experiment = Experiment.open(spark, data_dir, out_dir)
+    require_balanced(split_balance(experiment.split))
 
     def publish(half: str) -> DataFrame:
-        rows = with_titles(untally(split.half(half)), tables.movies)
-        return write_table(rows, f"{out}/{half}").withColumn("half", F.lit(half))
+        rows = experiment.titled_rows(experiment.split.half(half))
+        return write_table(rows, f"{experiment.out}/{half}").withColumn("half", F.lit(half))
 
     return publish(TRAIN).union(publish(TEST))
 

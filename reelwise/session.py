@@ -12,7 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    # A shuffled rating takes about 16 bytes, so this is still a million rows per task.
+    # A shuffled rating takes about 16 bytes, so tasks get from 16,000 to a million rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Join by hashing rather than sorting once every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
@@ -21,12 +22,17 @@ RUNTIME_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has not set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if is_local(spark):
+        # Spark's own default would make every stream keep 200 state stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * core_count(spark))
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -66,6 +72,11 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -15,6 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.session import is_local
 from reelwise.sources import files
 
 _log = logging.getLogger(__name__)
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
     return context.getCheckpointDir()
@@ -46,12 +47,11 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     The copy lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
     spark = spark or frame.sparkSession
-    if scope := _scope.get():
-        folder = f"{scope}/{uuid.uuid4().hex}"
-        frame.write.parquet(folder)
-    else:
-        folder = _new_folder(spark, "scratch")
-        frame.write.parquet(folder)
+    scope = _scope.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, "scratch")
+    # Without dictionaries a file is quicker to write, and its size says more about its rows.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    if not scope:
         file_system, own_folder = files.locate(spark, folder)
         file_system.deleteOnExit(own_folder)
     return spark.read.schema(frame.schema).parquet(folder)

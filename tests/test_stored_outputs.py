@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.models import experiment
 from reelwise.models.factors import FactorModel
 from reelwise.models.registry import ModelRegistry
 from reelwise.operators import split
-from reelwise.plans import loading, preparing, serving, updating
+from reelwise.plans import loading, neighbors, preparing, serving, updating
 from reelwise.plans.common_sql import EVENTS, USABLE
 from reelwise.sources import files
 from reelwise.sources.sinks import read_export, read_user
@@ -52,12 +53,23 @@ def test_an_unbalanced_split_fails_by_name_and_is_not_published(spark, odd_dir,
         half = F.when(F.col("user_id") == GUEST, "train").otherwise(F.col("half"))
         return split.Split(split.balanced_split(ratings).tallies.withColumn("half", half))
 
-    monkeypatch.setattr(preparing, "balanced_split", lopsided_split)
+    for module in (preparing, experiment):
+        monkeypatch.setattr(module, "balanced_split", lopsided_split)
     with pytest.raises(split.UnbalancedSplitError, match=rf": {GUEST} \(190 train, 0 test\)"):
         preparing.split_balance_check(spark, odd_dir)
     with pytest.raises(split.UnbalancedSplitError):
         preparing.prepare_train_test(spark, odd_dir, out)
-    assert not Path(out).exists()
+    assert not Path(out, "train").exists() and not Path(out, "test").exists()
+
+
+def test_later_jobs_reuse_the_stored_split_and_neighbours(spark, odd_dir, out, monkeypatch):
+    preparing.prepare_train_test(spark, odd_dir, out)
+    monkeypatch.setattr(experiment, "balanced_split", lambda *_: pytest.fail("split again"))
+    neighbors.knn_user_neighbors(spark, odd_dir, out)
+    monkeypatch.setattr(experiment, "nearest_users", lambda *_: pytest.fail("searched again"))
+    job = neighbors.knn_recommend_by_sum
+    own_list = f"FROM ({sql_of(job)}) WHERE user_id = 43 AND place <= 3"
+    assert_matches_sql(job(spark, odd_dir, out, n=3, user_id=43), own_list, odd_dir)
 
 
 def test_one_history_is_read_from_one_folder(spark, odd_dir, out, capsys):
