@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.models.user_knn import WEIGHTINGS
 from reelwise.plans import (
@@ -23,7 +24,7 @@ from reelwise.plans import (
     updating,
 )
 from reelwise.session import build_session
-from reelwise.sources.sinks import export_csv, write_table
+from reelwise.sources.sinks import export_csv
 from reelwise.streaming import answering, ingesting, retraining, tracking
 
 _BATCH = (loading, preparing, profiling, training, study, neighbors, serving, monitoring, updating)
@@ -64,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.name in _OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.name])
-        command.add_argument("--save", help="write the result here, as CSV if it ends in .csv")
+        command.add_argument("--save", help="a new folder for the result; CSV if it ends in .csv")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
     return parser
 
@@ -78,8 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = JOBS[job](build_session(), **arguments)
     if not save:
-        result.orderBy(*result.columns).show(show, truncate=50)
+        figures = {name: F.round(name, 4) for name, kind in result.dtypes if kind == "double"}
+        result.orderBy(*result.columns).withColumns(figures).show(show, truncate=50)
     elif save.rstrip("/").endswith(".csv"):
-        export_csv(result, save)
+        export_csv(result, save, mode="errorifexists")
     else:
-        write_table(result, save)
+        result.write.parquet(save, mode="errorifexists")

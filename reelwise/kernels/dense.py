@@ -1,8 +1,9 @@
-"""The best dot products within one tile of dense vectors."""
+"""The best dot products within one tile of dense vectors.
 
-from __future__ import annotations
+A product in single precision finds each query's few contenders, which are then scored exactly.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
@@ -22,33 +23,25 @@ WINNERS = pa.schema(
 
 _QUERIES_AT_ONCE = 512
 _ITEMS_AT_ONCE = 4096
+_CONTENDERS_AT_ONCE = 200_000
 _MIN_GROUPS = 64
 _TINY = 1e-100
 
 
-@dataclass(frozen=True)
 class _Tile:
-    """Items by ascending id, and from longest to shortest as ``rough`` vectors of length <= 1."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    by_length: np.ndarray
-    lengths: np.ndarray
-    rough: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, reach: int) -> _Tile:
-        """Of equal vectors, only the first ``reach`` can be listed, so the others are left out."""
-        items = items.sort_by("item_id")
-        vectors = to_matrix(items["features"])
+    """The items from longest to shortest."""
+
+    def __init__(self, items: pa.Table):
+        ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"])
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), _TINY)
         _, original = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-        by_original = np.argsort(original, kind="stable")
-        kept = np.sort(by_original[position_in_run(original[by_original]) < reach])
-        lengths = np.maximum(np.linalg.norm(vectors[kept], axis=1), _TINY)
-        by_length = np.argsort(-lengths)
-        rough = (vectors[kept[by_length]] / lengths.max()).astype(np.float32)
-        ids = items["item_id"].to_numpy()[kept]
-        return cls(ids, vectors[kept], by_length, lengths[by_length], rough)
+        order = np.lexsort((ids, original, -lengths))
+        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self.shrunk = (self.vectors / self.lengths[0]).astype(np.float32)
+        self.by_id = np.argsort(self.ids)
+        self.id_rank = np.argsort(self.by_id)
+        is_first_copy = np.diff(original[order], prepend=-1) != 0
+        self.earlier_copies = position_in_run(np.cumsum(is_first_copy))
 
 
 def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.Table:
@@ -58,32 +51,34 @@ def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.T
     """
     if not probes.num_rows or not items.num_rows:
         return WINNERS.empty_table()
-    tile = _Tile.of(items, (probes["wanted"].to_numpy() + list_lengths(probes["barred"])).max())
-    position = np.argsort(tile.by_length)
-    found = []
-    for batch in probes.sort_by("wanted").to_batches(_QUERIES_AT_ONCE):
-        queries, wanted = to_matrix(batch["features"]), batch["wanted"].to_numpy()
-        barred_row, barred_item = _barred_cells(batch["barred"], tile.ids)
-        barred = barred_row, position[barred_item]
-        row, item = _contenders(batch, tile, barred, tolerance=2 / scale if scale else 0.0)
+    tile, probes = _Tile(items), probes.combine_chunks()
+    # Of equal vectors, a probe can list only this many, those with the smallest ids.
+    reach = probes["wanted"].to_numpy() + list_lengths(probes["barred"])
+    waiting, found = np.argsort(-reach), []
+    while len(waiting):
+        farthest = reach[waiting[0]]
+        at_once = np.clip(_CONTENDERS_AT_ONCE // farthest, 1, _QUERIES_AT_ONCE)
+        batch, waiting = probes.take(waiting[:at_once]), waiting[at_once:]
+        eligible = np.flatnonzero(tile.earlier_copies < farthest)
+        row, item = _contenders(batch, tile, eligible, tolerance=2 / scale if scale else 0.0)
 
         # Adding from left to right gives equal vectors equal scores, in whichever tile they lie.
-        exact = (queries[row] * tile.vectors[item]).cumsum(axis=1)[:, -1]
-        order = np.lexsort((item, -(np.rint(exact * scale) if scale else exact), row))
-        row, item, exact = row[order], item[order], exact[order]
-        places = position_in_run(row) + 1
-        columns = [batch["query_id"].to_numpy()[row], places, tile.ids[item], exact, wanted[row]]
-        found.append(pa.record_batch(columns, WINNERS).filter(places <= wanted[row]))
-    return pa.Table.from_batches(found, WINNERS).combine_chunks()
+        scores = (to_matrix(batch["features"])[row] * tile.vectors[item]).cumsum(axis=1)[:, -1]
+        order = np.lexsort((tile.ids[item], -(np.rint(scores * scale) if scale else scores), row))
+        row, item, scores = row[order], item[order], scores[order]
+        places, wanted = position_in_run(row) + 1, batch["wanted"].to_numpy()[row]
+        columns = [batch["query_id"].take(row), places, tile.ids[item], scores, wanted]
+        found.append(pa.table(columns, WINNERS).filter(places <= wanted))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def _contenders(
-    probes: pa.RecordBatch, tile: _Tile, barred: tuple[np.ndarray, np.ndarray], tolerance: float
+    probes: pa.Table, tile: _Tile, eligible: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The probes and items whose single-precision score leaves them a chance.
+    """The pairs of probe and item whose rough score, scaled to at most 1, leaves them a chance.
 
-    Items are taken from longest to shortest, and a probe stops once they are too short to reach
-    its cutoff. The cutoff is the ``wanted``-th largest maximum of some disjoint groups of items.
+    A probe stops once the items are too short to reach its cutoff. The cutoff is the ``wanted``-th
+    largest maximum of some disjoint groups of items, which is far cheaper than sorting the scores.
     """
     queries, wanted = to_matrix(probes["features"]), probes["wanted"].to_numpy()
     lengths = np.maximum(np.linalg.norm(queries, axis=1), _TINY)
@@ -91,23 +86,29 @@ def _contenders(
     is_zero = ~queries.any(axis=1)
     slack = 4 * (queries.shape[1] + 2) * np.finfo(np.float32).eps + ~is_zero * tolerance / units
     cutoff = np.clip(probes["floor"].to_numpy() / units - slack, -2, 2)
-    groups = max(_MIN_GROUPS, 2 * min(int(wanted.max()), len(tile.ids)))
-    maxima = np.full((len(queries), groups), -np.inf, dtype=np.float32)
 
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    step = max(1, _ITEMS_AT_ONCE // groups) * groups
-    for start in range(0, len(tile.ids), step):
-        is_active = cutoff <= tile.lengths[start] / tile.lengths[0]
-        if not len(active := np.flatnonzero(is_active)):
-            break
-        items = tile.by_length[start : start + step]
-        scores = tile.rough[start : start + step] @ directions[active].T
+    barred_row = np.repeat(np.arange(len(queries)), list_lengths(probes["barred"]))
+    barred_ids = pc.list_flatten(probes["barred"]).to_numpy()
+    barred_item = tile.by_id[np.searchsorted(tile.ids, barred_ids, sorter=tile.by_id)]
+
+    def rough_scores(items: np.ndarray, active: np.ndarray) -> np.ndarray:
+        scores = tile.shrunk[items] @ directions[active].T
         # A zero query ties on every item; letting ids decide here leaves it few contenders.
-        scores[:, is_zero[active]] = -items[:, None] / len(tile.ids)
-        row, position = barred
-        is_here = is_active[row] & (position >= start) & (position < start + step)
-        scores[position[is_here] - start, np.searchsorted(active, row[is_here])] = -np.inf
+        scores[:, is_zero[active]] = -tile.id_rank[items, None] / len(tile.ids)
+        here = np.isin(barred_item, items) & np.isin(barred_row, active)
+        barred = items.searchsorted(barred_item[here]), active.searchsorted(barred_row[here])
+        scores[barred] = -np.inf
+        return scores
 
+    groups = max(_MIN_GROUPS, 2 * min(int(wanted.max()), len(eligible)))
+    step = max(1, _ITEMS_AT_ONCE // groups) * groups
+    maxima = np.full((len(queries), groups), -np.inf, dtype=np.float32)
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for items in np.split(eligible, range(step, len(eligible), step)):
+        active = np.flatnonzero(cutoff <= tile.lengths[items[0]] / tile.lengths[0])
+        if not len(active):
+            break
+        scores = rough_scores(items, active)
         if missing := -len(items) % groups:
             scores = np.pad(scores, ((0, missing), (0, 0)), constant_values=-np.inf)
         grouped = scores.reshape(-1, groups, len(active))
@@ -122,11 +123,3 @@ def _contenders(
         found.append((active[row[hit]], items[member * groups + group[hit]], members[member, hit]))
     row, item, score = map(np.concatenate, zip(*found))
     return row[score >= cutoff[row]], item[score >= cutoff[row]]
-
-
-def _barred_cells(barred: pa.Array, item_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(len(barred)), list_lengths(barred))
-    ids = pc.list_flatten(barred).to_numpy()
-    items = np.searchsorted(item_ids, ids).clip(max=len(item_ids) - 1)
-    is_present = item_ids[items] == ids
-    return rows[is_present], items[is_present]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR
 from reelwise.operators.unseen import first_unseen
-from reelwise.sources.workspace import materialize
 
 
 def popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -18,7 +17,6 @@ def popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def recommend_popular(scores: DataFrame, seen: DataFrame, users: DataFrame) -> DataFrame:
-    """``user_id, place, movie_id, score`` for a stored table of ``user_id, wanted``."""
-    order = [F.desc("score"), "movie_id"]
-    lists = first_unseen(users, materialize(scores), order, seen.select(*PAIR))
-    return lists.select("user_id", "place", "movie_id", "score")
+    """``user_id, place, movie_id, score`` for a table of ``user_id, wanted``."""
+    lists = first_unseen(users, scores.selectExpr("-score AS rank", "movie_id"), seen.select(*PAIR))
+    return lists.selectExpr("user_id", "place", "movie_id", "abs(rank) AS score")

@@ -6,6 +6,7 @@ bounded size, and one task scores one lane against one tile and emits only the w
 A score is at most the product of the two lengths. Tiles therefore run from the longest items to the
 shortest (Teflioudi, Gemulla and Mykytiuk, 2015). The first tile gives each query a *floor*, a score
 that its last winner is sure to reach, and the query goes on only to tiles that can reach it too.
+Planning collects two numbers per tile and nothing else.
 """
 
 from __future__ import annotations
@@ -110,8 +111,7 @@ class _Search:
         seen = self.excluded
         if seen is None:
             seen = literal_table(queries.sparkSession, [], "query_id long, item_id long")
-        askers = materialize(queries.drop("features"))
-        firsts = first_unseen(askers, items.select("item_id"), ["item_id"], seen)
+        firsts = first_unseen(queries.drop("features"), items.select("item_id"), seen)
         return firsts.withColumn("score", F.lit(0.0))
 
     def _by_length(self, items: DataFrame) -> DataFrame:

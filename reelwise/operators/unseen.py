@@ -5,25 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import lookup
-from reelwise.operators.ranking import Order, numbered, repeat_rows, top_n
+from reelwise.operators import ranking
+from reelwise.sources.workspace import materialize
 
 
-def first_unseen(askers: DataFrame, items: DataFrame, order: Order, seen: DataFrame) -> DataFrame:
-    """For every asker, the first ``wanted`` items by ``order`` that they have not seen.
+def first_unseen(askers: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
+    """For every asker, the first ``wanted`` items that they have not seen.
 
-    ``askers`` and ``items`` are stored tables, and ``seen`` has two columns, the key of each. The
-    result has the columns of both and ``place``. An asker who has seen s items finds the answer
-    among the first ``wanted`` + s, so the work grows with the histories, not askers times items.
+    Items are ranked by all their columns, ascending from left to right. ``seen`` has two columns,
+    the key of ``askers`` and the key of ``items``. The result has the columns of both and
+    ``place``. An asker who has seen s items finds the answer among the first ``wanted`` + s, so the
+    work grows with the histories, not with askers times items.
     """
     asker, item = seen.columns
-    longest, n_items = askers.agg(F.max("wanted"), items.groupBy().count().scalar()).first()
-    history = seen.join(lookup(askers), asker, "left_semi").distinct()
+    askers = materialize(askers)
+    history = seen.join(askers, asker, "left_semi").distinct()
     depths = askers.join(history.groupBy(asker).count(), asker, "left").selectExpr(
-        *askers.columns, f"least(wanted + coalesce(count, 0L), {n_items}) AS depth"
+        *askers.columns, "wanted + coalesce(count, 0L) AS depth"
     )
-    ranking = numbered(items, [], position=order)
-    candidates = repeat_rows(depths, "depth", "position").join(ranking, "position")
+    longest, deepest = depths.agg(F.max("wanted"), F.max("depth")).fillna(0).first()
+    if deepest <= ranking.HOT_GROUP_ROWS:
+        ranked = ranking.first_rows(items, deepest)
+    else:
+        items = materialize(items)
+        ranked = ranking.numbered(items, [], place=items.columns)
+        depths = depths.withColumn("depth", F.least("depth", F.lit(items.count())))
+    candidates = ranking.repeat_rows(depths, "depth", "place").join(ranked, "place")
     unseen = candidates.join(history, [asker, item], "left_anti")
-    best = top_n(unseen, [asker], ["position"], longest or 0)
-    return best.where("place <= wanted").drop("position")
+    return ranking.top_n(unseen, [asker], ["place"], longest).where("place <= wanted")

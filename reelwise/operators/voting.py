@@ -29,12 +29,8 @@ def best_voted(voters: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     lengths = best.groupBy("user_id").count()
     users = voters.select("user_id").distinct().join(lengths, "user_id", "left")
     gaps = users.selectExpr("user_id", f"{n} - coalesce(count, 0) AS wanted")
-    short = materialize(gaps.where("wanted > 0"))
-    if short.isEmpty():
-        return best
-    movies = materialize(matrix.select("movie_id").distinct())
     taken = matrix.select(*PAIR).union(best.select(*PAIR))
-    padding = first_unseen(short, movies, ["movie_id"], taken)
+    padding = first_unseen(gaps.where("wanted > 0"), matrix.select("movie_id").distinct(), taken)
     return best.union(padding.selectExpr("user_id", f"place + {n} - wanted", "movie_id", "0D"))
 
 

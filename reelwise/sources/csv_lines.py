@@ -7,11 +7,12 @@ that does not is kept with its text, so that nothing is guessed and nothing is l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from reelwise.functions.ratings import on_scale
+from reelwise.operators.ranking import running_total
 from reelwise.sources import schemas
 from reelwise.sources.workspace import materialize
 
@@ -94,12 +95,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = pieces.groupBy("file", "piece").agg(
         F.count("*").alias("size"), F.min("serial").alias("first_serial")
     )
-    start = F.lit(1) - F.col("size") - F.col("first_serial")
-    shifts = sizes.select(
+    in_file = "sum(size) OVER (PARTITION BY file ORDER BY piece)"
+    shifts = running_total(sizes, [], ["file", "piece"], F.col("size")).selectExpr(
         "file",
         "piece",
-        (F.sum("size").over(Window.orderBy("file", "piece")) + start).alias("id_shift"),
-        (F.sum("size").over(Window.partitionBy("file").orderBy("piece")) + start).alias("no_shift"),
+        "running_total - size + 1 - first_serial AS id_shift",
+        f"{in_file} - size + 1 - first_serial AS no_shift",
     )
     return pieces.join(materialize(shifts), ["file", "piece"]).selectExpr(
         "serial + id_shift AS line_id", "file_name", "serial + no_shift AS line_no", "line_text"

@@ -48,10 +48,10 @@ def read_user(spark: SparkSession, path: str, user_id: int) -> DataFrame:
     return rows.drop("user_bucket")
 
 
-def export_csv(frame: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` by headed CSV files that spreadsheets can open."""
+def export_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write headed CSV files that spreadsheets can open, by default over an earlier export."""
     arrays = {name: F.to_json(name) for name, kind in frame.dtypes if kind.startswith("array")}
-    frame.withColumns(arrays).write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    frame.withColumns(arrays).write.options(**_CSV_DIALECT).csv(path, mode=mode)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

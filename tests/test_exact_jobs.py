@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns just that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelwise.cli import JOBS
@@ -22,11 +24,14 @@ JOBS_WITH_LARGE_PATHS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_of(JOBS[name]), data_dir)
+def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_of(JOBS[name]), data_dir)
+
+    # Jobs on small tables mostly wait, so batch jobs are run on all three folders at once.
+    with ThreadPoolExecutor(1 if name.startswith("stream") else 3) as pool:
+        list(pool.map(check, [sample_dir, odd_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_LARGE_PATHS)

@@ -72,7 +72,9 @@ def test_neighbour_votes_worked_out_by_hand(spark):
     first_user = literal_table(spark, [[1]], "user_id long")
     model = UserKnn.fit(literal_table(spark, rows, RATINGS), users=first_user)
     neighbors = sorted(rows_of(model.neighbors.drop("user_id")))
-    assert neighbors == close_to((1, 2, 0.664703, 2), (2, 3, 0.449089, 1), (3, 4, 0, 0))
+    assert neighbors == close_to(
+        (1, 2, 0.664703, 2, 1), (2, 3, 0.449089, 1, 0.664703), (3, 4, 0, 0, 0.449089)
+    )
 
     pairs = literal_table(spark, [(1, 3), (1, 4), (1, 9)], "user_id long, movie_id long")
     polled = model.poll(pairs, [vote("shifted"), vote("aligned")]).drop("user_id")
@@ -89,7 +91,7 @@ def test_neighbours_are_exact_with_hubs_and_shards(
 ):
     monkeypatch.setattr(inverted_index, "SMALL_INDEX_TILES", small_index_tiles)
     exact = f"""WITH {USABLE}, rated AS (FROM usable), {USER_NEIGHBORS}
-                SELECT * EXCLUDE (shifted) FROM neighbors WHERE place <= 4"""
+                SELECT * RENAME (shifted AS shifted_weight) FROM neighbors WHERE place <= 4"""
     model = UserKnn.fit(Tables(spark, odd_dir).usable_ratings, n=4)
     assert_matches_sql(model.neighbors, exact, odd_dir)
 

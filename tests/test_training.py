@@ -7,11 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelwise.models import als, experiment, tuning
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import GRID, SERVING, AlsSettings
-from reelwise.operators.tallies import tally
+from reelwise.operators.tallies import tally, untally
 from reelwise.plans import neighbors_sql, training, updating
 from reelwise.plans.common_sql import EVENTS, SPLIT, USABLE
 from reelwise.sources.sinks import read_export
@@ -56,7 +57,7 @@ def shared_out(tmp_path_factory):
 @pytest.fixture(scope="module")
 def predictions(spark, sample_dir, shared_out, held_out):
     """``user_id, movie_id, rating, prediction``, worked out here from the serving vectors."""
-    run = experiment.Experiment.on_history(Tables(spark, sample_dir), shared_out)
+    run = experiment.Experiment.open(spark, sample_dir, shared_out)
     users, movies = vectors_of(run.model(SERVING))
     return [(u, m, r, min(users[u] @ movies[m], 5.0)) for u, m, r in held_out if m in movies]
 
@@ -73,6 +74,13 @@ def test_baseline_is_as_good_as_a_plain_fit(spark, sample_dir, shared_out, train
     assert report.rmse < report.constant_rmse
 
 
+def test_uncapped_error_agrees_with_the_evaluator_of_spark_ml(spark, sample_dir, shared_out):
+    run = experiment.Experiment.open(spark, sample_dir, shared_out)
+    scored = untally(run.model(SERVING).score(run.split.test))
+    expected = RegressionEvaluator(labelCol="rating", predictionCol="score").evaluate(scored)
+    assert run.evaluation(SERVING).first().rmse == pytest.approx(expected)
+
+
 def test_global_report_sums_up_the_written_predictions(spark, sample_dir, shared_out, predictions):
     report = training.als_global_report(spark, sample_dir, shared_out).first()
     misses = np.array([prediction - rating for *_, rating, prediction in predictions])
