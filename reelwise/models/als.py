@@ -35,8 +35,8 @@ _SPARK_ML_BLOCK_RATINGS = (4000, 2_000_000)
 
 _MAX_CODE = 2**31 - 1
 
-# Vectors are written to the shared folder after this many iterations, which cuts the lineage.
-_ITERATIONS_PER_CHECKPOINT = 4
+# Vectors are stored after this many iterations, which cuts the lineage and frees their shuffles.
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def fit_als(tallies: DataFrame, settings: AlsSettings) -> FactorModel:

@@ -41,8 +41,8 @@ class CosineSearch:
     def __init__(self, cells: DataFrame):
         holders = cells.groupBy("feature").count()
         self._size, most_holders = holders.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        self._hubs = _choose_hubs(materialize(holders)) if most_holders > HUB_HOLDERS else []
-        self._vectors = _describe_vectors(cells, self._hubs)
+        self._hubs = choose_hubs(materialize(holders)) if most_holders > HUB_HOLDERS else []
+        self._vectors = describe_vectors(cells, self._hubs)
         self._cells = cells.where(~F.col("feature").isin(self._hubs))
 
     def overlapping(
@@ -53,7 +53,7 @@ class CosineSearch:
         ``of`` and ``among`` are tables of ``id`` that narrow down who asks and who can be found.
         """
         askers, holders = self._only(of), self._only(among)
-        sides = _unit_cells(self._cells, askers), _unit_cells(self._cells, holders)
+        sides = unit_cells(self._cells, askers), unit_cells(self._cells, holders)
         found = best_products(*sides, n + 1, self._size, len(self._hubs)).toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.
@@ -94,32 +94,6 @@ class CosineSearch:
         return self._vectors if ids is None else lookup(self._vectors.join(ids, "id", "left_semi"))
 
 
-def approximate_nearest(cells: DataFrame, n: int, depth: int) -> DataFrame:
-    """Nearly the ``n`` nearest vectors, with true similarities, at a cost linear in ``cells``.
-
-    Each feature lists only the ``depth`` vectors in which it weighs most. The candidates that score
-    best on those lists then get back what their unlisted cells add.
-    """
-    unit = _unit_cells(cells, _describe_vectors(cells))
-    crowded = materialize(cells.groupBy("feature").count().where(f"count > {depth}"))
-    in_order = [F.desc("weight"), "id"]
-    heaviest = top_n(unit.join(crowded, "feature", "left_semi"), ["feature"], in_order, depth)
-    last = heaviest.where(f"place = {depth}").selectExpr("feature", "weight least", "id last_id")
-    marked = unit.join(materialize(last), "feature", "left")
-    is_listed = F.expr("least IS NULL OR weight > least OR (weight = least AND id <= last_id)")
-
-    found = best_products(unit, marked.where(is_listed), n + 1, cells.count()).toDF(*_MATCH)
-    candidates = materialize(nearest_first(found, n).select(*_MATCH))
-    unlisted = marked.where(~is_listed).select("id", "feature", "weight")
-    missed = (
-        candidates.join(unlisted.toDF("neighbor_id", "feature", "their_weight"), "neighbor_id")
-        .join(marked.where("least IS NOT NULL"), ["id", "feature"])
-        .selectExpr("id", "neighbor_id", "weight * their_weight", "1L")
-    )
-    totals = candidates.union(missed).groupBy("id", "neighbor_id").sum("similarity", "shared")
-    return nearest_first(totals.toDF(*_MATCH), n)
-
-
 def nearest_first(matches: DataFrame, n: int) -> DataFrame:
     """The ``n`` best of each ``id``'s matches with others, with their ``place``."""
     others = matches.where("id != neighbor_id")
@@ -127,7 +101,7 @@ def nearest_first(matches: DataFrame, n: int) -> DataFrame:
     return top_n(clamped, ["id"], [rounded("similarity").desc(), "neighbor_id"], n)
 
 
-def _choose_hubs(holders: DataFrame) -> list[int]:
+def choose_hubs(holders: DataFrame) -> list[int]:
     """As many of the commonest features as save more products than carrying them costs."""
     commonest = holders.orderBy(F.desc("count"), "feature").head(MAX_HUBS)
     products = holders.selectExpr("sum(pow(count, 2))").first()[0]
@@ -136,7 +110,7 @@ def _choose_hubs(holders: DataFrame) -> list[int]:
     return [feature for feature, _ in commonest[: costs.index(min(costs))]]
 
 
-def _describe_vectors(cells: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
+def describe_vectors(cells: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
     """Store each vector's ``norm`` and the weights of its ``hubs``, null if it has none."""
     norm = "sqrt(sum(value * value))"
     figures = [F.expr(norm).alias("norm")]
@@ -148,7 +122,7 @@ def _describe_vectors(cells: DataFrame, hubs: Sequence[int] = ()) -> DataFrame:
     return materialize(cells.groupBy("id").agg(*figures))
 
 
-def _unit_cells(cells: DataFrame, vectors: DataFrame) -> DataFrame:
+def unit_cells(cells: DataFrame, vectors: DataFrame) -> DataFrame:
     """The cells of described ``vectors`` with their ``weight`` in a vector of length 1."""
     weight = F.expr("coalesce(try_divide(value, norm), 0)")
     return cells.join(vectors, "id").withColumn("weight", weight).drop("value", "norm")

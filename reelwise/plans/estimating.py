@@ -12,7 +12,7 @@ from reelwise.models.factors import FactorModel
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.shortlist import recommend_from_shortlist
 from reelwise.models.user_knn import UserKnn, rating_matrix
-from reelwise.operators.cosine_search import approximate_nearest
+from reelwise.operators.approximate_search import approximate_nearest
 from reelwise.operators.split import SEED, balanced_split
 from reelwise.sources.tables import Tables
 from reelwise.sources.workspace import materialize
@@ -65,7 +65,8 @@ def approx_user_neighbors(
 ) -> DataFrame:
     """Find nearly the ``n`` most similar users of everyone, at a cost linear in the ratings.
 
-    Users meet only the ``depth`` raters of each movie in whose histories it weighs most.
+    Users meet only the ``depth`` raters of each movie in whose histories it weighs most. The
+    depth is raised if an exactly searched sample shows that it misses too much.
     """
     matrix = rating_matrix(Tables(spark, data_dir).usable_ratings)
     lists = approximate_nearest(matrix.toDF("id", "feature", "value"), n, depth)

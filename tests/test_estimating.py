@@ -56,13 +56,18 @@ def test_error_quantiles(spark, data_dir):
             assert errors[max(low, 1) - 1] <= quantile <= errors[min(high, n) - 1]
 
 
-def test_neighbours_have_true_and_nearly_the_best_similarities(spark, data_dir):
+@pytest.mark.parametrize(
+    ("data_dir", "depth"),
+    [("larger_dir", 256), ("larger_dir", 20), ("odd_dir", 256), ("odd_dir", 2), ("empty_dir", 256)],
+    indirect=["data_dir"],
+)
+def test_neighbours_have_true_and_nearly_the_best_similarities(spark, data_dir, depth):
     exact = f"""
         WITH {USABLE}, rated AS (FROM usable), {USER_NEIGHBORS}
         SELECT user_id, neighbor_id, similarity, place FROM neighbors WHERE similarity > 0"""
     pairs = rows_of(run_sql(exact, data_dir))
     cosine = {(user, other): similarity for user, other, similarity, _ in pairs}
-    found = rows_of(estimating.approx_user_neighbors(spark, data_dir))
+    found = rows_of(estimating.approx_user_neighbors(spark, data_dir, depth=depth))
 
     assert set(lists_of(found)) == {user for user, _ in cosine}
     assert all(p <= 19 and math.isclose(s, cosine[user, other]) for user, p, other, s in found)
