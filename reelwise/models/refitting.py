@@ -21,7 +21,7 @@ def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
     Ratings of other movies are ignored. Returns ``user_id, n_ratings, objective, features``.
     """
-    fits = _fit(ratings, "user_id", model.movies, _settings_of(model))
+    fits = _fit(tally(ratings), "user_id", model.movies, _settings_of(model))
     return fits.selectExpr(
         "user_id", "n_ratings", "squared_error + own_penalty AS objective", "features"
     )
@@ -33,11 +33,10 @@ def refit_touched(model: FactorModel, ratings: DataFrame, touched: DataFrame) ->
     This is one ALS iteration confined to those ids: users first, then movies. A movie that is new
     to the model starts from a random vector.
     """
-    settings = _settings_of(model)
+    settings, tallies = _settings_of(model), materialize(tally(ratings))
 
     def refit(key: str, held: DataFrame) -> DataFrame:
-        own_ratings = ratings.join(keys_of(touched, key), key, "left_semi")
-        fits = _fit(own_ratings, key, held, settings)
+        fits = _fit(tallies.join(keys_of(touched, key), key, "left_semi"), key, held, settings)
         return materialize(fits.selectExpr(key, "CAST(features AS array<float>)"))
 
     new_movies = touched.select("movie_id").subtract(model.movies.select("movie_id"))
@@ -51,8 +50,8 @@ def _settings_of(model: FactorModel) -> AlsSettings:
     return model.settings or replace(SERVING, rank=model.rank or SERVING.rank)
 
 
-def _fit(ratings: DataFrame, key: str, held: DataFrame, settings: AlsSettings) -> DataFrame:
+def _fit(tallies: DataFrame, key: str, held: DataFrame, settings: AlsSettings) -> DataFrame:
     other = held.columns[0]
-    tallies = materialize(tally(ratings.join(held, other, "left_semi")))
+    covered = materialize(tallies.join(held, other, "left_semi"))
     layout = [Ridges(settings.rank, [settings.reg_param])]
-    return LeastSquares(tallies, key, other, settings.rank).solve(held, layout)
+    return LeastSquares(covered, key, other, settings.rank).solve(held, layout)

@@ -11,10 +11,10 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key early, even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    # A shuffled rating takes about 16 bytes, so tasks get from 16,000 to a million rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    # A shuffled rating takes about 16 bytes, so small partitions already hold much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Join by hashing rather than sorting once every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # No event is too late for the streams, so their state belongs on disk rather than on the heap.

@@ -11,9 +11,11 @@ from reelwise.functions.numeric import dot
 from reelwise.functions.ratings import capped
 from reelwise.models.user_knn import UserKnn, vote
 from reelwise.operators import dot_search, inverted_index, ranking
+from reelwise.operators.joins import lookup
 from reelwise.operators.split import balanced_split, split_balance
 from reelwise.operators.statistics import describe, sparsity_report
 from reelwise.plans.common_sql import USABLE, USER_NEIGHBORS
+from reelwise.session import apply_defaults
 from reelwise.sources.literals import literal_table
 from reelwise.sources.tables import Tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -137,6 +139,17 @@ def test_many_copies_of_one_row_are_expanded_by_several_tasks(spark):
     assert max(row[1] for row in by_task) < 200_000 / 3
 
 
+def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
+    session = apply_defaults(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 90_000, numPartitions=12).selectExpr("id", "if(id % 3 = 0, 0, id) key")
+    joined = rows.join(lookup(rows.groupBy("key").count()), "key", "left")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy()
+    assert len(tasks) == 90_000 and np.bincount(tasks).max() < 30_000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir, capsys):
     Tables(spark, sample_dir).listed_ratings.select("user_id").explain("formatted")
     plan = capsys.readouterr().out
