@@ -1,5 +1,7 @@
 """What counts as a rating."""
 
+from __future__ import annotations
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def has_ids() -> Column:
     return F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL")
 
 
+def is_user(user_id: int | None) -> Column:
+    """The row belongs to this user; None stands for all users."""
+    return F.lit(True) if user_id is None else F.col("user_id") == user_id
+
+
 def on_scale() -> Column:
     """``rating`` lies in (0, 5]. Spark orders NaN above every number, so NaN does not."""
     return (F.col("rating") > 0) & (F.col("rating") <= MAX_RATING)

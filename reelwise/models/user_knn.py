@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
+from reelwise.functions.ratings import is_user
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.operators.cosine_search import CosineSearch, nearest_first
 from reelwise.operators.joins import lookup
@@ -59,9 +60,7 @@ class UserKnn:
 
     def for_user(self, user_id: int | None) -> UserKnn:
         """The model that answers for just this user; None stands for all users."""
-        if user_id is None:
-            return self
-        return UserKnn(self.matrix, self.neighbors.where(F.col("user_id") == user_id))
+        return UserKnn(self.matrix, self.neighbors.where(is_user(user_id)))
 
     def predict(self, pairs: DataFrame, weighting: str = "shifted") -> DataFrame:
         """Add ``n_raters``, the neighbours who rated the movie, and their mean, ``prediction``.

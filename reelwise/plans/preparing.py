@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.ratings import FAULTS, PAIR
+from reelwise.functions.ratings import FAULTS, PAIR, is_user
 from reelwise.models.experiment import Experiment
 from reelwise.models.settings import LIST_SIZE
 from reelwise.operators.catalog import with_faults, with_titles
@@ -113,10 +113,13 @@ def user_movie_pivot(
     return cells.groupBy("user_id").agg(*columns).fillna(0.0)
 
 
-def user_top_rated(spark: SparkSession, data_dir: str, n: int = LIST_SIZE) -> DataFrame:
-    """List every user's ``n`` highest train ratings, with titles."""
+def user_top_rated(
+    spark: SparkSession, data_dir: str, n: int = LIST_SIZE, user_id: int | None = None
+) -> DataFrame:
+    """List every user's, or one user's, ``n`` highest train ratings, with titles."""
     tables = Tables(spark, data_dir)
-    best = highest_per_user(balanced_split(tables.listed_ratings).train, "rating", n)
+    train = balanced_split(tables.listed_ratings.where(is_user(user_id))).train
+    best = highest_per_user(train, "rating", n)
     return with_titles(best.select("user_id", "place", "movie_id", "rating"), tables.movies)
 
 

@@ -77,7 +77,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(failed).select(*schemas.LINES.names, "status")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files as a delivery; files count as delivered in the order of their names.
 
     A large file is read in pieces. Its lines are numbered within each piece and shifted by the
@@ -85,7 +85,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = materialize(
         spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("piece"),
             F.monotonically_increasing_id().alias("serial"),
@@ -99,6 +98,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = running_total(sizes, [], ["file", "piece"], F.col("size")).selectExpr(
         "file",
         "piece",
+        "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name",
         "running_total - size + 1 - first_serial AS id_shift",
         f"{in_file} - size + 1 - first_serial AS no_shift",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelwise.functions.ratings import is_usable
 from reelwise.session import apply_defaults
@@ -18,6 +19,7 @@ _CSV_STAND_INS = {
     "movie_lines": "movies.csv",
 }
 _CSV_PARSERS = {"ratings": csv_lines.parse_ratings, "movies": csv_lines.parse_movies}
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 FILES_PER_BATCH = 1000
 
@@ -59,10 +61,14 @@ class Tables:
                 return stand_in
         return parquet
 
+    def is_csv(self, table: str) -> bool:
+        """Whether CSV files stand in for ``table``."""
+        return self.path(table).endswith(".csv")
+
     def read(self, table: str) -> DataFrame:
         """All rows of ``table``; from CSV files, the lines that pass validation."""
         path, schema = self.path(table), schemas.BY_TABLE[table]
-        if path.endswith(".parquet"):
+        if not self.is_csv(table):
             return self.spark.read.schema(schema).parquet(path)
         lines = csv_lines.read_lines(self.spark, path)
         if table in _CSV_PARSERS:
@@ -70,12 +76,20 @@ class Tables:
         return lines
 
     def stream(self, table: str) -> DataFrame:
-        """The Parquet files of ``table`` as they arrive."""
-        path = f"{self.folder}/{table}.parquet"
+        """The rows of the Parquet files of ``table`` as they arrive."""
+        return self._arrivals(f"{self.folder}/{table}.parquet", "parquet", schemas.BY_TABLE[table])
+
+    def stream_paths(self, table: str) -> DataFrame:
+        """The ``path`` of each file of ``table`` as it arrives; the files are not opened."""
+        return self._arrivals(self.path(table), "binaryFile", _FILE_LISTING).select("path")
+
+    def _arrivals(self, path: str, file_format: str, schema: StructType | str) -> DataFrame:
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
         if not files.is_folder(self.spark, path):
             # The file source takes a single file only in the form of a pattern.
-            path = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[table])
-        return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+            folder, _, name = path.rpartition("/")
+            path = f"{folder}/{{{name}}}"
+        return self.spark.readStream.load(
+            path, file_format, schema, maxFilesPerTrigger=FILES_PER_BATCH
+        )

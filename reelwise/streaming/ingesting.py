@@ -9,7 +9,7 @@ from reelwise.functions.ratings import is_usable, rating_day
 from reelwise.operators.catalog import with_faults
 from reelwise.operators.split import continue_halves
 from reelwise.sources import csv_lines, schemas
-from reelwise.sources.tables import Tables
+from reelwise.sources.tables import FILES_PER_BATCH, Tables
 from reelwise.sources.versioned import AppendTable, KeyedTable
 from reelwise.sources.workspace import output_folder
 from reelwise.streaming.batches import distinct_events, drain
@@ -27,7 +27,8 @@ def stream_load_ratings_csv(
 ) -> DataFrame:
     """Load rating lines as they are delivered, and keep an account of each file.
 
-    Appends to ``ratings`` and ``rejected_rating_lines``, and updates ``file_accounts``.
+    Reads ``rating_lines``, or the CSV files dropped into a folder ``ratings.csv``. Appends to
+    ``ratings`` and ``rejected_rating_lines``, and updates ``file_accounts``.
     """
     out = output_folder(spark, out_dir, "stream_load_ratings_csv")
     ratings = AppendTable(spark, f"{out}/ratings", schemas.RATINGS.toDDL())
@@ -48,7 +49,15 @@ def stream_load_ratings_csv(
         )
         accounts.add(amounts, batch)
 
-    drain(Tables(spark, data_dir).stream("rating_lines"), out, load)
+    def load_files(listing: DataFrame, batch: int) -> None:
+        if paths := [row.path for row in listing.head(FILES_PER_BATCH)]:
+            load(csv_lines.read_lines(spark, paths), batch)
+
+    tables = Tables(spark, data_dir)
+    if tables.is_csv("rating_lines"):
+        drain(tables.stream_paths("rating_lines"), out, load_files)
+    else:
+        drain(tables.stream("rating_lines"), out, load)
     return accounts.read().withColumn("mean_rating", F.try_divide("stars", "n_ok")).drop("stars")
 
 

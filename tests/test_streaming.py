@@ -82,6 +82,15 @@ def test_every_line_is_loaded_or_rejected_once(spark, tmp_path, out):
     assert (loaded.count(), rejected.count()) == totals
 
 
+def test_csv_files_are_loaded_as_they_are_dropped(spark, tmp_path, out):
+    drop = tmp_path / "ratings.csv"
+    drop.mkdir()
+    for name, text in (("day 1.csv", "h\n1,2,4.0,\nbroken\n"), ("100%.csv", "h\n1,3,7,\n1,4,2,0")):
+        (drop / name).write_text(text)
+        accounts = ingesting.stream_load_ratings_csv(spark, str(tmp_path), out)
+    assert sorted(rows_of(accounts)) == [("100%.csv", 1, 1, 0, 2.0), ("day 1.csv", 1, 0, 1, 4.0)]
+
+
 def test_every_event_is_ingested_or_rejected_once(spark, tmp_path, out):
     job = ingesting.stream_ingest_ratings
     ingested = run_with_a_stop(spark, job, tmp_path, out, "rejected_events")
