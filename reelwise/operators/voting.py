@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
 from reelwise.functions.ratings import PAIR
+from reelwise.operators.joins import keys_of
 from reelwise.operators.ranking import numbered, repeat_rows, top_n
 from reelwise.operators.unseen import first_unseen
 from reelwise.sources.workspace import materialize
@@ -21,54 +22,65 @@ def best_voted(voters: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     ``voters`` holds ``user_id, neighbor_id, weight``, and a movie's score sums the weights times
     the neighbours' ratings. Movies without votes score 0 and fill up short lists.
     """
-    scores = _scores(voters.where("weight > 0"), matrix, n).where(rounded("score") > 0)
-    unseen = scores.join(matrix, PAIR, "left_anti")
-    best = top_n(unseen, ["user_id"], [rounded("score").desc(), "movie_id"], n)
+    users = voters.select("user_id").distinct()
+    scores = _scores(voters.where("weight > 0"), users, matrix, n).where(rounded("score") > 0)
+    best = top_n(scores, ["user_id"], [rounded("score").desc(), "movie_id"], n)
     best = materialize(best.select("user_id", "place", "movie_id", "score"))
 
-    lengths = best.groupBy("user_id").count()
-    users = voters.select("user_id").distinct().join(lengths, "user_id", "left")
-    gaps = users.selectExpr("user_id", f"{n} - coalesce(count, 0) AS wanted")
+    lengths = users.join(best.groupBy("user_id").count(), "user_id", "left")
+    short = lengths.selectExpr("user_id", f"{n} - coalesce(count, 0) AS wanted").where("wanted > 0")
     taken = matrix.select(*PAIR).union(best.select(*PAIR))
-    padding = first_unseen(gaps.where("wanted > 0"), matrix.select("movie_id").distinct(), taken)
+    padding = first_unseen(short, matrix.select("movie_id").distinct(), taken)
     return best.union(padding.selectExpr("user_id", f"place + {n} - wanted", "movie_id", "0D"))
 
 
-def _scores(voters: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
+def _scores(voters: DataFrame, users: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
     """Exact scores of all movies that can be among a user's ``n`` best.
 
-    A shared account can be the neighbour of very many users. A movie that only this neighbour rated
-    cannot beat the unseen ones that it rated higher. So its top n movies, plus one for each that
-    the user has seen, are the only candidates it adds; for the other candidates it is looked up.
+    Users vote for their own movies with a weight of minus infinity, which rules those out.
     """
-    their_ratings = matrix.toDF("neighbor_id", "movie_id", "rating")
+    vetoes = users.selectExpr("user_id", "user_id AS neighbor_id", "double('-inf') AS weight")
     sizes = matrix.groupBy("user_id").count()
     long_histories = sizes.where(f"count > {LONG_HISTORY}").toDF("neighbor_id", "length")
     if long_histories.isEmpty():
-        return _summed(_votes(voters, their_ratings))
+        return _summed(_votes(voters.union(vetoes), matrix))
 
-    long_histories = materialize(long_histories)
-    long_voters = voters.join(long_histories, "neighbor_id")
+    long_voters = voters.join(materialize(long_histories), "neighbor_id")
     longest = top_n(long_voters, ["user_id"], [F.desc("length"), "neighbor_id"], 1)
     longest = materialize(longest.select(*voters.columns))
-    ranked = numbered(
-        their_ratings.join(long_histories, "neighbor_id", "left_semi"),
-        ["neighbor_id"],
-        place=[rounded("rating").desc(), "movie_id"],
-    )
-    depths = longest.join(sizes, "user_id").withColumn("depth", F.col("count") + n)
-    favourites = repeat_rows(depths, "depth", "place").join(ranked, ["neighbor_id", "place"])
-    others = voters.join(longest, ["user_id", "neighbor_id"], "left_anti")
-    partial = _summed(_votes(others, their_ratings).union(favourites.selectExpr(*PAIR, "0D")))
-    return (
-        partial.join(longest, "user_id", "left")
-        .join(their_ratings, ["neighbor_id", "movie_id"], "left")
+    others = voters.join(longest, ["user_id", "neighbor_id"], "left_anti").union(vetoes)
+    unaffected, affected = (others.join(longest, "user_id", how) for how in ("anti", "semi"))
+
+    nominated = _favourites(longest.join(sizes, "user_id"), matrix, n)
+    completed = (
+        _summed(_votes(affected, matrix).union(nominated.selectExpr(*PAIR, "0D")))
+        .join(longest, "user_id")
+        .join(_by_neighbor(matrix), ["neighbor_id", "movie_id"], "left")
         .selectExpr(*PAIR, "score + coalesce(weight * rating, 0) AS score")
     )
+    return _summed(_votes(unaffected, matrix)).union(completed)
+
+
+def _favourites(longest: DataFrame, matrix: DataFrame, n: int) -> DataFrame:
+    """The only candidates that a user's neighbour with the longest history has to add.
+
+    A movie that no other neighbour rated cannot beat the unseen ones that this one rated higher.
+    So its top ``n`` movies are enough, plus one for each of the ``count`` that the user has seen.
+    """
+    histories = _by_neighbor(matrix).join(keys_of(longest, "neighbor_id"), "neighbor_id", "semi")
+    best_first = [rounded("rating").desc(), "movie_id"]
+    ranked = numbered(materialize(histories), ["neighbor_id"], place=best_first)
+    places = repeat_rows(longest.withColumn("depth", F.col("count") + n), "depth", "place")
+    return places.join(ranked, ["neighbor_id", "place"])
+
+
+def _by_neighbor(matrix: DataFrame) -> DataFrame:
+    return matrix.withColumnRenamed("user_id", "neighbor_id")
 
 
-def _votes(voters: DataFrame, their_ratings: DataFrame) -> DataFrame:
-    return voters.join(their_ratings, "neighbor_id").selectExpr(*PAIR, "weight * rating AS score")
+def _votes(voters: DataFrame, matrix: DataFrame) -> DataFrame:
+    ballots = voters.join(_by_neighbor(matrix), "neighbor_id")
+    return ballots.selectExpr(*PAIR, "weight * rating AS score")
 
 
 def _summed(votes: DataFrame) -> DataFrame:

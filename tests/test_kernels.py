@@ -27,6 +27,16 @@ def test_solutions_meet_the_conditions_of_a_minimum(dice):
     assert np.minimum(slopes, x) == pytest.approx(0, abs=1e-7)
 
 
+def test_huge_repeated_vectors_do_not_stall_the_solver():
+    dice = np.random.default_rng(0)
+    inputs = dice.integers(0, 3, (300, 12, 30)) * (dice.random((300, 12, 30)) < 0.4) * 1e4
+    inputs[:, -1], inputs[:, :, 3] = inputs[:, 0], inputs[:, :, 4]
+    targets = dice.integers(1, 11, (300, 12)) / 2
+    x = solve_nonnegative(inputs, targets, np.full(300, 0.012))
+    assert x.min() >= 0
+    assert (((np.matvec(inputs, x) - targets) ** 2).sum(axis=1) < (targets**2).sum(axis=1)).all()
+
+
 @repeatable
 @any_dice
 def test_dense_tile_finds_the_true_best_through_ties_and_exclusions(dice):
