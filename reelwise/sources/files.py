@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     file_system, location = locate(spark, path)

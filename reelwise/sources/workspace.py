@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,30 +46,61 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
     The copy lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = spark or frame.sparkSession
-    scope = _scope.get()
-    folder = f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, "scratch")
-    # Without dictionaries a file is quicker to write, and its size says more about its rows.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    if not scope:
-        file_system, own_folder = files.locate(spark, folder)
-        file_system.deleteOnExit(own_folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store(frame, spark or frame.sparkSession, _scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Keep what the block materializes in a new folder, and remove that folder afterwards."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep what the block materializes in a new folder, and remove that folder afterwards.
+
+    The block is given a function that materializes a result so that it outlasts the block.
+    """
     folder = _new_folder(spark, "scratch")
     file_system, own_folder = files.locate(spark, folder)
     file_system.mkdirs(own_folder)
+    outer = _scope.get()
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda result: _store(result, spark, outer)
     finally:
         _scope.reset(token)
         file_system.delete(own_folder, True)
 
 
+class Iterate:
+    """The changing table of a loop, of which only the latest version stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._scope = _scope.get()
+        self._latest: str | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Materialize ``frame``, which may read the previous version, then remove that version."""
+        folder = _scratch_folder(self._spark, self._scope)
+        stored = _store(frame, self._spark, self._scope, folder)
+        if self._latest:
+            file_system, own_folder = files.locate(self._spark, self._latest)
+            file_system.delete(own_folder, True)
+        self._latest = folder
+        return stored
+
+
+def _store(
+    frame: DataFrame, spark: SparkSession, scope: str | None, folder: str | None = None
+) -> DataFrame:
+    folder = folder or _scratch_folder(spark, scope)
+    # Without dictionaries a file is quicker to write, and its size says more about its rows.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    if not scope:
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def _scratch_folder(spark: SparkSession, scope: str | None) -> str:
+    return f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark, "scratch")
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelwise/{purpose}-{uuid.uuid4().hex}"
