@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.session import apply_defaults, core_count
 from reelwise.sources import files
+from reelwise.sources.workspace import materialize
 
 ROW = ("doc_id", "row_key")
 ROW_DDL = "doc_id long, row_key long"
@@ -27,6 +31,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def text_column() -> Column:
     """The ``text`` as operators see it: null is empty, and invalid UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -52,3 +61,31 @@ def join_rows(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     found = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("row_key") == F.col("found_key"))
     return rows.join(found, same, how).drop("found_id", "found_key")
+
+
+def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``chosen`` names, with all their columns.
+
+    ``chosen`` has ``doc_id`` and ``row_key`` once for each such row. Of rows that agree in both, the
+    one with the smallest other columns stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key().alias("row_key"))
+    chosen = materialize(chosen.groupBy(*ROW).count())
+    kept = join_rows(rows, chosen.where("count = 1"), "left_semi").select("row.*")
+    if chosen.where("count > 1").isEmpty():
+        return kept
+    repeated = join_rows(rows, chosen.where("count > 1"), "left_semi").groupBy(*ROW)
+    return kept.union(repeated.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` distinct texts with their ``label``, drawn by a hash of the id.
+
+    ``labels`` has ``doc_id`` and ``label``. Only 0 and 1 count, and where they conflict 1 wins.
+    """
+    label = F.max("label").alias("label")
+    known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(label)
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    sample = texts(docs).join(F.broadcast(drawn), "doc_id")
+    sample = sample.groupBy("doc_id").agg(F.max("text").alias("text"), label)
+    return materialize(sample.groupBy("text").agg(label))
