@@ -2,20 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import read_documents, read_table
+from reelwise.llm.corpus import read_documents, read_table, tokenizer_file
 from reelwise.llm.exact_dedup import find_exact_copies
+from reelwise.llm.jaccard_join import find_near_copies
+from reelwise.llm.packing import pack_documents
+from reelwise.llm.personal_data import PATTERN_KINDS, find_personal_data
+from reelwise.llm.quality import fit_quality
+from reelwise.llm.sentence_pieces import load_piece_model
 from reelwise.llm.sparse_suffixes import remove_repeated_passages
 from reelwise.llm.suffix_trees import remove_repeated_windows
+from reelwise.llm.top_k import quantize, top_inner_products
+from reelwise.llm.toxicity import fit_toxicity
 
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
+# For each column of the labels: the number of folds, and the fold that training never sees.
+HELD_OUT = {"toxic": (5, 0), "quality": (3, 1)}
 
-def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the one that stays among those equal to it apart from white space."""
-    copies = find_exact_copies(read_table(spark, data_dir, "documents"))
-    digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those proven by patterns."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that saw no labels of the held-out fifth."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(model.score(docs), "toxic")
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens, with a checksum."""
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +58,63 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir), min_words=50)
 
 
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, from a model that saw no labels of the held-out third."""
+    docs = read_documents(spark, data_dir)
+    model = fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(model.score(docs), "quality")
+
+
+def sentence_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of them and of their decoding."""
+    model = load_piece_model(tokenizer_file(PIECE_BPE, tokenizer_dir))
+    return model.encode(read_documents(spark, data_dir), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 50, the five best among all the others."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays among those equal to it apart from white space."""
+    copies = find_exact_copies(read_documents(spark, data_dir))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once all repeated windows of 35 words are removed."""
     cleaned = remove_repeated_windows(read_documents(spark, data_dir), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under links of 85% shared four-word shingles."""
+    groups = find_near_copies(read_documents(spark, data_dir), n=4, percent=85)
+    return groups.drop("row_key")
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id`` and ``label`` from one column of the labels, without its held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(column))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _is_held_out(column: str) -> Column:
+    folds, held_out = HELD_OUT[column]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out)
+
+
+def _predictions(scores: DataFrame, column: str) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out(column).alias("held_out"), "score", predicted)
