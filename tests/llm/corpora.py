@@ -46,7 +46,7 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
         (9007, prose(rng, 60)),
         (None, prose(rng, 60)),
         (None, None),
-        (-(2**63), "naïve café \U0001f600 漢字\x00 é  end\u0085"),
+        (-(2**63), "naïve\u00a0café \U0001f600 漢字\x00 e\u0301\u2003 end\u0085"),
         (2**63 - 1, "one"),
     ]
 

@@ -14,7 +14,7 @@ ROWS = [
     (3, "abc"),
     (None, "ab\tc"),
     (6, "abd"),
-    (7, "ab c"),
+    (7, "ab\u00a0c"),
     (8, "ABC"),
     (9, "é\U0001f600"),
     (10, "é \U0001f600"),
