@@ -1,18 +1,18 @@
 """Training by non-negative alternating least squares.
 
-Spark ML's ALS does the work where it can. It cannot weigh repeated ratings, spread one id over
-several tasks, start from given vectors, or fit several settings in one pass; for those cases the
-same objective is minimised with ``LeastSquares``.
+``LeastSquares`` does the work at every size. Spark ML's ALS minimises the same objective, but it
+cannot weigh repeated ratings, spread one id over several tasks, start from given vectors, or fit
+several settings in one pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import groupby
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,33 +23,18 @@ from reelwise.models.factors import FactorModel
 from reelwise.models.settings import AlsSettings
 from reelwise.operators.least_squares import LeastSquares, gram_matrix
 from reelwise.operators.tallies import mean_ratings
-from reelwise.session import core_count, freeing_shuffles, shuffle_width
+from reelwise.session import freeing_shuffles
 from reelwise.sources.stages import Stages
-from reelwise.sources.workspace import materialize
-
-# Spark ML works through all ratings of an id in one task. Above this many, the id is too hot.
-SPARK_ML_ID_RATINGS = 50_000
-
-# The fewest ratings worth a block of their own, and about the most that one should hold.
-_SPARK_ML_BLOCK_RATINGS = (4000, 2_000_000)
-
-_MAX_CODE = 2**31 - 1
+from reelwise.sources.workspace import Iterate, materialize, scratch_scope
 
 # Vectors are stored after this many iterations, which cuts the lineage and frees their shuffles.
 _ITERATIONS_PER_CHECKPOINT = 2
 
 
 def fit_als(tallies: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Fit a model to stored tallies. Save or store it if it is to be read more than once."""
+    """Fit a model to stored tallies."""
     if settings.implicit:
         tallies = materialize(mean_ratings(tallies).selectExpr(*PAIR, "rating", "1L AS copies"))
-    ids = tallies.unpivot("copies", PAIR, "side", "id")
-    ids = ids.groupBy("side", "id").agg(F.sum("copies").alias("n_ratings"))
-    n_ids, n_ratings, hottest = ids.selectExpr(
-        "count(*)", "sum(n_ratings) div 2", "max(n_ratings)"
-    ).first()
-    if 0 < n_ids < _MAX_CODE // 2 and hottest <= SPARK_ML_ID_RATINGS:
-        return _fit_with_spark_ml(tallies, _with_codes(ids), n_ratings, settings)
     return FactorModel(*fit_side_by_side(tallies, [settings]), settings)
 
 
@@ -70,26 +55,26 @@ def fit_side_by_side(
     if implicit:
         # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
         tallies = tallies.selectExpr(*PAIR, "copies", "rating weight", "1 + 1 / rating rating")
-    user_side, movie_side = _both_sides(tallies, sum(settings.rank for settings in grid), share)
 
     def refit(side: LeastSquares, key: str, held: DataFrame) -> DataFrame:
         prior = gram_matrix(held) if implicit else None
         ranks = groupby(grid, lambda settings: settings.rank)
         layout = [Ridges(rank, [s.reg_param for s in alike], prior) for rank, alike in ranks]
-        fits = side.solve(held, layout)
-        vectors = fits.selectExpr(key, "CAST(features AS array<float>)")
-        return materialize(vectors) if implicit else vectors
-
-    spark = tallies.sparkSession
-    user_ids = tallies.select("user_id").distinct().repartition(shuffle_width(spark))
-    users = random_vectors(user_ids, grid)
-    with freeing_shuffles(spark):
-        for remaining in reversed(range(iterations)):
-            movies = refit(movie_side, "movie_id", users)
-            if not implicit and remaining % _ITERATIONS_PER_CHECKPOINT == 0:
-                movies = materialize(movies)
-            users = refit(user_side, "user_id", movies)
-    return users, movies
+        return side.solve(held, layout).selectExpr(key, "CAST(features AS array<float>)")
+
+    spark, length = tallies.sparkSession, sum(settings.rank for settings in grid)
+    users = random_vectors(tallies.select("user_id").distinct(), grid)
+    with scratch_scope(spark) as keep, _both_sides(tallies, length, share) as (by_user, by_movie):
+        latest_users, latest_movies = Iterate(spark), Iterate(spark)
+        for remaining in range(iterations - 1, 0, -1):
+            movies = refit(by_movie, "movie_id", users)
+            if implicit or remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                movies = latest_movies.replace(movies)
+            users = refit(by_user, "user_id", movies)
+            if implicit:
+                users = latest_users.replace(users)
+        movies = keep(refit(by_movie, "movie_id", users))
+        return keep(refit(by_user, "user_id", movies)), movies
 
 
 def continue_training(
@@ -100,14 +85,13 @@ def continue_training(
     ``movies`` must cover the stored ``tallies``. Returns the model, and the ``objective`` and
     ``rmse`` after each ``iteration``.
     """
-    user_side, movie_side = _both_sides(tallies, settings.rank)
     layout = [Ridges(settings.rank, [settings.reg_param])]
     figures = (
         "coalesce(sum(squared_error + own_penalty + held_penalty), 0) AS objective",
         "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
     )
     losses = []
-    with freeing_shuffles(tallies.sparkSession):
+    with _both_sides(tallies, settings.rank) as (user_side, movie_side):
         for iteration in range(1, settings.iterations + 1):
             users = user_side.solve(movies, layout).select("user_id", "features")
             fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, layout))
@@ -128,46 +112,10 @@ def random_vectors(ids: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
     return ids.withColumn("features", F.concat(*map(vector, grid)).cast("array<float>"))
 
 
-def _fit_with_spark_ml(
-    tallies: DataFrame, codes: DataFrame, n_ratings: int, settings: AlsSettings
-) -> FactorModel:
-    """Spark ML takes only 32-bit ids, so the ids are swapped for their ``codes`` around it."""
-
-    def translate(frame: DataFrame, column: str, source: str, target: str) -> DataFrame:
-        lookup = codes.where(f"side = '{column}'").select(source, target).toDF(column, "new_id")
-        translated = frame.join(lookup, column).withColumn(column, F.col("new_id"))
-        return translated.select(*frame.columns)
-
-    for column in PAIR:
-        tallies = translate(tallies, column, "id", "code")
-    fewest, most = _SPARK_ML_BLOCK_RATINGS
-    cores = min(core_count(tallies.sparkSession), math.ceil(n_ratings / fewest))
-    blocks = max(cores, math.ceil(n_ratings / most))
-    estimator = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg_param,
-        implicitPrefs=settings.implicit,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=settings.seed,
-    )
-    ratings = tallies.selectExpr(*PAIR, "explode(array_repeat(rating, int(copies))) AS rating")
-    coded = FactorModel.from_spark_ml(estimator.fit(ratings))
-    users = translate(coded.users, "user_id", "code", "id")
-    return FactorModel(users, translate(coded.movies, "movie_id", "code", "id"), settings)
-
-
-def _with_codes(ids: DataFrame) -> DataFrame:
-    """Store a small unique ``code`` per id: partition p of P hands out p, p + P, p + 2P, ..."""
-    width = shuffle_width(ids.sparkSession)
-    in_order = ids.repartition(width, "side", "id").sortWithinPartitions("side", "id")
-    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return materialize(in_order.withColumn("code", position * width + F.spark_partition_id()))
-
-
-def _both_sides(tallies: DataFrame, length: int, share: float = 1.0) -> list[LeastSquares]:
-    return [LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1])]
+@contextmanager
+def _both_sides(
+    tallies: DataFrame, length: int, share: float = 1.0
+) -> Iterator[list[LeastSquares]]:
+    sides = [LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1])]
+    with sides[0].resident(), sides[1].resident(), freeing_shuffles(tallies.sparkSession):
+        yield sides

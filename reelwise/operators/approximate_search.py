@@ -25,9 +25,6 @@ _log = logging.getLogger(__name__)
 # About how many vectors are also searched exactly, to see how good the others' lists are.
 _AUDITED = 500
 
-# Unless cutting divides the work by this much, scanning the whole lists is quicker.
-_WORTH_CUTTING = 4
-
 
 def approximate_nearest(cells: DataFrame, n: int, depth: int, quality: float = 0.95) -> DataFrame:
     """``id, neighbor_id, similarity, place``: nearly the ``n`` nearest, with true similarities.
@@ -37,18 +34,11 @@ def approximate_nearest(cells: DataFrame, n: int, depth: int, quality: float = 0
     for a random sample add up to ``quality`` of their true total.
     """
     counts = materialize(cells.groupBy("feature").count())
-    figures = counts.selectExpr(
-        "sum(count)", "max(count)", f"sum(pow(count, 2)) / sum(count * least(count, {depth}D))"
-    )
-    size, longest, saving = figures.fillna(0).first()
-    if saving < _WORTH_CUTTING:
-        unit = unit_cells(cells, describe_vectors(cells))
-        return _nearest(unit, unit, n, size)
-
+    size, longest = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     hubs = choose_hubs(counts)
     vectors = describe_vectors(cells, hubs)
     unit = unit_cells(cells, vectors)
-    is_audited = hash_fraction("id") < _AUDITED / vectors.count()
+    is_audited = hash_fraction("id") < _AUDITED / max(1, vectors.count())
     audited = unit.where(is_audited)
     partners = unit.join(keys_of(audited, "feature"), "feature", "left_semi")
     true_total = _total(_nearest(audited, partners, n, size))

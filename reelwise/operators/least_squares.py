@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from reelwise.functions.numeric import hash_bucket
 from reelwise.kernels.arrays import to_matrix
 from reelwise.kernels.regression import FITS, Ridges, fit_block, fit_moments
 from reelwise.session import core_count
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import Iterate, materialize
 
 # About the most tallies in a block, and the most numbers that their held vectors may add up to.
 BLOCK_ROWS = 1_000_000
@@ -65,8 +66,26 @@ class LeastSquares:
         else:
             rows = rows.withColumn("pieces", F.lit(1))
         block = hash_bucket(self._blocks, "id", hash_bucket(F.col("pieces"), "other"))
-        self._rows = rows.withColumn("block", block)
-        self._routes = materialize(self._rows.select("other", "block").distinct())
+        rows = rows.withColumn("block", block)
+        self._rows = rows.repartitionById(self._blocks, "block").sortWithinPartitions("block")
+        routes = rows.select("other", "block").distinct().repartition(self._blocks, "other")
+        self._routes = routes.groupBy("other").agg(F.collect_list("block").alias("blocks"))
+        self._fits = Iterate(rows.sparkSession)
+
+    @contextmanager
+    def resident(self) -> Iterator[None]:
+        """Keep the blocks on the executors, so that each ``solve`` shuffles only vectors.
+
+        A lost block is rebuilt from the stored tallies.
+        """
+        try:
+            for layout in (self._rows, self._routes):
+                # Only a filled cache tells the planner how it is partitioned.
+                layout.persist().count()
+            yield
+        finally:
+            self._rows.unpersist()
+            self._routes.unpersist()
 
     def solve(self, held: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
         """Fit every vector against ``held``, a table of id and features that covers all tallies.
@@ -74,17 +93,17 @@ class LeastSquares:
         ``features`` holds the vectors of all models of ``layout`` end to end. The result has the
         key, ``n_ratings``, ``features``, and the parts of the loss: ``squared_error``,
         ``own_penalty``, and ``held_penalty``, the like penalty on the held vector of each rating.
+        It can be read until the next call.
         """
         delivered = self._routes.join(held.toDF("other", "features"), "other")
-        rows, vectors = (
-            side.repartitionById(self._blocks, "block").groupBy("block")
-            for side in (self._rows, delivered)
-        )
-        fits = rows.cogroup(vectors).applyInArrow(
+        delivered = delivered.selectExpr("other AS other", "features", "explode(blocks) AS block")
+        vectors = delivered.repartitionById(self._blocks, "block").groupBy("block")
+        fits = self._rows.groupBy("block").cogroup(vectors)
+        fits = fits.applyInArrow(
             lambda block, needed: fit_block(block, needed, layout), from_arrow_schema(FITS)
         )
         if self._has_hot_ids:
-            fits = materialize(fits)
+            fits = self._fits.replace(fits)
             hot_fits = _solve_pieces(fits.where("moments IS NOT NULL"), layout)
             fits = fits.where("moments IS NULL").drop("moments").unionByName(hot_fits)
         return fits.drop("moments").withColumnRenamed("id", self._key)

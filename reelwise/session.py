@@ -11,10 +11,6 @@ RUNTIME_DEFAULTS = {
     # Split a hot join key early, even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    # A shuffled rating takes about 16 bytes, so small partitions already hold much work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     # Join by hashing rather than sorting once every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # No event is too late for the streams, so their state belongs on disk rather than on the heap.
@@ -25,11 +21,19 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A shuffled rating takes about 16 bytes, so one machine's cores need small partitions to stay busy.
+LOCAL_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``RUNTIME_DEFAULTS`` that the session's owner has not set."""
+    """Set those of the defaults above that the session's owner has not set."""
     defaults = dict(RUNTIME_DEFAULTS)
     if is_local(spark):
+        defaults |= LOCAL_DEFAULTS
         # Spark's own default would make every stream keep 200 state stores on one machine.
         defaults["spark.sql.shuffle.partitions"] = str(2 * core_count(spark))
     for key, value in defaults.items():

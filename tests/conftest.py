@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from reelwise.models import als
 from reelwise.operators import (
     cosine_search,
     dot_search,
@@ -37,13 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _realistic_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """Ten times as much, for measuring accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _realistic_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -78,4 +77,9 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(voting, "LONG_HISTORY", 4)
     monkeypatch.setattr(least_squares, "HOT_ID_ROWS", 25)
     monkeypatch.setattr(least_squares, "BLOCK_ROWS", 200)
-    monkeypatch.setattr(als, "SPARK_ML_ID_RATINGS", 25)
+
+
+def _realistic_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
