@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelwise.sources import csv_lines, schemas
+from reelwise.functions.ratings import fault
+from reelwise.sources import csv_lines, csv_records, schemas
 from reelwise.sources.sinks import write_table
 from reelwise.sources.tables import Tables
 from reelwise.sources.workspace import output_folder
@@ -32,3 +34,30 @@ def load_movies_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_table(csv_lines.accepted(parsed, *schemas.MOVIES.names), f"{out}/movies.parquet")
     write_table(csv_lines.rejected(parsed), f"{out}/rejected_movie_lines")
     return parsed.select("line_id", "status", *schemas.MOVIES.names)
+
+
+def import_csv_by_header(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ratings_path: str | None = None,
+    movies_path: str | None = None,
+) -> DataFrame:
+    """Import CSV files whose columns come in any order, and merge them into titled ratings.
+
+    Each path is a file or a folder of files with mixed layouts; by default they are ``ratings.csv``
+    and ``movies.csv`` in the data folder. Columns are found by header name, and a file that lacks a
+    required one fails the job. Writes what is not returned, with the reason, to
+    ``rejected_ratings`` and ``rejected_movies``.
+    """
+    out = output_folder(spark, out_dir, "import_csv_by_header")
+    folder = Tables(spark, data_dir).folder
+    movies = csv_records.read_movies(spark, movies_path or f"{folder}/movies.csv")
+    ratings = csv_records.read_ratings(spark, ratings_path or f"{folder}/ratings.csv")
+    write_table(movies.where("reason IS NOT NULL"), f"{out}/rejected_movies")
+
+    catalog = movies.where("reason IS NULL").selectExpr(*schemas.MOVIES.names, "true AS is_listed")
+    reason = F.coalesce("reason", fault(F.isnotnull("is_listed")))
+    judged = ratings.join(catalog, "movie_id", "left").withColumn("reason", reason)
+    write_table(judged.where("reason IS NOT NULL").select(ratings.columns), f"{out}/rejected_ratings")
+    return judged.where("reason IS NULL").select(*schemas.RATINGS.names, "title", "genres")

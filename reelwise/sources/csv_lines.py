@@ -7,6 +7,8 @@ that does not is kept with its text, so that nothing is guessed and nothing is l
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -14,30 +16,48 @@ from pyspark.sql.types import StructType, TimestampType
 from reelwise.functions.ratings import on_scale
 from reelwise.operators.ranking import running_total
 from reelwise.sources import schemas
+from reelwise.sources.headers import file_name, locate_columns
 from reelwise.sources.workspace import materialize
 
 OK, MALFORMED, OUT_OF_RANGE, SUPERSEDED = "ok", "malformed", "out_of_range", "superseded"
 
 _ID = "[0-9]{1,18}"
-_PADDING = ' "\r'
 _RATING_FIELDS = (_ID, _ID, r"-?[0-9]++(?:\.[0-9]++)?", "[0-9]{0,10}")
-_RATING_LINE = r"\A{}\z".format(
-    ",".join(f"[{_PADDING}]*+{field}[{_PADDING}]*+" for field in _RATING_FIELDS)
-)
 
 # Possessive quantifiers keep the match linear and off the stack, however long a title is.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_MOVIE_LINE = rf'\A( *+{_ID} *+|" *+{_ID} *+"),{_CSV_FIELD},{_CSV_FIELD}\z'
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LineRules:
+    """What may surround the values of a line: patterns, and the characters around a number."""
+
+    line_end: str
+    padding: str
+    movie_id: str
+
+
+# The loaders take carriage returns for padding in ratings, and a movie id only as a CSV field.
+LOADING = LineRules(line_end=r"\r\z", padding=' "\r', movie_id=rf' *+{_ID} *+|" *+{_ID} *+"')
+# Training takes them only at the end of a line, and trims quotes from around movie ids too.
+TRAINING = LineRules(
+    line_end=r"(?<!\r)\r++\z",
+    padding=' "',
+    movie_id=rf'(?!")[ "]*+{_ID}[ "]*+|"(?: |"")*+{_ID}(?: |"")*+" *+',
+)
+
+
+def parse_ratings(lines: DataFrame, rules: LineRules = LOADING) -> DataFrame:
     """Add ``status`` and the columns of ``schemas.RATINGS`` to every line below a header.
 
     The status is ``ok``, ``out_of_range``, or ``malformed`` with null values. The lines are parsed
     once, however often the result is read.
     """
-    bare = F.translate("line_text", _PADDING, "")
-    fields = F.when(F.col("line_text").rlike(_RATING_LINE), F.split(bare, ","))
+    text = _record(lines, rules)
+    padding = f"[{rules.padding}]*+"
+    pattern = ",".join(f"{padding}{field}{padding}" for field in _RATING_FIELDS)
+    values = F.split(F.translate(text, rules.padding, ""), ",")
+    fields = F.when(text.rlike(rf"\A{pattern}\z"), values)
     status = (
         F.when(F.col("user_id").isNull(), MALFORMED).when(on_scale(), OK).otherwise(OUT_OF_RANGE)
     )
@@ -46,15 +66,16 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("line_text", text_if_rejected))
 
 
-def parse_movies(lines: DataFrame) -> DataFrame:
+def parse_movies(lines: DataFrame, rules: LineRules = LOADING) -> DataFrame:
     """Add ``status`` and the columns of ``schemas.MOVIES`` to every line below a header.
 
     The last line delivered for a movie is ``ok`` and the earlier ones are ``superseded``;
     ``malformed`` lines have null values.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    values = [_unquoted(F.regexp_extract(text, _MOVIE_LINE, group)) for group in (1, 2, 3)]
-    fields = F.when(text.rlike(_MOVIE_LINE), F.array(*values))
+    text, pattern = _record(lines, rules), rf"\A({rules.movie_id}),{_CSV_FIELD},{_CSV_FIELD}\z"
+    movie_id, *others = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
+    values = F.array(F.translate(movie_id, ' "', ""), *map(_unquoted, others))
+    fields = F.when(text.rlike(pattern), values)
     parsed = materialize(_typed(lines, fields, schemas.MOVIES))
     last_lines = parsed.groupBy("movie_id").agg(F.max("line_id").alias("line_id"))
     last_lines = last_lines.select("line_id", F.lit(True).alias("is_last"))
@@ -77,11 +98,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(failed).select(*schemas.LINES.names, "status")
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str | list[str], schema: StructType | None = None
+) -> DataFrame:
     """Read text files as a delivery; files count as delivered in the order of their names.
 
     A large file is read in pieces. Its lines are numbered within each piece and shifted by the
     sizes of the pieces before, so only one row per piece is ever sorted.
+
+    With a ``schema``, its columns are found by the names in each file's header, and ``record`` has
+    each line's fields in the schema's order. A header without them raises ``HeaderError``.
     """
     pieces = materialize(
         spark.read.text(path, lineSep="\n").select(
@@ -92,19 +118,44 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         )
     )
     sizes = pieces.groupBy("file", "piece").agg(
-        F.count("*").alias("size"), F.min("serial").alias("first_serial")
+        F.count("*").alias("size"),
+        F.min("serial").alias("first_serial"),
+        F.min_by("line_text", "serial").alias("first_line"),
     )
-    in_file = "sum(size) OVER (PARTITION BY file ORDER BY piece)"
+    in_file = "OVER (PARTITION BY file ORDER BY piece)"
     shifts = running_total(sizes, [], ["file", "piece"], F.col("size")).selectExpr(
         "file",
         "piece",
-        "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) AS file_name",
+        f"first(first_line) {in_file} AS header",
         "running_total - size + 1 - first_serial AS id_shift",
-        f"{in_file} - size + 1 - first_serial AS no_shift",
+        f"sum(size) {in_file} - size + 1 - first_serial AS no_shift",
     )
-    return pieces.join(materialize(shifts), ["file", "piece"]).selectExpr(
-        "serial + id_shift AS line_id", "file_name", "serial + no_shift AS line_no", "line_text"
+    shifts = materialize(shifts.withColumn("file_name", file_name("file")))
+    lines = pieces.join(shifts, ["file", "piece"]).withColumns(
+        {"line_id": F.expr("serial + id_shift"), "line_no": F.expr("serial + no_shift")}
     )
+    if schema is None:
+        return lines.select(*schemas.LINES.names)
+    record = F.lit(None).cast("string")
+    for header, example in shifts.groupBy("header").agg(F.min("file_name")).collect():
+        in_order = _reordered(*locate_columns(header, schema, example))
+        record = F.when(F.col("header") == header, in_order).otherwise(record)
+    return lines.select(*schemas.LINES.names, record.alias("record"))
+
+
+def _reordered(width: int, fields: list[int | None]) -> Column:
+    """Those ``fields`` of a line, with absent ones empty; null unless it has ``width`` fields."""
+    if fields == list(range(width)):
+        return F.col("line_text")
+    text = F.regexp_replace("line_text", TRAINING.line_end, "")
+    pattern = r"\A{}\z".format(",".join([_CSV_FIELD] * width))
+    picked = ",".join("" if field is None else f"${field + 1}" for field in fields)
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, picked))
+
+
+def _record(lines: DataFrame, rules: LineRules) -> Column:
+    text = "record" if "record" in lines.columns else "line_text"
+    return F.regexp_replace(text, rules.line_end, "")
 
 
 def _typed(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
@@ -117,7 +168,7 @@ def _typed(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
             F.timestamp_seconds(text.cast("long")) if is_time else text.cast(column.dataType)
         )
     body = lines.where("line_no != 1")
-    return body.withColumn("fields", fields).withColumns(columns).drop("fields")
+    return body.withColumn("fields", fields).withColumns(columns).drop("fields", "record")
 
 
 def _unquoted(field: Column) -> Column:
