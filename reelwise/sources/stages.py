@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelwise.sources import files
+from reelwise.sources.buckets import BucketedTable
 from reelwise.sources.sinks import write_table
 
 _log = logging.getLogger(__name__)
@@ -59,6 +60,11 @@ class Stages:
         schema = StructType.fromJson(files.read_json(self.spark, f"{folder}/_schema.json"))
         return self.spark.read.schema(schema).parquet(folder)
 
+    def bucketed(self, name: str, rows: DataFrame, key: str) -> BucketedTable:
+        """``rows``, stored for lookups by ``key``."""
+        folder = self.folder(name, lambda path: BucketedTable(self.spark, path).write(rows, key))
+        return BucketedTable(self.spark, folder)
+
     def save_value(self, name: str, value: Any) -> None:
         """Finish a stage with a small ``value`` that JSON can hold."""
         self.folder(name, lambda path: files.write_json(self.spark, f"{path}/value.json", value))
