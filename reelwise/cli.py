@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _OPTIONS = {
     "out_dir": {"help": "where the job keeps its tables; give the same folder to resume"},
     "user_id": {"type": int, "help": "answer for this user only"},
+    "movie_ids": {"type": int, "nargs": "+", "help": "answer for these movies only"},
+    "ratings_path": {"help": "a CSV file of ratings, or a folder of them"},
+    "movies_path": {"help": "a CSV file of movies, or a folder of them"},
     "n": {"type": int, "help": "how many entries each list holds"},
     "weighting": {"choices": list(WEIGHTINGS), "help": "what a neighbour weighs"},
     "folds": {"type": int, "help": "the number of cross-validation folds"},
@@ -52,11 +55,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="reelwise", description="Film recommendations on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -70,14 +73,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and save its result or print its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelwise").setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(), **arguments)
+    result = jobs[job](build_session(), **arguments)
     if not save:
         figures = {name: F.round(name, 4) for name, kind in result.dtypes if kind == "double"}
         result.orderBy(*result.columns).withColumns(figures).show(show, truncate=50)

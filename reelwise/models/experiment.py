@@ -20,6 +20,7 @@ from reelwise.models.user_knn import UserKnn, nearest_users
 from reelwise.operators.catalog import with_titles
 from reelwise.operators.split import Split, balanced_split
 from reelwise.operators.tallies import mean_ratings, untally
+from reelwise.sources.literals import one_user
 from reelwise.sources.sinks import export_csv
 from reelwise.sources.stages import Stages
 from reelwise.sources.tables import Tables
@@ -28,6 +29,11 @@ from reelwise.sources.workspace import materialize, output_folder
 _log = logging.getLogger(__name__)
 
 
+def split_history(tables: Tables) -> Split:
+    """The balanced split of the usable ratings of the catalogue's movies."""
+    return balanced_split(tables.usable_ratings, catalog=tables.movies)
+
+
 @dataclass(frozen=True)
 class Experiment:
     """The split, every model and every tuning score are kept as stages in the folder ``out``.
@@ -45,22 +51,28 @@ class Experiment:
         """The experiment on the usable ratings of the catalogue's movies."""
         tables, out = Tables(spark, data_dir), output_folder(spark, out_dir, "experiment")
         stages = Stages.for_inputs(spark, out, [tables.path("ratings"), tables.path("movies")])
-        tallies = stages.table("split", lambda: balanced_split(tables.listed_ratings).tallies)
+        tallies = stages.table("split", lambda: split_history(tables).tallies)
         return cls(out, stages, Split(tallies), tables.movies)
 
     def model(self, settings: AlsSettings) -> FactorModel:
         """The ALS model of the train half."""
         folder = self.stages.folder(
-            f"model-{settings.label}", lambda path: fit_als(self.split.train, settings).save(path)
+            f"model-{settings.label}", lambda path: fit_als(self.split.train, settings).write(path)
         )
         return FactorModel.load(self.stages.spark, folder)
 
-    def user_knn(self, n: int = NEIGHBORS) -> UserKnn:
-        """The neighbour model of the train half."""
-        cells = mean_ratings(self.split.train).drop("n_ratings")
+    def user_knn(self, n: int = NEIGHBORS, user_id: int | None = None) -> UserKnn:
+        """The neighbour model of the train half, for everyone or for one user.
+
+        Unless everyone's neighbours are stored already, only those of that user are searched.
+        """
+        cells, stage = mean_ratings(self.split.train).drop("n_ratings"), f"neighbors-{n}"
         matrix = self.stages.table("matrix", lambda: cells)
-        neighbors = self.stages.table(f"neighbors-{n}", lambda: nearest_users(matrix, n))
-        return UserKnn(matrix, neighbors)
+        if user_id is None or self.stages.is_finished(stage):
+            neighbors = self.stages.table(stage, lambda: nearest_users(matrix, n))
+        else:
+            neighbors = materialize(nearest_users(matrix, n, one_user(self.stages.spark, user_id)))
+        return UserKnn(matrix, neighbors).for_user(user_id)
 
     def predictions(self, settings: AlsSettings) -> DataFrame:
         """The test tallies that the model can score, with its capped ``prediction``."""

@@ -13,11 +13,11 @@ from reelwise.functions.numeric import dot, is_zero, norm
 from reelwise.functions.ratings import PAIR, capped
 from reelwise.models.settings import LIST_SIZE, AlsSettings
 from reelwise.operators.catalog import listed
-from reelwise.operators.dot_search import best_matches
+from reelwise.operators.dot_search import best_matches, tiles_by_length
 from reelwise.operators.ranking import top_n
 from reelwise.sources import files
 from reelwise.sources.sinks import write_table
-from reelwise.sources.tables import Tables
+from reelwise.sources.tables import Tables, newest_model, next_model
 from reelwise.sources.workspace import materialize
 
 
@@ -31,7 +31,8 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Load a folder that holds the two factor tables, or a model saved by Spark ML's ALS."""
+        """Load the last model saved at ``path``, or else its factor tables or Spark ML model."""
+        path = newest_model(spark, path) or path
         if files.exists(spark, f"{path}/itemFactors"):
             return cls.from_spark_ml(ALSModel.load(path))
         settings = None
@@ -51,7 +52,18 @@ class FactorModel:
         return cls(users, movies)
 
     def save(self, path: str) -> FactorModel:
-        """Write vectors and settings over any earlier model at ``path``; return the saved model."""
+        """Supersede any earlier model at ``path``, once this one is whole; return the saved model.
+
+        The earlier one is left untouched, so a stop loses nothing and this one may be read from it.
+        """
+        spark = self.users.sparkSession
+        folder = next_model(spark, path)
+        saved = self.write(folder)
+        files.commit(spark, folder)
+        return saved
+
+    def write(self, path: str) -> FactorModel:
+        """Write the two factor tables and the settings to a folder that nothing reads yet."""
         spark = self.users.sparkSession
         files.write_json(spark, f"{path}/model.json", {"complete": False})
         for table, vectors in (("user_factors", self.users), ("movie_factors", self.movies)):
@@ -86,12 +98,17 @@ class FactorModel:
         return joined.select(*pairs.columns, score).withColumn("prediction", capped("score"))
 
     def recommend(
-        self, seen: DataFrame, n: int = LIST_SIZE, users: DataFrame | None = None
+        self,
+        seen: DataFrame,
+        n: int = LIST_SIZE,
+        users: DataFrame | None = None,
+        tiles: DataFrame | None = None,
     ) -> DataFrame:
         """Each user's ``n`` best movies that are not paired with them in ``seen``.
 
         ``users`` narrows this down to a table of distinct ``user_id``; a column ``wanted`` there
-        takes the place of ``n``. Returns ``user_id, place, movie_id, score``.
+        takes the place of ``n``. Repeated calls can share the stored ``movie_tiles``.
+        Returns ``user_id, place, movie_id, score``.
         """
         askers = self.users
         if users is not None:
@@ -101,10 +118,14 @@ class FactorModel:
             askers = askers.withColumn("wanted", F.lit(n))
         return best_matches(
             askers.selectExpr("user_id AS query_id", "features", "wanted"),
-            self.movies.toDF("item_id", "features"),
+            self.movies.toDF("item_id", "features") if tiles is None else tiles,
             seen.select(*PAIR).toDF("query_id", "item_id"),
         ).toDF("user_id", "place", "movie_id", "score")
 
+    def movie_tiles(self) -> DataFrame:
+        """The movie vectors as ``recommend`` lays them out."""
+        return tiles_by_length(self.movies.toDF("item_id", "features"))
+
     def audience(self, seen: DataFrame, n: int = LIST_SIZE) -> DataFrame:
         """``movie_id, place, user_id, score``: each movie's ``n`` best users yet to see it."""
         return best_matches(

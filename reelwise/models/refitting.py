@@ -10,7 +10,6 @@ from reelwise.kernels.regression import Ridges
 from reelwise.models.als import random_vectors
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import SERVING, AlsSettings
-from reelwise.operators.joins import keys_of
 from reelwise.operators.least_squares import LeastSquares
 from reelwise.operators.tallies import tally
 from reelwise.sources.workspace import materialize
@@ -21,31 +20,31 @@ def fold_in_users(ratings: DataFrame, model: FactorModel) -> DataFrame:
 
     Ratings of other movies are ignored. Returns ``user_id, n_ratings, objective, features``.
     """
-    fits = _fit(tally(ratings), "user_id", model.movies, _settings_of(model))
+    fits = _fit(tally(ratings), "user_id", model.movies, settings_of(model))
     return fits.selectExpr(
         "user_id", "n_ratings", "squared_error + own_penalty AS objective", "features"
     )
 
 
-def refit_touched(model: FactorModel, ratings: DataFrame, touched: DataFrame) -> FactorModel:
-    """New vectors for just the users and movies of ``touched``, from all their ``ratings``.
+def refit_touched(model: FactorModel, of_users: DataFrame, of_movies: DataFrame) -> FactorModel:
+    """New vectors for some users and some movies, each from the stored tallies of all its ratings.
 
-    This is one ALS iteration confined to those ids: users first, then movies. A movie that is new
-    to the model starts from a random vector.
+    This is one ALS iteration confined to those ids: users first, then movies. ``model`` need only
+    hold the vectors that the tallies name. A movie that is new to it starts from a random vector.
     """
-    settings, tallies = _settings_of(model), materialize(tally(ratings))
+    settings = settings_of(model)
 
-    def refit(key: str, held: DataFrame) -> DataFrame:
-        fits = _fit(tallies.join(keys_of(touched, key), key, "left_semi"), key, held, settings)
+    def refit(tallies: DataFrame, key: str, held: DataFrame) -> DataFrame:
+        fits = _fit(tallies, key, held, settings)
         return materialize(fits.selectExpr(key, "CAST(features AS array<float>)"))
 
-    new_movies = touched.select("movie_id").subtract(model.movies.select("movie_id"))
-    users = refit("user_id", model.movies.union(random_vectors(new_movies, [settings])))
-    movies = refit("movie_id", model.users.join(users, "user_id", "left_anti").union(users))
-    return FactorModel(users, movies, settings)
+    new_movies = of_movies.select("movie_id").subtract(model.movies.select("movie_id"))
+    users = refit(of_users, "user_id", model.movies.union(random_vectors(new_movies, [settings])))
+    all_users = model.users.join(users, "user_id", "left_anti").union(users)
+    return FactorModel(users, refit(of_movies, "movie_id", all_users), settings)
 
 
-def _settings_of(model: FactorModel) -> AlsSettings:
+def settings_of(model: FactorModel) -> AlsSettings:
     """A model saved without settings is taken to be a serving model of its own rank."""
     return model.settings or replace(SERVING, rank=model.rank or SERVING.rank)
 

@@ -8,30 +8,30 @@ from pyspark.sql import SparkSession
 
 from reelwise.models.factors import FactorModel
 from reelwise.sources import files
+from reelwise.sources.tables import newest_model, next_model
 
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A model is first saved as the candidate; publishing it is then a single atomic step."""
+    """A model is first saved as the candidate; publishing it is then a single atomic step.
+
+    Every job that is given ``path`` as its data folder uses the current model.
+    """
 
     spark: SparkSession
     path: str
 
     def propose(self, model: FactorModel) -> FactorModel:
         """Save ``model`` as the candidate, in place of any earlier one, and return the copy."""
-        return model.save(self._candidate_folder())
+        return model.write(next_model(self.spark, self.path))
 
     def publish(self) -> None:
         """Make the candidate the current model. Fails unless the candidate is whole."""
-        folder = self._candidate_folder()
+        folder = next_model(self.spark, self.path)
         FactorModel.load(self.spark, folder)
         files.commit(self.spark, folder)
 
     def current(self) -> FactorModel | None:
         """The model to serve, or None before the first is published."""
-        versions = files.committed_children(self.spark, self.path)
-        return FactorModel.load(self.spark, f"{self.path}/{versions[-1]}") if versions else None
-
-    def _candidate_folder(self) -> str:
-        versions = files.committed_children(self.spark, self.path)
-        return f"{self.path}/{int(versions[-1]) + 1 if versions else 1:010d}"
+        newest = newest_model(self.spark, self.path)
+        return FactorModel.load(self.spark, newest) if newest else None

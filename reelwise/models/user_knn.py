@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
-from reelwise.functions.ratings import is_user
+from reelwise.functions.ratings import PAIR, is_user
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.operators.cosine_search import CosineSearch, nearest_first
 from reelwise.operators.joins import lookup
@@ -88,6 +88,27 @@ class UserKnn:
         n_raters = F.count("their_rating").alias("n_raters")
         return answered.groupBy(*pairs.columns).agg(n_raters, *votes)
 
+    def rate(self, pairs: DataFrame, weighting: str = "shifted") -> DataFrame:
+        """For a few users and many movies, add ``seen``, ``n_raters`` and two weighted means.
+
+        ``prediction`` is that of ``predict``. ``estimated_rating`` is over all neighbours, with
+        unrated counting as 0. The work grows with the neighbours' histories, not with the pairs.
+        """
+        weight = F.col(WEIGHTINGS[weighting])
+        total = F.sum(weight).over(Window.partitionBy("user_id"))
+        their_ratings = self.matrix.toDF("neighbor_id", "movie_id", "their_rating")
+        votes = self.neighbors.withColumn("total", total).join(their_ratings, "neighbor_id")
+        figures = {
+            "n_raters": F.count("*"),
+            "prediction": vote(weighting),
+            "estimated_rating": F.sum(F.try_divide(weight * F.col("their_rating"), "total")),
+        }
+        polls = votes.groupBy(*PAIR).agg(*(value.alias(name) for name, value in figures.items()))
+        own_ratings = self.matrix.toDF(*PAIR, "own_rating")
+        rated = pairs.join(own_ratings, PAIR, "left").join(polls, PAIR, "left")
+        seen = F.isnotnull("own_rating").alias("seen")
+        return rated.select(*pairs.columns, seen, *figures).fillna(0, list(figures))
+
     def recommend_by_sum(self, n: int = LIST_SIZE) -> DataFrame:
         """Rank unseen movies by the sum of the neighbours' ratings, leaving out exact twins."""
         return self._recommend((rounded("similarity") < 1).cast("double"), n)

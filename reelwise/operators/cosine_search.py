@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.numeric import rounded
 from reelwise.operators.dot_search import best_matches
 from reelwise.operators.inverted_index import best_products
-from reelwise.operators.joins import lookup
+from reelwise.operators.joins import keys_of, lookup
 from reelwise.operators.ranking import top_n
 from reelwise.sources.workspace import materialize
 
@@ -53,8 +53,11 @@ class CosineSearch:
         ``of`` and ``among`` are tables of ``id`` that narrow down who asks and who can be found.
         """
         askers, holders = self._only(of), self._only(among)
-        sides = unit_cells(self._cells, askers), unit_cells(self._cells, holders)
-        found = best_products(*sides, n + 1, self._size, len(self._hubs)).toDF(*_MATCH)
+        asking, held = unit_cells(self._cells, askers), self._cells
+        if of is not None:
+            held = held.join(keys_of(asking, "feature"), "feature", "left_semi")
+        found = best_products(asking, unit_cells(held, holders), n + 1, self._size, len(self._hubs))
+        found = found.toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.
             found = (
@@ -104,7 +107,7 @@ def nearest_first(matches: DataFrame, n: int) -> DataFrame:
 def choose_hubs(holders: DataFrame) -> list[int]:
     """As many of the commonest features as save more products than carrying them costs."""
     commonest = holders.orderBy(F.desc("count"), "feature").head(MAX_HUBS)
-    products = holders.selectExpr("sum(pow(count, 2))").first()[0]
+    products = holders.selectExpr("sum(pow(count, 2))").first()[0] or 0
     savings = accumulate((count**2 for _, count in commonest), initial=0)
     costs = [(products - saved) * (1 + hubs * _COST_PER_HUB) for hubs, saved in enumerate(savings)]
     return [feature for feature, _ in commonest[: costs.index(min(costs))]]

@@ -48,7 +48,7 @@ def best_matches(
 
     Args:
         queries: ``query_id, features, wanted``; read several times.
-        items: ``item_id, features``; read several times.
+        items: ``item_id, features``, or their ``tiles_by_length``; read several times.
         excluded: ``query_id, item_id`` pairs to leave out; repeats are allowed.
         at_nine_decimals: scores that agree to nine decimals count as tied.
 
@@ -72,6 +72,14 @@ def best_matches(
     return best.select("query_id", "place", "item_id", "score")
 
 
+def tiles_by_length(items: DataFrame) -> DataFrame:
+    """The items with their ``length`` and ``tile``. The tiles are sampled, so store the result."""
+    items = materialize(items.select("item_id", "features", norm("features").alias("length")))
+    n_tiles = max(1, math.ceil(items.count() / TILE_ITEMS))
+    ranges = items.repartitionByRange(n_tiles, F.desc("length"), "item_id")
+    return ranges.withColumn("tile", F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class _Search:
     """A *probe* is a query with a ``floor``, addressed to one ``tile``."""
@@ -93,13 +101,16 @@ class _Search:
         margin = 2 / self.scale if self.scale else 0.0
         floors = first_found.where("place = wanted").select("query_id", F.col("score") - margin)
         primed = queries.join(floors.toDF("query_id", "floor"), "query_id", "left")
-        probes = materialize(_to_further_tiles(primed.fillna({"floor": _NO_FLOOR}), tiled))
-        demand = dict(probes.groupBy("tile").count().collect())
+        routed = materialize(_with_last_tile(primed.fillna({"floor": _NO_FLOOR}), tiled))
+        probes = routed.withColumn("tile", F.expr("explode(sequence(1, last))"))
+        stops = dict(routed.groupBy("last").count().collect())
+        inwards = range(max(stops, default=0), 0, -1)
+        demand = dict(zip(inwards, accumulate(stops.get(tile, 0) for tile in inwards)))
         if not demand:
             return first_found
         excluded = self.excluded
         if excluded is not None:
-            excluded = excluded.join(probes.where("tile = 1"), "query_id", "left_semi")
+            excluded = excluded.join(routed, "query_id", "left_semi")
         found = first_found.unionByName(self._scan(probes, tiled, excluded, demand))
 
         score = rounded("score") if self.scale else F.col("score")
@@ -116,14 +127,12 @@ class _Search:
 
     def _by_length(self, items: DataFrame) -> DataFrame:
         """Store the items with their ``length`` and ``tile``."""
-        items = items.withColumn("length", norm("features"))
+        if "tile" in items.columns:
+            return items
         if self.excluded is None:
             # Of equal vectors, only those with the smallest ids can be listed.
-            items = top_n(items, ["length", "features"], ["item_id"], self.longest)
-        items = materialize(items.select("item_id", "features", "length"))
-        n_tiles = math.ceil(items.count() / TILE_ITEMS)
-        ranges = items.repartitionByRange(n_tiles, F.desc("length"), "item_id")
-        return materialize(ranges.withColumn("tile", F.spark_partition_id()))
+            items = top_n(items, ["features"], ["item_id"], self.longest)
+        return materialize(tiles_by_length(items))
 
     def _scan(
         self,
@@ -165,8 +174,8 @@ def _with_barred(probes: DataFrame, tiled: DataFrame, excluded: DataFrame | None
     return probes.join(lists, ["query_id", "tile"], "left")
 
 
-def _to_further_tiles(queries: DataFrame, tiled: DataFrame) -> DataFrame:
-    """One probe per query and later tile whose longest item might reach the query's ``floor``."""
+def _with_last_tile(queries: DataFrame, tiled: DataFrame) -> DataFrame:
+    """The queries whose ``floor`` a later tile might reach, each with the ``last`` such tile."""
     longest_items = tiled.groupBy("tile").agg(F.max("length").alias("radius"))
     tiles, radii = (column.to_numpy() for column in longest_items.toArrow().sort_by("tile").columns)
 
@@ -176,4 +185,4 @@ def _to_further_tiles(queries: DataFrame, tiled: DataFrame) -> DataFrame:
         return pa.array(tiles[np.maximum(reaching, 1) - 1])
 
     routed = queries.withColumn("last", last_tile(F.try_divide("floor", norm("features"))))
-    return routed.withColumn("tile", F.expr("explode(sequence(0, last))")).where("tile > 0")
+    return routed.where("last > 0")

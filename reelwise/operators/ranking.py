@@ -120,14 +120,16 @@ def sliced_total(
 def repeat_rows(frame: DataFrame, times: str, number: str | None = None) -> DataFrame:
     """Replace the column ``times`` by that many copies of each row, numbered from 1 in ``number``.
 
-    A large count is cut into chunks that are spread over the cluster before they are expanded.
+    A large count is cut into chunks that are spread over the cluster before they are expanded. All
+    other rows stay where they are.
     """
     kept = [name for name in frame.columns if name != times]
     starts = F.expr(f"sequence(1L, {times}, {REPEAT_CHUNK}L)")
-    chunks = frame.where(f"{times} > 0").withColumn("_start", F.explode(starts))
+    chunks = frame.where(f"{times} > {REPEAT_CHUNK}").withColumn("_start", F.explode(starts))
     spread = chunks.repartition(shuffle_width(frame.sparkSession), *kept, "_start")
+    unmoved = frame.where(f"{times} BETWEEN 1 AND {REPEAT_CHUNK}").withColumn("_start", F.lit(1))
     numbers = F.expr(f"sequence(_start, least(_start + {REPEAT_CHUNK - 1}, {times}))")
-    copies = spread.select(*kept, F.explode(numbers).alias("_copy"))
+    copies = unmoved.union(spread).select(*kept, F.explode(numbers).alias("_copy"))
     return copies.withColumnRenamed("_copy", number) if number else copies.drop("_copy")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR
 from reelwise.operators import ranking
+from reelwise.operators.catalog import listed
 from reelwise.operators.joins import lookup
 from reelwise.operators.tallies import tally
 from reelwise.session import shuffle_width
@@ -50,15 +51,18 @@ class Split:
         return Split(materialize(self.tallies))
 
 
-def balanced_split(ratings: DataFrame, seed: int = SEED) -> Split:
+def balanced_split(ratings: DataFrame, seed: int = SEED, catalog: DataFrame | None = None) -> Split:
     """Shuffle each user's movies by a seeded hash and put the first half of the ratings in train.
 
     The result depends on neither the order nor the partitioning of ``ratings``. Ordinary users
-    are tallied and ordered after one shuffle; hot accounts are tallied before any.
+    are tallied and ordered after one shuffle; hot accounts are tallied before any. With a
+    ``catalog`` only its movies count, and each rating is looked up in it just once.
     """
     digest = F.md5(F.concat_ws("|", F.lit(seed), *PAIR))
     by_user = (["user_id"], [digest, "rating"], F.col("copies"))
     ordinary, hot = ranking.separate_hot_groups(ratings, ["user_id"])
+    if catalog is not None:
+        ordinary, hot = listed(ordinary, catalog), None if hot is None else listed(hot, catalog)
     placed = ranking.windowed_total(tally(ordinary.repartition("user_id")), *by_user)
     if hot is not None:
         # The first hex digits of the hashes cut even slices, several for each task.

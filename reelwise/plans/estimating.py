@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from reelwise.functions.errors import abs_error, error_figure
 from reelwise.functions.numeric import hash_fraction
 from reelwise.functions.ratings import PAIR, sparsity, utc_date
+from reelwise.models.experiment import split_history
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.shortlist import recommend_from_shortlist
 from reelwise.models.user_knn import UserKnn, rating_matrix
 from reelwise.operators.approximate_search import approximate_nearest
-from reelwise.operators.split import SEED, balanced_split
+from reelwise.operators.split import SEED
 from reelwise.sources.tables import Tables
 from reelwise.sources.workspace import materialize
 
@@ -86,7 +87,7 @@ def approx_knn_rmse(spark: SparkSession, data_dir: str, sample_size: int = 4000)
     Users are drawn in proportion to their test ratings and weighted by the inverse of their
     chance, so every rating weighs the same on average and a hot account is always drawn.
     """
-    split = balanced_split(Tables(spark, data_dir).listed_ratings).stored()
+    split = split_history(Tables(spark, data_dir)).stored()
     n_test = split.test.agg(F.sum("copies")).first()[0] or 0
     chance = F.least(F.sum("copies") * (sample_size / max(n_test, 1)), F.lit(1.0))
     users = split.test.groupBy("user_id").agg(chance.alias("chance"))

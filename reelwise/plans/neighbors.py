@@ -21,6 +21,7 @@ from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.user_knn import WEIGHTINGS, UserKnn, vote
 from reelwise.operators.catalog import with_titles
 from reelwise.operators.tallies import untally
+from reelwise.sources.literals import literal_table
 from reelwise.sources.tables import Tables
 
 
@@ -43,7 +44,7 @@ def knn_recommend_by_sum(
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to everyone, or to one user, by the neighbours' star total."""
     experiment = Experiment.open(spark, data_dir, out_dir)
-    lists = experiment.user_knn().for_user(user_id).recommend_by_sum(n)
+    lists = experiment.user_knn(user_id=user_id).recommend_by_sum(n)
     return with_titles(lists, experiment.movies)
 
 
@@ -57,10 +58,31 @@ def knn_recommend_by_estimate(
 ) -> DataFrame:
     """Recommend ``n`` unseen movies to everyone, or to one user, by a weighted mean rating."""
     experiment = Experiment.open(spark, data_dir, out_dir)
-    lists = experiment.user_knn().for_user(user_id).recommend_by_estimate(n, weighting)
+    lists = experiment.user_knn(user_id=user_id).recommend_by_estimate(n, weighting)
     return with_titles(lists.withColumnRenamed("score", "estimated_rating"), experiment.movies)
 
 
+def knn_one_user(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    user_id: int = 1,
+    movie_ids: Sequence[int] | None = None,
+    weighting: str = "shifted",
+) -> DataFrame:
+    """Predict and estimate one user's ratings of some movies, by default of the whole catalogue.
+
+    Only this user's neighbours are searched. ``seen`` marks the movies in their train ratings. A
+    user without train ratings has no neighbours, and gets 0 for every movie.
+    """
+    experiment = Experiment.open(spark, data_dir, out_dir)
+    asked = experiment.movies
+    if movie_ids is not None:
+        asked = with_titles(literal_table(spark, zip(set(movie_ids)), "movie_id long"), asked)
+    pairs = asked.select(F.lit(user_id).cast("long").alias("user_id"), "movie_id", "title")
+    return experiment.user_knn(user_id=user_id).rate(pairs, weighting)
+
+
 def knn_predict_test_half(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, weighting: str = "shifted"
 ) -> DataFrame:

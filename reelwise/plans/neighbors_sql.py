@@ -65,6 +65,22 @@ scores AS (
 )
 SELECT * RENAME (score AS estimated_rating) FROM ({_BEST_FIVE})"""
 
+KNN_ONE_USER = f"""
+WITH {_TRAINED},
+asked AS (SELECT 1::BIGINT AS user_id, movie_id, title FROM movies),
+sums AS (
+    SELECT user_id, movie_id, sum(shifted * entry) AS total
+    FROM votes WHERE place <= 19 GROUP BY ALL
+),
+weights AS (SELECT user_id, sum(shifted) AS weight FROM neighbors WHERE place <= 19 GROUP BY ALL)
+SELECT user_id, movie_id, title, entry IS NOT NULL AS seen, coalesce(n_raters, 0) AS n_raters,
+       coalesce(by_shifted, 0) AS prediction, coalesce(total / weight, 0) AS estimated_rating
+FROM asked
+LEFT JOIN cells USING (user_id, movie_id)
+LEFT JOIN polls USING (user_id, movie_id)
+LEFT JOIN sums USING (user_id, movie_id)
+LEFT JOIN weights USING (user_id)"""
+
 KNN_PREDICT_TEST_HALF = f"""
 WITH {_TRAINED}
 SELECT user_id, movie_id, rating,

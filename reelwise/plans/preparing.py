@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import FAULTS, PAIR, is_user
-from reelwise.models.experiment import Experiment
+from reelwise.models.experiment import Experiment, split_history
 from reelwise.models.settings import LIST_SIZE
 from reelwise.operators.catalog import with_faults, with_titles
 from reelwise.operators.ranking import numbered, repeat_rows, running_total
@@ -27,11 +27,12 @@ def ratings_quality_report(
 ) -> DataFrame:
     """Count the raw ratings by why they cannot be used, and the usable ones as first or repeated.
 
-    Writes the unusable rows, with their finding, to ``rejected_ratings``.
+    Writes the unusable rows, with their finding, to ``rejected_ratings``. Records of CSV files
+    that cannot be read as ratings at all go to ``unreadable_ratings``.
     """
     out = output_folder(spark, out_dir, "ratings_quality_report")
     tables = Tables(spark, data_dir)
-    ratings = tables.read("ratings")
+    ratings = tables.read("ratings", out)
     judged = with_faults(ratings, tables.movies).drop("title").withColumnRenamed("fault", "finding")
     write_table(judged.where("finding IS NOT NULL"), f"{out}/rejected_ratings")
 
@@ -76,14 +77,14 @@ def prepare_train_test(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every user's train and test ratings; fail, naming users, if any are unbalanced."""
-    balance = materialize(split_balance(balanced_split(Tables(spark, data_dir).listed_ratings)))
+    balance = materialize(split_balance(split_history(Tables(spark, data_dir))))
     require_balanced(balance)
     return balance
 
 
 def user_movie_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the filled cells of the train matrix, with gapless row and column numbers from 0."""
-    cells = materialize(mean_ratings(balanced_split(Tables(spark, data_dir).listed_ratings).train))
+    cells = materialize(mean_ratings(split_history(Tables(spark, data_dir)).train))
     ids = materialize(cells.unpivot([], PAIR, "side", "id").distinct())
     places = materialize(numbered(ids, ["side"], place=["id"]))
     for side, index in zip(PAIR, ("row_index", "column_index")):
@@ -100,7 +101,7 @@ def user_movie_pivot(
     Writes the movie behind each column ``top_1``, ``top_2``, ... to ``pivot_columns``.
     """
     out = output_folder(spark, out_dir, "user_movie_pivot")
-    cells = materialize(mean_ratings(balanced_split(Tables(spark, data_dir).listed_ratings).train))
+    cells = materialize(mean_ratings(split_history(Tables(spark, data_dir)).train))
     most_rated = cells.groupBy("movie_id").count().orderBy(F.desc("count"), "movie_id").head(n)
     names = [f"top_{place}" for place in range(1, n + 1)]
     movie_of = {name: row.movie_id for name, row in zip(names, most_rated)}
@@ -132,7 +133,7 @@ def user_rating_history(
     """
     out = output_folder(spark, out_dir, "user_rating_history")
     tables = Tables(spark, data_dir)
-    train = materialize(balanced_split(tables.listed_ratings).train)
+    train = materialize(split_history(tables).train)
     placed = running_total(train, ["user_id"], [F.desc("rating"), "movie_id"], F.col("copies"))
     placed = placed.withColumn("before", F.col("running_total") - F.col("copies"))
     rows = repeat_rows(placed, "copies", number="copy").selectExpr(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR
+from reelwise.models.experiment import split_history
 from reelwise.operators.catalog import with_titles
 from reelwise.operators.joins import keys_of
 from reelwise.operators.ranking import first_rows, running_total
-from reelwise.operators.split import balanced_split
 from reelwise.operators.statistics import describe, sparsity_report
 from reelwise.operators.tallies import mean_ratings
 from reelwise.sources.tables import Tables
@@ -33,19 +33,19 @@ def data_overview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def split_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how sparse the user-by-movie matrix is in train, in test and in both together."""
-    return sparsity_report(balanced_split(Tables(spark, data_dir).listed_ratings))
+    return sparsity_report(split_history(Tables(spark, data_dir)))
 
 
 def train_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the numeric columns of the train half, with exact quartiles."""
-    train = balanced_split(Tables(spark, data_dir).listed_ratings).train
+    train = split_history(Tables(spark, data_dir)).train
     return describe(train, [*PAIR, "rating"])
 
 
 def cold_start_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that occur only in the test half, so that no model can score them."""
     tables = Tables(spark, data_dir)
-    split = balanced_split(tables.listed_ratings).stored()
+    split = split_history(tables).stored()
     cold = split.test.join(keys_of(split.train, "movie_id"), "movie_id", "left_anti")
     losses = cold.groupBy("movie_id").agg(
         F.sum("copies").alias("n_dropped"), F.count_distinct("user_id").alias("n_users")

@@ -66,9 +66,9 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
 
 
-def committed_children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the complete folders directly below ``folder``."""
+def committed_children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names of the complete folders directly below ``folder`` that have the prefix."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, pattern = locate(spark, f"{literal}/*/{_COMMIT_MARKER}")
+    file_system, pattern = locate(spark, f"{literal}/{prefix}*/{_COMMIT_MARKER}")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,10 @@ from pyspark.sql.types import StructType
 
 from reelwise.functions.ratings import is_usable
 from reelwise.session import apply_defaults
-from reelwise.sources import csv_lines, files, schemas
+from reelwise.sources import csv_lines, csv_records, files, schemas
+from reelwise.sources.workspace import output_folder
+
+_log = logging.getLogger(__name__)
 
 # The headed CSV file, or folder of such files, that stands in for a missing Parquet table.
 _CSV_STAND_INS = {
@@ -18,14 +22,32 @@ _CSV_STAND_INS = {
     "movies": "movies.csv",
     "movie_lines": "movies.csv",
 }
-_CSV_PARSERS = {"ratings": csv_lines.parse_ratings, "movies": csv_lines.parse_movies}
+_RECORD_READERS = {"ratings": csv_records.read_ratings, "movies": csv_records.read_movies}
+_LINE_SCHEMAS = {"rating_lines": schemas.RATINGS, "movie_lines": schemas.MOVIES}
+_FACTOR_TABLES = ("user_factors", "movie_factors")
+_MODEL_PREFIX = "model-"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 FILES_PER_BATCH = 1000
 
 
+def newest_model(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the last model that was published in ``folder``, if there is one."""
+    names = files.committed_children(spark, folder, _MODEL_PREFIX)
+    return f"{folder}/{names[-1]}" if names else None
+
+
+def next_model(spark: SparkSession, folder: str) -> str:
+    """Where the next model in ``folder`` is written; marking that as complete publishes it."""
+    newest = newest_model(spark, folder)
+    return f"{folder}/{_MODEL_PREFIX}{int(newest.rpartition('-')[2]) + 1 if newest else 1:010d}"
+
+
 class Tables:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder, under its declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder, under its declared schema.
+
+    The factor tables of a model that was published in the folder take the place of its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
@@ -54,7 +76,8 @@ class Tables:
 
     def path(self, table: str) -> str:
         """Where ``table`` is read from."""
-        parquet = f"{self.folder}/{table}.parquet"
+        model = newest_model(self.spark, self.folder) if table in _FACTOR_TABLES else None
+        parquet = f"{model or self.folder}/{table}.parquet"
         if table in _CSV_STAND_INS and not files.exists(self.spark, parquet):
             stand_in = f"{self.folder}/{_CSV_STAND_INS[table]}"
             if files.exists(self.spark, stand_in):
@@ -65,15 +88,24 @@ class Tables:
         """Whether CSV files stand in for ``table``."""
         return self.path(table).endswith(".csv")
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of ``table``; from CSV files, the lines that pass validation."""
+    def read(self, table: str, out_dir: str | None = None) -> DataFrame:
+        """All rows of ``table``.
+
+        Records of CSV files that cannot be read are counted in a warning and set aside as
+        ``unreadable_<table>``, in ``out_dir`` or else in a new folder.
+        """
         path, schema = self.path(table), schemas.BY_TABLE[table]
-        if not self.is_csv(table):
+        if not path.endswith(".csv"):
             return self.spark.read.schema(schema).parquet(path)
-        lines = csv_lines.read_lines(self.spark, path)
-        if table in _CSV_PARSERS:
-            return csv_lines.accepted(_CSV_PARSERS[table](lines), *schema.names)
-        return lines
+        if table in _LINE_SCHEMAS:
+            return csv_lines.read_lines(self.spark, path, _LINE_SCHEMAS[table])
+        records = _RECORD_READERS[table](self.spark, path)
+        rejected = records.where("reason IS NOT NULL")
+        if count := rejected.count():
+            quarantine = f"{output_folder(self.spark, out_dir, 'quarantine')}/unreadable_{table}"
+            rejected.write.parquet(quarantine, mode="overwrite")
+            _log.warning("Set aside %d records of %s in %s", count, path, quarantine)
+        return records.where("reason IS NULL").select(*schema.names)
 
     def stream(self, table: str) -> DataFrame:
         """The rows of the Parquet files of ``table`` as they arrive."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from reelwise.operators.catalog import with_titles
 from reelwise.operators.joins import keys_of
 from reelwise.operators.requests import answer, longest_wanted, open_requests
 from reelwise.sources import schemas
+from reelwise.sources.stages import Stages
 from reelwise.sources.tables import Tables
 from reelwise.sources.versioned import AppendTable, KeyedTable
-from reelwise.sources.workspace import output_folder
+from reelwise.sources.workspace import materialize, output_folder
 from reelwise.streaming.batches import drain
 
 ANSWERS = "request_id long, place long, user_id long, movie_id long, title string, score double"
@@ -33,15 +35,30 @@ OUTCOME_WINDOW = timedelta(days=7)
 def stream_recommend_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer each list request with the user's best unseen movies, appending to ``answers``."""
+    """Answer each list request with the user's best unseen movies, appending to ``answers``.
+
+    The history, the vectors and the titles are laid out once, until their files change, so that a
+    batch reads only the buckets of its own users and of the movies that they get.
+    """
     out = output_folder(spark, out_dir, "stream_recommend_requests")
     tables = Tables(spark, data_dir)
     model = FactorModel.load(spark, data_dir).within(tables.movies)
     answers = AppendTable(spark, f"{out}/answers", ANSWERS)
 
+    inputs = [tables.path(name) for name in ("ratings", "movies", "user_factors", "movie_factors")]
+    stages = Stages.for_inputs(spark, out, inputs)
+    seen = stages.bucketed("seen", tables.usable_ratings.select(*PAIR).distinct(), "user_id")
+    vectors = stages.bucketed("users", model.users, "user_id")
+    titles = stages.bucketed("titles", tables.movies.select("movie_id", "title"), "movie_id")
+    tiles = stages.table("tiles", model.movie_tiles)
+
     def serve(requests: DataFrame, batch: int) -> None:
-        lists = model.recommend(tables.usable_ratings, users=longest_wanted(requests))
-        answers.append(with_titles(answer(requests, lists), tables.movies), batch)
+        users = keys_of(requests, "user_id")
+        askers = replace(model, users=vectors.read(users))
+        lists = askers.recommend(seen.read(users), users=longest_wanted(requests), tiles=tiles)
+        lists = materialize(lists)
+        titled = with_titles(lists, titles.read(keys_of(lists, "movie_id")))
+        answers.append(answer(requests, titled), batch)
 
     drain(open_requests(tables.stream("list_requests"), LIST_SIZE), out, serve)
     return answers.read()
@@ -52,23 +69,27 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Score each request and match it with the rating that the user gives within a week.
 
-    A stream-stream join would have to drop what comes after its watermark. Instead the ``events``
+    A stream-stream join would have to drop what comes after its watermark. Instead the ``ratings``
     and the ``outcomes`` are stored, and each batch matches the pairs that it touches anew.
     """
     out = output_folder(spark, out_dir, "stream_request_outcomes")
     tables = Tables(spark, data_dir)
     model = FactorModel.load(spark, data_dir)
-    events = AppendTable(spark, f"{out}/events", schemas.RATING_FEED.toDDL())
+    stages = Stages.for_inputs(spark, out, [tables.path(f"{s}_factors") for s in ("user", "movie")])
+    users = stages.bucketed("users", model.users, "user_id")
+    movies = stages.bucketed("movies", model.movies, "movie_id")
+    events = KeyedTable(spark, f"{out}/ratings", schemas.RATING_FEED.toDDL(), [*PAIR, "event_id"])
     outcomes = KeyedTable(spark, f"{out}/outcomes", OUTCOMES, [*PAIR, "request_id"])
 
     def match(arrivals: DataFrame, batch: int) -> None:
         new_events = arrivals.where("event_id IS NOT NULL")
-        events.append(new_events, batch)
+        events.upsert(new_events.distinct(), batch)
         new_requests = arrivals.where("request_id IS NOT NULL").select(schemas.SCORE_REQUESTS.names)
-        scored = model.score(new_requests).drop("score")
+        vectors = (side.read(keys_of(new_requests, key)) for side, key in zip((users, movies), PAIR))
+        scored = FactorModel(*vectors).score(new_requests).drop("score")
         waiting = outcomes.read(batch - 1, only=keys_of(new_events, *PAIR))
         requests = scored.union(waiting.select(*scored.columns))
-        ratings = events.read().join(keys_of(arrivals, *PAIR), PAIR, "left_semi")
+        ratings = events.read(batch, only=keys_of(arrivals, *PAIR))
         outcomes.upsert(with_next_rating(requests, ratings, OUTCOME_WINDOW), batch)
 
     feed = tables.stream("rating_feed").where(is_usable())

@@ -9,9 +9,9 @@ from reelwise.functions.ratings import is_usable, rating_day
 from reelwise.operators.catalog import with_faults
 from reelwise.operators.split import continue_halves
 from reelwise.sources import csv_lines, schemas
-from reelwise.sources.tables import FILES_PER_BATCH, Tables
+from reelwise.sources.tables import Tables
 from reelwise.sources.versioned import AppendTable, KeyedTable
-from reelwise.sources.workspace import output_folder
+from reelwise.sources.workspace import materialize, output_folder
 from reelwise.streaming.batches import distinct_events, drain
 
 FILE_ACCOUNTS = "file_name string, n_ok long, n_out_of_range long, n_malformed long, stars double"
@@ -50,8 +50,8 @@ def stream_load_ratings_csv(
         accounts.add(amounts, batch)
 
     def load_files(listing: DataFrame, batch: int) -> None:
-        if paths := [row.path for row in listing.head(FILES_PER_BATCH)]:
-            load(csv_lines.read_lines(spark, paths), batch)
+        if paths := [row.path for row in listing.collect()]:
+            load(csv_lines.read_lines(spark, paths, schemas.RATINGS), batch)
 
     tables = Tables(spark, data_dir)
     if tables.is_csv("rating_lines"):
@@ -96,9 +96,10 @@ def stream_balanced_split(
 
     def deal(events: DataFrame, batch: int) -> None:
         arrived = events.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
-        earlier = counts.read(batch - 1, only=arrived.select("user_id"))
+        earlier = materialize(counts.read(batch - 1, only=arrived.select("user_id")))
         halves.append(continue_halves(events, earlier, ["received_at", "event_id"]), batch)
-        counts.add(arrived, batch)
+        totals = earlier.union(arrived).groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"))
+        counts.upsert(totals, batch)
 
     drain(distinct_events(Tables(spark, data_dir)).where(is_usable()), out, deal)
     return halves.read()

@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.errors import error_figure
-from reelwise.functions.ratings import is_usable
+from reelwise.functions.ratings import PAIR, is_usable
 from reelwise.models.factors import FactorModel
-from reelwise.models.refitting import refit_touched
+from reelwise.models.refitting import refit_touched, settings_of
+from reelwise.operators.joins import keys_of
+from reelwise.operators.tallies import tally
 from reelwise.sources import schemas
+from reelwise.sources.stages import Stages
 from reelwise.sources.tables import Tables
 from reelwise.sources.versioned import AppendTable, KeyedTable
-from reelwise.sources.workspace import output_folder
+from reelwise.sources.workspace import materialize, output_folder
 from reelwise.streaming.batches import distinct_events, drain
 
+RECEIVED = "user_id long, movie_id long, event_id long, rating double"
 VERSIONS = (
     "version long, n_events long, n_users long, n_movies long, n_cold_before long, "
     "rmse_before double, rmse_after double"
@@ -53,17 +57,29 @@ def stream_retrain_model(
 
     Version 0 is the saved model. Returns one row per later version: how many events, users and
     movies it took in, and the capped RMSE on those events before and after learning from them.
+    All ratings are kept both by user and by movie, so a batch reads only those of its own ids.
     """
     out = output_folder(spark, out_dir, "stream_retrain_model")
     tables = Tables(spark, data_dir)
-    received = AppendTable(spark, f"{out}/ratings", schemas.RATINGS.toDDL())
-    live = LiveModel(spark, out)
-    live.write(FactorModel.load(spark, data_dir), version=0)
+    live, saved = LiveModel(spark, out), FactorModel.load(spark, data_dir)
+    live.write(saved, version=0)
+    settings = settings_of(saved)
+    stages = Stages.for_inputs(spark, out, [tables.path("ratings")])
+
+    def take_in(events: DataFrame, batch: int, key: str) -> DataFrame:
+        """Store the events by ``key``, and tally all ratings of the ids that they touch."""
+        history = stages.bucketed(f"history-by-{key}", tally(tables.usable_ratings), key)
+        received = KeyedTable(spark, f"{out}/received_by_{key}", RECEIVED, [key, "event_id"])
+        received.upsert(events, batch)
+        touched = keys_of(events, key)
+        return materialize(history.read(touched).union(tally(received.read(batch, touched))))
 
     def learn(events: DataFrame, batch: int) -> None:
-        received.append(events, batch)
-        before, version = live.read(batch), batch + 1
-        changed = refit_touched(before, tables.usable_ratings.union(received.read()), events)
+        of_users, of_movies = (take_in(events, batch, key) for key in PAIR)
+        users = materialize(live.users.read(batch, only=keys_of(of_movies, "user_id")))
+        movies = materialize(live.movies.read(batch, only=keys_of(of_users, "movie_id")))
+        before, version = FactorModel(users, movies, settings), batch + 1
+        changed = refit_touched(before, of_users, of_movies)
         live.write(changed, version)
 
         for name, model in (("before", before), ("after", changed)):

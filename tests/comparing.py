@@ -11,8 +11,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwise.sources import schemas
-
 
 def sql_of(job: Callable) -> str | None:
     """The statement of the job's name in the SQL module beside it, if there is one."""
@@ -26,11 +24,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in schemas.BY_TABLE:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -22,6 +22,16 @@ def vectors_of(model: FactorModel) -> tuple[Vectors, Vectors]:
     )
 
 
+def best_unseen(model: FactorModel, ratings: Ratings, n: int = 5) -> Iterator[tuple]:
+    """The user, place, movie and score of each user's ``n`` best movies outside their ratings."""
+    users, movies = vectors_of(model)
+    seen = {(user, movie) for user, movie, _ in ratings}
+    for user, x in users.items():
+        scores = [(-sum(x * y), movie) for movie, y in movies.items() if (user, movie) not in seen]
+        for place, (score, movie) in enumerate(sorted(scores)[:n], start=1):
+            yield user, place, movie, -score
+
+
 def fit_users(ratings: Ratings, movies: Vectors, reg_param: float) -> Vectors:
     """Each user's best vector while the movie vectors are held."""
     position = {user: index for index, user in enumerate({user for user, _, _ in ratings})}

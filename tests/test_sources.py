@@ -13,6 +13,7 @@ from reelwise.sources.literals import literal_table
 from reelwise.sources.sinks import read_export
 from reelwise.sources.versioned import AppendTable, KeyedTable
 from tests.comparing import rows_of
+from tests.odd_tables import write_tables
 
 
 def test_lines_of_large_files_are_numbered_in_order(spark, tmp_path):
@@ -41,6 +42,15 @@ def test_the_command_line_runs_a_job_on_plain_csv_files(spark, tmp_path, capsys)
     assert "Cellar, The" in shown and "Mist" not in shown
 
 
+def test_shown_figures_have_four_decimals_and_saved_ones_all(spark, tmp_path, capsys):
+    ratings = [(user, 10, stars, None) for user, stars in enumerate([1.0, 2.0, 2.0])]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(10, "A", None)])
+    cli.main(["movie_rating_stats", data_dir])
+    assert "1.6667|" in capsys.readouterr().out
+    cli.main(["movie_rating_stats", data_dir, "--save", f"{tmp_path}/saved"])
+    assert spark.read.parquet(f"{tmp_path}/saved").first().mean_rating == 5 / 3
+
+
 def test_the_help_describes_every_job():
     usage = cli.build_parser().format_help()
     assert all(name in usage for name in cli.JOBS)
@@ -67,6 +77,32 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, out):
     assert len(list(Path(out).glob("*-snapshot"))) == 2
 
 
+def test_small_changes_leave_the_snapshot_alone_and_lookups_open_one_bucket(spark, out, capsys):
+    table = KeyedTable(spark, out, "key long, value long", ["key"], max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("id AS key", "id AS value"))
+    for step in range(1, 7):
+        cleared = literal_table(spark, [[10 + step]], "key long")
+        table.upsert(literal_table(spark, [(step % 4, -step)], table.schema), cleared=cleared)
+    assert [len(list(Path(out).glob(f"*-{kind}"))) for kind in ("snapshot", "merged")] == [1, 2]
+    expected = {key: key for key in [*range(11), 17]} | {0: -4, 1: -5, 2: -6, 3: -3}
+    assert sorted(rows_of(table.read().where("key < 18"))) == sorted(expected.items())
+
+    one = table.read(only=literal_table(spark, [[3]], "key long"))
+    assert rows_of(one) == [(3, -3)]
+    one.explain("formatted")
+    assert "PartitionFilters: [isnotnull(key_bucket" in capsys.readouterr().out
+
+
+def test_a_model_is_saved_over_itself_and_survives_a_stopped_save(spark, odd_dir, out):
+    first = FactorModel.load(spark, odd_dir).save(out)
+    vectors = sorted(rows_of(first.users))
+    assert sorted(rows_of(FactorModel.load(spark, out).save(out).users)) == vectors
+    failing = first.movies.where("assert_true(movie_id < 0, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        FactorModel(first.users.limit(1), failing).save(out)
+    assert sorted(rows_of(FactorModel.load(spark, out).users)) == vectors
+
+
 def test_a_model_saved_by_spark_ml_scores_the_same(spark, out):
     ratings = spark.sql("SELECT id % 5 user_id, id % 7 movie_id, 1D + id % 4 rating FROM range(30)")
     estimator = ALS(userCol="user_id", itemCol="movie_id", rank=3, maxIter=1, seed=1)
@@ -79,7 +115,7 @@ def test_a_model_saved_by_spark_ml_scores_the_same(spark, out):
 
 
 def test_a_half_saved_model_is_neither_loaded_nor_published(spark, out):
-    files.write_json(spark, f"{out}/0000000001/model.json", {"complete": False})
+    files.write_json(spark, f"{out}/model-0000000001/model.json", {"complete": False})
     registry = ModelRegistry(spark, out)
     with pytest.raises(ValueError, match="not saved to the end"):
         registry.publish()

@@ -1,5 +1,7 @@
 """What the batch jobs write, and what a rerun or a stop does to it."""
 
+import statistics
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -49,12 +51,12 @@ def test_unusable_ratings_are_set_aside_with_their_finding(spark, odd_dir, out):
 
 
 def test_an_unbalanced_split_fails_by_name_and_is_not_published(spark, odd_dir, out, monkeypatch):
-    def lopsided_split(ratings):
+    def lopsided_split(ratings, catalog):
         half = F.when(F.col("user_id") == GUEST, "train").otherwise(F.col("half"))
-        return split.Split(split.balanced_split(ratings).tallies.withColumn("half", half))
+        tallies = split.balanced_split(ratings, catalog=catalog).tallies
+        return split.Split(tallies.withColumn("half", half))
 
-    for module in (preparing, experiment):
-        monkeypatch.setattr(module, "balanced_split", lopsided_split)
+    monkeypatch.setattr(experiment, "balanced_split", lopsided_split)
     with pytest.raises(split.UnbalancedSplitError, match=rf": {GUEST} \(190 train, 0 test\)"):
         preparing.split_balance_check(spark, odd_dir)
     with pytest.raises(split.UnbalancedSplitError):
@@ -72,6 +74,18 @@ def test_later_jobs_reuse_the_stored_split_and_neighbours(spark, odd_dir, out, m
     assert_matches_sql(job(spark, odd_dir, out, n=3, user_id=43), own_list, odd_dir)
 
 
+def test_one_user_is_answered_without_searching_for_the_others(spark, odd_dir, out):
+    job = neighbors.knn_recommend_by_estimate
+    own_list = f"FROM ({sql_of(job)}) WHERE user_id = 7"
+    assert_matches_sql(job(spark, odd_dir, out, user_id=7), own_list, odd_dir)
+    asked = neighbors.knn_one_user(spark, odd_dir, out, user_id=7, movie_ids=[10, 11, 11])
+    everything = sql_of(neighbors.knn_one_user).replace("1::BIGINT", "7::BIGINT")
+    assert_matches_sql(asked, f"FROM ({everything}) WHERE movie_id IN (10, 11)", odd_dir)
+    stranger = neighbors.knn_one_user(spark, odd_dir, out, user_id=777, movie_ids=[888])
+    assert rows_of(stranger) == [(777, 888, None, False, 0, 0, 0)]
+    assert not list(Path(out).glob("stages/*/neighbors-*"))
+
+
 def test_one_history_is_read_from_one_folder(spark, odd_dir, out, capsys):
     histories = rows_of(preparing.user_rating_history(spark, odd_dir, out))
     own = read_user(spark, f"{out}/histories", GUEST)
@@ -96,7 +110,13 @@ def test_exported_predictions_keep_awkward_titles(spark, odd_dir, out):
 
 
 @pytest.mark.parametrize(
-    "job", [updating.merge_rating_feed, updating.extend_split, updating.refresh_recommendations]
+    "job",
+    [
+        updating.merge_rating_feed,
+        updating.extend_split,
+        updating.refresh_recommendations,
+        updating.refresh_user_neighbors,
+    ],
 )
 def test_updating_in_steps_and_twice_equals_updating_once(spark, tmp_path, out, job):
     tables = odd_tables()
@@ -107,6 +127,21 @@ def test_updating_in_steps_and_twice_equals_updating_once(spark, tmp_path, out,
     assert_matches_sql(job(spark, data_dir, out), sql_of(job), data_dir)
 
 
+def test_lists_shrink_and_vanish_as_their_candidates_run_out(spark, tmp_path, out):
+    rated = [(1, 10), (1, 11), (1, 12), (2, 12)]
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[],
+        movies=[(movie, "A", None) for movie in (10, 11, 12)],
+        movie_factors=[(movie, [movie / 4]) for movie in (10, 11, 12)],
+        user_factors=[(1, [1.0]), (2, [1.0])],
+        rating_feed=[(event, *pair, 4.0, None, NEW_YEAR) for event, pair in enumerate(rated)],
+    )
+    for _ in range(2):
+        lists = updating.refresh_recommendations(spark, data_dir, out)
+        assert sorted(rows_of(lists)) == [(2, 1, 11, 2.75, 2), (2, 2, 10, 2.5, 3)]
+
+
 def test_a_stopped_merge_leaves_the_earlier_version(spark, tmp_path, out, monkeypatch):
     tables = odd_tables()
     updating.merge_rating_feed(spark, write_tables(tmp_path, **tables | {"rating_feed": []}), out)
@@ -149,7 +184,7 @@ def test_a_small_change_refreshes_neighbours_like_a_rebuild(spark, tmp_path):
 
 def test_only_a_better_model_is_promoted(spark, sample_dir, out, monkeypatch):
     verdict = updating.retrain_and_promote(spark, sample_dir, out).first()
-    registry = ModelRegistry(spark, f"{out}/models")
+    registry = ModelRegistry(spark, out)
     saved = FactorModel.load(spark, sample_dir)
     compared = f"""
         WITH {EVENTS}, {USABLE} SELECT user_id, movie_id, rating FROM usable_events
@@ -162,8 +197,43 @@ def test_only_a_better_model_is_promoted(spark, sample_dir, out, monkeypatch):
     ]
     assert verdict[:3] == pytest.approx((len(events), *errors))
     assert verdict.promoted
-
-    published = registry.current().users.inputFiles()
-    monkeypatch.setattr(updating, "fit_als", lambda *_: saved)
-    assert not updating.retrain_and_promote(spark, sample_dir, out).first().promoted
-    assert registry.current().users.inputFiles() == published
+    history = rows_of(run_sql(f"WITH {USABLE} SELECT * EXCLUDE rated_at FROM usable", sample_dir))
+    mean = statistics.fmean(rating for *_, rating in history)
+    assert verdict.new_rmse < plain_als.rmse(rating - mean for *_, rating in events)
+    plain_error = plain_als.model_rmse(events, *plain_als.fit(history, 30, 0.1), cap=5)
+    assert verdict.new_rmse == pytest.approx(plain_error, rel=0.1)
+
+    published = FactorModel.load(spark, out)
+    shrunk = published.users.selectExpr("user_id", "transform(features, x -> x * 0.97) AS features")
+    monkeypatch.setattr(updating, "fit_als", lambda *_: FactorModel(shrunk, published.movies))
+    second = updating.retrain_and_promote(spark, sample_dir, out).first()
+    assert verdict.new_rmse < second.new_rmse < verdict.saved_rmse and not second.promoted
+    assert registry.current().users.inputFiles() == published.users.inputFiles()
+
+
+def test_the_rebuild_serves_the_current_ratings_and_survives_a_stop(
+    spark, odd_dir, out, monkeypatch
+):
+    standing = """
+        SELECT user_id, movie_id, rating FROM (FROM ratings UNION ALL BY NAME FROM rating_feed)
+        SEMI JOIN movies USING (movie_id) WHERE user_id IS NOT NULL AND rating BETWEEN 0 AND 5
+        QUALIFY rating > 0 AND 1 = row_number() OVER (
+            PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC, rating DESC)"""
+    current = rows_of(run_sql(standing, odd_dir))
+    lists = rows_of(updating.retrain_and_serve(spark, odd_dir, out).drop("title"))
+    written = spark.read.parquet(f"{out}/training_ratings").drop("rated_at")
+    assert_same_rows(rows_of(written), current)
+
+    model, counts = FactorModel.load(spark, out), Counter(user for user, _, _ in current)
+    assert_same_rows(lists, [(*row, counts[row[0]]) for row in plain_als.best_unseen(model, current)])
+    users, movies = plain_als.fit(current, 30, 0.1)
+    gaps = [abs(users[user] @ movies[movie] - score) for user, _, movie, score, _ in lists]
+    assert sum(gaps) < 0.1 * sum(row[3] for row in lists)
+
+    monkeypatch.setattr(updating, "fit_als", lambda *_: FactorModel.load(spark, odd_dir))
+    monkeypatch.setattr(files, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        updating.retrain_and_serve(spark, odd_dir, out)
+    stored = KeyedTable(spark, f"{out}/served_lists", updating.SERVED_LISTS, ["user_id"])
+    assert_same_rows(rows_of(stored.read().drop("title")), lists)
+    assert FactorModel.load(spark, out).users.inputFiles() == model.users.inputFiles()

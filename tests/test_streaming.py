@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from reelwise.models.factors import FactorModel
 from reelwise.plans.common_sql import EVENTS, USABLE
-from reelwise.sources import files, schemas
+from reelwise.sources import files, schemas, workspace
 from reelwise.sources.versioned import AppendTable
 from reelwise.streaming import answering, ingesting, retraining, tracking
 from tests import plain_als
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql, sql_of
-from tests.odd_tables import odd_tables, write_file, write_tables
+from tests.odd_tables import NEW_YEAR, odd_tables, write_file, write_tables
 
 STREAMED = ("rating_feed", "rating_lines", "score_requests", "list_requests")
 
@@ -85,7 +85,10 @@ def test_every_line_is_loaded_or_rejected_once(spark, tmp_path, out):
 def test_csv_files_are_loaded_as_they_are_dropped(spark, tmp_path, out):
     drop = tmp_path / "ratings.csv"
     drop.mkdir()
-    for name, text in (("day 1.csv", "h\n1,2,4.0,\nbroken\n"), ("100%.csv", "h\n1,3,7,\n1,4,2,0")):
+    for name, text in (
+        ("day 1.csv", "userId,movieId,rating,timestamp\n1,2,4.0,\nbroken\n"),
+        ("100%.csv", "rating,userId,movieId\n7,1,3\n2,1,4"),
+    ):
         (drop / name).write_text(text)
         accounts = ingesting.stream_load_ratings_csv(spark, str(tmp_path), out)
     assert sorted(rows_of(accounts)) == [("100%.csv", 1, 1, 0, 2.0), ("day 1.csv", 1, 0, 1, 4.0)]
@@ -144,6 +147,27 @@ def test_each_batch_publishes_a_whole_and_better_model(spark, tmp_path, out):
     assert movies[most_rated] == pytest.approx(best[most_rated], abs=1e-5)
 
 
+def test_one_event_stores_only_the_rows_of_its_own_ids(spark, tmp_path, out, monkeypatch):
+    ids = range(100)
+    data_dir = write_tables(
+        tmp_path,
+        ratings=[(user, (user + step) % 100, 3.0, None) for user in ids for step in range(4)],
+        user_factors=[(user, [1.0, 0.5]) for user in ids],
+        movie_factors=[(movie, [0.5, 1.0]) for movie in ids],
+        rating_feed=[(0, 1, 50, 5.0, None, NEW_YEAR)],
+    )
+    sizes, store = [], workspace._store
+
+    def store_and_count(*arguments):
+        stored = store(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "_store", store_and_count)
+    assert retraining.stream_retrain_model(spark, data_dir, out).first()[1:4] == (1, 1, 1)
+    assert max(sizes) == 5
+
+
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / "rating_feed.parquet").mkdir()
     assert tracking.stream_upsert_ratings(spark, str(tmp_path)).isEmpty()

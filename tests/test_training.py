@@ -1,6 +1,7 @@
 """The ALS jobs, against a plain numpy fit, held-out ratings and their own saved vectors."""
 
 import json
+import random
 import statistics
 from collections import defaultdict
 from pathlib import Path
@@ -8,19 +9,23 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.recommendation import ALS
 
+from reelwise.kernels.regression import Ridges
 from reelwise.models import als, experiment, tuning
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import GRID, SERVING, AlsSettings
+from reelwise.operators.least_squares import LeastSquares
 from reelwise.operators.tallies import tally, untally
 from reelwise.plans import neighbors_sql, training, updating
 from reelwise.plans.common_sql import EVENTS, SPLIT, USABLE
 from reelwise.sources.sinks import read_export
 from reelwise.sources.tables import Tables
-from reelwise.sources.workspace import materialize
+from reelwise.sources.workspace import materialize, shared_folder
 from tests import plain_als
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.plain_als import rmse, vectors_of
+from tests.odd_tables import odd_tables, write_tables
+from tests.plain_als import best_unseen, rmse, vectors_of
 
 SMALL_GRID = [AlsSettings(rank, 3, reg) for rank in (2, 6) for reg in (0.1, 0.001)]
 
@@ -29,15 +34,6 @@ def ratings_of(data_dir, tables, name):
     return rows_of(run_sql(f"WITH {tables} SELECT user_id, movie_id, rating FROM {name}", data_dir))
 
 
-def best_unseen(model, train, n=5):
-    users, movies = vectors_of(model)
-    seen = {(user, movie) for user, movie, _ in train}
-    for user, x in users.items():
-        scores = [(-sum(x * y), movie) for movie, y in movies.items() if (user, movie) not in seen]
-        for place, (score, movie) in enumerate(sorted(scores)[:n], start=1):
-            yield user, place, movie, -score
-
-
 @pytest.fixture(scope="module")
 def train(sample_dir):
     return ratings_of(sample_dir, SPLIT, "train")
@@ -81,6 +77,42 @@ def test_uncapped_error_agrees_with_the_evaluator_of_spark_ml(spark, sample_dir,
     assert run.evaluation(SERVING).first().rmse == pytest.approx(expected)
 
 
+def test_the_serving_model_is_as_good_as_that_of_spark_ml(spark, train, held_out, predictions):
+    codes = {key: code for code, key in enumerate({key for row in train for key in row[:2]})}
+
+    def coded(ratings):
+        rows = [(codes[user], codes.get(movie, -1), rating) for user, movie, rating in ratings]
+        return spark.createDataFrame(rows, "user int, item int, rating double")
+
+    estimator = ALS(rank=30, regParam=0.1, nonnegative=True, coldStartStrategy="drop", seed=1)
+    theirs = estimator.setNumBlocks(1).fit(coded(train)).transform(coded(held_out)).collect()
+    expected = rmse(min(row.prediction, 5) - row.rating for row in theirs)
+    assert rmse(row[3] - row[2] for row in predictions) == pytest.approx(expected, rel=0.1)
+
+
+def test_vectors_are_the_same_on_the_paths_for_large_data(spark, odd_dir, request):
+    tallies = materialize(tally(Tables(spark, odd_dir).usable_ratings))
+    small = vectors_of(als.fit_als(tallies, AlsSettings(4, 3)))
+    request.getfixturevalue("tiny_limits")
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "reelwise")
+    before = set(scratch.iterdir())
+    large = vectors_of(als.fit_als(tallies, AlsSettings(4, 3)))
+    for ours, theirs in zip(small, large):
+        assert ours.keys() == theirs.keys()
+        assert all(ours[key] == pytest.approx(theirs[key], abs=1e-4) for key in ours)
+    assert len(set(scratch.iterdir()) - before) == 2
+
+
+def test_an_iteration_shuffles_only_vectors(spark, sample_dir, capsys):
+    tallies = materialize(tally(Tables(spark, sample_dir).usable_ratings))
+    movies = materialize(als.random_vectors(tallies.select("movie_id").distinct(), [SERVING]))
+    side = LeastSquares(tallies, "user_id", "movie_id", length=100_000)
+    with side.resident():
+        side.solve(movies, [Ridges(SERVING.rank, [0.1])]).explain()
+    above_the_ratings, cached, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert cached and "Exchange" not in above_the_ratings
+
+
 def test_global_report_sums_up_the_written_predictions(spark, sample_dir, shared_out, predictions):
     report = training.als_global_report(spark, sample_dir, shared_out).first()
     misses = np.array([prediction - rating for *_, rating, prediction in predictions])
@@ -174,9 +206,7 @@ def test_a_reloaded_model_scores_the_same(spark, odd_dir, out):
     assert set(vectors_of(model)[0]) == {row[0] for row in ratings_of(odd_dir, SPLIT, "train")}
 
 
-@pytest.mark.parametrize("id_limit", [als.SPARK_ML_ID_RATINGS, 0], ids=["spark_ml", "blocks"])
-def test_factor_tables_have_converged(spark, sample_dir, out, monkeypatch, id_limit):
-    monkeypatch.setattr(als, "SPARK_ML_ID_RATINGS", id_limit)
+def test_factor_tables_have_converged(spark, sample_dir, out):
     listed = training.als_factor_tables(spark, sample_dir, out)
     counts = f"""WITH {USABLE} SELECT 'user', user_id, count(*) FROM usable GROUP BY ALL
                  UNION ALL SELECT 'movie', movie_id, count(*) FROM usable GROUP BY ALL"""
@@ -252,6 +282,15 @@ def test_new_users_get_their_best_vectors(spark, odd_dir, out):
     assert Tables(spark, out).read("user_factors").count() == len(users) + len(best)
 
 
+def test_new_users_can_be_folded_into_the_data_folder(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **odd_tables())
+    before = dict(rows_of(FactorModel.load(spark, data_dir).users))
+    added = training.als_fold_in_users(spark, data_dir, data_dir).count()
+    after = dict(rows_of(FactorModel.load(spark, data_dir).users))
+    assert added and len(after) == len(before) + added and after | before == after
+    assert training.als_fold_in_users(spark, data_dir, data_dir).isEmpty()
+
+
 def test_the_grid_has_sixteen_settings():
     assert {(s.rank, s.iterations, s.reg_param) for s in GRID} == {
         (rank, 10, reg) for rank in (5, 10, 20, 30) for reg in (0.1, 0.05, 0.01, 0.001)
@@ -270,6 +309,18 @@ def test_folds_share_out_all_copies(spark):
     assert sizes == pytest.approx(dict.fromkeys(range(5), 4020), rel=0.02)
 
 
+def test_tuning_scores_are_close_to_those_of_a_plain_search(spark, sample_dir, shared_out, train):
+    grid = [AlsSettings(5, 10, 0.1), AlsSettings(10, 10, 0.05)]
+    shuffled = random.Random(0).sample(sorted(train), len(train))
+    for trial in training.als_grid_search(spark, sample_dir, shared_out, grid).collect():
+        errors = []
+        for fold in range(5):
+            others = [row for number, row in enumerate(shuffled) if number % 5 != fold]
+            model = plain_als.fit(others, trial.factor_rank, trial.reg_param)
+            errors.append(plain_als.model_rmse(shuffled[fold::5], *model))
+        assert trial.mean_rmse == pytest.approx(statistics.fmean(errors), rel=0.1)
+
+
 def test_tuning_exports_its_winner_and_a_restart_fits_nothing(
     spark, sample_dir, shared_out, train, held_out, monkeypatch
 ):
