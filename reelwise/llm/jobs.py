@@ -104,6 +104,23 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.drop("row_key")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        personal_data,
+        toxicity,
+        packing,
+        suffix_array_dedup,
+        quality,
+        sentence_pieces,
+        top_k_search,
+        exact_dedup,
+        substring_dedup,
+        jaccard_join,
+    )
+}
+
+
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """``doc_id`` and ``label`` from one column of the labels, without its held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out(column))
