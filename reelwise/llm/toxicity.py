@@ -7,7 +7,6 @@ occurrence of a learnt *cue*, a word or the beginning of one, makes it toxic wit
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,18 +25,16 @@ from reelwise.llm.kernels.channel import (
     symbol_costs,
     symbol_table,
 )
-from reelwise.llm.kernels.ragged import as_lists, bounds_of, changes, chunks, flatten, ranges
+from reelwise.llm.kernels.ragged import as_lists, bounds_of, chunks, ranges
 from reelwise.llm.kernels.words import LETTERS, Words, hash_spans, mix
+from reelwise.llm.noisy_or import fit_noisy_or
 from reelwise.sources.workspace import materialize, scratch_scope
 
 MAX_TRAINING_DOCS = 20_000
 CANDIDATE_CUES = 10_000
 PREFIX_BYTES = range(4, 10)
-# A cue must raise the log likelihood of the labels by this much.
-MIN_GAIN = 7.0
 
 _CHUNK_BYTES = 4 << 20
-_CHANCES = np.array([0.05, 0.1, 0.2, 0.3, 0.4, 0.47, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])
 
 
 @dataclass(frozen=True)
@@ -97,7 +94,7 @@ def fit_toxicity(
 
         toxic = sample.where("label = 1")
         toxic = toxic.mapInArrow(list_cues, "cues array<struct<cue: long, count: long>>").toArrow()
-    chances, leak = _select(toxic["cues"], np.asarray(candidates["clean"]), sizes.get(0, 0))
+    chances, leak = fit_noisy_or(toxic["cues"], np.asarray(candidates["clean"]), sizes.get(0, 0))
     return ToxicityModel(costs, cues[chances > 0], chances[chances > 0], leak)
 
 
@@ -176,38 +173,3 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
     evidence = toxic * F.log(rate / usual) + clean * F.log((1 - rate) / (1 - usual))
     likely = counts.where((toxic > 1) & (rate > (1 + 2 * usual) / 3))
     return likely.orderBy(evidence.desc(), "cue").limit(CANDIDATE_CUES).toArrow()
-
-
-def _select(toxic: pa.ChunkedArray, clean: np.ndarray, n_clean: int) -> tuple[np.ndarray, float]:
-    """Fit the noisy-OR greedily: add the cue that explains most of what is still unexplained.
-
-    ``toxic`` lists the cues of each toxic text, and ``clean`` counts each cue in the other texts.
-    """
-    held, rows = flatten(toxic.combine_chunks())
-    cues, counts = np.asarray(held.field("cue")), np.asarray(held.field("count"))
-    order = np.argsort(cues, kind="stable")
-    firsts = np.flatnonzero(changes(cues[order]))
-    holdings = dict(zip(cues[order][firsts].tolist(), np.split(order, firsts[1:])))
-
-    def best_gain(cue: int) -> tuple[float, float]:
-        before = (1 - leak) * unexplained[rows[holdings[cue]], None]
-        after = before * (1 - _CHANCES) ** counts[holdings[cue], None]
-        gains = np.log((1 - after) / (1 - before)).sum(axis=0)
-        gains += (clean[cue] + 0.5) * np.log1p(-_CHANCES)
-        return round(gains.max(), 6), _CHANCES[gains.argmax()]
-
-    leak = (len(toxic) + 0.5) / (len(toxic) + n_clean + 2)
-    # The better the cues, the smaller the leak, which in turn lets rarer cues prove themselves.
-    for _ in range(3):
-        chances, unexplained = np.zeros(len(clean)), np.ones(len(toxic))
-        queue = sorted((-best_gain(cue)[0], cue) for cue in holdings)
-        while queue and -queue[0][0] >= MIN_GAIN:
-            _, cue = heapq.heappop(queue)
-            gain, chance = best_gain(cue)
-            if queue and gain < -queue[0][0]:
-                heapq.heappush(queue, (-gain, cue))
-            elif gain >= MIN_GAIN:
-                chances[cue] = chance
-                unexplained[rows[holdings[cue]]] *= (1 - chance) ** counts[holdings[cue]]
-        leak = (unexplained.sum() + 0.5) / (unexplained.sum() + n_clean + 2)
-    return chances, round(float(leak), 9)

@@ -11,6 +11,7 @@ from reelwise.llm import jobs
 from reelwise.llm.corpus import labelled_sample
 from reelwise.llm.kernels import channel
 from reelwise.llm.network import fit_temperature
+from reelwise.llm.noisy_or import fit_noisy_or
 from reelwise.llm.quality import fit_quality, fit_word_vectors
 from reelwise.llm.toxicity import fit_toxicity
 from reelwise.sources.literals import literal_table
@@ -64,6 +65,16 @@ def test_viterbi_finds_the_cheapest_of_all_readings(costs):
         assert cost(restored, word) == pytest.approx(cheapest, abs=1e-4)
 
 
+def test_a_cue_that_never_comes_alone_is_learnt_but_not_the_words_of_one_copied_text():
+    holders = [range(0, 20), range(20, 40), range(14, 26), range(0, 10), range(5, 35)]
+    positives = [
+        [{"cue": cue, "count": 1} for cue, rows in enumerate(holders) if row in rows]
+        for row in range(40)
+    ]
+    chances, leak = fit_noisy_or(pa.chunked_array([positives]), np.array([0, 0, 0, 0, 300]), 400)
+    assert (chances > 0.5).tolist() == [True, True, True, False, False] and leak < 0.01
+
+
 def test_toxicity_learnt_from_plain_insults_catches_disguised_ones(spark):
     rng = random.Random(3)
     insults = [rng.choice(list(DISGUISES)) if number % 5 == 0 else "" for number in range(300)]
