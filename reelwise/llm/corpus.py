@@ -16,6 +16,7 @@ ROW = ("doc_id", "row_key")
 ROW_DDL = "doc_id long, row_key long"
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_FILTER_WORDS = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,6 +64,20 @@ def join_rows(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return rows.join(found, same, how).drop("found_id", "found_key")
 
 
+def fetch_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """The inner ``join_rows`` for stored findings on a minority of the rows.
+
+    A bitmap of their keys, broadcast as at most ``_FILTER_WORDS`` rows, spares most other texts the
+    shuffle. As it fills up it only lets more of them pass.
+    """
+    word = F.pmod(F.shiftright("row_key", 6), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(row_key & 63))")
+    bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    likely = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select(*rows.columns)
+    return join_rows(likely, findings, "inner")
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names, with all their columns.
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 MAX_TASKS = 100_000
 
 
-def in_numbered_groups(rows: DataFrame, groups: int) -> GroupedData:
+def in_numbered_groups(rows: DataFrame, groups: int, *parts: str) -> GroupedData:
     """Group by ``group``, which counts from 0, and give the groups to the tasks in turn.
 
     Hashing would give some tasks several groups and others none, and adaptive execution would merge
-    groups that are few bytes but much work.
+    groups that are few bytes but much work. The columns ``parts`` divide a group within its task.
     """
     tasks = min(groups, MAX_TASKS)
     dealt = rows.withColumn("task", (F.col("group") % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "group")
+    return dealt.repartitionById(tasks, "task").groupBy("task", "group", *parts)

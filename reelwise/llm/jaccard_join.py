@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.components import connected_components
-from reelwise.llm.corpus import ROW, ROW_DDL, join_rows, keyed_texts
-from reelwise.llm.kernels.ragged import as_lists, chunks
+from reelwise.llm.corpus import ROW, ROW_DDL, fetch_rows, keyed_texts
+from reelwise.llm.grouping import in_numbered_groups
+from reelwise.llm.kernels.ragged import bounds_of, chunks, ranges
 from reelwise.llm.kernels.shingles import link_tile, shingle_sets
+from reelwise.llm.kernels.words import mix
 from reelwise.operators.joins import lookup
-from reelwise.session import freeing_shuffles
+from reelwise.session import core_count, freeing_shuffles
 from reelwise.sources.workspace import materialize, scratch_scope
 
 SLICE_SETS = 400
@@ -34,7 +36,8 @@ SLICE_SHINGLES = 400_000
 ROW_COST = 50
 
 _SIZE_CLASS_RATIO = 1.1
-_SCREEN_MARGIN = 1.6
+_SLICES_PER_TASK = 3
+_SETS_DDL = f"{ROW_DDL}, set_key long, size long, shingles array<long>"
 
 
 def find_near_copies(
@@ -57,7 +60,7 @@ def find_near_copies(
     spark, rows = docs.sparkSession, keyed_texts(docs)
     with freeing_shuffles(spark), scratch_scope(spark) as keep:
         members, suspects = _screen(rows, n, percent)
-        sets = _rarest_first(join_rows(rows, suspects, "inner"), n, percent)
+        sets = _rarest_first(fetch_rows(rows, suspects), n, percent)
         if boundary is None:
             boundary = cheapest_boundary(sets, percent)
         neighbours = _neighbourhoods(_signatures(sets, percent, boundary))
@@ -94,33 +97,26 @@ def _rarest(column: str, percent: int, shared: int) -> Column:
 def _screen(rows: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Every row with its ``set_key`` and ``size``, and one row of each set that may have a link.
 
-    A set with more shingles of its own than it can spare has no link. Counting one range of the
-    fingerprints over the whole corpus proves that for most sets, at a fraction of the shuffle.
+    In any common order of shingles, the first few that two linked sets share lie in the *heads* of
+    both. So only the heads are counted at first, and a set whose head shares too few is done.
     """
-    share = min(1, _SCREEN_MARGIN * (100 - percent) / 100)
     with scratch_scope(rows.sparkSession) as keep:
-        summaries = rows.mapInArrow(
-            partial(_shingle, n, share), f"{ROW_DDL}, set_key long, size long, shingles array<long>"
-        )
-        summaries = materialize(summaries)
+        summaries = materialize(rows.mapInArrow(partial(_heads, n, percent), f"{_SETS_DDL}, spare long"))
         holders = summaries.select("set_key", F.explode("shingles").alias("shingle"))
         holders = holders.groupBy("shingle").agg(
             F.min("set_key").alias("set_key"), F.max("set_key").alias("last_key")
         )
         unique = holders.where("set_key = last_key").groupBy("set_key").count()
-        sets = summaries.where("size > 1").groupBy("set_key", "size")
+        sets = summaries.where("size > 1").groupBy("set_key", "spare")
         sets = sets.agg(F.min(F.struct(*ROW)).alias("row")).join(unique, "set_key", "left")
-        suspects = sets.where(F.coalesce("count", F.lit(0)) <= _spare(percent)).select("row.*")
+        suspects = sets.where("coalesce(count, 0) <= spare").select("row.*")
         return keep(summaries.drop("shingles")), keep(suspects)
 
 
 def _rarest_first(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Each set's ``shingles`` that others hold too, rarest first, and their numbers of ``holders``."""
     with scratch_scope(rows.sparkSession) as keep:
-        sets = rows.mapInArrow(
-            partial(_shingle, n, 1), f"{ROW_DDL}, set_key long, size long, shingles array<long>"
-        )
-        sets = materialize(sets.drop(*ROW))
+        sets = materialize(rows.mapInArrow(partial(_shingle, n), _SETS_DDL).drop(*ROW))
         held = sets.select("set_key", "size", F.explode("shingles").alias("shingle"))
         shared = lookup(held.groupBy("shingle").count().where("count > 1"))
         ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))
@@ -139,13 +135,11 @@ def _signatures(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
         return F.transform(F.slice(rarest, 1, index), lambda second: F.xxhash64(first, second))
 
     small = sets.where(is_small).withColumn("rarest", _rarest("shingles", percent, 2))
-    small = small.withColumn("signatures", F.flatten(F.transform(rarest, pairs_from)))
+    pairs = F.explode(F.flatten(F.transform(rarest, pairs_from)))
     listed = sets.where(100 * F.col("size") >= percent * boundary)
-    listed = listed.withColumn("signatures", _rarest("shingles", percent, 1))
-    columns = ("set_key", "size", F.explode("signatures").alias("signature"))
-    return small.select(*columns, F.lit(True).alias("seeks")).unionByName(
-        listed.select(*columns, (~is_small).alias("seeks"))
-    )
+    entries = listed.select("set_key", "size", F.explode(_rarest("shingles", percent, 1)), ~is_small)
+    both = small.select("set_key", "size", pairs, F.lit(True)).union(entries)
+    return both.toDF("set_key", "size", "signature", "seeks")
 
 
 def _neighbourhoods(signatures: DataFrame) -> DataFrame:
@@ -169,8 +163,11 @@ def _connect(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
 
     def links(seats: DataFrame) -> DataFrame:
+        load = seats.agg(F.sum("weight")).first()[0] or 0
+        groups = max(math.ceil(load / _SLICES_PER_TASK), core_count(seats.sparkSession))
         tiles = seats.select("leader", "tile", "set_key").join(sets.drop("holders"), "set_key")
-        forests = tiles.groupBy("leader", "tile").applyInArrow(
+        tiles = tiles.withColumn("group", F.pmod(F.xxhash64("leader", "tile"), F.lit(groups)))
+        forests = in_numbered_groups(tiles, groups, "leader", "tile").applyInArrow(
             lambda tile: link_tile(tile, percent), "node long, root long"
         )
         return materialize(forests)
@@ -220,17 +217,34 @@ def _label(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _shingle(n: int, share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's set: its fingerprint, its size, and the ``share`` of its shingles to be counted."""
+def _shingle(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's set: its fingerprint, its size and its shingles."""
     for chunk in chunks(batches):
         shingles, rows = shingle_sets(chunk["text"], n)
         bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
-        counted = shingles & 0xFF < math.ceil(share * 256)
         yield pa.record_batch(
             {name: chunk[name] for name in ROW}
             | {
-                "set_key": np.diff(np.concatenate([[0], shingles.cumsum()])[bounds]),
+                "set_key": np.diff(bounds_of(mix(shingles).view(np.int64))[bounds]),
                 "size": np.diff(bounds),
-                "shingles": as_lists(shingles[counted], rows[counted], len(chunk)),
+                "shingles": pa.ListArray.from_arrays(bounds, shingles),
             }
         )
+
+
+def _heads(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets cut to their heads, and how many shingles of its head each can ``spare``."""
+
+    def spare(sizes: np.ndarray) -> np.ndarray:
+        return sizes * (100 - percent) // 100
+
+    def surplus(sizes: np.ndarray) -> np.ndarray:
+        return 1 + spare(sizes) // 2
+
+    for sets in _shingle(n, batches):
+        sizes = np.asarray(sets["size"])
+        lengths = np.minimum(sizes, spare(sizes) + surplus(sizes))
+        heads = sets["shingles"].values.take(ranges(bounds_of(sizes)[:-1], lengths))
+        sets = sets.drop_columns("shingles")
+        sets = sets.append_column("shingles", pa.ListArray.from_arrays(bounds_of(lengths), heads))
+        yield sets.append_column("spare", pa.array(lengths - surplus(sizes - spare(sizes))))

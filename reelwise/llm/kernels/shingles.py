@@ -15,14 +15,17 @@ _SCAN_CELLS = 1 << 21
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of each text's distinct ``n``-word shingles, and the text of each.
 
-    A-Z count as lower case, and a text with fewer words is one shingle.
+    A-Z count as lower case, and a text with fewer words is one shingle. A fingerprint begins with
+    the negated length of its words, so each text's come longest, and thus likely rarest, first.
     """
     words = Words.of(pc.ascii_lower(texts))
     counts = np.maximum(words.counts - n + 1, words.counts > 0)
     bounds = bounds_of(counts)
     rows = owners_of(bounds)
     lengths = np.minimum(words.counts, n)[rows]
-    shingles = Phrases(words).at(ranges(words.bounds[:-1], counts), lengths)
+    firsts, letters = ranges(words.bounds[:-1], counts), bounds_of(words.ends - words.starts)
+    shortness = -np.minimum(letters[firsts + lengths] - letters[firsts], 128)
+    shingles = shortness << 56 | Phrases(words).at(firsts, lengths) & (1 << 56) - 1
     for own in np.split(shingles, bounds[1:-1]):
         own.sort()
     is_new = changes(shingles, rows)
