@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import ROW, ROW_DDL, join_rows
+from reelwise.llm.corpus import ROW, ROW_DDL, fetch_rows
 from reelwise.llm.kernels.minimisers import Anchors, find_anchors
 from reelwise.llm.kernels.ragged import as_lists, chunks, flatten
 from reelwise.llm.kernels.words import Words, combine
@@ -30,7 +30,7 @@ def with_repeated_seeds(rows: DataFrame, window: int) -> DataFrame:
     repeated = lookup(seeds.groupBy("seed").count().where("count > 1"))
     per_row = seeds.join(repeated, "seed").groupBy(*ROW)
     found = materialize(per_row.agg(F.collect_set(F.struct("seed", "count")).alias("seeds")))
-    return join_rows(rows, found, "inner")
+    return fetch_rows(rows, found)
 
 
 def repeated_anchors(chunk: pa.RecordBatch, window: int) -> tuple[Words, Anchors, np.ndarray]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -27,17 +28,20 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.anchors import repeated_anchors, with_repeated_seeds
 from reelwise.llm.corpus import ROW, ROW_DDL, join_rows, keyed_texts
+from reelwise.llm.grouping import in_numbered_groups
 from reelwise.llm.kernels.ragged import changes, chunks, flatten, runs_of
 from reelwise.llm.kernels.spans import SPANS_DDL, covered, spans_of
-from reelwise.llm.kernels.words import Phrases, Words
+from reelwise.llm.kernels.words import Phrases, Words, combine
 from reelwise.operators.joins import lookup
-from reelwise.session import freeing_shuffles, shuffle_width
+from reelwise.session import core_count, freeing_shuffles
 from reelwise.sources.workspace import materialize, scratch_scope
 
-TREE_LEVELS = 5
+TREE_LEVELS = 4
 GROUP_SUFFIXES = 250_000
 # Subtrees are much smaller than a group, so that hashing fills the groups evenly.
-SUBTREES_PER_GROUP = 16
+SUBTREES_PER_GROUP = 8
+# The most prefixes of one length that are lengthened; every task needs their 8 bytes each.
+MAX_CROWDED = 4_000_000
 
 _MASK_BITS = 64
 
@@ -47,8 +51,8 @@ def remove_repeated_windows(
 ) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that also start anywhere else.
 
-    Words lie between ASCII white space and are compared unchanged. All occurrences go, also those in
-    the same text. Returns for every row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``,
+    Words lie between ASCII white space and are compared unchanged. All occurrences go, also those
+    in the same text. Returns for every row of ``docs``: ``doc_id``, ``n_words``, ``n_removed``,
     ``repeats`` (the maximal removed ranges of words, end exclusive) and ``text`` (the other words,
     joined by one space).
 
@@ -60,13 +64,8 @@ def remove_repeated_windows(
         raise ValueError("A window has at least one word.")
     spark, rows = docs.sparkSession, keyed_texts(docs)
     with freeing_shuffles(spark), scratch_scope(spark) as keep:
-        suspects = with_repeated_seeds(rows, window).mapInArrow(
-            partial(_cut_passages, window), f"{ROW_DDL}, start long, text string"
-        )
-        places = materialize(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))))
-        distinct = places.groupBy("digest", "text").agg((F.count("*") > 1).alias("twice"))
-        passages = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()))
-        leaves = _deep_leaves(passages, window, group_suffixes)
+        places, passages = _suspect_passages(rows, window)
+        leaves = _deep_leaves(passages.drop("digest"), window, group_suffixes)
         marks = keep(_marks_by_row(leaves, passages, places))
     return join_rows(rows, marks, "left").mapInArrow(
         partial(_remove_marked, window),
@@ -74,51 +73,86 @@ def remove_repeated_windows(
     )
 
 
-def node_depths(window: int) -> list[int]:
-    """The depths in words at which the tree branches: 1, 2, 6, 14 and 35 for a window of 35."""
-    return sorted({round(depth) for depth in np.geomspace(1, window, TREE_LEVELS)})
-
-
-def assign_prefixes(suffixes: DataFrame, symbols: list[str], limit: int) -> tuple[DataFrame, int]:
-    """Give each suffix its shortest ``prefix`` that at most ``limit`` share; also count them all.
-
-    The prefix stays null if even the whole window is shared by more.
-    """
-    suffixes, total = suffixes.withColumn("prefix", F.lit(None).cast("long")), 0
-    for length in range(1, len(symbols) + 1):
-        trying = suffixes.withColumn("tried", F.xxhash64(*symbols[:length]))
-        counts = materialize(trying.where("prefix IS NULL").groupBy("tried").count())
-        undecided, largest = counts.agg(F.sum("count"), F.max("count")).first()
-        total = total or undecided or 0
-        if (largest or 0) <= limit:
-            return trying.withColumn("prefix", F.coalesce("prefix", "tried")).drop("tried"), total
-        crowded = materialize(counts.where(F.col("count") > limit).hint("rebalance"))
-        prefix = F.coalesce("prefix", F.when(F.isnull("count"), F.col("tried")))
-        suffixes = trying.join(crowded, "tried", "left").withColumn("prefix", prefix)
-        suffixes = suffixes.drop("tried", "count")
-    return suffixes, total
+@dataclass(frozen=True)
+class Partition:
+    """The top of the tree: for each level, the sorted prefixes too ``crowded`` for one subtree."""
+
+    window: int
+    crowded: tuple[np.ndarray, ...] = ()
+
+    @classmethod
+    def of(cls, passages: DataFrame, window: int, limit: int) -> Partition:
+        """Lengthen the prefixes of more than ``limit`` suffixes, with one count per level."""
+        partition = cls(window)
+        for _ in partition.depths:
+            counts = passages.select("text").mapInArrow(partition._count, "prefix long, count long")
+            totals = counts.groupBy("prefix").agg(F.sum("count").alias("count"))
+            crowded = totals.where(F.col("count") > limit).toArrow()["prefix"]
+            if not len(crowded):
+                break
+            partition = replace(partition, crowded=(*partition.crowded, np.sort(crowded)))
+        return partition
+
+    @property
+    def depths(self) -> list[int]:
+        """The depths in words at which the tree branches: 1, 3, 11 and 35 for a window of 35."""
+        return sorted({round(depth) for depth in np.geomspace(1, self.window, TREE_LEVELS)})
+
+    def spell(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The row and offset of each suffix that fills a window, and its symbol on each level."""
+        words = Words.of(texts)
+        phrases = Phrases(words)
+        firsts, rows = words.windows(self.window)
+        edges = pairwise([0, *self.depths])
+        symbols = [phrases.at(firsts + above, depth - above) for above, depth in edges]
+        return rows, firsts - words.bounds[rows], symbols
+
+    def descend(self, symbols: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's prefix, and the suffixes whose prefix is crowded on all known levels."""
+        prefixes, unsettled = symbols[0].copy(), np.arange(len(symbols[0]))
+        for level, crowded in enumerate(self.crowded, start=1):
+            tried = prefixes[unsettled]
+            unsettled = unsettled[crowded.take(crowded.searchsorted(tried), mode="clip") == tried]
+            if level < len(symbols):
+                longer = combine(prefixes[unsettled], symbols[level][unsettled])
+                prefixes[unsettled] = longer.view(np.int64)
+        return prefixes, unsettled
+
+    def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, limit=4 << 20):
+            prefixes, unsettled = self.descend(self.spell(chunk["text"])[2])
+            counts = np.unique(prefixes[unsettled], return_counts=True)
+            yield pa.record_batch(list(counts), ["prefix", "count"])
+
+
+def _suspect_passages(rows: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Where the passages with repeated seeds lie, and each distinct one with its number."""
+    with scratch_scope(rows.sparkSession) as keep:
+        places = with_repeated_seeds(rows, window).mapInArrow(
+            partial(_cut_passages, window), f"{ROW_DDL}, start long, n_windows long, text string"
+        )
+        places = materialize(places.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        passages = places.groupBy("digest", "n_windows", "text").count()
+        passages = passages.withColumn("passage", F.monotonically_increasing_id())
+        return keep(places.select(*ROW, "start", "digest")), keep(passages)
 
 
 def _deep_leaves(passages: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     """The ``passage`` and ``offset`` of the suffixes below an internal node at full depth."""
-    depths = node_depths(window)
-    symbols = [f"symbol_{depth}" for depth in depths]
-    columns = ["passage long", "offset int", "twice boolean", *(f"{s} long" for s in symbols)]
-    suffixes = passages.drop("digest").mapInArrow(partial(_spell, depths), ", ".join(columns))
-    limit = max(1, group_suffixes // SUBTREES_PER_GROUP)
-    suffixes, total = assign_prefixes(suffixes, symbols, limit)
-
-    groups = max(math.ceil(total / group_suffixes), 4 * shuffle_width(passages.sparkSession))
-    grouped = suffixes.where("prefix IS NOT NULL").withColumn("group", F.pmod("prefix", groups))
-    built = grouped.drop("prefix").groupBy("group")
-    built = built.applyInArrow(lambda group: _build(group, symbols), "passage long, offset int")
-    # A prefix that is still crowded at full depth is such a node, so its leaves need no task.
-    return built.unionByName(suffixes.where("prefix IS NULL").select("passage", "offset"))
+    total = passages.agg(F.sum("n_windows")).first()[0] or 0
+    limit = max(1, group_suffixes // SUBTREES_PER_GROUP, total // MAX_CROWDED)
+    partition = Partition.of(passages, window, limit)
+    groups = max(math.ceil(total / group_suffixes), core_count(passages.sparkSession))
+    parcels = passages.mapInArrow(partial(_deal, partition, groups), "group long, suffixes binary")
+    levels = len(partition.depths)
+    return in_numbered_groups(parcels, groups).applyInArrow(
+        lambda group: _build(group, levels), "passage long, offset long"
+    )
 
 
 def _marks_by_row(leaves: DataFrame, passages: DataFrame, places: DataFrame) -> DataFrame:
     """Per row, ``marks``: bit masks of the words from ``first`` on where a repeat starts."""
-    bit = F.expr(f"shiftleft(1L, offset % {_MASK_BITS})")
+    bit = F.expr(f"shiftleft(1L, int(offset % {_MASK_BITS}))")
     block = (F.col("offset") - F.col("offset") % _MASK_BITS).alias("block")
     masks = leaves.groupBy("passage", block).agg(F.bit_or(bit).alias("mask"))
     masks = lookup(masks.join(passages.select("passage", "digest"), "passage"))
@@ -133,40 +167,51 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         ends = anchors.first_window + anchors.n_windows
         runs, lengths = runs_of(changes(anchors.row, ends - np.cumsum(anchors.n_windows)))
         rows, firsts = anchors.row[runs], anchors.first_window[runs]
-        texts = words.excerpts(firsts, ends[runs + lengths - 1] - firsts + window - 1)
-        places = chunk.select(ROW).take(rows)
-        places = places.append_column("start", pa.array(firsts - words.bounds[rows]))
-        yield places.append_column("text", texts)
+        n_windows = ends[runs + lengths - 1] - firsts
+        yield pa.record_batch(
+            {name: chunk[name].take(rows) for name in ROW}
+            | {
+                "start": firsts - words.bounds[rows],
+                "n_windows": n_windows,
+                "text": words.excerpts(firsts, n_windows + window - 1),
+            }
+        )
 
 
-def _spell(depths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every suffix of the passages that fills a window, as the symbols on its way down."""
+def _deal(
+    partition: Partition, groups: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each group a matrix with a column per suffix: its passage, offset, weight and symbols."""
     for chunk in chunks(batches):
-        words = Words.of(chunk["text"])
-        phrases = Phrases(words)
-        firsts, rows = words.windows(depths[-1])
-        columns = {
-            "passage": chunk["passage"].take(rows),
-            "offset": (firsts - words.bounds[rows]).astype(np.int32),
-            "twice": chunk["twice"].take(rows),
-        }
-        for above, depth in pairwise([0, *depths]):
-            columns[f"symbol_{depth}"] = phrases.at(firsts + above, depth - above)
-        yield pa.record_batch(columns)
-
-
-def _build(group: pa.Table, symbols: list[str]) -> pa.Table:
+        rows, offsets, symbols = partition.spell(chunk["text"])
+        passages, weights = (np.asarray(chunk[name])[rows] for name in ("passage", "count"))
+        prefixes, unsettled = partition.descend(symbols)
+        if len(partition.crowded) == len(symbols):
+            # A prefix still crowded at full depth is a deep node, so its leaves may go anywhere.
+            prefixes[unsettled] = combine(passages[unsettled], offsets[unsettled]).view(np.int64)
+            weights[unsettled] += 1
+        order = np.argsort(prefixes % groups, kind="stable")
+        targets = prefixes[order] % groups
+        firsts = np.flatnonzero(changes(targets))
+        suffixes = np.vstack([passages, offsets, weights, *symbols]).take(order, axis=1)
+        parcels = [parcel.tobytes() for parcel in np.hsplit(suffixes, firsts[1:])]
+        yield pa.record_batch({"group": targets[firsts], "suffixes": parcels})
+
+
+def _build(group: pa.Table, levels: int) -> pa.Table:
     """Expand the group's subtrees level by level; return the suffixes that never become a leaf."""
-    weights = 1 + np.asarray(group["twice"])
-    inside = np.arange(len(group))
-    nodes = np.zeros(len(group), dtype=np.int64)
-    for name in symbols:
-        edges = np.asarray(group[name])[inside]
-        order = np.lexsort((edges, nodes))
-        inside, children = inside[order], np.cumsum(changes(nodes[order], edges[order]))
+    parcels = (np.frombuffer(parcel, np.int64) for parcel in group["suffixes"].to_pylist())
+    passages, offsets, weights, *symbols = np.hstack([p.reshape(3 + levels, -1) for p in parcels])
+    inside = np.arange(len(passages))
+    nodes = np.zeros(len(passages), dtype=np.int64)
+    for edges in symbols:
+        order = np.lexsort((edges[inside], nodes))
+        inside = inside[order]
+        children = np.cumsum(changes(nodes[order], edges[inside]))
         is_internal = (np.bincount(children, weights[inside]) > 1)[children]
         inside, nodes = inside[is_internal], children[is_internal]
-    return group.select(["passage", "offset"]).take(np.sort(inside))
+    inside.sort()
+    return pa.table({"passage": passages[inside], "offset": offsets[inside]})
 
 
 def _remove_marked(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

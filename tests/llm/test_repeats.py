@@ -4,11 +4,12 @@ import random
 from collections import defaultdict
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from reelwise.llm.corpus import keyed_texts
 from reelwise.llm.sparse_suffixes import remove_repeated_passages
-from reelwise.llm.suffix_trees import assign_prefixes, remove_repeated_windows
+from reelwise.llm.suffix_trees import Partition, remove_repeated_windows
 from reelwise.sources.literals import literal_table
 from tests.llm.corpora import awkward_rows, documents, prose, unordered, words_of
 
@@ -67,14 +68,14 @@ def test_suffix_trees_remove_every_repeated_window(spark, window, group_suffixes
 
 
 def test_prefixes_grow_until_few_suffixes_share_them(spark):
-    rows = [(1, 1), (1, 2), *[(2, second) for second in (1, 1, 2, 3)], *[(3, 1)] * 4]
-    suffixes, total = assign_prefixes(literal_table(spark, rows, "a long, b long"), ["a", "b"], 3)
+    texts = ["a x", "a y", "b x", "b x", "b y", "b z", *["c x"] * 4]
+    partition = Partition.of(literal_table(spark, zip(texts), "text string"), window=2, limit=3)
+    prefixes, too_crowded = partition.descend(partition.spell(pa.array(texts))[2])
     subtrees = defaultdict(list)
-    for row in suffixes.orderBy("a", "b").collect():
-        subtrees[row.prefix].append((row.a, row.b))
-    assert total == len(rows)
-    assert subtrees.pop(None) == [(3, 1)] * 4
-    assert list(subtrees.values()) == [[(1, 1), (1, 2)], [(2, 1), (2, 1)], [(2, 2)], [(2, 3)]]
+    for text, prefix in zip(texts[:6], prefixes):
+        subtrees[prefix].append(text)
+    assert list(subtrees.values()) == [["a x", "a y"], ["b x", "b x"], ["b y"], ["b z"]]
+    assert too_crowded.tolist() == [6, 7, 8, 9]
 
 
 @pytest.mark.parametrize(("window", "bucket_suffixes"), [(50, 10_000), (50, 96), (9, 128)])
