@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.anchors import repeated_anchors, with_repeated_seeds
 from reelwise.llm.corpus import ROW, ROW_DDL, join_rows, keyed_texts
+from reelwise.llm.grouping import in_numbered_groups
 from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, chunks, flatten, runs_of, utf8
 from reelwise.llm.kernels.spans import SPANS_DDL, covered, spans_of
 from reelwise.llm.kernels.suffix_array import judge_windows
 from reelwise.llm.kernels.words import Phrases, Words
 from reelwise.operators.joins import lookup
-from reelwise.session import freeing_shuffles, shuffle_width
+from reelwise.session import core_count, freeing_shuffles
 from reelwise.sources.workspace import materialize, scratch_scope
 
 BUCKET_SUFFIXES = 10_000
@@ -76,15 +77,13 @@ def remove_repeated_passages(
 
 def _match(suffixes: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
     """The ranges of words that are repeated, and whether each ``is_later`` than another copy."""
-    width = shuffle_width(suffixes.sparkSession)
-    buckets = max(math.ceil(suffixes.count() / bucket_suffixes), 2 * width)
+    buckets = max(math.ceil(suffixes.count() / bucket_suffixes), core_count(suffixes.sparkSession))
     salts = F.ceil(F.col("count") / max(1, bucket_suffixes // SEEDS_PER_BUCKET))
     salt = F.pmod(F.xxhash64("row_key", "start"), salts)
     dealt = suffixes.withColumns(
-        {"bucket": F.pmod(F.xxhash64("seed", salt), buckets), "is_salted": salts > 1}
+        {"group": F.pmod(F.xxhash64("seed", salt), buckets), "is_salted": salts > 1}
     )
-    judged = dealt.drop("seed", "count", "end").groupBy("bucket")
-    judged = judged.applyInArrow(
+    judged = in_numbered_groups(dealt.drop("seed", "count", "end"), buckets).applyInArrow(
         lambda bucket: _judge(bucket, window),
         f"{_RANGE_DDL}, is_repeated boolean, is_later boolean, head long, tail long",
     )
