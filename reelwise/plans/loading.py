@@ -59,5 +59,6 @@ def import_csv_by_header(
     catalog = movies.where("reason IS NULL").selectExpr(*schemas.MOVIES.names, "true AS is_listed")
     reason = F.coalesce("reason", fault(F.isnotnull("is_listed")))
     judged = ratings.join(catalog, "movie_id", "left").withColumn("reason", reason)
-    write_table(judged.where("reason IS NOT NULL").select(ratings.columns), f"{out}/rejected_ratings")
+    rejected = judged.where("reason IS NOT NULL").select(*ratings.columns)
+    write_table(rejected, f"{out}/rejected_ratings")
     return judged.where("reason IS NULL").select(*schemas.RATINGS.names, "title", "genres")

@@ -26,7 +26,9 @@ def locate_columns(header: str, schema: StructType, file: str) -> tuple[int, lis
         usual = HEADER_NAMES.get(column, column)
         found = [field for field, name in enumerate(names) if name in (_bare(column), _bare(usual))]
         if len(found) > 1 or not (found or column in OPTIONAL_COLUMNS):
-            raise HeaderError(f"{file} needs exactly one column {usual}, but begins {header[:200]!r}")
+            raise HeaderError(
+                f"{file} needs exactly one column {usual}, but begins {header[:200]!r}"
+            )
         fields.append(found[0] if found else None)
     return len(names), fields
 

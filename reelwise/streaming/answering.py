@@ -85,8 +85,9 @@ def stream_request_outcomes(
         new_events = arrivals.where("event_id IS NOT NULL")
         events.upsert(new_events.distinct(), batch)
         new_requests = arrivals.where("request_id IS NOT NULL").select(schemas.SCORE_REQUESTS.names)
-        vectors = (side.read(keys_of(new_requests, key)) for side, key in zip((users, movies), PAIR))
-        scored = FactorModel(*vectors).score(new_requests).drop("score")
+        asking, asked = (keys_of(new_requests, key) for key in PAIR)
+        needed = FactorModel(users.read(asking), movies.read(asked))
+        scored = needed.score(new_requests).drop("score")
         waiting = outcomes.read(batch - 1, only=keys_of(new_events, *PAIR))
         requests = scored.union(waiting.select(*scored.columns))
         ratings = events.read(batch, only=keys_of(arrivals, *PAIR))

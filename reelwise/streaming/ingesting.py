@@ -98,8 +98,8 @@ def stream_balanced_split(
         arrived = events.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
         earlier = materialize(counts.read(batch - 1, only=arrived.select("user_id")))
         halves.append(continue_halves(events, earlier, ["received_at", "event_id"]), batch)
-        totals = earlier.union(arrived).groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"))
-        counts.upsert(totals, batch)
+        both = earlier.union(arrived).groupBy("user_id")
+        counts.upsert(both.agg(F.sum("n_ratings").alias("n_ratings")), batch)
 
     drain(distinct_events(Tables(spark, data_dir)).where(is_usable()), out, deal)
     return halves.read()

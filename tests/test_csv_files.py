@@ -14,7 +14,9 @@ MINUTE = datetime(1970, 1, 1, 0, 1, tzinfo=timezone.utc)
 FILES = {
     "ratings.csv/no time.csv": "\ufeffuserId,movieId,rating\r\n1,10,4.0\r\n1,11,3.0,60\r\n",
     "ratings.csv/swapped [2].csv": 'movieId,userId,"Rating",timestamp\n10,2,2.5,60\n12,2,1,\n',
-    "ratings.csv/wide.csv": 'source,rating,user_id,movie_id\n"a,b",5,3,11\nc,7,3,11\nd,x,3,11\ne,1,,11\n',
+    "ratings.csv/wide.csv": (
+        'source,rating,user_id,movie_id\n"a,b",5,3,11\nc,7,3,11\nd,x,3,11\ne,1,,11\n'
+    ),
     "movies.csv/a.csv": 'title,movieId\nOld,10\n"  Comma, ""quote"" \\",11\nNameless,\n',
     "movies.csv/b.csv": 'movieId,genres,title\n10,Drama,"Two\nlines"\nten,Drama,Word\n',
 }
@@ -36,7 +38,9 @@ def test_mixed_layouts_are_imported_and_the_rest_is_quarantined(spark, tmp_path,
     ]
     assert_same_rows(rows_of(imported), expected)
     assert_same_rows(
-        rows_of(spark.read.parquet(f"{out}/rejected_ratings").select("file_name", "record", "reason")),
+        rows_of(
+            spark.read.parquet(f"{out}/rejected_ratings").select("file_name", "record", "reason")
+        ),
         [
             ("no time.csv", "1,11,3.0,60", "malformed"),
             ("swapped [2].csv", None, "unlisted_movie"),
@@ -58,7 +62,9 @@ def test_the_line_loader_follows_each_files_header(spark, tmp_path, out):
         [(1, 10, 4.0, None), (2, 10, 2.5, MINUTE), (2, 12, 1.0, None), (3, 11, 5.0, None)],
     )
     rejected = spark.read.parquet(f"{out}/rejected_rating_lines").select("line_text")
-    assert sorted(rows_of(rejected)) == [("1,11,3.0,60\r",), ("c,7,3,11",), ("d,x,3,11",), ("e,1,,11",)]
+    assert sorted(rows_of(rejected)) == [
+        ("1,11,3.0,60\r",), ("c,7,3,11",), ("d,x,3,11",), ("e,1,,11",)
+    ]
 
 
 def test_the_quality_report_sees_every_record(spark, tmp_path, out):
@@ -69,7 +75,9 @@ def test_the_quality_report_sees_every_record(spark, tmp_path, out):
 
 
 @pytest.mark.parametrize("job", [loading.import_csv_by_header, loading.load_ratings_csv])
-@pytest.mark.parametrize("header", ["userId,stars,movieId", "1,10,4.0", "userId,movieId,rating,rating"])
+@pytest.mark.parametrize(
+    "header", ["userId,stars,movieId", "1,10,4.0", "userId,movieId,rating,rating"]
+)
 def test_an_unknown_header_fails_by_file_name(spark, tmp_path, job, header):
     data_dir = write_files(tmp_path, FILES | {"ratings.csv/odd one.csv": f"{header}\n1,2,3\n"})
     with pytest.raises(HeaderError, match="odd one.csv"):

@@ -225,7 +225,9 @@ def test_the_rebuild_serves_the_current_ratings_and_survives_a_stop(
     assert_same_rows(rows_of(written), current)
 
     model, counts = FactorModel.load(spark, out), Counter(user for user, _, _ in current)
-    assert_same_rows(lists, [(*row, counts[row[0]]) for row in plain_als.best_unseen(model, current)])
+    assert_same_rows(
+        lists, [(*row, counts[row[0]]) for row in plain_als.best_unseen(model, current)]
+    )
     users, movies = plain_als.fit(current, 30, 0.1)
     gaps = [abs(users[user] @ movies[movie] - score) for user, _, movie, score, _ in lists]
     assert sum(gaps) < 0.1 * sum(row[3] for row in lists)
