@@ -68,14 +68,15 @@ def fetch_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
     """The inner ``join_rows`` for stored findings on a minority of the rows.
 
     A bitmap of their keys, broadcast as at most ``_FILTER_WORDS`` rows, spares most other texts the
-    shuffle. As it fills up it only lets more of them pass.
+    shuffle. As it fills up it only lets more of them pass. The findings themselves grow with the
+    corpus, so they are never broadcast.
     """
     word = F.pmod(F.shiftright("row_key", 6), F.lit(_FILTER_WORDS))
     bit = F.expr("shiftleft(1L, int(row_key & 63))")
     bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     likely = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
     likely = likely.where(bit.bitwiseAND(F.col("bits")) != 0).select(*rows.columns)
-    return join_rows(likely, findings, "inner")
+    return join_rows(likely, findings.hint("merge"), "inner")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

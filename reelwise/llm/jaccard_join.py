@@ -118,7 +118,7 @@ def _rarest_first(rows: DataFrame, n: int, percent: int) -> DataFrame:
     with scratch_scope(rows.sparkSession) as keep:
         sets = materialize(rows.mapInArrow(partial(_shingle, n), _SETS_DDL).drop(*ROW))
         held = sets.select("set_key", "size", F.explode("shingles").alias("shingle"))
-        shared = lookup(held.groupBy("shingle").count().where("count > 1"))
+        shared = materialize(held.groupBy("shingle").count().where("count > 1"))
         ranked = F.sort_array(F.collect_list(F.struct("count", "shingle")))
         sets = held.join(shared, "shingle").groupBy("set_key", "size").agg(ranked.alias("ranked"))
         sets = sets.where(F.col("size") - F.size("ranked") <= _spare(percent))
@@ -165,7 +165,8 @@ def _connect(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def links(seats: DataFrame) -> DataFrame:
         load = seats.agg(F.sum("weight")).first()[0] or 0
         groups = max(math.ceil(load / _SLICES_PER_TASK), core_count(seats.sparkSession))
-        tiles = seats.select("leader", "tile", "set_key").join(sets.drop("holders"), "set_key")
+        seats = seats.select("leader", "tile", "set_key").hint("merge")
+        tiles = seats.join(sets.drop("holders"), "set_key")
         tiles = tiles.withColumn("group", F.pmod(F.xxhash64("leader", "tile"), F.lit(groups)))
         forests = in_numbered_groups(tiles, groups, "leader", "tile").applyInArrow(
             lambda tile: link_tile(tile, percent), "node long, root long"
