@@ -60,7 +60,7 @@ def fit_side_by_side(
         prior = gram_matrix(held) if implicit else None
         ranks = groupby(grid, lambda settings: settings.rank)
         layout = [Ridges(rank, [s.reg_param for s in alike], prior) for rank, alike in ranks]
-        return side.solve(held, layout).selectExpr(key, "CAST(features AS array<float>)")
+        return side.solve(held, layout).selectExpr(key, "CAST(features AS array<float>)", "blocks")
 
     spark, length = tallies.sparkSession, sum(settings.rank for settings in grid)
     users = random_vectors(tallies.select("user_id").distinct(), grid)
@@ -74,7 +74,7 @@ def fit_side_by_side(
             if implicit:
                 users = latest_users.replace(users)
         movies = keep(refit(by_movie, "movie_id", users))
-        return keep(refit(by_user, "user_id", movies)), movies
+        return keep(refit(by_user, "user_id", movies).drop("blocks")), movies.drop("blocks")
 
 
 def continue_training(
@@ -93,11 +93,11 @@ def continue_training(
     losses = []
     with _both_sides(tallies, settings.rank) as (user_side, movie_side):
         for iteration in range(1, settings.iterations + 1):
-            users = user_side.solve(movies, layout).select("user_id", "features")
+            users = user_side.solve(movies, layout).select("user_id", "features", "blocks")
             fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, layout))
             movies = fits.select("movie_id", "features")
             losses.append(fits.selectExpr(f"{iteration}L AS iteration", *figures))
-    return FactorModel(users, movies, settings), reduce(DataFrame.union, losses)
+    return FactorModel(users.drop("blocks"), movies, settings), reduce(DataFrame.union, losses)
 
 
 def random_vectors(ids: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
@@ -115,7 +115,7 @@ def random_vectors(ids: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
 @contextmanager
 def _both_sides(
     tallies: DataFrame, length: int, share: float = 1.0
-) -> Iterator[list[LeastSquares]]:
-    sides = [LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1])]
-    with sides[0].resident(), sides[1].resident(), freeing_shuffles(tallies.sparkSession):
-        yield sides
+) -> Iterator[tuple[LeastSquares, LeastSquares]]:
+    by_user, by_movie = (LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1]))
+    with by_user.facing(by_movie), by_movie.facing(by_user), freeing_shuffles(tallies.sparkSession):
+        yield by_user, by_movie

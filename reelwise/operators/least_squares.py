@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +34,8 @@ HOT_ID_ROWS = 50_000
 # A smaller block would cost more to start than to solve.
 _MIN_BLOCK_ROWS = 10_000
 
+_ROUTED = from_arrow_schema(FITS.append(pa.field("blocks", pa.list_(pa.int32()))))
+
 
 def blocks_needed(n_tallies: int, length: int) -> int:
     """The fewest blocks that can hold this many tallies with vectors of this ``length``."""
@@ -49,43 +52,32 @@ class LeastSquares:
     """
 
     def __init__(self, tallies: DataFrame, key: str, other: str, length: int, share: float = 1.0):
-        self._key = key
-        weight = "weight" if "weight" in tallies.columns else "copies"
-        rows = tallies.selectExpr(
-            f"{key} AS id", f"{other} AS other", "rating", "copies", f"double({weight}) AS weight"
-        )
-        sizes = rows.groupBy("id").count()
+        self._tallies, self._key, self._other = tallies, key, other
+        sizes = tallies.groupBy(key).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        cores = min(math.ceil(core_count(rows.sparkSession) * share), 1 + total // _MIN_BLOCK_ROWS)
+        spark = tallies.sparkSession
+        cores = min(math.ceil(core_count(spark) * share), 1 + total // _MIN_BLOCK_ROWS)
         self._blocks = cores * math.ceil(blocks_needed(total, length) / cores)
-        self._has_hot_ids = largest > HOT_ID_ROWS
-        if self._has_hot_ids:
-            pieces = sizes.selectExpr("id", f"ceil(count / {HOT_ID_ROWS}) AS pieces")
-            rows = rows.join(materialize(pieces.where("pieces > 1")), "id", "left")
-            rows = materialize(rows.fillna({"pieces": 1}))
-        else:
-            rows = rows.withColumn("pieces", F.lit(1))
-        block = hash_bucket(self._blocks, "id", hash_bucket(F.col("pieces"), "other"))
-        rows = rows.withColumn("block", block)
-        self._rows = rows.repartitionById(self._blocks, "block").sortWithinPartitions("block")
-        routes = rows.select("other", "block").distinct().repartition(self._blocks, "other")
-        self._routes = routes.groupBy("other").agg(F.collect_list("block").alias("blocks"))
-        self._fits = Iterate(rows.sparkSession)
+        pieces = sizes.selectExpr(key, f"ceil(count / {HOT_ID_ROWS}) AS pieces")
+        self._hot_ids = materialize(pieces.where("pieces > 1")) if largest > HOT_ID_ROWS else None
+        self._rows = self._laid_out(tallies.withColumn("reply", F.lit(None).cast("int")))
+        self._fits = Iterate(spark)
 
     @contextmanager
-    def resident(self) -> Iterator[None]:
+    def facing(self, opposite: LeastSquares) -> Iterator[None]:
         """Keep the blocks on the executors, so that each ``solve`` shuffles only vectors.
 
-        A lost block is rebuilt from the stored tallies.
+        Every tally knows its block on the ``opposite`` side, so fitted vectors go straight there. A
+        lost block is rebuilt from the stored tallies.
         """
+        replying = opposite._placed(self._tallies).withColumnRenamed("block", "reply")
+        self._rows = self._laid_out(replying.drop("pieces")).persist()
         try:
-            for layout in (self._rows, self._routes):
-                # Only a filled cache tells the planner how it is partitioned.
-                layout.persist().count()
+            # Only a filled cache tells the planner how it is partitioned.
+            self._rows.count()
             yield
         finally:
             self._rows.unpersist()
-            self._routes.unpersist()
 
     def solve(self, held: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
         """Fit every vector against ``held``, a table of id and features that covers all tallies.
@@ -93,21 +85,41 @@ class LeastSquares:
         ``features`` holds the vectors of all models of ``layout`` end to end. The result has the
         key, ``n_ratings``, ``features``, and the parts of the loss: ``squared_error``,
         ``own_penalty``, and ``held_penalty``, the like penalty on the held vector of each rating.
-        It can be read until the next call.
+        Its column ``blocks``, if left in ``held``, spares the opposite side a join. The result can
+        be read until the next call.
         """
-        delivered = self._routes.join(held.toDF("other", "features"), "other")
-        delivered = delivered.selectExpr("other AS other", "features", "explode(blocks) AS block")
+        held = held.withColumnRenamed(self._other, "other")
+        if "blocks" not in held.columns:
+            routes = self._rows.groupBy("other").agg(F.collect_set("block").alias("blocks"))
+            held = held.join(routes, "other")
+        delivered = held.selectExpr("other AS other", "features", "explode(blocks) AS block")
         vectors = delivered.repartitionById(self._blocks, "block").groupBy("block")
-        fits = self._rows.groupBy("block").cogroup(vectors)
-        fits = fits.applyInArrow(
-            lambda block, needed: fit_block(block, needed, layout), from_arrow_schema(FITS)
+        blocks = self._rows.groupBy("block").cogroup(vectors)
+        fits = blocks.applyInArrow(
+            lambda block, needed: _with_replies(fit_block(block, needed, layout), block), _ROUTED
         )
-        if self._has_hot_ids:
+        if self._hot_ids is not None:
             fits = self._fits.replace(fits)
             hot_fits = _solve_pieces(fits.where("moments IS NOT NULL"), layout)
             fits = fits.where("moments IS NULL").drop("moments").unionByName(hot_fits)
         return fits.drop("moments").withColumnRenamed("id", self._key)
 
+    def _placed(self, tallies: DataFrame) -> DataFrame:
+        """Add the number of ``pieces`` of each tally's id, and the tally's ``block``."""
+        if self._hot_ids is None:
+            tallies = tallies.withColumn("pieces", F.lit(1))
+        else:
+            tallies = tallies.join(self._hot_ids, self._key, "left").fillna({"pieces": 1})
+        piece = hash_bucket(F.col("pieces"), self._other)
+        return tallies.withColumn("block", hash_bucket(self._blocks, self._key, piece))
+
+    def _laid_out(self, tallies: DataFrame) -> DataFrame:
+        weight = "weight" if "weight" in tallies.columns else "copies"
+        renamed = (f"{self._key} AS id", f"{self._other} AS other", f"double({weight}) AS weight")
+        kept = ("rating", "copies", "pieces", "reply", "block")
+        rows = self._placed(tallies).selectExpr(*renamed, *kept)
+        return rows.repartitionById(self._blocks, "block").sortWithinPartitions("block")
+
 
 def gram_matrix(vectors: DataFrame) -> np.ndarray:
     """The sum of y y' over all ``features``; each task contributes only small square matrices."""
@@ -125,6 +137,13 @@ def gram_matrix(vectors: DataFrame) -> np.ndarray:
     return cells["value"].to_numpy().reshape(rank, rank)
 
 
+def _with_replies(fits: pa.Table, block: pa.Table) -> pa.Table:
+    """Add to each of a block's fits the opposite side's ``blocks`` that hold its tallies."""
+    replies = block.group_by("id", use_threads=False).aggregate([("reply", "distinct")])
+    own = pc.index_in(fits["id"], replies["id"])
+    return fits.append_column("blocks", replies["reply_distinct"].take(own))
+
+
 def _solve_pieces(pieces: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
     """Add up each hot id's moments cell by cell, so that no task gets all its pieces."""
 
@@ -138,4 +157,6 @@ def _solve_pieces(pieces: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))["value"]
     summed = sums.groupBy("id", "n_ratings").agg(in_order.alias("moments"))
-    return summed.mapInArrow(solve, pieces.drop("moments").schema)
+    replies = pieces.select("id", F.explode_outer("blocks").alias("block")).groupBy("id")
+    solved = summed.mapInArrow(solve, pieces.drop("moments", "blocks").schema)
+    return solved.join(replies.agg(F.collect_set("block").alias("blocks")), "id")

@@ -20,6 +20,7 @@ JOBS_WITH_LARGE_PATHS = [
     "model_similar_movies",
     "recommend_with_fallback",
     "extend_split",
+    "stream_recommend_requests",
     "stream_request_outcomes",
 ]
 

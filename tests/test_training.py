@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 
+from reelwise.functions.ratings import PAIR
 from reelwise.kernels.regression import Ridges
 from reelwise.models import als, experiment, tuning
 from reelwise.models.factors import FactorModel
@@ -106,11 +107,13 @@ def test_vectors_are_the_same_on_the_paths_for_large_data(spark, odd_dir, reques
 def test_an_iteration_shuffles_only_vectors(spark, sample_dir, capsys):
     tallies = materialize(tally(Tables(spark, sample_dir).usable_ratings))
     movies = materialize(als.random_vectors(tallies.select("movie_id").distinct(), [SERVING]))
-    side = LeastSquares(tallies, "user_id", "movie_id", length=100_000)
-    with side.resident():
-        side.solve(movies, [Ridges(SERVING.rank, [0.1])]).explain()
-    above_the_ratings, cached, _ = capsys.readouterr().out.partition("InMemoryTableScan")
-    assert cached and "Exchange" not in above_the_ratings
+    by_user, by_movie = (LeastSquares(tallies, *keys, 100_000) for keys in (PAIR, PAIR[::-1]))
+    layout = [Ridges(SERVING.rank, [0.1])]
+    with by_user.facing(by_movie), by_movie.facing(by_user):
+        by_movie.solve(materialize(by_user.solve(movies, layout)), layout).explain()
+    plan = capsys.readouterr().out
+    above_the_ratings, cached, _ = plan.partition("InMemoryTableScan")
+    assert cached and "Exchange" not in above_the_ratings and "Join" not in plan
 
 
 def test_global_report_sums_up_the_written_predictions(spark, sample_dir, shared_out, predictions):
