@@ -90,8 +90,9 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = span_finder(model)
         for chunk in chunks(batches):
-            masked = [text and _masked(text, find(text)) for text in _suspects(chunk)]
-            masked = pc.coalesce(pa.array(masked, chunk["text"].type), chunk["text"])
+            pairs = zip(chunk["text"].to_pylist(), _suspects(chunk))
+            masked = [_masked(text, find(text)) if suspect else text for text, suspect in pairs]
+            masked = pa.array(masked, chunk["text"].type)
             yield chunk.set_column(chunk.schema.get_field_index("text"), "text", masked)
 
     return docs.withColumn("text", text_column()).mapInArrow(mask, docs.schema)
@@ -117,8 +118,8 @@ def span_finder(model: SemiCrf) -> Callable[[str], list[Span]]:
 
 def _suspects(chunk: pa.RecordBatch) -> list[str | None]:
     """The texts that hold a trigger, and None for the others."""
-    has_trigger = pc.match_substring_regex(chunk["text"], TRIGGER)
-    return pc.if_else(has_trigger, chunk["text"], None).to_pylist()
+    has_trigger = pc.match_substring_regex(chunk["text"], TRIGGER).to_pylist()
+    return [text.as_py() if found else None for text, found in zip(chunk["text"], has_trigger)]
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -129,6 +129,15 @@ def test_spans_count_code_points_in_whole_texts(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+def test_every_chunk_of_a_large_partition_is_searched(spark):
+    filler = {number: "é word " * (3000 + number) for number in range(150)}
+    docs = documents(spark, [(number, f"{text}a@b.co") for number, text in filler.items()], 1)
+    found = {row.doc_id: [span.start for span in row.spans] for row in find_personal_data(docs).collect()}
+    assert found == {number: [len(text)] for number, text in filler.items()}
+    masked = mask_personal_data(docs).select("doc_id", "text").collect()
+    assert all(text == f"{filler[number]}<EMAIL>" for number, text in masked)
+
+
 def test_masking_replaces_overlapping_spans_once(spark):
     docs = documents(spark, [(1, "é 10.0.0.1@b.co, or 4111 1111 1111 1111."), (2, None), (3, "v 2.0")])
     masked = mask_personal_data(docs)
