@@ -9,8 +9,10 @@ from reelwise.kernels.arrays import position_in_run
 from reelwise.llm.kernels.ragged import flatten
 
 _FIRST_STEP = 64
-# Covers the rounding of square roots, relative to the largest squared length.
-_SLACK = 1e-12
+# Covers the rounding of distances in single precision, relative to the largest squared length.
+_SLACK = 1e-5
+# Below this squared length, single precision holds every partial sum of a product exactly.
+_EXACT_IN_SINGLE = 1 << 24
 
 
 class PivotTable:
@@ -18,6 +20,7 @@ class PivotTable:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_pivots: int):
         self._ids, self._vectors, self._squares = ids, vectors, (vectors * vectors).sum(axis=1)
+        self._singles = vectors.astype(np.float32)
         pivots, rows, nearest = [], [], np.full(len(ids), np.inf)
         for _ in range(min(n_pivots, len(ids))):
             pivots.append(nearest.argmax())
@@ -31,11 +34,12 @@ class PivotTable:
         order = np.argsort(-ceilings)
         order = order[self._ids[order] != own_id]
         ids, scores = np.zeros((2, 0), dtype=np.int64)
-        done = 0
+        is_short = max(self._squares.max(), query @ query) < _EXACT_IN_SINGLE
+        vectors, done = self._singles if is_short else self._vectors, 0
         # A vector whose ceiling only equals the k-th score may still win the tie.
         while done < len(order) and (len(ids) < k or ceilings[order[done]] >= scores[-1]):
             step = order[done : 2 * done + _FIRST_STEP]
-            products = self._vectors[step] @ query
+            products = (vectors.take(step, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
             enters = slice(None) if len(ids) < k else products >= scores[-1]
             ids, scores = np.append(ids, self._ids[step[enters]]), np.append(scores, products[enters])
             best = np.lexsort((ids, -scores))[:k]
@@ -44,14 +48,14 @@ class PivotTable:
 
     def _ceilings(self, query: np.ndarray) -> np.ndarray:
         """Upper bounds of the products: by the triangle inequality each pivot bounds a distance."""
-        farthest = np.zeros(len(self._ids))
-        for row, own in zip(self._table, self._distances(query, self._pivots)):
-            np.maximum(farthest, np.abs(row - own), out=farthest)
+        gaps = self._table - self._distances(query, self._pivots)[:, None]
+        farthest = np.abs(gaps, out=gaps).max(axis=0)
         squares = self._squares + query @ query
         return (squares - farthest**2) / 2 + _SLACK * squares.max()
 
     def _distances(self, vector: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        return np.sqrt(self._squares[rows] + vector @ vector - 2 * (self._vectors[rows] @ vector))
+        squares = self._squares[rows] + vector @ vector - 2 * (self._vectors[rows] @ vector)
+        return np.sqrt(squares).astype(np.float32)
 
 
 def search_tile(tile: pa.Table, k: int, n_pivots: int) -> pa.Table:
