@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what its predecessor kept and is stored as Parquet before the next one reads it, so a
-lost executor costs only part of one stage. All stages but the last return the columns they are given,
-whatever their names and nulls, and an empty table passes through all of them.
+Each stage takes what its predecessor kept and is stored as Parquet before the next one reads it, so
+a lost executor costs only part of one stage. All stages but the last return the columns they are
+given, whatever their names and nulls, and an empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1024 tokens, as ``pack_documents`` returns them, with checksums."""
+    """The pieces that ``pack_documents`` lays into sequences of 1024 tokens, with checksums."""
     return pack_documents(docs, tokenizer_file(BYTE_BPE)).withColumn("ids_crc32", F.crc32("ids"))
 
 

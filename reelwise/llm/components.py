@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import lookup
@@ -24,15 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = lookup(links.groupBy("node").agg(F.min("root").alias("parent")))
         above = parents.select(F.col("node").alias("root"), F.col("parent").alias("above"))
         in_tree = F.col("root") == F.col("parent")
-        ends = (F.when(in_tree, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "root"))
-        progress = Observation()
+        lower = F.when(in_tree, F.col("node")).otherwise(F.col("parent"))
+        ends = (lower, F.coalesce("above", "root"))
         moved = (
             links.join(parents, "node")
             .join(above, "root", "left")
             .groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
             .agg(F.bool_and(in_tree & F.isnull("above")).alias("is_final"))
-            .observe(progress, F.count_if(~F.col("is_final")).alias("moving"))
         )
-        links = versions.replace(moved).where("node != root").drop("is_final")
-        if links.isEmpty() or not progress.get["moving"]:
-            return links
+        links = versions.replace(moved.where("node != root"))
+        if links.where("NOT is_final").isEmpty():
+            return links.drop("is_final")

@@ -82,8 +82,8 @@ def fetch_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``chosen`` names, with all their columns.
 
-    ``chosen`` has ``doc_id`` and ``row_key`` once for each such row. Of rows that agree in both, the
-    one with the smallest other columns stays.
+    ``chosen`` has ``doc_id`` and ``row_key`` once for each such row. Of rows that agree in both,
+    the one with the smallest other columns stays.
     """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", row_key().alias("row_key"))
     chosen = materialize(chosen.groupBy(*ROW).count())

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are rounded up to this many classes, which wastes 1/512 of a sequence per piece on average.
+# Lengths are rounded up to this many classes, which wastes about 1/512 of a sequence per piece.
 LENGTH_CLASSES = 256
 # The search ends once the optimum is proven to be this close.
 TOLERANCE = 5e-4
@@ -50,10 +50,11 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, as rows of counts, and the fewest fractional sequences of them that meet the demand.
+    """Patterns, as rows of counts, and their fractional amounts that meet the demand best.
 
     This is the revised simplex method, starting from one size per pattern. In each round the dual
-    prices of the sizes go into a knapsack, and patterns worth more than one sequence enter the basis.
+    prices of the sizes go into a knapsack, and patterns worth more than one sequence enter the
+    basis.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
@@ -111,7 +112,7 @@ def _round(columns: np.ndarray, amounts: np.ndarray, demand: np.ndarray) -> np.n
 
 
 def _with_exact_lengths(column: np.ndarray, count: int, stock: list[Counter]) -> Iterator[Pattern]:
-    """Fill ``count`` sequences of a pattern of classes with lengths that are taken from the stock."""
+    """Fill ``count`` sequences of a pattern of classes with lengths taken from the stock."""
     while count:
         taken = []
         for size in np.flatnonzero(column)[::-1]:

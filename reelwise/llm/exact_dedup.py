@@ -1,8 +1,8 @@
 """Exact deduplication by skew-safe combining, in DataFrame functions only.
 
 Equal texts are combined in three stages, each of which groups by the full content beside its
-digest: within every input partition, then per digest and salt, then over the salts. Only hot digests
-are salted, so every other text is shuffled once and is final after the second stage.
+digest: within every input partition, then per digest and salt, then over the salts. Only hot
+digests are salted, so every other text is shuffled once and is final after the second stage.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ def find_exact_copies(
     text, ``group_size``, and ``keep_id`` and ``kept`` for the row that stays, which is the one with
     the most code points and then the smallest id. A digest never decides equality.
 
-    Null, empty and blank texts form one group, and texts of any length are compared whole. A null id
-    loses ties. Repeated rows each count and are each returned; if one is ``kept``, all are. Other
-    columns are ignored, and an empty table gives an empty result.
+    Null, empty and blank texts form one group, and texts of any length are compared whole. A null
+    id loses ties. Repeated rows each count and are each returned; if one is ``kept``, all are.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     content = F.col("text")
     for blank in WHITE_SPACE:

@@ -1,12 +1,13 @@
 """An exact Jaccard join of word shingles that treats small and large sets differently.
 
-Two similar sets share one of their rarest shingles, and two of a slightly longer list of them. Small
-sets enumerate all those pairs, which few others share. For large sets that would be too many, so
-they go to the inverted lists of the single shingles. The size that separates both kinds minimises
-an estimate of the whole cost.
-
-The sets of a pair or list are never expanded into candidate pairs. They gather around their smallest
-member, its *neighbourhood* is compared in bounded tiles, and each tile emits a spanning forest.
+Two similar sets share one of their rarest shingles, and two of a slightly longer list of them.
+Small sets enumerate all those pairs, which few others share. For large sets that would be too many,
+so they go to the inverted lists of the single shingles. The size that separates both kinds
+minimises an estimate of the whole cost.
+
+The sets of a pair or list are never expanded into candidate pairs. They gather around their
+smallest member, its *neighbourhood* is compared in bounded tiles, and each tile emits a spanning
+forest.
 """
 
 from __future__ import annotations
@@ -45,15 +46,16 @@ def find_near_copies(
 ) -> DataFrame:
     """Link documents whose sets of ``n``-word shingles have a Jaccard index of ``percent`` or more.
 
-    A-Z count as lower case, words lie between ASCII white space, and a text of fewer than ``n`` words
-    is one shingle. Sets below the size ``boundary`` are small; it is chosen by cost unless given, and
-    never changes the result. Returns for every row of ``docs``: ``doc_id``, ``row_key``,
+    A-Z count as lower case, words lie between ASCII white space, and a text of fewer than ``n``
+    words is one shingle. Sets below the size ``boundary`` are small; it is chosen by cost unless
+    given, and never changes the result. Returns for every row of ``docs``: ``doc_id``, ``row_key``,
     ``n_shingles``, ``component_id`` (the smallest id that links lead to), ``component_size``, and
     ``kept`` for the row with that id.
 
     A null, empty or blank text links with nothing, and long texts count whole. Rows with a null or
     shared id are separate documents; a component of null ids only has a null ``component_id``.
-    Repeated rows are each returned. Other columns are ignored; an empty table gives an empty result.
+    Repeated rows are each returned. Other columns are ignored; an empty table gives an empty
+    result.
     """
     if n < 1 or not 50 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must lie in (50, 100] percent.")
@@ -89,7 +91,7 @@ def _spare(percent: int) -> Column:
 
 
 def _rarest(column: str, percent: int, shared: int) -> Column:
-    """The head of ``column`` in which a set shares ``shared`` shingles with each of its partners."""
+    """The start of ``column``, in which a set has ``shared`` shingles of each of its partners."""
     unique = F.col("size") - F.size(column)
     return F.slice(column, 1, (_spare(percent) + shared - unique).cast("int"))
 
@@ -101,7 +103,9 @@ def _screen(rows: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame
     both. So only the heads are counted at first, and a set whose head shares too few is done.
     """
     with scratch_scope(rows.sparkSession) as keep:
-        summaries = materialize(rows.mapInArrow(partial(_heads, n, percent), f"{_SETS_DDL}, spare long"))
+        summaries = materialize(
+            rows.mapInArrow(partial(_heads, n, percent), f"{_SETS_DDL}, spare long")
+        )
         holders = summaries.select("set_key", F.explode("shingles").alias("shingle"))
         holders = holders.groupBy("shingle").agg(
             F.min("set_key").alias("set_key"), F.max("set_key").alias("last_key")
@@ -114,7 +118,7 @@ def _screen(rows: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame
 
 
 def _rarest_first(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each set's ``shingles`` that others hold too, rarest first, and their numbers of ``holders``."""
+    """Each set's ``shingles`` that others hold too, rarest first, and their ``holders``."""
     with scratch_scope(rows.sparkSession) as keep:
         sets = materialize(rows.mapInArrow(partial(_shingle, n), _SETS_DDL).drop(*ROW))
         held = sets.select("set_key", "size", F.explode("shingles").alias("shingle"))
@@ -127,7 +131,7 @@ def _rarest_first(rows: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
-    """The pairs of each small set, and the list entries of large sets and their possible partners."""
+    """The pairs of small sets, and the list entries of large sets and their possible partners."""
     is_small = F.col("size") < boundary
     rarest = F.col("rarest")
 
@@ -137,13 +141,15 @@ def _signatures(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     small = sets.where(is_small).withColumn("rarest", _rarest("shingles", percent, 2))
     pairs = F.explode(F.flatten(F.transform(rarest, pairs_from)))
     listed = sets.where(100 * F.col("size") >= percent * boundary)
-    entries = listed.select("set_key", "size", F.explode(_rarest("shingles", percent, 1)), ~is_small)
+    entries = listed.select(
+        "set_key", "size", F.explode(_rarest("shingles", percent, 1)), ~is_small
+    )
     both = small.select("set_key", "size", pairs, F.lit(True)).union(entries)
     return both.toDF("set_key", "size", "signature", "seeks")
 
 
 def _neighbourhoods(signatures: DataFrame) -> DataFrame:
-    """Each ``set_key`` once per ``leader`` of its signatures, and the neighbourhood's ``slices``."""
+    """Each ``set_key`` once per ``leader`` of its signatures, with that one's ``slices``."""
     blocks = signatures.groupBy("signature").agg(
         F.min("set_key").alias("leader"), ((F.count("*") > 1) & F.bool_or("seeks")).alias("matters")
     )
@@ -175,7 +181,8 @@ def _connect(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     deal = F.explode(F.sequence(F.lit(1), F.least(F.col("slices"), F.lit(2))))
     tile = F.array("deal", F.pmod(F.xxhash64("deal", "set_key"), "slices"))
-    roots = connected_components(links(neighbours.withColumn("deal", deal).withColumn("tile", tile)))
+    dealt = neighbours.withColumn("deal", deal).withColumn("tile", tile)
+    roots = connected_components(links(dealt))
     crowded = neighbours.where("slices > 1")
     if crowded.isEmpty():
         return roots
@@ -208,7 +215,9 @@ def _label(members: DataFrame, roots: DataFrame) -> DataFrame:
     own_key = F.when(F.col("size") == 0, F.col("row_key")).otherwise(F.col("set_key"))
     members = _with_roots(members.withColumn("set_key", own_key), roots)
     place = F.struct(F.isnull("doc_id").alias("nameless"), *ROW)
-    components = members.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("rows"))
+    components = members.groupBy("root").agg(
+        F.min(place).alias("first"), F.count("*").alias("rows")
+    )
     return members.join(lookup(components), "root").select(
         *ROW,
         F.col("size").alias("n_shingles"),

@@ -24,10 +24,11 @@ HELD_OUT = {"toxic": (5, 0), "quality": (3, 1)}
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a digest of those proven by patterns."""
+    """Every document's spans of personal data, with counts and a digest of the patterns' spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -49,7 +50,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens, with a checksum."""
-    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir))
+    pieces = pack_documents(
+        read_documents(spark, data_dir), tokenizer_file(BYTE_BPE, tokenizer_dir)
+    )
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

@@ -49,8 +49,8 @@ class ByteBpe:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens.
 
     No token spans the place before a space that starts a word, or before a comma or full stop that
-    ends one, so each distinct word is encoded once. Ordinary words go through tiktoken, which merges
-    the same vocabulary several times faster.
+    ends one, so each distinct word is encoded once. Ordinary words go through tiktoken, which
+    merges the same vocabulary several times faster.
     """
 
     def __init__(self, definition: str):
@@ -64,7 +64,9 @@ class ByteBpe:
             for token, rank in self._tokenizer.get_vocab().items()
             if rank not in special
         }
-        self._merger = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._merger = tiktoken.Encoding(
+            "", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 

@@ -12,8 +12,8 @@ from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, ranges,
 from reelwise.llm.kernels.segments import convert_segments
 from reelwise.llm.kernels.words import Words
 
-# The model predicts a symbol from the three before it. Symbol 0 ends a word, 1 to 26 are a to z, and
-# all other letters share the rest.
+# The model predicts a symbol from the three before it. Symbol 0 ends a word, 1 to 26 are a to z,
+# and all other letters share the rest.
 ORDER = 4
 SYMBOLS = 32
 CONTEXTS = SYMBOLS ** (ORDER - 1)
@@ -148,14 +148,16 @@ class Restorer:
             path, arc = np.nonzero(np.isfinite(edits).T)
             reading, before = readings[arc, path], contexts[path]
             symbol, is_dropped = self._symbols[reading], reading == _DROPPED
-            after = np.where(is_dropped, before, (before * SYMBOLS + symbol) % CONTEXTS * (symbol > 0))
+            extended = (before * SYMBOLS + symbol) % CONTEXTS * (symbol > 0)
+            after = np.where(is_dropped, before, extended)
             total = totals[path] + edits[arc, path] + self._costs[before, symbol] * ~is_dropped
 
             best = _cheapest(places[path] * CONTEXTS + after, total)
             places = places[path[best]]
             steps.append((places, reading[best], parents[path[best]]))
             parents = np.flatnonzero(~is_last[places])
-            places, contexts, totals = places[parents] + 1, after[best][parents], total[best][parents]
+            places = places[parents] + 1
+            contexts, totals = after[best[parents]], total[best[parents]]
 
         on_path = np.zeros(0, dtype=np.int64)
         for places, readings, parents in reversed(steps):
@@ -174,7 +176,7 @@ def _cheapest(states: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case code points of the texts, each ended by a space, and the bounds between them."""
+    """The lower-case code points of the texts, each ended by a space, and their bounds."""
     ended = pc.binary_join_element_wise(pc.utf8_lower(texts), "", " ")
     points = np.frombuffer(utf8(ended)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     return points, bounds_of(np.asarray(pc.utf8_length(ended)))

@@ -57,7 +57,7 @@ PATTERNS = {
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each pattern that do not overlap, without those that fail its test."""
+    """Each pattern's leftmost matches that do not overlap, without those that fail its test."""
     return [
         (kind, *match.span())
         for kind, (pattern, is_valid) in PATTERNS.items()
@@ -71,7 +71,7 @@ class Segmenter:
     """Builds the lattices of candidate segments around the triggers of a text."""
 
     def __init__(self):
-        self._span_view = lru_cache(_REMEMBERED_SHAPES)(_span_view)
+        self._view = lru_cache(_REMEMBERED_SHAPES)(_span_view)
 
     def lattices(self, text: str) -> Iterator[tuple[list[re.Match], Iterator[list]]]:
         """The tokens and the lattice of each region; all other text lies outside any entity."""
@@ -102,7 +102,7 @@ class Segmenter:
                 triggered = last
             after = _right_view(shapes, last)
             yield [
-                (first, (self._span_view("".join(shapes[first : last + 1]).lstrip()), before, after))
+                (first, (self._view("".join(shapes[first : last + 1]).lstrip()), before, after))
                 for first, before in openers
                 if first <= triggered and words[last].isalnum()
             ]

@@ -41,7 +41,8 @@ class PivotTable:
             step = order[done : 2 * done + _FIRST_STEP]
             products = (vectors.take(step, axis=0) @ query.astype(vectors.dtype)).astype(np.int64)
             enters = slice(None) if len(ids) < k else products >= scores[-1]
-            ids, scores = np.append(ids, self._ids[step[enters]]), np.append(scores, products[enters])
+            ids = np.append(ids, self._ids[step[enters]])
+            scores = np.append(scores, products[enters])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores, done = ids[best], scores[best], done + len(step)
         return ids, scores, done

@@ -26,7 +26,7 @@ _POOLED_WORDS = 4096
 
 
 def add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
-    """Add the texts to a table of ``SLOTS`` rows: the summed index vectors, and last their number."""
+    """Add the texts to each slot's row: the summed index vectors, and last their number."""
     words = Words.of(texts, LETTERS_AND_SIGNS)
     hashes, owners, cells = words.hashes(), words.owners(), sums.reshape(-1)
     rows = _slots(hashes) * sums.shape[1]

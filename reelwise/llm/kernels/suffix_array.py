@@ -25,8 +25,8 @@ def judge_windows(words: Words, leads: np.ndarray, window: int) -> Verdicts:
 
     Sorting the suffixes makes those with a common beginning neighbours, and comparing neighbours
     tells how far each match extends to the right. The words before the suffixes, read backwards,
-    tell the same for the left. Two windows that start ``reach`` words before their suffixes are equal
-    if the match extends that far to the left and over the rest of the window to the right.
+    tell the same for the left. Two windows that start ``reach`` words before their suffixes are
+    equal if the match extends that far to the left and over the rest of the window to the right.
 
     Of equal windows, all but the one in the first context are ``is_later``.
     """

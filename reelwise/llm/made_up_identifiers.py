@@ -41,18 +41,20 @@ FORMATS = {
     ],
 }
 HARMLESS = [
-    "{d1}", "{d2}", "{d3}", "{d4}", "{d5}", "{d7}", "{d9}", "{d10}", "{d13}", "{d24}", "{x5}", "{x9}",
+    "{d1}", "{d2}", "{d3}", "{d4}", "{d5}", "{d7}", "{d9}", "{d10}", "{d13}", "{d24}",
     "Version {d1}.{d1}.", "{w}-{w} {d1}.{d1}.", "v{d1}.{d2}.{d1}", "{d1}.{d2}.{o}", "{d1}.{d6}",
     "{d4}-{d2}-{d2}", "{d2}/{d2}/{d4}", "{d2}.{d2}.{d4}", "{d2}:{d2}:{d2}", "{d4}-{d4}", "({d4})",
     "${d1},{d3},{d3}.{d2}", "{d2}%", "{d2} {d3} {d1} {d4} {d2}", "ISBN {d3}-{d1}-{d3}-{d5}-{d1}",
-    "9{d2}.{o}.8{d2}.{o}", "commit {h40}", "sha {h64}", "{h32}", "{h8}-{h4}-{h4}-{h4}-{h12}", "@{w}",
+    "9{d2}.{o}.8{d2}.{o}", "commit {h40}", "sha {h64}", "{h32}", "{h8}-{h4}-{h4}-{h4}-{h12}",
     "the dot {w}", "at {d1} {w}", "the password is {w}", "a password {w}", "its name is {w}",
-    "{d4}.{d1}.{d2}.{d1}", "{d2}.{d1}.{d5}.{o}", "{d24}.{d1}",
+    "{d4}.{d1}.{d2}.{d1}", "{d2}.{d1}.{d5}.{o}", "{d24}.{d1}", "{x5}", "{x9}", "@{w}",
 ]
 
 _FIELD = re.compile(r"\{([a-z])(\d*)\}")
-_ALPHABETS = {"d": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits * 3}
-_BETWEEN = [" "] * 10 + [", ", ". ", ".\n", ": ", "; ", " - ", " | ", "! ", "!! ", "** ", " (", ") "]
+_ALPHABETS = {
+    "d": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits * 3
+}
+_GAPS = [" "] * 10 + [", ", ". ", ".\n", ": ", "; ", " - ", " | ", "! ", "!! ", "** ", " (", ") "]
 
 
 def annotated_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]]:
@@ -69,7 +71,7 @@ def annotated_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]
             item = _FIELD.sub(lambda field: _fill(field[1], int(field[2] or 0), rng), written)
             if kind:
                 spans.append((kind, len(text) + item.index("«"), len(text) + item.index("»") - 1))
-            text += re.sub("[«»]", "", item) + rng.choice(_BETWEEN)
+            text += re.sub("[«»]", "", item) + rng.choice(_GAPS)
         yield text, spans
 
 

@@ -44,7 +44,8 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, seed: int) -> Network:
     """Train and calibrate. Unless both labels occur, every input gets the smoothed share of 1s."""
     if not 0 < labels.sum() < len(labels):
         log_odds = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        return Network(np.zeros((inputs.shape[1], 1)), np.zeros(1), np.zeros(1), np.array([log_odds]))
+        hidden = np.zeros((inputs.shape[1], 1))
+        return Network(hidden, np.zeros(1), np.zeros(1), np.array([log_odds]))
     # Counting within each label gives both parts their share of the rarer one.
     turn = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels))
     held = turn % CALIBRATION_STRIDE == 0
@@ -75,7 +76,8 @@ def _train(inputs: np.ndarray, labels: np.ndarray, rng: np.random.Generator) ->
     for step in range(1, STEPS + 1):
         batch = rng.integers(len(labels), size=BATCH_ROWS)
         active = network.activations(inputs[batch])
-        error = (_sigmoid(active @ network.output + network.output_bias) - labels[batch]) / len(batch)
+        guesses = _sigmoid(active @ network.output + network.output_bias)
+        error = (guesses - labels[batch]) / len(batch)
         blame = np.outer(error, network.output) * (active > 0)
         gradients = [inputs[batch].T @ blame, blame.sum(axis=0), error @ active, error.sum()]
         rate = LEARNING_RATE * (1 - step / STEPS)

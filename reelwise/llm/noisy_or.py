@@ -52,7 +52,9 @@ def fit_noisy_or(
     return chances, round(leak, 9)
 
 
-def _explain(cues: dict[int, _Cue], n_positives: int, leak: float) -> tuple[dict[int, float], float]:
+def _explain(
+    cues: dict[int, _Cue], n_positives: int, leak: float
+) -> tuple[dict[int, float], float]:
     """Keep adding the cue that gains most; also return how many positives stay unexplained."""
     chosen, unexplained = {}, np.ones(n_positives)
 

@@ -43,12 +43,13 @@ def pack_documents(
     """Tokenize every text, append ``end_id``, and pack all ids into sequences of ``capacity``.
 
     No sequence but one is padded by more than the share ``max_padding``. Returns per piece:
-    ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian unsigned
-    32-bit), ``doc_tokens``, ``sequence_id`` (unique, not consecutive) and ``offset`` in the sequence.
+    ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian
+    unsigned 32-bit), ``doc_tokens``, ``sequence_id`` (unique, not consecutive) and ``offset`` in
+    the sequence.
 
-    A null or empty text is just ``end_id``, and a long one fills many sequences. Every row is packed,
-    also repeated rows and those with a null id. Tails of one length are ranked by a hash and then by
-    id. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text is just ``end_id``, and a long one fills many sequences. Every row is
+    packed, also repeated rows and those with a null id. Tails of one length are ranked by a hash
+    and then by id. Other columns are ignored, and an empty table gives an empty result.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     check_tokenizer(definition)
@@ -63,7 +64,7 @@ def pack_documents(
     patterns = [
         pattern
         for pattern in plan_patterns(histogram, capacity)
-        if capacity - sum(length * n for length, n in pattern.pieces.items()) <= max_padding * capacity
+        if sum(length * n for length, n in pattern.pieces.items()) >= (1 - max_padding) * capacity
     ]
     slots = literal_table(docs.sparkSession, _slots(patterns, histogram, capacity), _SLOTS_DDL)
     packed = _place(_ranked(tails, histogram), slots, capacity)
@@ -106,7 +107,8 @@ def _ranked(tails: DataFrame, histogram: dict[int, int]) -> DataFrame:
     spark = tails.sparkSession
     per_salt = max(1, int(_SALT_SHARE * sum(histogram.values()) / shuffle_width(spark)))
     salts = [(length, -(-count // per_salt)) for length, count in histogram.items()]
-    tails = tails.join(F.broadcast(literal_table(spark, salts, "length long, salts long")), "length")
+    per_length = literal_table(spark, salts, "length long, salts long")
+    tails = tails.join(F.broadcast(per_length), "length")
     tails = tails.withColumn("salt", F.pmod(F.xxhash64("serial"), "salts"))
 
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
@@ -117,7 +119,9 @@ def _ranked(tails: DataFrame, histogram: dict[int, int]) -> DataFrame:
 
 def _place(ranked: DataFrame, slots: DataFrame, capacity: int) -> DataFrame:
     """Put each tail at its slot's position, and cut it in two if that crosses a sequence's end."""
-    placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
+    # There are at most a few patterns for each length below the capacity.
+    placed = ranked.join(F.broadcast(slots), "length")
+    placed = placed.where("first_rank <= rank AND rank < end_rank")
     position = F.expr(
         f"origin + (rank - first_rank) div per_sequence * {capacity}"
         " + (rank - first_rank) % per_sequence * length"

@@ -35,7 +35,8 @@ def fit_span_model(
 ) -> SemiCrf:
     """Train on made-up examples, and on a bounded sample of ``annotated`` texts if any are given.
 
-    ``annotated`` has ``text`` and ``spans`` like those of ``find_personal_data``, of ``MODEL_KINDS``.
+    ``annotated`` has ``text`` and ``spans`` like those of ``find_personal_data``, of
+    ``MODEL_KINDS``.
     """
     examples = list(annotated_examples(MADE_UP_EXAMPLES, seed))
     if annotated is not None:
@@ -65,8 +66,8 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
 
     Spans are ordered by start and then by kind. The model's spans have kinds of their own, and one
     that lies within a pattern's span is left out. Each row is searched whole and by itself, so null
-    ids and repeated rows pass through. A null or empty text has no spans. Other columns are ignored,
-    and an empty table gives an empty result.
+    ids and repeated rows pass through. A null or empty text has no spans. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     model = model or default_span_model()
 
@@ -95,7 +96,8 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
             masked = pa.array(masked, chunk["text"].type)
             yield chunk.set_column(chunk.schema.get_field_index("text"), "text", masked)
 
-    return docs.withColumn("text", text_column()).mapInArrow(mask, docs.schema)
+    rows = docs.withColumn("text", text_column())
+    return rows.mapInArrow(mask, rows.schema)
 
 
 def span_finder(model: SemiCrf) -> Callable[[str], list[Span]]:

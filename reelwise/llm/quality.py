@@ -39,13 +39,14 @@ class QualityModel:
         """``doc_id`` and the calibrated probability ``score`` that the text is of good quality.
 
         Each row is scored whole and by itself, so null ids and repeated rows pass through and equal
-        texts tie. A null, empty or blank text scores 0. Other columns are ignored, and an empty table
-        gives an empty result.
+        texts tie. A null, empty or blank text scores 0. Other columns are ignored, and an empty
+        table gives an empty result.
         """
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": self._rate(chunk["text"])})
+                scores = self._rate(chunk["text"])
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores})
 
         return texts(docs).mapInArrow(score, "doc_id long, score double")
 
@@ -56,7 +57,8 @@ class QualityModel:
             for chunk in chunks(batches):
                 yield chunk.filter(self._rate(chunk["text"]) >= threshold)
 
-        return docs.withColumn("text", text_column()).mapInArrow(sift, docs.schema)
+        rows = docs.withColumn("text", text_column())
+        return rows.mapInArrow(sift, rows.schema)
 
     def _rate(self, chunk: pa.Array) -> np.ndarray:
         features = pool(chunk, self.vectors)

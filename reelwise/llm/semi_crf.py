@@ -1,8 +1,8 @@
 """A semi-Markov conditional random field: it labels segments of tokens, not single tokens.
 
 A *lattice* lists, for each token in turn, the candidate segments that end with it. A segment is its
-first token and some *views*, each a tuple of named features of the whole span or of its surroundings.
-Label 0 stands for one token outside any entity, and is always possible.
+first token and some *views*, each a tuple of named features of the whole span or of its
+surroundings. Label 0 stands for one token outside any entity, and is always possible.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def fit_semi_crf(
     numbers: dict[str, int] = defaultdict(lambda: len(numbers))
     compiled = [_Example(list(lattice), entities, numbers) for lattice, entities in examples]
     weights, transitions = np.zeros((len(numbers), n_labels)), np.zeros((n_labels, n_labels))
-    weight_squares, transition_squares = np.full_like(weights, 0.01), np.full_like(transitions, 0.01)
+    weight_squares, transition_squares = weights + 0.01, transitions + 0.01
     rng = random.Random(seed)
     for _ in range(EPOCHS):
         rng.shuffle(compiled)
@@ -106,15 +106,15 @@ class _Example:
         self.features, slots = np.unique(np.concatenate(held).astype(int), return_inverse=True)
         self.cells = owners_of(bounds_of([len(own) for own in held])), slots
 
-        last = {span: index for index, span in enumerate(zip(self.starts, self.ends))}
-        known = {start: (last[start, end], label) for start, end, label in entities if (start, end) in last}
+        index = {(self.starts[n], self.ends[n]): n for n, own in enumerate(held) if own}
+        known = {a: (index[a, b], label) for a, b, label in entities if (a, b) in index}
         path, token = [], 0
         while token < len(lattice):
             path.append(known.get(token, (self.bounds[token], 0)))
             token = self.ends[path[-1][0]]
         self.true_segments, self.true_labels = np.array(path).T
 
-    def gradients(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Observed minus expected counts of the features and transitions, by forward-backward."""
         holds = np.zeros((len(self.starts), len(weights)))
         holds[self.cells] = 1
@@ -124,7 +124,8 @@ class _Example:
 
         total = np.logaddexp.reduce
         columns = list(enumerate((slice(*pair) for pair in pairwise(self.bounds)), start=1))
-        ending, entering, leaving, starting = np.full((4, len(self.bounds), len(transitions)), -np.inf)
+        by_boundary_and_label = (len(self.bounds), len(transitions))
+        ending, entering, leaving, starting = np.full((4, *by_boundary_and_label), -np.inf)
         ending[0, 0], entering[0], starting[-1, 0] = 0, transitions[0], 0
         for end, own in columns:
             ending[end] = total(entering[self.starts[own]] + scores[own])

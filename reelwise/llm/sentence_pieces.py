@@ -46,8 +46,9 @@ class PieceModel:
     def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """``doc_id`` and ``ids``, without begin or end id; with ``round_trip`` also ``decoded``.
 
-        Each row is encoded whole and by itself, so null ids and repeated rows pass through. A null or
-        empty text has no ids. Other columns are ignored, and an empty table gives an empty result.
+        Each row is encoded whole and by itself, so null ids and repeated rows pass through. A null
+        or empty text has no ids. Other columns are ignored, and an empty table gives an empty
+        result.
         """
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +121,8 @@ def load_piece_model(path: str | Path) -> PieceModel:
 
 
 def _normalised(raw: pa.Array) -> pa.Array:
-    spaced = pc.binary_join_element_wise("", pc.replace_substring(raw, WORD_MARKER, " "), " ")
-    return pc.if_else(pc.equal(raw, ""), raw, spaced)
+    prefixes = pc.binary_repeat(" ", pc.min_element_wise(pc.binary_length(raw), 1))
+    return pc.binary_join_element_wise(prefixes, pc.replace_substring(raw, WORD_MARKER, " "), "")
 
 
 def _as_text(data: bytes) -> str:

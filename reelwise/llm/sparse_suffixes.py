@@ -1,9 +1,9 @@
 """Deduplication of long passages with a sparse suffix array.
 
 Only the suffixes at minimiser positions are retained. Equal windows of words choose the same
-position, so no repeat is lost. Each retained suffix travels with the words of the windows that chose
-it, to the bucket of its first words. There the suffixes are sorted, neighbours are compared word by
-word, and the matches are extended to the left and to the right.
+position, so no repeat is lost. Each retained suffix travels with the words of the windows that
+chose it, to the bucket of its first words. There the suffixes are sorted, neighbours are compared
+word by word, and the matches are extended to the left and to the right.
 
 The suffixes of a very common seed are salted over many buckets. The first occurrences that each of
 those buckets finds then meet once more, as 128-bit fingerprints.
@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from reelwise.llm.anchors import repeated_anchors, with_repeated_seeds
 from reelwise.llm.corpus import ROW, ROW_DDL, join_rows, keyed_texts
 from reelwise.llm.grouping import in_numbered_groups
-from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, chunks, flatten, runs_of, utf8
+from reelwise.llm.kernels.ragged import (
+    as_strings,
+    bounds_of,
+    changes,
+    chunks,
+    flatten,
+    runs_of,
+    utf8,
+)
 from reelwise.llm.kernels.spans import SPANS_DDL, covered, spans_of
 from reelwise.llm.kernels.suffix_array import judge_windows
 from reelwise.llm.kernels.words import Phrases, Words
@@ -50,10 +58,10 @@ def remove_repeated_passages(
     ``n_repeated`` (their words), ``n_removed`` (the words of later occurrences) and ``text``, which
     lacks those words and the white space after them but is otherwise unchanged.
 
-    A null text is empty, a text under ``min_words`` loses nothing, and long texts are searched whole.
-    Null ids come last, and rows that share an id are separate documents. Fully repeated rows are
-    later copies of each other, so drop them first to keep one. Other columns are ignored, and an
-    empty table gives an empty result.
+    A null text is empty, a text under ``min_words`` loses nothing, and long texts are searched
+    whole. Null ids come last, and rows that share an id are separate documents. Fully repeated rows
+    are later copies of each other, so drop them first to keep one. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     if min_words < 2:
         raise ValueError("A passage has at least two words.")
@@ -67,7 +75,8 @@ def remove_repeated_passages(
         matches = _match(retained.where("seed IS NOT NULL"), min_words, bucket_suffixes)
         echoes = retained.where("seed IS NULL").select(*_RANGE, F.lit(True).alias("is_later"))
         per_row = matches.unionByName(echoes).groupBy(*ROW)
-        found = keep(per_row.agg(F.collect_set(F.struct("start", "end", "is_later")).alias("found")))
+        ranges = F.collect_set(F.struct("start", "end", "is_later"))
+        found = keep(per_row.agg(ranges.alias("found")))
     return join_rows(rows, found, "left").mapInArrow(
         _cut_out,
         "doc_id long, n_words long, n_repeated long, n_removed long, "
@@ -129,7 +138,8 @@ def _judge(bucket: pa.Table, window: int) -> pa.Table:
     """The bucket's repeated ranges, and singly the windows that other buckets may hold too."""
     bucket = bucket.sort_by([(name, "ascending") for name in (*ROW, "start")])
     words = Words.of(bucket["context"].combine_chunks())
-    context, firsts, is_repeated, is_later = judge_windows(words, np.asarray(bucket["lead"]), window)
+    leads = np.asarray(bucket["lead"])
+    context, firsts, is_repeated, is_later = judge_windows(words, leads, window)
     is_open = np.asarray(bucket["is_salted"])[context] & ~is_later
     runs, lengths = runs_of(changes(context, is_repeated, is_later) | is_open)
     matters = (is_repeated | is_open)[runs]

@@ -47,9 +47,9 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables are as ``quantize`` returns them. A query is not its own candidate, and ties go to the
-    smaller id. A shorter or empty vector counts as padded with zeros. With fewer candidates a list is
-    shorter, and an empty table gives an empty result.
+    Both tables are as ``quantize`` returns them. A query is not its own candidate, and ties go to
+    the smaller id. A shorter or empty vector counts as padded with zeros. With fewer candidates a
+    list is shorter, and an empty table gives an empty result.
     """
     if min(k, pivots) < 1:
         raise ValueError("A search needs at least one result and one pivot.")

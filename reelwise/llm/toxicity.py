@@ -1,8 +1,9 @@
 """Toxicity scores that see through leetspeak, spaced-out letters and repetition.
 
 A character language model is counted over the whole corpus. Each text is Viterbi-decoded under that
-model and a noisy channel (``kernels.channel``), and the restored text is scored by a noisy-OR: every
-occurrence of a learnt *cue*, a word or the beginning of one, makes it toxic with some probability.
+model and a noisy channel (``kernels.channel``), and the restored text is scored by a noisy-OR:
+every occurrence of a learnt *cue*, a word or the beginning of one, makes it toxic with some
+probability.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model's ``costs``, and the ``chances`` of the cues and of a text without any."""
+    """The character model's ``costs``, the cues' ``chances``, and that of a text without cues."""
 
     costs: np.ndarray
     cues: np.ndarray

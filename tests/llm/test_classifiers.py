@@ -40,7 +40,9 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(costs):
     cases = {f"you {form}, ka": f"you {word}, ka" for word in DISGUISES for form in DISGUISES[word]}
     cases |= {"a s t u p i d": "a stupid", "“Idiot”": " idiot "}
     cases |= {text: text for text in ["", " ", "a good kalo!!", "mine$$$ | 555-1234\n", "vé" * 300]}
-    assert channel.Restorer(costs).restore(pa.array(list(cases))).to_pylist() == list(cases.values())
+    assert channel.Restorer(costs).restore(
+        pa.array(list(cases))
+    ).to_pylist() == list(cases.values())
 
 
 def test_viterbi_finds_the_cheapest_of_all_readings(costs):

@@ -22,7 +22,9 @@ def edited(rng, text, edits):
 
 def similar_rows():
     rng = random.Random(3)
-    texts = ["One two", "one\tTWO", "ÉTÉ", "été", "a a a a a a", "a a a a", "a b a b a b", "b a b a b"]
+    texts = [
+        "One two", "one\tTWO", "ÉTÉ", "été", "a a a a a a", "a a a a", "a b a b a b", "b a b a b"
+    ]
     for length, copies in [(9, 6), (12, 8), (25, 12), (60, 12), (150, 70), (900, 4)]:
         base = prose(rng, length)
         texts += [edited(rng, base, rng.randrange(2 + length // 25)) for _ in range(copies)]
@@ -74,7 +76,9 @@ def test_a_long_chain_becomes_one_component(spark):
     nodes = random.Random(1).sample(range(-500, 500), 300)
     links = [*zip(nodes, nodes[1:]), (1000, 1001), (1001, 1000), (2000, 2000)]
     found = connected_components(literal_table(spark, links, "node long, root long")).collect()
-    assert unordered(found) == unordered([(n, min(nodes)) for n in sorted(nodes)[1:]] + [(1001, 1000)])
+    assert unordered(found) == unordered(
+        [(n, min(nodes)) for n in sorted(nodes)[1:]] + [(1001, 1000)]
+    )
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -53,7 +53,9 @@ def test_sentence_piece_digests(spark, sample_dir, texts):
 
 def test_packing_checksums_and_padding(spark, sample_dir, texts):
     library = Tokenizer.from_file(str(tokenizer_file(jobs.BYTE_BPE)))
-    ids = {doc_id: np.array([*library.encode(text).ids, 0], "<u4") for doc_id, text in texts.items()}
+    ids = {
+        doc_id: np.array([*library.encode(text).ids, 0], "<u4") for doc_id, text in texts.items()
+    }
     pieces = jobs.packing(spark, sample_dir).collect()
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])

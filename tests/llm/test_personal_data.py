@@ -22,7 +22,9 @@ from reelwise.llm.semi_crf import SemiCrf
 from reelwise.sources.literals import literal_table
 from tests.llm.corpora import awkward_rows, documents, unordered
 
-PARTS = [*"019.@+-() a_é\n", "255", "256", "0004", "4111 1111 1111 1111", "a@b.c", "1.2.3.4", "+49 "]
+PARTS = [
+    *"019.@+-() a_é\n", "255", "256", "0004", "4111 1111 1111 1111", "a@b.c", "1.2.3.4", "+49 "
+]
 
 
 def plain_spans(text):
@@ -38,7 +40,9 @@ def plain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, rule, ok in rules for m in re.finditer(rule, text) if ok(m[0])]
+    return [
+        (kind, *m.span()) for kind, rule, ok in rules for m in re.finditer(rule, text) if ok(m[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +64,11 @@ def test_long_runs_take_linear_time(find):
 @pytest.mark.parametrize(
     ("text", "kind", "entity"),
     [
-        ("Write to jane.doe [at] example [dot] org today", "mailbox", "jane.doe [at] example [dot] org"),
+        (
+            "Write to jane.doe [at] example [dot] org today",
+            "mailbox",
+            "jane.doe [at] example [dot] org",
+        ),
         ("ring me on (555) 010-4477, please", "telephone", "(555) 010-4477"),
         ("paid with 4111111111111112 again", "account", "4111111111111112"),
         ("filed under 078-05-1120.", "ssn", "078-05-1120"),
@@ -74,8 +82,8 @@ def test_the_model_adds_what_no_pattern_states(find, text, kind, entity):
 
 
 def test_harmless_numbers_are_left_alone(find):
-    text = "Licensed under the License, Version 2.0.\nOn 2024-03-01 at 12:30:00, 1,250,000.00 for 42."
-    assert find(text) == []
+    text = "Version 2.0.\nOn 2024-03-01 at 12:30:00, 1,250,000.00 for 42."
+    assert find(f"Licensed under the License, {text}") == []
 
 
 def test_held_out_entities_are_found_with_their_exact_bounds(find):
@@ -88,8 +96,12 @@ def test_held_out_entities_are_found_with_their_exact_bounds(find):
 
 def test_decoding_finds_the_best_of_all_segmentations():
     rng, n_tokens = np.random.default_rng(1), 5
-    spans = [(start, end) for end in range(1, n_tokens + 1) for start in range(max(0, end - 3), end)]
-    lattice = [[(a, ((f"{a}:{b}",),)) for a, b in spans if b == end] for end in range(1, n_tokens + 1)]
+    spans = [
+        (start, end) for end in range(1, n_tokens + 1) for start in range(max(0, end - 3), end)
+    ]
+    lattice = [
+        [(a, ((f"{a}:{b}",),)) for a, b in spans if b == end] for end in range(1, n_tokens + 1)
+    ]
 
     def paths(start):
         if start == n_tokens:
@@ -120,10 +132,16 @@ def test_annotated_texts_teach_a_new_format(spark, find):
 
 
 def test_spans_count_code_points_in_whole_texts(spark):
-    rows = [(1, "\U0001f600é a@b.co 10.0.0.1"), (2, "word " * 50_000 + "+49 30 1234567"), *awkward_rows()]
+    rows = [
+        (1, "\U0001f600é a@b.co 10.0.0.1"),
+        (2, "word " * 50_000 + "+49 30 1234567"),
+        *awkward_rows(),
+    ]
     expected = {1: [("email", 3, 9), ("ip", 10, 18)], 2: [("phone", 250_000, 250_014)]}
     found = find_personal_data(documents(spark, rows)).collect()
-    assert unordered((row.doc_id, [tuple(span) for span in row.spans]) for row in found) == unordered(
+    assert unordered(
+        (row.doc_id, [tuple(span) for span in row.spans]) for row in found
+    ) == unordered(
         (doc_id, expected.get(doc_id, [])) for doc_id, _ in rows
     )
     assert find_personal_data(documents(spark, [])).collect() == []
@@ -132,14 +150,20 @@ def test_spans_count_code_points_in_whole_texts(spark):
 def test_every_chunk_of_a_large_partition_is_searched(spark):
     filler = {number: "é word " * (3000 + number) for number in range(150)}
     docs = documents(spark, [(number, f"{text}a@b.co") for number, text in filler.items()], 1)
-    found = {row.doc_id: [span.start for span in row.spans] for row in find_personal_data(docs).collect()}
+    found = {
+        row.doc_id: [span.start for span in row.spans] for row in find_personal_data(docs).collect()
+    }
     assert found == {number: [len(text)] for number, text in filler.items()}
     masked = mask_personal_data(docs).select("doc_id", "text").collect()
     assert all(text == f"{filler[number]}<EMAIL>" for number, text in masked)
 
 
 def test_masking_replaces_overlapping_spans_once(spark):
-    docs = documents(spark, [(1, "é 10.0.0.1@b.co, or 4111 1111 1111 1111."), (2, None), (3, "v 2.0")])
+    docs = documents(
+        spark, [(1, "é 10.0.0.1@b.co, or 4111 1111 1111 1111."), (2, None), (3, "v 2.0")]
+    )
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
-    assert dict(masked.select("doc_id", "text").collect()) == {1: "é <EMAIL>, or <CARD>.", 2: "", 3: "v 2.0"}
+    assert dict(masked.select("doc_id", "text").collect()) == {
+        1: "é <EMAIL>, or <CARD>.", 2: "", 3: "v 2.0"
+    }

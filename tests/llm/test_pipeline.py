@@ -20,9 +20,13 @@ def corpus(spark, tmp_path_factory):
     rng, folder = random.Random(1), str(tmp_path_factory.mktemp("corpus"))
     good = {number: prose(rng, rng.randrange(80, 400)) for number in range(100)}
     junk = {100 + number: prose(rng, 100).replace(" ", " | ") for number in range(40)}
-    planted = {200: good[0] + " ", 201: good[1], 202: good[2] + " kalo", 3: good[3] + " a@example.org"}
+    planted = {
+        200: good[0] + " ", 201: good[1], 202: good[2] + " kalo", 3: good[3] + " a@example.org"
+    }
     labels = [(doc_id, int(doc_id in good)) for doc_id in [*good, *junk] if doc_id % 4]
-    literal_table(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    literal_table(
+        spark, labels, "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     rows = (good | junk | planted | {203: None}).items()
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     expected = good | {200: planted[200], 3: good[3] + " <EMAIL>"}

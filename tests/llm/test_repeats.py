@@ -86,17 +86,28 @@ def test_sparse_suffixes_find_every_repeat_and_keep_the_first(spark, window, buc
     rows = [(row.doc_id, row.text) for row in keyed.collect()]
     repeated, later = plain_search(rows, window)
     expected = [
-        (row[0], len(words_of(row[1])), len(seen), len(gone), as_ranges(seen), without(row[1], gone))
+        (
+            row[0],
+            len(words_of(row[1])),
+            len(seen),
+            len(gone),
+            as_ranges(seen),
+            without(row[1], gone),
+        )
         for row in rows
         for seen, gone in [(repeated[row], later[row])]
     ]
     result = remove_repeated_passages(docs, window, bucket_suffixes).collect()
-    found = [(*row[:4], [tuple(span) for span in row.repeats], words_of(row.text)) for row in result]
+    found = [
+        (*row[:4], [tuple(span) for span in row.repeats], words_of(row.text)) for row in result
+    ]
     assert unordered(found) == unordered(expected)
 
 
 def test_cutting_a_passage_leaves_other_white_space_alone(spark):
-    rows = [(1, "a b c d\n"), (2, " x\ty\n\na b  c d\nz\n"), (3, "w a b c d "), (4, "\tclean  text")]
+    rows = [
+        (1, "a b c d\n"), (2, " x\ty\n\na b  c d\nz\n"), (3, "w a b c d "), (4, "\tclean  text")
+    ]
     result = remove_repeated_passages(documents(spark, rows, 1), min_words=4)
     assert {row.doc_id: row.text for row in result.collect()} == {
         1: "a b c d\n",

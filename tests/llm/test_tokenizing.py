@@ -25,7 +25,9 @@ FRAGMENTS = [
     *" \t\n\r.,'!-=<>01aest\x00\x1c\u0085 \u0301 ▁\u3000\ufffdéßж漢\U0001f600\U0010fffd",
     *["  ", " " * 17, "'s", "'ll", "the", "ing", "tion", "====", "<s>", "<0x41>", "<|endoftext|>"],
 ]
-TEXTS = st.lists(st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=30).map("".join)
+TEXTS = st.lists(
+    st.one_of(st.sampled_from(FRAGMENTS), st.text(max_size=3)), max_size=30
+).map("".join)
 
 
 def jumbles(count):
@@ -124,8 +126,12 @@ def test_packing_holds_every_id_once_without_gaps(spark, byte_library, hot_words
     found, sequences = Counter(), defaultdict(bytes)
     for piece in packed.orderBy("offset").collect():
         ids = np.frombuffer(piece.ids, ID).tolist()
-        assert len(ids) == piece.length > 0 and 4 * piece.offset == len(sequences[piece.sequence_id])
-        found.update((piece.doc_id, piece.doc_tokens, *item) for item in enumerate(ids, piece.start))
+        assert len(ids) == piece.length > 0 and 4 * piece.offset == len(
+            sequences[piece.sequence_id]
+        )
+        found.update(
+            (piece.doc_id, piece.doc_tokens, *item) for item in enumerate(ids, piece.start)
+        )
         sequences[piece.sequence_id] += piece.ids
     expected = Counter()
     for doc_id, text in rows:

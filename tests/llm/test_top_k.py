@@ -9,12 +9,16 @@ from reelwise.llm.kernels.pivots import PivotTable
 from reelwise.llm.top_k import quantize, top_inner_products
 from reelwise.sources.literals import literal_table
 
-UNUSABLE = [(900, None), (905, [None]), (910, [math.nan]), (915, [-math.inf]), (920, [1e30]), (None, [9])]
+UNUSABLE = [
+    (900, None), (905, [None]), (910, [math.nan]), (915, [-math.inf]), (920, [1e30]), (None, [9])
+]
 
 
 def embeddings(spark, rows):
     frame = literal_table(spark, rows, "vec_id long, embedding array<float>")
-    return frame.selectExpr("*", "int(NULL) AS label", "'x' AS vector", "'x' AS tile", "'x' AS score")
+    return frame.selectExpr(
+        "*", "int(NULL) AS label", "'x' AS vector", "'x' AS tile", "'x' AS score"
+    )
 
 
 @pytest.mark.parametrize(("tile_rows", "block_queries"), [(8192, 8192), (70, 16)])
@@ -29,7 +33,9 @@ def test_lists_equal_those_of_all_pairs(spark, tile_rows, block_queries):
     whole = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     expected = []
     for query in (vec_id for vec_id in whole if vec_id % 5 == 0):
-        scores = {v: sum(a * b for a, b in zip(whole[query], whole[v])) for v in whole if v != query}
+        scores = {
+            v: sum(a * b for a, b in zip(whole[query], whole[v])) for v in whole if v != query
+        }
         best = sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:5]
         expected += [(query, rank, *item) for rank, item in enumerate(best, start=1)]
     assert sorted(map(tuple, found)) == expected
@@ -44,7 +50,9 @@ def test_pivots_eliminate_the_other_clusters():
     assert scored < 500
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], 0), ([(0, [1.0])], 0), ([(0, [1.0]), (1, [2.0])], 2)])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], 0), ([(0, [1.0])], 0), ([(0, [1.0]), (1, [2.0])], 2)]
+)
 def test_lists_are_as_long_as_the_table_allows(spark, rows, expected):
     vectors = quantize(embeddings(spark, rows))
     assert top_inner_products(vectors, vectors).count() == expected
