@@ -22,7 +22,7 @@ _TOKEN = re.compile(r"[^\W_]+|\S")
 _WORD_REST = re.compile(r"[^\W_]*")
 _HEX = re.compile(r"[0-9a-fA-F]+")
 _SHAPE_PART = re.compile(r"<[^>]*>|.")
-_REMEMBERED_SHAPES = 50_000
+_REMEMBERED_SHAPES = 10_000
 
 
 def passes_luhn(digits: str) -> bool:

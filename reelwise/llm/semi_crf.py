@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, count, pairwise
 
 import numpy as np
 
@@ -24,8 +24,10 @@ Entity = tuple[int, int, int]
 
 EPOCHS = 2
 LEARNING_RATE = 0.35
+# Most features occur only in unlikely segments and never reach this weight; they are dropped.
+MIN_WEIGHT = 0.01
 
-_REMEMBERED_VIEWS = 100_000
+_REMEMBERED_VIEWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def fit_semi_crf(
     examples: Iterable[tuple[Lattice, Sequence[Entity]]], n_labels: int, seed: int
 ) -> SemiCrf:
     """Maximise the likelihood of the entities by AdaGrad. One that is no candidate is ignored."""
-    numbers: dict[str, int] = defaultdict(lambda: len(numbers))
+    numbers: dict[str, int] = defaultdict(count().__next__)
     compiled = [_Example(list(lattice), entities, numbers) for lattice, entities in examples]
     weights, transitions = np.zeros((len(numbers), n_labels)), np.zeros((n_labels, n_labels))
     weight_squares, transition_squares = weights + 0.01, transitions + 0.01
@@ -64,7 +66,8 @@ def fit_semi_crf(
             weights[own] += LEARNING_RATE * by_feature / np.sqrt(weight_squares[own])
             transition_squares += by_transition**2
             transitions += LEARNING_RATE * by_transition / np.sqrt(transition_squares)
-    return SemiCrf(dict(zip(numbers, weights)), transitions)
+    matters = np.abs(weights).max(axis=1) >= MIN_WEIGHT
+    return SemiCrf(dict(zip(compress(numbers, matters), weights[matters])), transitions)
 
 
 def _viterbi(
@@ -104,7 +107,8 @@ class _Example:
         self.ends = owners_of(self.bounds) + 1
         held = [[numbers[name] for view in views for name in view] for _, views in segments]
         self.features, slots = np.unique(np.concatenate(held).astype(int), return_inverse=True)
-        self.cells = owners_of(bounds_of([len(own) for own in held])), slots
+        holders = owners_of(bounds_of([len(own) for own in held]))
+        self.cells = holders.astype(np.int32), slots.astype(np.int32)
 
         index = {(self.starts[n], self.ends[n]): n for n, own in enumerate(held) if own}
         known = {a: (index[a, b], label) for a, b, label in entities if (a, b) in index}
