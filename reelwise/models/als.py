@@ -21,7 +21,7 @@ from reelwise.functions.ratings import PAIR
 from reelwise.kernels.regression import Ridges
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import AlsSettings
-from reelwise.operators.least_squares import LeastSquares, gram_matrix
+from reelwise.operators.least_squares import Census, LeastSquares, gram_matrix
 from reelwise.operators.tallies import mean_ratings
 from reelwise.session import freeing_shuffles
 from reelwise.sources.stages import Stages
@@ -50,7 +50,8 @@ def fit_side_by_side(
     iterations, implicit = grid[0].iterations, grid[0].implicit
     if len(grid) > 1 and any(s.implicit or s.iterations != iterations for s in grid):
         raise ValueError(f"These settings cannot be fitted side by side: {grid}")
-    if tallies.isEmpty():
+    census = Census.of(tallies, *PAIR)
+    if not census.total:
         return tuple(random_vectors(tallies.select(key), grid) for key in PAIR)
     if implicit:
         # Beyond the unit weight that all pairs have, (1 + r)(1 - s)^2 is r((1 + r) / r - s)^2.
@@ -63,8 +64,11 @@ def fit_side_by_side(
         return side.solve(held, layout).selectExpr(key, "CAST(features AS array<float>)", "blocks")
 
     spark, length = tallies.sparkSession, sum(settings.rank for settings in grid)
-    users = random_vectors(tallies.select("user_id").distinct(), grid)
-    with scratch_scope(spark) as keep, _both_sides(tallies, length, share) as (by_user, by_movie):
+    sides = _both_sides(tallies, census, length, share)
+    with scratch_scope(spark) as keep, sides as (by_user, by_movie):
+        # The Gram matrix of an implicit model must count a hot user only once.
+        ids = tallies.select("user_id").distinct() if implicit else by_user.routed_ids()
+        users = random_vectors(ids, grid)
         latest_users, latest_movies = Iterate(spark), Iterate(spark)
         for remaining in range(iterations - 1, 0, -1):
             movies = refit(by_movie, "movie_id", users)
@@ -91,7 +95,7 @@ def continue_training(
         "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
     )
     losses = []
-    with _both_sides(tallies, settings.rank) as (user_side, movie_side):
+    with _both_sides(tallies, Census.of(tallies, *PAIR), settings.rank) as (user_side, movie_side):
         for iteration in range(1, settings.iterations + 1):
             users = user_side.solve(movies, layout).select("user_id", "features", "blocks")
             fits = stages.table(f"iteration-{iteration}", partial(movie_side.solve, users, layout))
@@ -101,21 +105,25 @@ def continue_training(
 
 
 def random_vectors(ids: DataFrame, grid: Sequence[AlsSettings]) -> DataFrame:
-    """Add ``features``: per setting, a positive vector of length about 1 from the seed and id."""
+    """Add ``features``: per setting, a positive vector of length about 1 from the seed and id.
+
+    The id is the first column.
+    """
 
     def vector(settings: AlsSettings) -> Column:
         top = math.sqrt(3 / settings.rank)
         axes = F.expr(f"sequence(1, {settings.rank})")
         seed = F.lit(settings.seed)
-        return F.transform(axes, lambda axis: hash_fraction(seed, *ids.columns, axis) * top)
+        return F.transform(axes, lambda axis: hash_fraction(seed, ids.columns[0], axis) * top)
 
     return ids.withColumn("features", F.concat(*map(vector, grid)).cast("array<float>"))
 
 
 @contextmanager
 def _both_sides(
-    tallies: DataFrame, length: int, share: float = 1.0
+    tallies: DataFrame, census: Census, length: int, share: float = 1.0
 ) -> Iterator[tuple[LeastSquares, LeastSquares]]:
-    by_user, by_movie = (LeastSquares(tallies, *keys, length, share) for keys in (PAIR, PAIR[::-1]))
-    with by_user.facing(by_movie), by_movie.facing(by_user), freeing_shuffles(tallies.sparkSession):
+    by_user = LeastSquares(tallies, "user_id", "movie_id", length, share, census)
+    by_movie = LeastSquares(tallies, "movie_id", "user_id", length, share, census)
+    with by_user.facing(by_movie), freeing_shuffles(tallies.sparkSession):
         yield by_user, by_movie

@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,42 +44,76 @@ def blocks_needed(n_tallies: int, length: int) -> int:
     return max(1, math.ceil(n_tallies / min(BLOCK_ROWS, BLOCK_NUMBERS / length)))
 
 
+@dataclass(frozen=True)
+class Census:
+    """The ``total`` number of tallies, and per id column the ``largest`` number that one id has."""
+
+    total: int
+    largest: dict[str, int]
+
+    @classmethod
+    def of(cls, tallies: DataFrame, *keys: str) -> Census:
+        """Count by all ``keys`` in one pass."""
+        ids = tallies.select(F.posexplode(F.array(*keys)).alias("side", "id"))
+        sides = ids.groupBy("side", "id").count().groupBy("side")
+        counted = sides.agg(F.sum("count").alias("total"), F.max("count").alias("most")).collect()
+        largest = dict.fromkeys(keys, 0) | {keys[row.side]: row.most for row in counted}
+        return cls(counted[0].total if counted else 0, largest)
+
+
 class LeastSquares:
     """Stored tallies, laid out once to fit the vectors of ``key`` against those of ``other``.
 
     A vector x >= 0 of the given ``length`` minimises the sum over its tallies of
     ``weight`` (``rating`` - x.y)^2, plus a penalty for each of their ``copies``. Without a
     ``weight`` column, the weight is ``copies``. Small inputs are spread over a ``share`` of the
-    cluster's cores.
+    cluster's cores. Both sides of a model can use one ``census``.
     """
 
-    def __init__(self, tallies: DataFrame, key: str, other: str, length: int, share: float = 1.0):
+    def __init__(
+        self,
+        tallies: DataFrame,
+        key: str,
+        other: str,
+        length: int,
+        share: float = 1.0,
+        census: Census | None = None,
+    ):
         self._tallies, self._key, self._other = tallies, key, other
-        sizes = tallies.groupBy(key).count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        spark = tallies.sparkSession
-        cores = min(math.ceil(core_count(spark) * share), 1 + total // _MIN_BLOCK_ROWS)
-        self._blocks = cores * math.ceil(blocks_needed(total, length) / cores)
-        pieces = sizes.selectExpr(key, f"ceil(count / {HOT_ID_ROWS}) AS pieces")
-        self._hot_ids = materialize(pieces.where("pieces > 1")) if largest > HOT_ID_ROWS else None
-        self._rows = self._laid_out(tallies.withColumn("reply", F.lit(None).cast("int")))
+        spark, census = tallies.sparkSession, census or Census.of(tallies, key)
+        cores = min(math.ceil(core_count(spark) * share), 1 + census.total // _MIN_BLOCK_ROWS)
+        self._blocks = cores * math.ceil(blocks_needed(census.total, length) / cores)
+        self._hot_ids = None
+        if census.largest[key] > HOT_ID_ROWS:
+            pieces = F.ceil(F.count("*") / HOT_ID_ROWS).alias("pieces")
+            self._hot_ids = materialize(tallies.groupBy(key).agg(pieces).where("pieces > 1"))
         self._fits = Iterate(spark)
 
     @contextmanager
     def facing(self, opposite: LeastSquares) -> Iterator[None]:
-        """Keep the blocks on the executors, so that each ``solve`` shuffles only vectors.
+        """Keep the blocks of both sides on the executors, so that ``solve`` shuffles only vectors.
 
-        Every tally knows its block on the ``opposite`` side, so fitted vectors go straight there. A
-        lost block is rebuilt from the stored tallies.
+        Every tally knows its block on the other side, so fitted vectors go straight there. A lost
+        block is rebuilt from the stored tallies.
         """
-        replying = opposite._placed(self._tallies).withColumnRenamed("block", "reply")
-        self._rows = self._laid_out(replying.drop("pieces")).persist()
         try:
+            for side, facing in ((self, opposite), (opposite, self)):
+                replying = facing._placed(side._tallies).withColumnRenamed("block", "reply")
+                side._rows = side._laid_out(replying.drop("pieces")).persist()
             # Only a filled cache tells the planner how it is partitioned.
-            self._rows.count()
+            self._rows.union(opposite._rows).count()
             yield
         finally:
             self._rows.unpersist()
+            opposite._rows.unpersist()
+
+    def routed_ids(self) -> DataFrame:
+        """While ``facing``: the key and its ``blocks`` as from ``solve``, without any shuffle.
+
+        A hot id has a row for each of its own blocks.
+        """
+        routes = self._rows.groupBy("block", "id").agg(F.collect_set("reply").alias("blocks"))
+        return routes.selectExpr(f"id AS {self._key}", "blocks")
 
     def solve(self, held: DataFrame, layout: Sequence[Ridges]) -> DataFrame:
         """Fit every vector against ``held``, a table of id and features that covers all tallies.
@@ -88,11 +124,10 @@ class LeastSquares:
         Its column ``blocks``, if left in ``held``, spares the opposite side a join. The result can
         be read until the next call.
         """
-        held = held.withColumnRenamed(self._other, "other")
         if "blocks" not in held.columns:
-            routes = self._rows.groupBy("other").agg(F.collect_set("block").alias("blocks"))
-            held = held.join(routes, "other")
-        delivered = held.selectExpr("other AS other", "features", "explode(blocks) AS block")
+            routes = self._rows.groupBy("other").agg(F.collect_set("block"))
+            held = held.join(routes.toDF(self._other, "blocks"), self._other)
+        delivered = held.selectExpr(f"{self._other} other", "features", "explode(blocks) block")
         vectors = delivered.repartitionById(self._blocks, "block").groupBy("block")
         blocks = self._rows.groupBy("block").cogroup(vectors)
         fits = blocks.applyInArrow(
@@ -104,6 +139,11 @@ class LeastSquares:
             fits = fits.where("moments IS NULL").drop("moments").unionByName(hot_fits)
         return fits.drop("moments").withColumnRenamed("id", self._key)
 
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """The blocks of a side that is solved on its own."""
+        return self._laid_out(self._tallies.withColumn("reply", F.lit(None).cast("int")))
+
     def _placed(self, tallies: DataFrame) -> DataFrame:
         """Add the number of ``pieces`` of each tally's id, and the tally's ``block``."""
         if self._hot_ids is None:

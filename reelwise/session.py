@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -51,9 +52,12 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
-        **(conf or {}),
+        "spark.sql.ui.explainMode": "simple",
     }
-    builder = SparkSession.builder.appName("reelwise").config(map=settings)
+    if master and master.startswith("local") and sys.platform == "linux":
+        # Spares each Python task the delays of TCP. Elsewhere, a socket's path may be too long.
+        settings["spark.python.unix.domain.socket.enabled"] = "true"
+    builder = SparkSession.builder.appName("reelwise").config(map=settings | (conf or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())

@@ -16,10 +16,11 @@ from reelwise.kernels.regression import Ridges
 from reelwise.models import als, experiment, tuning
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import GRID, SERVING, AlsSettings
-from reelwise.operators.least_squares import LeastSquares
+from reelwise.operators.least_squares import Census, LeastSquares
 from reelwise.operators.tallies import tally, untally
 from reelwise.plans import neighbors_sql, training, updating
 from reelwise.plans.common_sql import EVENTS, SPLIT, USABLE
+from reelwise.sources.literals import literal_table
 from reelwise.sources.sinks import read_export
 from reelwise.sources.tables import Tables
 from reelwise.sources.workspace import materialize, shared_folder
@@ -109,13 +110,19 @@ def test_an_iteration_shuffles_only_vectors(spark, sample_dir, capsys):
     movies = materialize(als.random_vectors(tallies.select("movie_id").distinct(), [SERVING]))
     by_user, by_movie = (LeastSquares(tallies, *keys, 100_000) for keys in (PAIR, PAIR[::-1]))
     layout = [Ridges(SERVING.rank, [0.1])]
-    with by_user.facing(by_movie), by_movie.facing(by_user):
+    with by_user.facing(by_movie):
         by_movie.solve(materialize(by_user.solve(movies, layout)), layout).explain()
     plan = capsys.readouterr().out
     above_the_ratings, cached, _ = plan.partition("InMemoryTableScan")
     assert cached and "Exchange" not in above_the_ratings and "Join" not in plan
 
 
+def test_one_census_counts_both_sides(spark):
+    tallies = literal_table(spark, [(1, 1), (1, 2), (1, 3), (2, 1)], "user_id long, movie_id long")
+    assert Census.of(tallies, *PAIR) == Census(4, {"user_id": 3, "movie_id": 2})
+    assert Census.of(tallies.limit(0), "user_id") == Census(0, {"user_id": 0})
+
+
 def test_global_report_sums_up_the_written_predictions(spark, sample_dir, shared_out, predictions):
     report = training.als_global_report(spark, sample_dir, shared_out).first()
     misses = np.array([prediction - rating for *_, rating, prediction in predictions])
