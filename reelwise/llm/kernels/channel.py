@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, ranges, utf8
+from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, chunks, ranges, utf8
 from reelwise.llm.kernels.segments import convert_segments
 from reelwise.llm.kernels.words import Words
 
@@ -37,6 +37,8 @@ MIXING_COST = 3.0
 
 _DROPPED = sys.maxunicode
 _LONGEST_LATTICE = 256
+# The paths through a table of numbers take 400 bytes per character, so few are decoded at once.
+_DECODED_AT_ONCE = 1 << 18
 
 
 def symbol_table() -> np.ndarray:
@@ -92,6 +94,10 @@ class Restorer:
         return as_strings(*convert_segments(data, bounds, _stretch_starts(texts), self._restore))
 
     def _restore(self, stretches: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": stretches})], limit=_DECODED_AT_ONCE)
+        return pa.concat_arrays([self._decode(part["text"]) for part in parts])
+
+    def _decode(self, stretches: pa.Array) -> pa.Array:
         points, bounds = _code_points(stretches)
         dropping = self._dropping_costs(points, bounds)
         has_choice = (self._letters[0, points] > 0) | np.isfinite(dropping)

@@ -1,6 +1,7 @@
 """The quality and toxicity models are accurate on documents whose labels they never saw."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -67,6 +68,17 @@ def test_viterbi_finds_the_cheapest_of_all_readings(costs):
         assert cost(restored, word) == pytest.approx(cheapest, abs=1e-4)
 
 
+def test_a_table_of_numbers_is_restored_alike_in_bounded_memory(costs, monkeypatch):
+    texts = pa.array([" ".join(map(str, range(100_000, 130_000))) + " 1d10t", "", "s t u p i d"])
+    restorer = channel.Restorer(costs)
+    at_once = restorer.restore(texts)
+    monkeypatch.setattr(channel, "_DECODED_AT_ONCE", 10_000)
+    tracemalloc.start()
+    in_parts, (_, peak) = restorer.restore(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_parts == at_once and peak < 50 * texts.nbytes
+
+
 def test_a_cue_that_never_comes_alone_is_learnt_but_not_the_words_of_one_copied_text():
     holders = [range(0, 20), range(20, 40), range(14, 26), range(0, 10), range(5, 35)]
     positives = [
