@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -22,6 +22,14 @@ _TOKEN = re.compile(r"[^\W_]+|\S")
 _WORD_REST = re.compile(r"[^\W_]*")
 _HEX = re.compile(r"[0-9a-fA-F]+")
 _SHAPE_PART = re.compile(r"<[^>]*>|.")
+# The shapes of two tokens that no entity holds both of. Without this, each number in running text
+# would make over a hundred candidates out of the words around it.
+_BARRIER = re.compile(
+    r"""[.,;:!?][ ]                                          # the end of a clause
+    | <word>[ ]<(?!at>|dot>) | <(?!at>|dot>)\w+>[ ]<word>    # a word outside a spelled-out address
+    | <name>[ ]<\w\d | <\w\d+>[ ]<name>                      # a name beside a number""",
+    re.VERBOSE,
+)
 _REMEMBERED_SHAPES = 10_000
 
 
@@ -91,21 +99,28 @@ class Segmenter:
         words = [token[0] for token in tokens]
         between = [" ", *(text[a.end() : b.start()] for a, b in pairwise(tokens))]
         shapes = [" " * bool(gap) + _shape(word) for gap, word in zip(between, words)]
-        openers: list[tuple[int, tuple[str, ...]]] = []
-        triggered = -1
-        for last, token in enumerate(tokens):
-            fits = MAX_ENTITY_TOKENS * ("\n" not in between[last])
-            openers = [opener for opener in openers if last - opener[0] < fits]
-            if words[last].isalnum() or words[last] in "+(":
-                openers.append((last, _left_view(words, shapes, last)))
-            if bisect_left(triggers, token.start()) < bisect_left(triggers, token.end()):
+        openers: list[int] = []
+        before: dict[int, tuple[str, ...]] = {}
+        starts = [token.start() for token in tokens]
+        holders, triggered = {bisect_right(starts, place) - 1 for place in triggers}, -1
+        for last, word in enumerate(words):
+            if "\n" in between[last] or _BARRIER.match(shapes[last - 1].lstrip() + shapes[last]):
+                openers, before = [], {}
+            elif openers and last - openers[0] == MAX_ENTITY_TOKENS:
+                before.pop(openers.pop(0), None)
+            if word.isalnum() or word in "+(":
+                openers.append(last)
+            if last in holders:
                 triggered = last
-            after = _right_view(shapes, last)
-            yield [
-                (first, (self._view("".join(shapes[first : last + 1]).lstrip()), before, after))
-                for first, before in openers
-                if first <= triggered and words[last].isalnum()
-            ]
+            segments = []
+            if word.isalnum() and openers[0] <= triggered:
+                after = _right_view(shapes, last)
+                for first in openers[: bisect_right(openers, triggered)]:
+                    if first not in before:
+                        before[first] = _left_view(words, shapes, first)
+                    span = self._view("".join(shapes[first : last + 1]).lstrip())
+                    segments.append((first, (span, before[first], after)))
+            yield segments
 
 
 def _shape(word: str) -> str:
@@ -115,7 +130,7 @@ def _shape(word: str) -> str:
     if word.lower() in ("at", "dot"):
         return f"<{word.lower()}>"
     if word.isalpha():
-        return "<name>" if word.istitle() else "<word>"
+        return "<name>" if word[0].isupper() and not word[1:].isupper() else "<word>"
     if word.isalnum():
         return f"<{'h' if _HEX.fullmatch(word) else 'x'}{min(len(word).bit_length(), 6)}>"
     return "~" if word in "<>" else word

@@ -48,6 +48,7 @@ HARMLESS = [
     "9{d2}.{o}.8{d2}.{o}", "commit {h40}", "sha {h64}", "{h32}", "{h8}-{h4}-{h4}-{h4}-{h12}",
     "the dot {w}", "at {d1} {w}", "the password is {w}", "a password {w}", "its name is {w}",
     "{d4}.{d1}.{d2}.{d1}", "{d2}.{d1}.{d5}.{o}", "{d24}.{d1}", "{x5}", "{x9}", "@{w}",
+    "{d6} {d6} {d5} {d6} {d6}", "{d5} {d5} {d6} {d3} {d7} {d5}",
 ]
 
 _FIELD = re.compile(r"\{([a-z])(\d*)\}")

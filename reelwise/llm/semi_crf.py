@@ -1,8 +1,8 @@
 """A semi-Markov conditional random field: it labels segments of tokens, not single tokens.
 
 A *lattice* lists, for each token in turn, the candidate segments that end with it. A segment is its
-first token and some *views*, each a tuple of named features of the whole span or of its
-surroundings. Label 0 stands for one token outside any entity, and is always possible.
+first token and a fixed number of *views*, each a tuple of named features of the whole span or of
+its surroundings. Label 0 stands for one token outside any entity, and is always possible.
 """
 
 from __future__ import annotations
@@ -75,11 +75,17 @@ def _viterbi(
 ) -> list[Entity]:
     """Choose boundaries and labels together, by the best score of each label at each boundary."""
     entering, label_before, first_tokens = [transitions[0]], [None], [None]
+    outside = [0] * len(transitions)
     for end, segments in enumerate(lattice, start=1):
+        if not segments:
+            first_tokens.append([end - 1])
+            entering.append(entering[-1][0] + transitions[0])
+            label_before.append(outside)
+            continue
         starts = np.array([end - 1, *(start for start, _ in segments)])
+        parts = np.array([(entering[start], *map(score, views)) for start, views in segments])
         totals = np.full((len(starts), len(transitions)), -np.inf)
-        for total, (start, views) in zip(totals[1:], segments):
-            total[1:] = sum(map(score, views), entering[start])[1:]
+        totals[1:, 1:] = parts.sum(axis=1)[:, 1:]
         totals[0, 0] = entering[-1][0]
         onward = totals.max(axis=0)[:, None] + transitions
         first_tokens.append(starts[totals.argmax(axis=0)])

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.llm.kernels.identifiers import pattern_spans
+from reelwise.llm.kernels.identifiers import MAX_ENTITY_TOKENS, Segmenter, pattern_spans
 from reelwise.llm.made_up_identifiers import annotated_examples
 from reelwise.llm.personal_data import (
     default_span_model,
@@ -81,6 +81,20 @@ def test_the_model_adds_what_no_pattern_states(find, text, kind, entity):
     assert [(found, text[start:end]) for found, start, end in find(text)] == [(kind, entity)]
 
 
+def test_candidates_stop_at_running_text_and_at_the_longest_entity():
+    def candidates(text):
+        return [
+            text[tokens[first].start() : token.end()]
+            for tokens, lattice in Segmenter().lattices(text)
+            for token, segments in zip(tokens, lattice)
+            for first, _ in segments
+        ]
+
+    found = candidates("In 1999 they sold 12 345 Fiats, 7 a day.\n8\n9")
+    assert found == ["1999", "12", "12 345", "345", "7", "8", "9"]
+    assert max(len(found.split()) for found in candidates("5 " * 40)) == MAX_ENTITY_TOKENS
+
+
 def test_harmless_numbers_are_left_alone(find):
     text = "Version 2.0.\nOn 2024-03-01 at 12:30:00, 1,250,000.00 for 42."
     assert find(f"Licensed under the License, {text}") == []
