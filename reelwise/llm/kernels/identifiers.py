@@ -1,37 +1,11 @@
-"""Personal identifiers in one text: those that patterns prove, and candidates for a model."""
+"""The personal identifiers in one text that patterns and check digits prove."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
 
 Span = tuple[str, int, int]
 
-MAX_ENTITY_TOKENS = 16
-# Every entity holds the last character of a match of this, which RE2 must be able to read too.
-TRIGGER = (
-    r"[0-9@]|[\[(]at[\])]|\bdot\b|\b(?:Mr|Mrs|Ms|Dr|Prof)\.? \S|[Nn]ame is \S|[Pp]assword\W{1,4}\w"
-)
-
-_TRIGGER = re.compile(TRIGGER, re.ASCII)
-_CONTEXT_CHARS = 48
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_WORD_REST = re.compile(r"[^\W_]*")
-_HEX = re.compile(r"[0-9a-fA-F]+")
-_SHAPE_PART = re.compile(r"<[^>]*>|.")
-# The shapes of two tokens that no entity holds both of. Without this, each number in running text
-# would make over a hundred candidates out of the words around it.
-_BARRIER = re.compile(
-    r"""[.,;:!?][ ]                                          # the end of a clause
-    | <word>[ ]<(?!at>|dot>) | <(?!at>|dot>)\w+>[ ]<word>    # a word outside a spelled-out address
-    | <name>[ ]<\w\d | <\w\d+>[ ]<name>                      # a name beside a number""",
-    re.VERBOSE,
-)
-_REMEMBERED_SHAPES = 10_000
-
 
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the check digit that payment cards use."""
@@ -48,7 +22,7 @@ def _is_ip(text: str) -> bool:
 
 
 def _is_card(text: str) -> bool:
-    return 12 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
+    return len(text) >= 12 and 12 <= len(digits := _digits(text)) <= 19 and passes_luhn(digits)
 
 
 # For each kind its pattern and the test that a match must pass. To stay linear on long runs, the
@@ -58,7 +32,7 @@ PATTERNS = {
         re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
         lambda text: "@" in text,
     ),
-    "ip": (re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _is_ip),
+    "ip": (re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"), _is_ip),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
 }
@@ -73,104 +47,3 @@ def pattern_spans(text: str) -> list[Span]:
         for match in pattern.finditer(text)
         if is_valid(match[0])
     ]
-
-
-class Segmenter:
-    """Builds the lattices of candidate segments around the triggers of a text."""
-
-    def __init__(self):
-        self._view = lru_cache(_REMEMBERED_SHAPES)(_span_view)
-
-    def lattices(self, text: str) -> Iterator[tuple[list[re.Match], Iterator[list]]]:
-        """The tokens and the lattice of each region; all other text lies outside any entity."""
-        regions: list[list[int]] = []
-        for match in _TRIGGER.finditer(text):
-            if not regions or match.end() - regions[-1][-1] > 2 * _CONTEXT_CHARS:
-                regions.append([])
-            regions[-1].append(match.end() - 1)
-        end = 0
-        for triggers in regions:
-            start = max(end, triggers[0] - _CONTEXT_CHARS)
-            end = _WORD_REST.match(text, max(start, triggers[-1] + _CONTEXT_CHARS)).end()
-            if tokens := list(_TOKEN.finditer(text, start, end)):
-                yield tokens, self._lattice(text, tokens, triggers)
-
-    def _lattice(self, text: str, tokens: list[re.Match], triggers: list[int]) -> Iterator[list]:
-        words = [token[0] for token in tokens]
-        between = [" ", *(text[a.end() : b.start()] for a, b in pairwise(tokens))]
-        shapes = [" " * bool(gap) + _shape(word) for gap, word in zip(between, words)]
-        openers: list[int] = []
-        before: dict[int, tuple[str, ...]] = {}
-        starts = [token.start() for token in tokens]
-        holders, triggered = {bisect_right(starts, place) - 1 for place in triggers}, -1
-        for last, word in enumerate(words):
-            if "\n" in between[last] or _BARRIER.match(shapes[last - 1].lstrip() + shapes[last]):
-                openers, before = [], {}
-            elif openers and last - openers[0] == MAX_ENTITY_TOKENS:
-                before.pop(openers.pop(0), None)
-            if word.isalnum() or word in "+(":
-                openers.append(last)
-            if last in holders:
-                triggered = last
-            segments = []
-            if word.isalnum() and openers[0] <= triggered:
-                after = _right_view(shapes, last)
-                for first in openers[: bisect_right(openers, triggered)]:
-                    if first not in before:
-                        before[first] = _left_view(words, shapes, first)
-                    span = self._view("".join(shapes[first : last + 1]).lstrip())
-                    segments.append((first, (span, before[first], after)))
-            yield segments
-
-
-def _shape(word: str) -> str:
-    """A sign as itself, and a word by its kind and length."""
-    if word.isascii() and word.isdigit():
-        return f"<{'D' if len(word) > 3 or int(word) > 255 else 'd'}{min(len(word), 20)}>"
-    if word.lower() in ("at", "dot"):
-        return f"<{word.lower()}>"
-    if word.isalpha():
-        return "<name>" if word[0].isupper() and not word[1:].isupper() else "<word>"
-    if word.isalnum():
-        return f"<{'h' if _HEX.fullmatch(word) else 'x'}{min(len(word).bit_length(), 6)}>"
-    return "~" if word in "<>" else word
-
-
-def _span_view(shape: str) -> tuple[str, ...]:
-    """Features of a whole span, such as its outline and its number of digits."""
-    parts = _SHAPE_PART.findall(shape.lower())
-    outline = re.sub(r"\d+", "", shape.lower().replace("<name>", "<word>"))
-    digits = sum(map(int, re.findall(r"<d(\d+)>", shape.lower())))
-    signs = "".join(sorted({part for part in parts if len(part) == 1}))
-    return (
-        "span",
-        f"shape={shape.lower()}",
-        f"outline={outline}",
-        f"outline={outline} digits={digits}",
-        f"outline={outline} over_255={'<D' in shape}",
-        f"digits={digits}",
-        f"signs={signs}",
-        f"signs={signs} parts={min(len(parts), 9)}",
-        f"first={parts[0]}",
-        f"last={parts[-1]}",
-        f"opens={''.join(parts[:3])}",
-        f"closes={''.join(parts[-3:])}",
-        *sorted({f"holds={''.join(parts[at : at + 3])}" for at in range(len(parts) - 2)}),
-    )
-
-
-def _left_view(words: list[str], shapes: list[str], first: int) -> tuple[str, ...]:
-    earlier = [word.lower() for word in words[max(0, first - 4) : first] if word.isalpha()]
-    gap = " " * shapes[first].startswith(" ")
-    outline = re.sub(r"\d+", "", "".join(shapes[max(0, first - 2) : first]))
-    return (
-        f"gap_before={gap}",
-        f"after={outline[-3:]}{gap}",
-        f"glued_to={'' if gap else outline.lstrip()}",
-        *(f"cue_{distance}={word}" for distance, word in enumerate(earlier[:-3:-1])),
-    )
-
-
-def _right_view(shapes: list[str], last: int) -> tuple[str, ...]:
-    outline = re.sub(r"\d+", "", "".join(shapes[last + 1 : last + 3]))
-    return f"before={outline[:4]}", f"runs_on={outline[1:2] == '<' and outline[0] != ' '}"

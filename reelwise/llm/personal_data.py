@@ -7,16 +7,18 @@ their shape and surroundings, and chooses boundaries and kinds together. Nothing
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import text_column, texts
-from reelwise.llm.kernels.identifiers import PATTERNS, TRIGGER, Segmenter, Span, pattern_spans
+from reelwise.llm.kernels.candidates import TRIGGER, Candidates, Segments
+from reelwise.llm.kernels.identifiers import PATTERNS, Span, pattern_spans
 from reelwise.llm.kernels.ragged import chunks
 from reelwise.llm.made_up_identifiers import FORMATS, annotated_examples
 from reelwise.llm.semi_crf import SemiCrf, fit_semi_crf
@@ -43,14 +45,13 @@ def fit_span_model(
         sample = annotated.select(text_column().alias("text"), "spans").orderBy(F.xxhash64("text"))
         examples += sample.limit(max_training_docs).collect()
 
-    def lattices() -> Iterator[tuple]:
-        segmenter = Segmenter()
+    def lattices() -> Iterator[tuple[Segments, list[int]]]:
         for text, spans in examples:
-            for tokens, lattice in segmenter.lattices(text):
-                firsts = {token.start(): number for number, token in enumerate(tokens)}
-                ends = {token.end(): number for number, token in enumerate(tokens, start=1)}
-                inside = [span for span in spans or [] if span[1] in firsts and span[2] in ends]
-                yield lattice, [(firsts[a], ends[b], _LABELS.index(kind)) for kind, a, b in inside]
+            candidates = Candidates([text])
+            labels = {(0, start, end): _LABELS.index(kind) for kind, start, end in spans or []}
+            for segments in candidates.segments():
+                places = candidates.locate(segments.starts, segments.ends)
+                yield segments, [labels.get(place, 0) for place in places]
 
     return fit_semi_crf(lattices(), len(_LABELS), seed)
 
@@ -72,9 +73,8 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     model = model or default_span_model()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = span_finder(model)
         for chunk in chunks(batches):
-            spans = pa.array([find(text) if text else [] for text in _suspects(chunk)], _SPANS)
+            spans = pa.array(find_spans(_suspects(chunk), model), _SPANS)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": spans})
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
@@ -89,10 +89,8 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     model = model or default_span_model()
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = span_finder(model)
         for chunk in chunks(batches):
-            pairs = zip(chunk["text"].to_pylist(), _suspects(chunk))
-            masked = [_masked(text, find(text)) if suspect else text for text, suspect in pairs]
+            masked = map(_masked, chunk["text"].to_pylist(), find_spans(_suspects(chunk), model))
             masked = pa.array(masked, chunk["text"].type)
             yield chunk.set_column(chunk.schema.get_field_index("text"), "text", masked)
 
@@ -100,28 +98,28 @@ def mask_personal_data(docs: DataFrame, model: SemiCrf | None = None) -> DataFra
     return rows.mapInArrow(mask, rows.schema)
 
 
-def span_finder(model: SemiCrf) -> Callable[[str], list[Span]]:
-    """A function from one text to all its spans."""
-    segmenter, decode, kinds = Segmenter(), model.decoder(), PATTERN_KINDS + MODEL_KINDS
+def find_spans(batch: Sequence[str], model: SemiCrf) -> list[list[Span]]:
+    """All spans of each text; they do not depend on the other texts of the ``batch``."""
+    candidates, proposed = Candidates(batch), [[] for _ in batch]
+    entities = np.array(model.decode(candidates.segments()), dtype=np.int64)
+    firsts, ends, labels = entities.reshape(-1, 3).T
+    for (row, start, end), label in zip(candidates.locate(firsts, ends), labels):
+        proposed[row].append((_LABELS[label], start, end))
+    return [_with_pattern_spans(text, own) if text else [] for text, own in zip(batch, proposed)]
 
-    def find(text: str) -> list[Span]:
-        spans, is_proven = pattern_spans(text), bytearray(len(text))
-        for _, start, end in spans:
-            is_proven[start:end] = b"\1" * (end - start)
-        for tokens, lattice in segmenter.lattices(text):
-            for first, end, label in decode(lattice):
-                start, end = tokens[first].start(), tokens[end - 1].end()
-                if not all(is_proven[start:end]):
-                    spans.append((_LABELS[label], start, end))
-        return sorted(spans, key=lambda span: (span[1], kinds.index(span[0])))
 
-    return find
+def _with_pattern_spans(text: str, proposed: list[Span]) -> list[Span]:
+    spans, is_proven, kinds = pattern_spans(text), bytearray(len(text)), PATTERN_KINDS + MODEL_KINDS
+    for _, start, end in spans:
+        is_proven[start:end] = b"\1" * (end - start)
+    spans += [(kind, start, end) for kind, start, end in proposed if not all(is_proven[start:end])]
+    return sorted(spans, key=lambda span: (span[1], kinds.index(span[0])))
 
 
-def _suspects(chunk: pa.RecordBatch) -> list[str | None]:
-    """The texts that hold a trigger, and None for the others."""
-    has_trigger = pc.match_substring_regex(chunk["text"], TRIGGER).to_pylist()
-    return [text.as_py() if found else None for text, found in zip(chunk["text"], has_trigger)]
+def _suspects(chunk: pa.RecordBatch) -> list[str]:
+    """The texts that hold a trigger, and empty ones in place of the others."""
+    has_trigger = pc.match_substring_regex(chunk["text"], TRIGGER)
+    return pc.if_else(has_trigger, chunk["text"], "").to_pylist()
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -1,25 +1,24 @@
 """A semi-Markov conditional random field: it labels segments of tokens, not single tokens.
 
-A *lattice* lists, for each token in turn, the candidate segments that end with it. A segment is its
-first token and a fixed number of *views*, each a tuple of named features of the whole span or of
-its surroundings. Label 0 stands for one token outside any entity, and is always possible.
+A *lattice* lists the candidate segments by ascending end, each with the fingerprints of features of
+its whole span and of its surroundings. Label 0 stands for one token outside any entity, and is
+always possible.
 """
 
 from __future__ import annotations
 
 import random
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import compress, count, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from reelwise.llm.kernels.ragged import bounds_of, owners_of
+from reelwise.llm.kernels.candidates import Segments
+from reelwise.llm.kernels.ragged import changes, runs_of
 
-View = tuple[str, ...]
-Lattice = Iterable[list[tuple[int, tuple[View, ...]]]]
 Entity = tuple[int, int, int]
 
 EPOCHS = 2
@@ -27,108 +26,115 @@ LEARNING_RATE = 0.35
 # Most features occur only in unlikely segments and never reach this weight; they are dropped.
 MIN_WEIGHT = 0.01
 
-_REMEMBERED_VIEWS = 20_000
-
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """For each feature its weight under every label, and the weight of each label after another."""
+    """The ``features``' weights under every label, and the weight of each label after another."""
 
-    weights: dict[str, np.ndarray]
+    features: np.ndarray
+    weights: np.ndarray
     transitions: np.ndarray
 
-    def decoder(self) -> Callable[[Lattice], list[Entity]]:
-        """A function from a lattice to the first token, end and label of its likeliest entities."""
-        nothing = np.zeros(len(self.transitions))
-
-        @lru_cache(_REMEMBERED_VIEWS)
-        def score(view: View) -> np.ndarray:
-            return sum((self.weights[name] for name in view if name in self.weights), nothing)
-
-        return lambda lattice: _viterbi(lattice, score, self.transitions)
+    def decode(self, lattice: Iterable[Segments]) -> list[Entity]:
+        """The first token, end and label of the entities of the likeliest segmentation.
+
+        Scores count from that of a text without entities. A segment that loses against tokens of
+        label 0 whatever labels surround it is on no best path, so the search never sees it.
+        """
+        known, outside = pa.array(self.features), self.transitions[0, 0]
+        weights = np.vstack([self.weights, np.zeros(len(self.transitions))])
+        steps = self.transitions - outside
+        best_context = (steps - steps[:, :1]).max(axis=0) + (steps - steps[0]).max(axis=1)
+        promising = []
+        for starts, ends, features in lattice:
+            slots = np.asarray(pc.index_in(features.ravel(), known).fill_null(len(known)))
+            scores = sum(weights.take(row, axis=0) for row in slots.reshape(features.shape))
+            scores -= outside * (ends - starts - 1)[:, None]
+            scores[:, 0] = -np.inf
+            if (may_win := (scores + best_context).max(axis=1) > 0).any():
+                promising.append((starts[may_win], ends[may_win], scores[may_win]))
+        return _viterbi(*map(np.concatenate, zip(*promising)), steps) if promising else []
 
 
 def fit_semi_crf(
-    examples: Iterable[tuple[Lattice, Sequence[Entity]]], n_labels: int, seed: int
+    examples: Iterable[tuple[Segments, Sequence[int]]], n_labels: int, seed: int
 ) -> SemiCrf:
-    """Maximise the likelihood of the entities by AdaGrad. One that is no candidate is ignored."""
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    compiled = [_Example(list(lattice), entities, numbers) for lattice, entities in examples]
-    weights, transitions = np.zeros((len(numbers), n_labels)), np.zeros((n_labels, n_labels))
+    """Maximise by AdaGrad the likelihood of lattices whose segments have a label, or else 0."""
+    compiled = [_Example(segments, np.array(labels)) for segments, labels in examples]
+    features = np.unique(np.concatenate([example.features for example in compiled]))
+    weights, transitions = np.zeros((len(features), n_labels)), np.zeros((n_labels, n_labels))
     weight_squares, transition_squares = weights + 0.01, transitions + 0.01
     rng = random.Random(seed)
     for _ in range(EPOCHS):
         rng.shuffle(compiled)
         for example in compiled:
-            own = example.features
+            own = np.searchsorted(features, example.features)
             by_feature, by_transition = example.gradients(weights[own], transitions)
             weight_squares[own] += by_feature**2
             weights[own] += LEARNING_RATE * by_feature / np.sqrt(weight_squares[own])
             transition_squares += by_transition**2
             transitions += LEARNING_RATE * by_transition / np.sqrt(transition_squares)
     matters = np.abs(weights).max(axis=1) >= MIN_WEIGHT
-    return SemiCrf(dict(zip(compress(numbers, matters), weights[matters])), transitions)
+    return SemiCrf(features[matters], weights[matters], transitions)
 
 
 def _viterbi(
-    lattice: Lattice, score: Callable[[View], np.ndarray], transitions: np.ndarray
+    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, steps: np.ndarray
 ) -> list[Entity]:
-    """Choose boundaries and labels together, by the best score of each label at each boundary."""
-    entering, label_before, first_tokens = [transitions[0]], [None], [None]
-    outside = [0] * len(transitions)
-    for end, segments in enumerate(lattice, start=1):
-        if not segments:
-            first_tokens.append([end - 1])
-            entering.append(entering[-1][0] + transitions[0])
-            label_before.append(outside)
-            continue
-        starts = np.array([end - 1, *(start for start, _ in segments)])
-        parts = np.array([(entering[start], *map(score, views)) for start, views in segments])
-        totals = np.full((len(starts), len(transitions)), -np.inf)
-        totals[1:, 1:] = parts.sum(axis=1)[:, 1:]
-        totals[0, 0] = entering[-1][0]
-        onward = totals.max(axis=0)[:, None] + transitions
-        first_tokens.append(starts[totals.argmax(axis=0)])
-        entering.append(onward.max(axis=0))
-        label_before.append(onward.argmax(axis=0))
-
-    entities, end, label = [], len(entering) - 1, 0
+    """Choose boundaries and labels together, by the best score of each label at each boundary.
+
+    Staying at label 0 is free, so all tokens between two segments' boundaries count as one.
+    """
+    places = np.union1d(starts, ends)
+    starts, ends = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    entering = np.tile(steps[0], (len(places), 1))
+    label_before, began_at = np.zeros((2, *entering.shape), dtype=np.int64)
+    done = 0
+    for first, n_segments in zip(*runs_of(changes(ends))):
+        own, end = slice(first, first + n_segments), ends[first]
+        entering[done + 1 : end] += entering[done, 0]
+        totals = entering[starts[own]] + scores[own]
+        totals[0, 0] = entering[done, 0]
+        onward = totals.max(axis=0)[:, None] + steps
+        began_at[end] = starts[own][totals.argmax(axis=0)]
+        entering[end], label_before[end], done = onward.max(axis=0), onward.argmax(axis=0), end
+
+    entities, end, label = [], done, 0
     while end:
-        label = int(label_before[end][label])
-        start = int(first_tokens[end][label])
+        label = int(label_before[end, label])
+        start = began_at[end, label] if label else end - 1
         if label:
-            entities.append((start, end, label))
+            entities.append((int(places[start]), int(places[end]), label))
         end = start
     return entities[::-1]
 
 
 class _Example:
-    """A lattice as arrays. The first segment that ends with a token is that token under label 0."""
-
-    def __init__(self, lattice: list, entities: Sequence[Entity], numbers: dict[str, int]):
-        columns = [[(token, ()), *segments] for token, segments in enumerate(lattice)]
-        segments = [segment for column in columns for segment in column]
-        self.bounds = bounds_of([len(column) for column in columns])
-        self.starts = np.array([start for start, _ in segments])
-        self.ends = owners_of(self.bounds) + 1
-        held = [[numbers[name] for view in views for name in view] for _, views in segments]
-        self.features, slots = np.unique(np.concatenate(held).astype(int), return_inverse=True)
-        holders = owners_of(bounds_of([len(own) for own in held]))
-        self.cells = holders.astype(np.int32), slots.astype(np.int32)
-
-        index = {(self.starts[n], self.ends[n]): n for n, own in enumerate(held) if own}
-        known = {a: (index[a, b], label) for a, b, label in entities if (a, b) in index}
+    """A lattice in which the first segment that ends with a token is that token under label 0."""
+
+    def __init__(self, segments: Segments, labels: np.ndarray):
+        starts, ends = np.array([segments.starts, segments.ends]) - segments.starts.min()
+        tokens = np.arange(ends[-1])
+        openings = np.searchsorted(ends, tokens + 1)
+        self.starts = np.insert(starts, openings, tokens)
+        self.ends = np.insert(ends, openings, tokens + 1)
+        self.bounds = np.append(openings + tokens, len(self.starts))
+        numbers = np.arange(len(ends)) + ends
+        held = np.nonzero(segments.features)
+        self.features, slots = np.unique(segments.features[held], return_inverse=True)
+        self.cells = numbers[held[1]].astype(np.int32), slots.astype(np.int32)
+
+        entities = {starts[n]: (numbers[n], labels[n]) for n in np.flatnonzero(labels)}
         path, token = [], 0
-        while token < len(lattice):
-            path.append(known.get(token, (self.bounds[token], 0)))
+        while token < len(tokens):
+            path.append(entities.get(token, (self.bounds[token], 0)))
             token = self.ends[path[-1][0]]
         self.true_segments, self.true_labels = np.array(path).T
 
     def gradients(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Observed minus expected counts of the features and transitions, by forward-backward."""
-        holds = np.zeros((len(self.starts), len(weights)))
-        holds[self.cells] = 1
-        scores = holds @ weights
+        holders, slots = self.cells
+        scores = _sum_rows(weights[slots], holders, len(self.starts))
         scores[:, 0] = scores[self.bounds[:-1]] = -np.inf
         scores[self.bounds[:-1], 0] = 0
 
@@ -150,4 +156,8 @@ class _Example:
         steps = ending[:, :, None] + transitions + starting[:, None, :]
         by_transition = -np.exp(steps - everything).sum(axis=0)
         np.add.at(by_transition, ([0, *self.true_labels], [*self.true_labels, 0]), 1)
-        return holds.T @ by_segment, by_transition
+        return _sum_rows(by_segment[holders], slots, len(weights)), by_transition
+
+
+def _sum_rows(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T])

@@ -9,14 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.llm.kernels.identifiers import MAX_ENTITY_TOKENS, Segmenter, pattern_spans
+from reelwise.llm.kernels.candidates import MAX_ENTITY_TOKENS, Candidates, Segments
+from reelwise.llm.kernels.identifiers import pattern_spans
 from reelwise.llm.made_up_identifiers import annotated_examples
 from reelwise.llm.personal_data import (
     default_span_model,
     find_personal_data,
+    find_spans,
     fit_span_model,
     mask_personal_data,
-    span_finder,
 )
 from reelwise.llm.semi_crf import SemiCrf
 from reelwise.sources.literals import literal_table
@@ -45,6 +46,10 @@ def plain_spans(text):
     ]
 
 
+def span_finder(model):
+    return lambda text: find_spans([text], model)[0]
+
+
 @pytest.fixture(scope="module")
 def find():
     return span_finder(default_span_model())
@@ -83,15 +88,15 @@ def test_the_model_adds_what_no_pattern_states(find, text, kind, entity):
 
 def test_candidates_stop_at_running_text_and_at_the_longest_entity():
     def candidates(text):
+        found = Candidates([text])
         return [
-            text[tokens[first].start() : token.end()]
-            for tokens, lattice in Segmenter().lattices(text)
-            for token, segments in zip(tokens, lattice)
-            for first, _ in segments
+            text[start:end]
+            for segments in found.segments()
+            for _, start, end in found.locate(segments.starts, segments.ends)
         ]
 
     found = candidates("In 1999 they sold 12 345 Fiats, 7 a day.\n8\n9")
-    assert found == ["1999", "12", "12 345", "345", "7", "8", "9"]
+    assert found == ["1999", "12", "345", "12 345", "7", "8", "9"]
     assert max(len(found.split()) for found in candidates("5 " * 40)) == MAX_ENTITY_TOKENS
 
 
@@ -108,31 +113,37 @@ def test_held_out_entities_are_found_with_their_exact_bounds(find):
     assert right / wanted > 0.93 and right / found > 0.93
 
 
-def test_decoding_finds_the_best_of_all_segmentations():
-    rng, n_tokens = np.random.default_rng(1), 5
-    spans = [
-        (start, end) for end in range(1, n_tokens + 1) for start in range(max(0, end - 3), end)
-    ]
-    lattice = [
-        [(a, ((f"{a}:{b}",),)) for a, b in spans if b == end] for end in range(1, n_tokens + 1)
-    ]
+def test_a_text_has_the_same_spans_in_any_batch(find):
+    batch = [text for text, _ in annotated_examples(600, seed=5)] + ["", "Dr.", "Doe 7", "\0", "1"]
+    assert len(list(Candidates(batch).segments())) > 1
+    assert find_spans(batch, default_span_model()) == list(map(find, batch))
+
+
+@pytest.mark.parametrize(("share", "bias"), [(1, 0), (1, -2), (0.3, 0), (0.3, 2)])
+def test_decoding_finds_the_best_of_all_segmentations(share, bias):
+    rng, n_tokens = np.random.default_rng(1), 6
+    every = [(a, b) for b in range(1, n_tokens + 1) for a in range(max(0, b - 3), b)]
 
-    def paths(start):
+    def paths(spans, start):
         if start == n_tokens:
             yield []
-        for (a, b), label in product(spans, range(3)):
-            if a == start and (label or b == a + 1):
-                yield from ([(a, b, label), *rest] for rest in paths(b))
+            return
+        entities = [(a, b, label) for (a, b), label in product(spans, (1, 2)) if a == start]
+        for segment in [(start, start + 1, 0), *entities]:
+            yield from ([segment, *rest] for rest in paths(spans, segment[1]))
 
-    def score(model, path):
+    def score(model, spans, path):
         labels = [0, *(label for _, _, label in path), 0]
-        emitted = sum(model.weights[f"{a}:{b}"][label] for a, b, label in path if label)
+        emitted = sum(model.weights[spans.index((a, b)), label] for a, b, label in path if label)
         return emitted + model.transitions[labels[:-1], labels[1:]].sum()
 
     for _ in range(20):
-        model = SemiCrf({f"{a}:{b}": rng.normal(size=3) for a, b in spans}, rng.normal(size=(3, 3)))
-        _, best = max((score(model, path), path) for path in paths(0))
-        assert model.decoder()(lattice) == [segment for segment in best if segment[2]]
+        spans = [span for span in every if rng.random() < share] or every
+        features = np.arange(1, len(spans) + 1)
+        model = SemiCrf(features, rng.normal(bias, size=(len(spans), 3)), rng.normal(size=(3, 3)))
+        _, best = max((score(model, spans, path), path) for path in paths(spans, 0))
+        lattice = [Segments(*np.array(spans).T, features[None])]
+        assert model.decode(lattice) == [segment for segment in best if segment[2]]
 
 
 def test_annotated_texts_teach_a_new_format(spark, find):
