@@ -2,7 +2,8 @@
 
 Equal texts are combined in three stages, each of which groups by the full content beside its
 digest: within every input partition, then per digest and salt, then over the salts. Only hot
-digests are salted, so every other text is shuffled once and is final after the second stage.
+digests are salted, so every other text is shuffled once and is final after the second stage. The
+rows of hot digests learn their winner by broadcast, so they never meet in one task.
 """
 
 from __future__ import annotations
@@ -82,25 +83,33 @@ def _merge(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _combine(rows: DataFrame, hot: DataFrame, salts: int) -> DataFrame:
-    """One row per distinct content: its ``digest``, ``winner`` and ``group_size``."""
+    """One row per distinct content: its ``digest``, ``winner``, ``group_size`` and ``is_hot``."""
     salt = F.when(F.col("count").isNotNull(), F.pmod("row_key", F.lit(salts)))
     salted = rows.join(F.broadcast(hot), "digest", "left").withColumn("salt", salt)
     # The map side of this aggregate is the local stage, and its reduce side the salted one.
     merged = _merge(salted, "salt")
     is_salted = F.col("salt").isNotNull()
     merged = materialize(merged.withColumn("content", F.when(is_salted, F.col("content"))))
-    combined = _merge(merged.where(is_salted)).unionByName(merged.where(~is_salted).drop("salt"))
-    return combined.drop("content")
+    combined = _merge(merged.where(is_salted)).withColumn("is_hot", F.lit(True))
+    final = merged.where(~is_salted).withColumn("is_hot", F.lit(False))
+    return combined.unionByName(final.drop("salt")).drop("content")
 
 
 def _with_groups(members: DataFrame, rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each row its group: by digest where that has one content, and by content otherwise."""
     collided = materialize(groups.groupBy("digest").count().where("count > 1"))
     if collided.isEmpty():
-        return members.join(groups, "digest")
-    certain = members.join(groups.join(collided, "digest", "left_anti"), "digest")
+        return _by_digest(members, groups)
+    certain = _by_digest(members, groups.join(collided, "digest", "left_anti"))
     doubtful = rows.join(collided, "digest", "left_semi")
     resolved = doubtful.drop("winner", "group_size").join(
         lookup(_merge(doubtful)), ["digest", "content"]
     )
     return certain.unionByName(resolved.drop("content"))
+
+
+def _by_digest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join with one group per digest; the fewer than ``HOT_DIGESTS`` hot ones are broadcast."""
+    hot = F.broadcast(groups.where("is_hot"))
+    ordinary = members.join(hot, "digest", "left_anti").join(groups.where("NOT is_hot"), "digest")
+    return ordinary.unionByName(members.join(hot, "digest")).drop("is_hot")

@@ -1,6 +1,6 @@
 """Exact deduplication equals a plain dictionary of the normalised texts."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,5 +39,16 @@ def test_groups_follow_the_content_whatever_the_digest(spark, digest):
     assert unordered(found) == unordered(plain_dedup(ROWS))
 
 
+def test_a_third_of_all_rows_never_meets_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    numbers = session.range(0, 9000, numPartitions=6)
+    docs = numbers.selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    copies = find_exact_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    by_task = Counter(row.task for row in copies if (row.keep_id, row.group_size) == (0, 3000))
+    assert len(copies) == 9000 and by_task.total() == 3000 and max(by_task.values()) <= 1500
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_exact_copies(documents(spark, [])).collect() == []
