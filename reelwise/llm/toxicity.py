@@ -32,7 +32,6 @@ from reelwise.llm.noisy_or import fit_noisy_or
 from reelwise.sources.workspace import materialize, scratch_scope
 
 MAX_TRAINING_DOCS = 20_000
-CANDIDATE_CUES = 10_000
 PREFIX_BYTES = range(4, 10)
 
 _CHUNK_BYTES = 4 << 20
@@ -90,11 +89,12 @@ def fit_toxicity(
                 rows, found = _occurrences(chunk["text"], cues)
                 held, counts = np.unique(rows * len(cues) + found, return_counts=True)
                 rows, found = np.divmod(held, max(1, len(cues)))
+                found, counts = found.astype(np.int32), counts.astype(np.int32)
                 held = pa.StructArray.from_arrays([found, counts], ["cue", "count"])
                 yield pa.record_batch({"cues": as_lists(held, rows, len(chunk))})
 
         toxic = sample.where("label = 1")
-        toxic = toxic.mapInArrow(list_cues, "cues array<struct<cue: long, count: long>>").toArrow()
+        toxic = toxic.mapInArrow(list_cues, "cues array<struct<cue: int, count: int>>").toArrow()
     chances, leak = fit_noisy_or(toxic["cues"], np.asarray(candidates["clean"]), sizes.get(0, 0))
     return ToxicityModel(costs, cues[chances > 0], chances[chances > 0], leak)
 
@@ -152,7 +152,12 @@ def _occurrences(restored: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """The cues most tied to toxic texts, with their occurrences in ``clean`` ones."""
+    """All cues tied to toxic texts, strongest first, with their occurrences in ``clean`` ones.
+
+    Cues that occur equally often in each toxic text and in the clean ones look alike to the fit, so
+    one stands for them all. They share a 64-bit fingerprint: the sums, ``low`` and ``high``, of the
+    halves of the toxic text's hash over their occurrences.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -161,16 +166,22 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
             once = np.asarray(pc.unique((rows * len(cues_of) + numbers)[is_toxic]))
             toxic = np.bincount(once % max(1, len(cues_of)), minlength=len(cues_of))
             clean = np.bincount(numbers[~is_toxic], minlength=len(cues_of))
+            halves = np.asarray(chunk["hash"]).view(np.int32).reshape(-1, 2).astype(np.int64)
+            sums = np.zeros((len(cues_of), 2), dtype=np.int64)
+            np.add.at(sums, numbers[is_toxic], halves[rows[is_toxic]])
             word, kind = np.nonzero(cues_of)
-            yield pa.record_batch(
-                {"cue": cues_of[word, kind], "toxic": toxic[word], "clean": clean[word]}
-            )
+            tallies = [column[word] for column in (toxic, clean, *sums.T)]
+            yield pa.record_batch([cues_of[word, kind], *tallies], ["cue", *names])
 
-    counts = sample.mapInArrow(count, "cue long, toxic long, clean long").groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    names = ["toxic", "clean", "low", "high"]
+    schema = ", ".join(f"{name} long" for name in ["cue", *names])
+    counts = sample.withColumn("hash", F.xxhash64("text")).mapInArrow(count, schema)
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in names))
     usual = (n_toxic + 1) / (n_toxic + n_clean + 2)
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + usual) / (toxic + clean + 1)
     evidence = toxic * F.log(rate / usual) + clean * F.log((1 - rate) / (1 - usual))
     likely = counts.where((toxic > 1) & (rate > (1 + 2 * usual) / 3))
-    return likely.orderBy(evidence.desc(), "cue").limit(CANDIDATE_CUES).toArrow()
+    distinct = likely.groupBy(*names).agg(F.min("cue").alias("cue"))
+    candidates = distinct.select("cue", "clean", evidence.alias("evidence")).toArrow()
+    return candidates.sort_by([("evidence", "descending"), ("cue", "ascending")])

@@ -105,6 +105,20 @@ def test_toxicity_learnt_from_plain_insults_catches_disguised_ones(spark):
     assert dict(row[:2] for row in scores)[9001] == min(row.score for row in scores) > 0
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    # A made-up text of random words; each of its copies lacks another one.
+    rng = random.Random(6)
+    rare = ["".join(rng.sample("bcfghjqwxz", 10)) for _ in range(3000)]
+    copies = [" ".join(rare[:number] + rare[number + 1 :]) for number in range(30)]
+    toxic = copies + [f"{prose(rng, 20)} {word}" for word in DISGUISES for _ in range(15)]
+    texts = toxic + [prose(rng, 40) for _ in range(300)]
+    known = labels(spark, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), known)
+    unseen = [f"{prose(rng, 20)} {word}" for word in [*DISGUISES, ""]]
+    scores = sorted(model.score(documents(spark, list(enumerate(unseen)))).collect())
+    assert [row.score >= 0.5 for row in scores] == [True, True, True, False]
+
+
 def test_quality_separates_junk_and_scores_awkward_rows(spark):
     rng = random.Random(4)
     spoil = [lambda text: text.replace(" ", " | "), lambda text: f"{text.split()[0]} " * 80]
