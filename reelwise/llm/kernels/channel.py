@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 
 from reelwise.llm.kernels.ragged import as_strings, bounds_of, changes, chunks, ranges, utf8
 from reelwise.llm.kernels.segments import convert_segments
-from reelwise.llm.kernels.words import Words
+from reelwise.llm.kernels.words import BETWEEN_BLANKS
 
 # The model predicts a symbol from the three before it. Symbol 0 ends a word, 1 to 26 are a to z,
 # and all other letters share the rest.
@@ -34,9 +35,13 @@ DOUBLING_COST = 6.0
 STRETCHING_COST = 0.5
 # That of a stand-in which means itself although its word goes on with a letter from a to z.
 MIXING_COST = 3.0
+# That of a blank within a word, unless it stands between two lone characters.
+SPLITTING_COST = 6.0
 
 _DROPPED = sys.maxunicode
-_LONGEST_LATTICE = 256
+_IS_BLANK = np.frombuffer(BETWEEN_BLANKS, np.uint8) == 0
+_IS_CLOSING = np.isin(np.arange(256), list(b".,;:!?\"')"))
+_STEPS_BETWEEN_TRACES = 256
 # The paths through a table of numbers take 400 bytes per character, so few are decoded at once.
 _DECODED_AT_ONCE = 1 << 18
 
@@ -71,7 +76,11 @@ def symbol_costs(counts: np.ndarray) -> np.ndarray:
     for order in range(1, ORDER + 1):
         seen = counts.sum(axis=tuple(range(ORDER - order)))
         kinds = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        probabilities = (seen + kinds * probabilities) / (seen.sum(axis=-1, keepdims=True) + kinds)
+        shorter = probabilities
+        probabilities = (seen + kinds * shorter) / (seen.sum(axis=-1, keepdims=True) + kinds)
+        if order > 2:
+            # Smoothing a word's start again would make it cheaper to glue unknown words to others.
+            probabilities[:, 0] = shorter[0]
     costs = -np.log(probabilities).astype(np.float32).reshape(CONTEXTS, SYMBOLS)
     costs[0, 0] = 0
     return costs
@@ -85,13 +94,60 @@ class Restorer:
         self._letters = np.zeros((2, sys.maxunicode + 1), dtype=np.uint8)
         for written, letters in STAND_INS.items():
             self._letters[: len(letters), ord(written)] = list(letters.encode())
+        self._meant = np.where(self._letters[0], self._symbols[self._letters[0]], self._symbols)
         self._is_spacer = np.zeros(sys.maxunicode + 1, dtype=bool)
         self._is_spacer[[ord(spacer) for spacer in SPACERS]] = True
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case and without disguises; signs beyond ASCII become spaces."""
         data, bounds = utf8(texts)
-        return as_strings(*convert_segments(data, bounds, _stretch_starts(texts), self._restore))
+        is_start = np.zeros(len(data), dtype=bool)
+        if len(data):
+            is_start[data & 0xC0 != 0x80] = self._lattice_starts(texts)
+        return as_strings(*convert_segments(data, bounds, is_start, self._restore))
+
+    def _lattice_starts(self, texts: pa.Array) -> np.ndarray:
+        """Which characters start a lattice: each word's first, unless it may continue the last.
+
+        That is judged on the text as written, and with its stand-ins and repeats undone.
+        """
+        points, bounds = _code_points(texts)
+        starts, ends, is_open = _gaps(points, bounds)
+        is_start, is_read = np.zeros(len(points), dtype=bool), np.ones(len(points), dtype=bool)
+        is_start[ends], is_read[ranges(starts, ends - starts)] = True, False
+        for symbols, stays in ((self._symbols, is_read), (self._meant, is_read & changes(points))):
+            gains = self._joining_gains(symbols[points][stays], np.flatnonzero(is_start[stays]))
+            is_open |= gains > SPLITTING_COST
+        is_start[ends[is_open]] = False
+        return np.delete(is_start, bounds[1:] - 1)
+
+    def _joining_gains(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The most that the model saves if no word ends before each of ``places`` in ``symbols``.
+
+        Only ``ORDER - 1`` symbols on either side matter. Other places among them are tried both as
+        the end of a word and not.
+        """
+        reach = ORDER - 1
+        symbols, places = np.pad(symbols, reach), places + reach
+        is_place = np.zeros(len(symbols), dtype=bool)
+        is_place[places] = True
+        sizes, costs = range(1, ORDER), self._costs.ravel()
+        lefts = [(size, is_place[places - size] | (size == reach)) for size in sizes]
+        rights = [(size, is_place[places + size] | (size == reach)) for size in sizes]
+        gains = np.zeros(len(places), dtype=np.float32)
+        for (left, may_start), (right, may_end) in product(lefts, rights):
+            tried = np.flatnonzero(may_start & may_end)
+            at = places[tried]
+            joined = apart = np.zeros(len(at), dtype=np.int32)
+            for step in range(-left, 0):
+                joined = _extended(joined, symbols[at + step])
+            gain = costs[joined * SYMBOLS]
+            for step in range(reach):
+                symbol = symbols[at + step] * (step < right)
+                gain += costs[apart * SYMBOLS + symbol] - costs[joined * SYMBOLS + symbol]
+                joined, apart = _extended(joined, symbol), _extended(apart, symbol)
+            gains[tried] = np.maximum(gains[tried], gain)
+        return gains
 
     def _restore(self, stretches: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": stretches})], limit=_DECODED_AT_ONCE)
@@ -121,6 +177,9 @@ class Restorer:
         )
         costs = np.full(len(points), np.inf, dtype=np.float32)
         costs[self._is_spacer[points] & is_inside] = SPACER_COST
+        starts, ends, is_spaced_out = _gaps(points, bounds)
+        splits = ranges(starts[~is_spaced_out], (ends - starts)[~is_spaced_out])
+        costs[splits] = np.maximum(costs[splits], SPLITTING_COST)
         costs[np.concatenate([bounds[:-1], bounds[1:] - 1, bounds[1:] - 2])] = np.inf
         costs[repeats] = DOUBLING_COST
         costs[is_stretched] = STRETCHING_COST
@@ -145,6 +204,7 @@ class Restorer:
         is_before_letter = is_latin[np.minimum.accumulate(stops[::-1])[::-1]]
         places, parents = starts, np.arange(len(starts))
         contexts, totals, steps = np.zeros(len(starts), np.int64), np.zeros(len(starts)), []
+        unsettled = 0
         while len(places):
             letters = self._letters[:, points[places]]
             readings = np.vstack([read[places], letters, np.full(len(places), _DROPPED, np.uint32)])
@@ -154,8 +214,7 @@ class Restorer:
             path, arc = np.nonzero(np.isfinite(edits).T)
             reading, before = readings[arc, path], contexts[path]
             symbol, is_dropped = self._symbols[reading], reading == _DROPPED
-            extended = (before * SYMBOLS + symbol) % CONTEXTS * (symbol > 0)
-            after = np.where(is_dropped, before, extended)
+            after = np.where(is_dropped, before, _extended(before, symbol))
             total = totals[path] + edits[arc, path] + self._costs[before, symbol] * ~is_dropped
 
             best = _cheapest(places[path] * CONTEXTS + after, total)
@@ -164,12 +223,29 @@ class Restorer:
             parents = np.flatnonzero(~is_last[places])
             places = places[parents] + 1
             contexts, totals = after[best[parents]], total[best[parents]]
+            if not len(places) or len(steps) >= 2 * unsettled + _STEPS_BETWEEN_TRACES:
+                unsettled = _trace(steps, parents, is_last, read)
+                del steps[: len(steps) - unsettled]
+
+
+def _trace(steps: list[tuple], on_path: np.ndarray, is_last: np.ndarray, read: np.ndarray) -> int:
+    """Write the finished paths and the open ones into ``read``; count the steps still in doubt.
+
+    Before those steps all paths of a lattice agree, so a long lattice need not keep them.
+    """
+    unsettled = 0
+    for places, readings, parents in reversed(steps):
+        is_used = is_last[places]
+        is_used[on_path] = True
+        read[places[is_used]] = readings[is_used]
+        unsettled += not changes(places[is_used]).all()
+        on_path = parents[is_used]
+    return unsettled
+
 
-        on_path = np.zeros(0, dtype=np.int64)
-        for places, readings, parents in reversed(steps):
-            on_path = np.concatenate([on_path, np.flatnonzero(is_last[places])])
-            read[places[on_path]] = readings[on_path]
-            on_path = parents[on_path]
+def _extended(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The contexts after one more symbol each."""
+    return (contexts * SYMBOLS + symbols) % CONTEXTS * (symbols > 0)
 
 
 def _cheapest(states: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -188,20 +264,20 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(np.asarray(pc.utf8_length(ended)))
 
 
-def _stretch_starts(texts: pa.Array) -> np.ndarray:
-    """Where a lattice starts: at each word, unless it continues a run of lone characters."""
-    words = Words.of(texts)
-    data, starts = words.data, words.starts
-    seconds = starts + 1 + (data[starts] >= 0xC0) + (data[starts] >= 0xE0)
-    is_closing = np.isin(np.arange(256), list(b".,;:!?\"')"))
-    is_lone = (seconds == words.ends) | is_closing[data.take(seconds, mode="clip")]
-    starts = starts[~(is_lone & np.roll(is_lone, 1)) | changes(words.owners())]
-
-    extra = (np.diff(starts, append=len(data)) - 1) // _LONGEST_LATTICE
-    starts_long, extra = starts[extra > 0], extra[extra > 0]
-    cuts = np.repeat(starts_long, extra) + _LONGEST_LATTICE * ranges(np.ones_like(extra), extra)
-    while (inside := data[cuts] & 0xC0 == 0x80).any():
-        cuts -= inside
-    is_start = np.zeros(len(data), dtype=bool)
-    is_start[starts] = is_start[cuts] = True
-    return is_start
+def _gaps(points: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start and end of the blanks between two words, and whether both are lone characters.
+
+    A lone character may be stretched, or followed by a closing sign.
+    """
+    is_blank = _IS_BLANK.take(points, mode="clip")
+    starts, ends = np.flatnonzero(np.diff(is_blank, prepend=True)).reshape(-1, 2).T
+    seconds = starts + 1
+    repeated = np.flatnonzero(points[seconds] == points[starts])
+    is_new = changes(points)
+    after_repeats = np.flatnonzero(is_new[1:] & ~is_new[:-1]) + 1
+    seconds[repeated] = after_repeats[np.searchsorted(after_repeats, seconds[repeated])]
+    is_lone = (seconds == ends) | _IS_CLOSING.take(points[seconds], mode="clip")
+    is_first = np.zeros(len(starts) + 1, dtype=bool)
+    is_first[np.searchsorted(starts, bounds)] = True
+    later = np.flatnonzero(~is_first)
+    return ends[later - 1], starts[later], is_lone[later - 1] & is_lone[later]

@@ -46,6 +46,21 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(costs):
     ).to_pylist() == list(cases.values())
 
 
+def test_words_split_into_fragments_of_any_length_are_joined(costs):
+    # Made-up disguises.
+    cases = {"id iot": "idiot", "i d i ooo t": "idiot", "1d 10t": "idiot", "lo ser": "loser"}
+    cases |= dict.fromkeys(["st upid", "s tupid", "stupi d", "st up id", "stuuuu pid"], "stupid")
+    restored = channel.Restorer(costs).restore(pa.array([f"you {form} kalo" for form in cases]))
+    assert restored.to_pylist() == [f"you {word} kalo" for word in cases.values()]
+
+
+def test_a_long_spaced_out_passage_is_decoded_as_a_whole(costs):
+    # A made-up passage, shifted so that an insult lies across every offset.
+    texts = [f"{'# ' * shift}{'s t u p i d ' * 60}" for shift in range(6)]
+    restored = channel.Restorer(costs).restore(pa.array(texts)).to_pylist()
+    assert restored == [f"{'# ' * shift}{'stupid ' * 60}" for shift in range(6)]
+
+
 def test_viterbi_finds_the_cheapest_of_all_readings(costs):
     symbols, rng = channel.symbol_table(), random.Random(2)
 
