@@ -21,14 +21,17 @@ from reelwise.llm.kernels.words import combine
 MAX_ENTITY_TOKENS = 16
 # Every entity holds the last character of a match of this, which RE2 must be able to read too.
 TRIGGER = (
-    r"[0-9]+|@|[\[(]at[\])]|\bdot\b"
-    r"|\b(?:Mr|Mrs|Ms|Dr|Prof)\.? \S|[Nn]ame is \S|[Pp]assword\W{1,4}\w"
+    r"(?i)[0-9]+|@|[\[(]at[\])]|\bdot\b"
+    r"|\b(?:Mr|Mrs|Ms|Dr|Prof)\.? \S|name is \S"
+    r"|(?:password|token|key|secret|bearer)[^\w\x00]+\w"
 )
 
 _TRIGGER = re.compile(TRIGGER, re.ASCII)
 _TOKEN = re.compile(r"\s*(?:[^\W_]+|\S)")
 _WORD_REST = re.compile(r"[^\W_]*")
 _HEX = re.compile(r"[0-9a-fA-F]+")
+# From this length on, a run of letters has a shape of its own, which tells keys from most words.
+_KEY_LETTERS = 16
 _CONTEXT_CHARS = 48
 _CONTEXT_TOKENS = 4
 # Stands between two regions, so that neither a segment nor its context reaches into the other.
@@ -87,7 +90,7 @@ class Candidates:
         self._tokens = _Tokens(*distinct.T.take(codes, axis=1))
         self._gaps = self._tokens.indent > 0
         self._ends = bounds_of(self._tokens.indent + self._tokens.length)[1:]
-        triggers = np.fromiter(map(re.Match.end, _TRIGGER.finditer(joined)), np.int64)
+        triggers = np.fromiter(_trigger_ends(joined), np.int64)
         self._triggered = np.searchsorted(self._ends, np.append(0, triggers))
 
     def locate(self, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
@@ -174,13 +177,22 @@ class Candidates:
         ]
 
 
+def _trigger_ends(text: str) -> list[int]:
+    """The ends of all triggers, in order. One may start within another, as in ``secret key: x``."""
+    ends, start = set(), 0
+    while match := _TRIGGER.search(text, start):
+        ends.add(match.end())
+        start = match.end() if match[0].isdigit() else match.start() + 1
+    return sorted(ends)
+
+
 def _regions(text: str) -> Iterator[tuple[int, int]]:
     """The stretches of ``text`` near a trigger."""
     clusters: list[list[int]] = []
-    for match in _TRIGGER.finditer(text):
-        if not clusters or match.end() - clusters[-1][1] > 2 * _CONTEXT_CHARS:
-            clusters.append([match.end() - 1, 0])
-        clusters[-1][1] = match.end() - 1
+    for end in _trigger_ends(text):
+        if not clusters or end - clusters[-1][1] > 2 * _CONTEXT_CHARS:
+            clusters.append([end - 1, 0])
+        clusters[-1][1] = end - 1
     end = 0
     for first, last in clusters:
         start = max(end, first - _CONTEXT_CHARS)
@@ -202,6 +214,7 @@ def _describe(token: str) -> _Tokens:
         role, kind = _CONNECTIVE, text.lower()
     elif text.isalpha():
         role, kind = _NAME if text[0].isupper() and not text[1:].isupper() else _WORD, "word"
+        size = int(len(text) >= _KEY_LETTERS)
     elif text.isalnum():
         kind, size = "hex" if _HEX.fullmatch(text) else "mixed", min(len(text).bit_length(), 6)
     else:

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from reelwise.llm.kernels.identifiers import Span
 
 # Ways to write each kind. Between « and » lies the entity; {d4} is four digits, {h8} eight
-# hexadecimal digits, {x8} letters and digits, {o} a byte, {w} a word and {n} a name.
+# hexadecimal digits, {x8} letters and digits, {a8} letters, {o} a byte, {w} a word, {n} a name and
+# {c} a word that may announce a secret.
 FORMATS = {
     "mailbox": [
         "«{w}@{w}.{w}»", "«{w}.{w}@{w}.{w}.{w}»", "«{n}_{d2}@{x5}.{w}»", "«{w}.{d2}@{x5}.{w}.{w}»",
@@ -34,6 +35,8 @@ FORMATS = {
     "secret": [
         'token = "«{h40}»"', "token: «{x32}»", "api_key=«{x32}»", "key = '«{h32}»'", "«ghp_{x36}»",
         "«sk-{x48}»", "secret: «{h64}»", "Bearer «{x40}»", "password: «{x10}»", "password=«{w}»",
+        "api_key=«{a32}»", "token: «{a24}»", "Bearer «{a40}»", 'secret = "«{a20}»"', "key=«{a10}»",
+        "token: «{a12}»",
     ],
     "person": [
         "Mr. «{n}»", "Mrs «{n} {n}»", "Ms. «{n} {n}»", "Dr. «{n} {n}»", "Dr «{n}»", "Prof. «{n}»",
@@ -49,11 +52,13 @@ HARMLESS = [
     "the dot {w}", "at {d1} {w}", "the password is {w}", "a password {w}", "its name is {w}",
     "{d4}.{d1}.{d2}.{d1}", "{d2}.{d1}.{d5}.{o}", "{d24}.{d1}", "{x5}", "{x9}", "@{w}",
     "{d6} {d6} {d5} {d6} {d6}", "{d5} {d5} {d6} {d3} {d7} {d5}",
+    "the {c} {w}", "{w} {c} {w}", "{c} {n}", "{w} {c}. {n}", "{c}. {n} {w}", "{c}, {w}",
 ]
 
 _FIELD = re.compile(r"\{([a-z])(\d*)\}")
 _ALPHABETS = {
-    "d": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits * 3
+    "d": string.digits, "h": "0123456789abcdef", "x": string.ascii_letters + string.digits * 3,
+    "a": string.ascii_letters,
 }
 _GAPS = [" "] * 10 + [", ", ". ", ".\n", ": ", "; ", " - ", " | ", "! ", "!! ", "** ", " (", ") "]
 
@@ -79,6 +84,8 @@ def annotated_examples(count: int, seed: int) -> Iterator[tuple[str, list[Span]]
 def _fill(field: str, length: int, rng: random.Random) -> str:
     if field == "o":
         return str(rng.randrange(256))
+    if field == "c":
+        return rng.choice(["token", "key", "secret", "bearer"])
     if field in _ALPHABETS:
         return "".join(rng.choices(_ALPHABETS[field], k=length))
     word = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 8)))

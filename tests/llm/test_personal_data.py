@@ -86,6 +86,27 @@ def test_the_model_adds_what_no_pattern_states(find, text, kind, entity):
     assert [(found, text[start:end]) for found, start, end in find(text)] == [(kind, entity)]
 
 
+@pytest.mark.parametrize(
+    ("before", "kind", "entity"),
+    # These credentials and addresses are made up for the test.
+    [
+        ("api_key=", "secret", "qWxZrTvBnMkLpHgFdSaJcYeU"),
+        ("token: ", "secret", "zzkqwpfmvbxhtrdlgnsc"),
+        ("Authorization: Bearer ", "secret", "RtYuPlKjHgFdSaZxCvBnMqWeIo"),
+        ("SECRET KEY     = ", "secret", "pLmKnJbHvGcFxDzSaQwErT"),
+        ("PASSWORD=", "secret", "hunter"),
+        ("", "mailbox", "jane [AT] example [DOT] org"),
+    ],
+)
+def test_entities_without_digits_are_found_after_cues_in_any_case(spark, before, kind, entity):
+    masked = mask_personal_data(documents(spark, [(1, f"please use {before}{entity} today")], 1))
+    assert masked.first().text == f"please use {before}<{kind.upper()}> today"
+
+
+def test_cue_words_in_running_text_are_left_alone(find):
+    assert not find("The key point is a secret. Then the bearer of a token gift fed a monkey, too.")
+
+
 def test_candidates_stop_at_running_text_and_at_the_longest_entity():
     def candidates(text):
         found = Candidates([text])
