@@ -51,10 +51,13 @@ def word_vectors(sums: np.ndarray) -> np.ndarray:
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """``FEATURES`` numbers for each text, from the vectors of all its words."""
     words = Words.of(texts, LETTERS_AND_SIGNS)
-    slots, reach = _slots(words.hashes()), max(NEIGHBOUR_DISTANCES)
+    hashes, repeats = words.hashes(), np.zeros(len(texts))
+    slots, reach = _slots(hashes), max(NEIGHBOUR_DISTANCES)
     sums = np.zeros((len(texts), DIMENSIONS))
     likeness = np.zeros((len(texts), len(NEIGHBOUR_DISTANCES)))
     for row, (start, end) in enumerate(pairwise(words.bounds.tolist())):
+        held = np.sort(hashes[start:end])
+        repeats[row] = np.count_nonzero(held[1:] == held[:-1])
         for first in range(start, end, _POOLED_WORDS):
             some = vectors.take(slots[first : min(end, first + _POOLED_WORDS + reach)], axis=0)
             sums[row] += some[:_POOLED_WORDS].sum(axis=0)
@@ -63,8 +66,6 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
                 likeness[row, column] += np.vdot(some[: len(ahead)], ahead)
 
     counts = np.maximum(words.counts, 1)
-    held = np.sort(words.owners() * SLOTS + slots)
-    repeats = np.bincount(held[1:][held[1:] == held[:-1]] // SLOTS, minlength=len(texts))
     means = sums / counts[:, None]
     lengths = np.linalg.norm(means, axis=1)
     size = np.log1p(words.counts) / 10
