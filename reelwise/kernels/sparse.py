@@ -1,8 +1,10 @@
-"""The best dot products within one tile of an inverted index."""
+"""The best dot products within tiles of an inverted index."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,31 +15,137 @@ MATCHES = pa.schema(
     {"id": pa.int64(), "match_id": pa.int64(), "score": pa.float64(), "shared": pa.int64()}
 )
 
+_ARRAYS = {
+    "features": np.int64,
+    "lengths": np.int32,
+    "owner": np.int32,
+    "weights": np.float64,
+    "ids": np.int64,
+    "hubs": np.float64,
+}
+
+# Spark copies a binary value at once, but an array number by number.
+PACKED = pa.schema({"part": pa.int32(), "lists": pa.struct(dict.fromkeys(_ARRAYS, pa.binary()))})
+
 _PRODUCTS_AT_ONCE = 30_000
 _SLOTS = 4_000_000
+_MATCHES_AT_ONCE = 5_000
 
 
 @dataclass(frozen=True)
 class _Side:
-    """One list of entries per feature, end to end. An entry's ``owner`` indexes ``ids``."""
+    """One list of entries for each of the ascending ``features``, end to end.
+
+    An entry's ``owner`` indexes ``ids`` and ``hubs``.
+    """
 
+    features: np.ndarray
     lengths: np.ndarray
     owner: np.ndarray
     weights: np.ndarray
     ids: np.ndarray
     hubs: np.ndarray
-    hub_norms: np.ndarray
 
     @classmethod
-    def unpack(cls, lists: pa.ChunkedArray, n_hubs: int) -> _Side:
+    def from_lists(cls, lists: pa.ChunkedArray, n_hubs: int) -> _Side:
         entries = lists.combine_chunks().flatten()
         codes = entries.field("id").dictionary_encode()
-        ids, owner = codes.dictionary.to_numpy(), codes.indices.to_numpy().astype(np.int64)
+        ids, owner = codes.dictionary.to_numpy(), codes.indices.to_numpy()
         hubs = np.zeros((len(ids), n_hubs))
         if n_hubs and (has_hubs := list_lengths(entries.field("hubs")) > 0).any():
             hubs[owner[has_hubs]] = to_matrix(entries.field("hubs").drop_null())
         weights = entries.field("weight").to_numpy()
-        return cls(list_lengths(lists), owner, weights, ids, hubs, np.linalg.norm(hubs, axis=1))
+        return cls(np.arange(len(lists)), list_lengths(lists), owner, weights, ids, hubs)
+
+    @classmethod
+    def from_packed(cls, packed: pa.StructScalar) -> _Side:
+        parts = {key: np.frombuffer(packed[key].as_py(), kind) for key, kind in _ARRAYS.items()}
+        return cls(**parts | {"hubs": parts["hubs"].reshape(len(parts["ids"]), -1)})
+
+
+class _Leaders:
+    """The best matches so far of each asker, and the ``floors`` that further ones must reach.
+
+    Askers are ranked in small groups, and only once a group's matches have doubled.
+    """
+
+    def __init__(self, ids: np.ndarray, n: int, scale: float):
+        self.n, self.scale, self.floors = n, scale, np.zeros(len(ids))
+        self.group_size = max(1, _MATCHES_AT_ONCE // max(n, 1))
+        self._ids = ids
+        self._found: dict[int, list[list[np.ndarray]]] = {}
+        self._counts: dict[int, int] = {}
+
+    def add(self, matches: list[np.ndarray]) -> None:
+        """Take the columns of ``MATCHES`` for one group, with the askers' positions for ids."""
+        if len(matches[0]):
+            group = int(matches[0][0]) // self.group_size
+            self._found.setdefault(group, []).append(matches)
+            self._counts[group] = self._counts.get(group, 0) + len(matches[0])
+            if self._counts[group] >= 2 * self.n * min(self.group_size, len(self._ids)):
+                self._rank(group)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """Each asker's ``n`` best ``MATCHES``."""
+        for group in self._found:
+            asker, *match = self._rank(group)
+            yield pa.record_batch([self._ids[asker], *match], MATCHES)
+
+    def _rank(self, group: int) -> list[np.ndarray]:
+        asker, match_id, score, _ = columns = [np.concatenate(c) for c in zip(*self._found[group])]
+        order = np.lexsort((match_id, -np.rint(score * self.scale), asker))
+        places = position_in_run(asker[order])
+        best, last = order[places < self.n], order[places == self.n - 1]
+        self.floors[asker[last]] = score[last]
+        self._found[group], self._counts[group] = [[c[best] for c in columns]], len(best)
+        return self._found[group][0]
+
+
+def pack_lists(batches: Iterable[pa.RecordBatch], n_hubs: int) -> Iterator[pa.RecordBatch]:
+    """The rows of one ``part``, which come sorted by id, as one ``PACKED`` row.
+
+    It holds the id and the ``hubs`` of a vector once, however many entries the vector has.
+    """
+    cells, hub_ids, hub_weights = [], [], []
+    for batch in filter(len, batches):
+        part = batch["part"][0].as_py()
+        cells.append([np.array(batch[name]) for name in ("id", "feature", "weight")])
+        if n_hubs:
+            ids, first = np.unique(batch["id"].to_numpy(), return_index=True)
+            carried = batch["hubs"].take(first)
+            if carried.null_count < len(carried):
+                hub_ids.append(ids[list_lengths(carried) > 0])
+                hub_weights.append(to_matrix(carried.drop_null()))
+    if not cells:
+        return
+    entry_ids, entry_features, weights = map(np.concatenate, zip(*cells))
+    cells.clear()
+    ids, sizes = np.unique(entry_ids, return_counts=True)
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    hubs = np.zeros((len(ids), n_hubs))
+    if hub_ids:
+        hubs[ids.searchsorted(np.concatenate(hub_ids))] = np.concatenate(hub_weights)
+    features, lengths = np.unique(entry_features, return_counts=True)
+    order = np.argsort(entry_features, kind="stable")
+    side = _Side(features, lengths, owner[order], weights[order], ids, hubs)
+    lists = {key: np.asarray(getattr(side, key), kind).tobytes() for key, kind in _ARRAYS.items()}
+    yield pa.RecordBatch.from_pylist([{"part": part, "lists": lists}], PACKED)
+
+
+def best_in_shards(
+    batches: Iterable[pa.RecordBatch], n: int, scale: float
+) -> Iterator[pa.RecordBatch]:
+    """As ``best_in_index``, over all consecutive tiles of a ``block``, holding one at a time.
+
+    A tile is a row with the packed lists of its ``askers`` and of its ``holders``.
+    """
+    tiles = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    for _, own_tiles in groupby(tiles, lambda tile: tile["block"][0].as_py()):
+        search = None
+        for tile in own_tiles:
+            search = search or _Search(_Side.from_packed(tile["askers"][0]), n, scale)
+            search.meet(_Side.from_packed(tile["holders"][0]))
+        yield from search.leaders.batches()
 
 
 def best_in_index(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table:
@@ -45,46 +153,71 @@ def best_in_index(tile: pa.Table, n: int, n_hubs: int, scale: float) -> pa.Table
 
     Scores are compared in steps of 1 / ``scale``, and ties go to the smaller id.
     """
-    askers, holders = (_Side.unpack(tile[name], n_hubs) for name in ("askers", "holders"))
-    by_asker = np.argsort(askers.owner, kind="stable")
-    owner, weight = askers.owner[by_asker], askers.weights[by_asker]
-    feature = np.repeat(np.arange(tile.num_rows), askers.lengths)[by_asker]
-    list_length, list_end = holders.lengths[feature], np.cumsum(holders.lengths)[feature]
-
-    at_once = max(1, _SLOTS // len(holders.ids))
-    slot_of = np.empty(at_once * len(holders.ids), dtype=np.int32)
-    products = np.bincount(owner, list_length).astype(np.int64)
-    batch = np.cumsum(products) // _PRODUCTS_AT_ONCE + np.arange(len(products)) // at_once
-
-    found = []
-    for cells in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(batch[owner])) + 1):
-        lengths = list_length[cells]
-        steps = np.arange(lengths.sum())
-        entry = steps + np.repeat(list_end[cells] - np.cumsum(lengths), lengths)
-        asker, holder = np.repeat(owner[cells], lengths), holders.owner[entry]
-
-        # The products of one pair are summed in the slot of one of them; nothing is sorted.
-        pair = holder * at_once + (asker - asker[0])
-        slot_of[pair] = steps
-        slots = slot_of[pair].astype(np.int64)
-        terms = np.repeat(weight[cells], lengths) * holders.weights[entry]
-        sums = np.bincount(slots, terms, len(steps))
-
-        spans = products[asker[0] : asker[-1] + 1]
-        floors = np.repeat(_reached_by(sums, spans, n) - 2 / scale, spans)
-        at_most = sums + askers.hub_norms[asker] * holders.hub_norms[holder] if n_hubs else sums
-        kept = np.flatnonzero(at_most >= floors)
-        kept = kept[slots[kept] == kept]
-        asker, holder = asker[kept], holder[kept]
-        in_hubs = askers.hubs[asker] * holders.hubs[holder]
-        scores = sums[kept] + in_hubs.sum(axis=1)
-        shared = np.bincount(slots)[kept] + np.count_nonzero(in_hubs, axis=1)
-
-        order = np.lexsort((holders.ids[holder], -np.rint(scores * scale), asker))
-        best = order[position_in_run(asker) < n]
-        columns = askers.ids[asker], holders.ids[holder], scores, shared
-        found.append([column[best] for column in columns])
-    return pa.table([np.concatenate(parts) for parts in zip(*found)], MATCHES)
+    search = _Search(_Side.from_lists(tile["askers"], n_hubs), n, scale)
+    search.meet(_Side.from_lists(tile["holders"], n_hubs))
+    return pa.Table.from_batches(search.leaders.batches(), MATCHES)
+
+
+class _Search:
+    """A block's entries by asker, and its ``leaders`` among the holders that it has met."""
+
+    def __init__(self, askers: _Side, n: int, scale: float):
+        by_asker = np.argsort(askers.owner, kind="stable")
+        self._owner, self._weights = askers.owner[by_asker], askers.weights[by_asker]
+        self._list = np.repeat(np.arange(len(askers.features)), askers.lengths)[by_asker]
+        self._features, self._hubs = askers.features, askers.hubs
+        self._hub_norms = np.linalg.norm(askers.hubs, axis=1)
+        self.leaders = _Leaders(askers.ids, n, scale)
+
+    def meet(self, holders: _Side) -> None:
+        """Score the pairs that share a feature, and pass on those that may be among the best."""
+        leaders, margin = self.leaders, 2 / self.leaders.scale
+        their_list = holders.features.searchsorted(self._features) % len(holders.features)
+        list_length = holders.lengths[their_list] * (holders.features[their_list] == self._features)
+        list_end = np.cumsum(holders.lengths)[their_list]
+        met = np.flatnonzero(list_length[self._list])
+        if not len(met):
+            return
+        products = np.bincount(self._owner[met], list_length[self._list[met]]).astype(np.int64)
+        hub_norms = np.linalg.norm(holders.hubs, axis=1)
+
+        at_once = max(1, _SLOTS // len(holders.ids))
+        slot_of = np.empty(at_once * len(holders.ids), dtype=np.int32)
+        position = np.arange(len(products))
+        batch = np.cumsum(products) // _PRODUCTS_AT_ONCE
+        batch += position // at_once + position // leaders.group_size
+
+        for cells in np.split(met, np.flatnonzero(np.diff(batch[self._owner[met]])) + 1):
+            lists, owner = self._list[cells], self._owner[cells].astype(np.int64)
+            lengths = list_length[lists].astype(np.int64)
+            steps = np.arange(lengths.sum())
+            entry = steps + np.repeat(list_end[lists] - np.cumsum(lengths), lengths)
+            holder = holders.owner.take(entry).astype(np.int64)
+            asking = owner[0] + np.flatnonzero(products[owner[0] : owner[-1] + 1])
+            floors, spans = leaders.floors[asking], products[asking]
+
+            # The products of one pair are summed in the slot of one of them; nothing is sorted.
+            pair = holder + np.repeat(np.arange(len(asking)) * len(holders.ids), spans)
+            slot_of[pair] = steps.astype(np.int32)
+            slots = slot_of.take(pair).astype(np.int64)
+            terms = np.repeat(self._weights[cells], lengths) * holders.weights.take(entry)
+            sums = np.bincount(slots, terms, len(steps))
+
+            if 2 * np.count_nonzero(floors) < len(floors):
+                floors = np.maximum(floors, _reached_by(sums, spans, leaders.n))
+            floors = np.repeat(floors - margin, spans)
+            at_most = sums
+            if holders.hubs.size:
+                at_most = sums + np.repeat(self._hub_norms[asking], spans) * hub_norms.take(holder)
+            kept = np.flatnonzero(at_most >= floors)
+            kept = kept[slots[kept] == kept]
+            asker, holder = np.repeat(asking, spans)[kept], holder[kept]
+            in_hubs = self._hubs.take(asker, axis=0) * holders.hubs.take(holder, axis=0)
+            scores = sums[kept] + np.einsum("ij->i", in_hubs)
+
+            high = np.flatnonzero(scores >= floors[kept])
+            shared = np.bincount(slots)[kept[high]] + np.count_nonzero(in_hubs[high], axis=1)
+            leaders.add([asker[high], holders.ids[holder[high]], scores[high], shared])
 
 
 def _reached_by(values: np.ndarray, spans: np.ndarray, count: int) -> np.ndarray:

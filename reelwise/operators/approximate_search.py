@@ -41,7 +41,7 @@ def approximate_nearest(cells: DataFrame, n: int, depth: int, quality: float = 0
     is_audited = hash_fraction("id") < _AUDITED / max(1, vectors.count())
     audited = unit.where(is_audited)
     partners = unit.join(keys_of(audited, "feature"), "feature", "left_semi")
-    true_total = _total(_nearest(audited, partners, n, size))
+    true_total = _total(_nearest(audited, partners, n, size, asker_rows=audited.count()))
     while True:
         crowded = counts.where(f"count > {depth}")
         lists = materialize(_nearest_on_cut_lists(unit, crowded, hubs, n, size, depth))
@@ -75,8 +75,15 @@ def _nearest_on_cut_lists(
     return nearest_first(totals, n)
 
 
-def _nearest(askers: DataFrame, index: DataFrame, n: int, size: int, n_hubs: int = 0) -> DataFrame:
-    found = best_products(askers, index, n + 1, size, n_hubs)
+def _nearest(
+    askers: DataFrame,
+    index: DataFrame,
+    n: int,
+    size: int,
+    n_hubs: int = 0,
+    asker_rows: int | None = None,
+) -> DataFrame:
+    found = best_products(askers, index, n + 1, size, n_hubs, asker_rows)
     return nearest_first(found.selectExpr("id", "match_id neighbor_id", "score similarity"), n)
 
 

@@ -1,8 +1,9 @@
 """The best dot products between two sets of sparse vectors, held as ``id, feature, weight`` rows.
 
-Pairs of vectors never become rows. An inverted index lists the *holders* of each feature. A task
-gets one block of *askers* and the lists of just their features, adds up the products, and emits
-only each asker's best. Where those lists are too long for a task, the index is cut into *shards*.
+Pairs of vectors never become rows. An inverted index lists the *holders* of each feature, and is
+cut into *shards* of bounded size. A task gets one block of *askers*, adds up their products with
+one shard after the other, and emits only each asker's best. Blocks and shards are written once and
+joined pair by pair. In a huge index, a block is instead sent the lists of just its own features.
 """
 
 from __future__ import annotations
@@ -15,25 +16,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.functions.numeric import RANKING_SCALE, hash_bucket
-from reelwise.kernels.sparse import MATCHES, best_in_index
+from reelwise.kernels.sparse import MATCHES, PACKED, best_in_index, best_in_shards, pack_lists
 from reelwise.operators.joins import keys_of, lookup
 from reelwise.session import core_count
 from reelwise.sources.workspace import materialize
 
-# About the most index entries that one task receives.
-TILE_ENTRIES = 4_000_000
+# About the most index entries that one task holds at a time.
+TILE_ENTRIES = 1_000_000
+
+# About the most shards that one task goes through.
+SHARDS_PER_TASK = 32
 
 # An index of up to this many tiles is sharded for all askers alike, which lets blocks be large.
-SMALL_INDEX_TILES = 32
+SMALL_INDEX_TILES = 512
 
 # In a larger index, a tile has room for at least this many askers.
 _ASKERS_PER_TILE = 16
 
 
 def best_products(
-    askers: DataFrame, holders: DataFrame, n: int, size: int, n_hubs: int = 0
+    askers: DataFrame,
+    holders: DataFrame,
+    n: int,
+    size: int,
+    n_hubs: int = 0,
+    asker_rows: int | None = None,
 ) -> DataFrame:
-    """For each asker and shard, the ``n`` best holders that share a feature and score at least 0.
+    """For each asker and task, the ``n`` best holders that share a feature and score at least 0.
 
     Args:
         askers, holders: ``id, feature, weight``.
@@ -41,6 +50,7 @@ def best_products(
         size: the most rows that either side has.
         n_hubs: with hubs, each row also carries ``hubs``, a further, dense part of its vector, or
             null if that is zero. It adds to the scores but makes no vectors meet.
+        asker_rows: how many rows the askers have, if that may be far less than ``size``.
 
     Returns:
         ``id, match_id, score, shared``, where ``shared`` counts the common features.
@@ -48,7 +58,9 @@ def best_products(
     cores = core_count(askers.sparkSession)
     tiles = max(1, math.ceil(size / TILE_ENTRIES))
     if tiles <= SMALL_INDEX_TILES:
-        return _scan(askers, holders, max(tiles, math.ceil(cores / tiles)), tiles, n, n_hubs)
+        asker_rows = size if asker_rows is None else asker_rows
+        blocks = cores * max(1, math.ceil(asker_rows / TILE_ENTRIES / cores))
+        return _sweep(askers, holders, blocks, tiles, n, n_hubs)
 
     needs = _needs(askers, holders)
     classes = needs.groupBy("shards").agg(F.sum("entries"), F.count("*"))
@@ -61,6 +73,31 @@ def best_products(
     return reduce(DataFrame.unionByName, scans)
 
 
+def _sweep(
+    askers: DataFrame, holders: DataFrame, blocks: int, shards: int, n: int, n_hubs: int
+) -> DataFrame:
+    """Join every block with every shard. Each is one row, and no copy of it is ever shuffled."""
+
+    def packed(rows: DataFrame, parts: int) -> DataFrame:
+        part = hash_bucket(parts, "id").alias("part")
+        placed = rows.select(part, "id", "feature", "weight", *(["hubs"] if n_hubs else []))
+        return (
+            placed.repartitionById(parts, "part")
+            .sortWithinPartitions("id")
+            .mapInArrow(lambda batches: pack_lists(batches, n_hubs), from_arrow_schema(PACKED))
+        )
+
+    index = materialize(packed(holders, shards).selectExpr("lists AS holders"))
+    asking = packed(askers, blocks).toDF("block", "askers").repartitionById(blocks, "block")
+    # The join streams its left side past the right one, which is a single block in each task.
+    tiles = index.coalesce(math.ceil(shards / SHARDS_PER_TASK)).crossJoin(
+        asking.hint("shuffle_replicate_nl")
+    )
+    return tiles.mapInArrow(
+        lambda batches: best_in_shards(batches, n, RANKING_SCALE), from_arrow_schema(MATCHES)
+    )
+
+
 def _needs(askers: DataFrame, holders: DataFrame) -> DataFrame:
     """How many index ``entries`` each asker needs, and into how many ``shards`` to cut them.
 
