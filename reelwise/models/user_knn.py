@@ -15,6 +15,7 @@ from reelwise.operators.cosine_search import CosineSearch, nearest_first
 from reelwise.operators.joins import lookup
 from reelwise.operators.tallies import mean_ratings
 from reelwise.operators.voting import best_voted
+from reelwise.session import freeing_shuffles
 from reelwise.sources.workspace import materialize
 
 # What a neighbour weighs. "aligned": its own similarity. "shifted": the similarity of the
@@ -55,8 +56,9 @@ class UserKnn:
     @classmethod
     def fit(cls, ratings: DataFrame, n: int = NEIGHBORS, users: DataFrame | None = None) -> UserKnn:
         """Find the ``n`` nearest users of everyone, or of a table of ``user_id``, by cosine."""
-        matrix = rating_matrix(ratings)
-        return cls(matrix, materialize(nearest_users(matrix, n, users)))
+        with freeing_shuffles(ratings.sparkSession):
+            matrix = rating_matrix(ratings)
+            return cls(matrix, materialize(nearest_users(matrix, n, users)))
 
     def for_user(self, user_id: int | None) -> UserKnn:
         """The model that answers for just this user; None stands for all users."""

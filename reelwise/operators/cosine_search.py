@@ -53,10 +53,12 @@ class CosineSearch:
         ``of`` and ``among`` are tables of ``id`` that narrow down who asks and who can be found.
         """
         askers, holders = self._only(of), self._only(among)
-        asking, held = unit_cells(self._cells, askers), self._cells
+        asking, held, asker_rows = unit_cells(self._cells, askers), self._cells, None
         if of is not None:
             held = held.join(keys_of(asking, "feature"), "feature", "left_semi")
-        found = best_products(asking, unit_cells(held, holders), n + 1, self._size, len(self._hubs))
+            asker_rows = asking.count()
+        index = unit_cells(held, holders)
+        found = best_products(asking, index, n + 1, self._size, len(self._hubs), asker_rows)
         found = found.toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.

@@ -1,10 +1,14 @@
 """The searches stay exact within bounded memory and disk."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 
 from reelwise.kernels.arrays import to_lists
+from reelwise.models.user_knn import UserKnn
 from reelwise.operators import inverted_index
+from reelwise.sources.tables import Tables
 from tests.comparing import rows_of
 
 
@@ -21,3 +25,15 @@ def test_an_asker_gets_one_list_from_many_shards(spark, monkeypatch):
     best = np.argsort(-scores, kind="stable")[:, :3]
     expected = [(one, other, scores[one, other]) for one in range(100) for other in best[one]]
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_fitting_neighbours_frees_its_large_shuffles(spark, larger_dir):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in disks.localDirsString() for path in Path(top).glob("*/*.data")}
+
+    before = shuffle_files()
+    model = UserKnn.fit(Tables(spark, larger_dir).usable_ratings)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
+    assert model.neighbors.count() == 19 * model.matrix.select("user_id").distinct().count()
