@@ -8,7 +8,9 @@ import pyarrow as pa
 from reelwise.kernels.arrays import to_lists
 from reelwise.models.user_knn import UserKnn
 from reelwise.operators import inverted_index
+from reelwise.plans import updating
 from reelwise.sources.tables import Tables
+from reelwise.sources.workspace import shared_folder
 from tests.comparing import rows_of
 
 
@@ -37,3 +39,11 @@ def test_fitting_neighbours_frees_its_large_shuffles(spark, larger_dir):
     model = UserKnn.fit(Tables(spark, larger_dir).usable_ratings)
     assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
     assert model.neighbors.count() == 19 * model.matrix.select("user_id").distinct().count()
+
+
+def test_a_refresh_keeps_no_tables_of_its_searches(spark, odd_dir, out):
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "reelwise")
+    before = set(scratch.glob("*"))
+    assert not updating.refresh_user_neighbors(spark, odd_dir, out).isEmpty()
+    left = [spark.read.parquet(str(path)).columns for path in set(scratch.glob("*")) - before]
+    assert left == [["user_id", "events"]]
