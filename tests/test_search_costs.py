@@ -1,10 +1,12 @@
 """The searches stay exact within bounded memory and disk."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
+from reelwise.kernels import dense, sparse
 from reelwise.kernels.arrays import to_lists
 from reelwise.models.user_knn import UserKnn
 from reelwise.operators import inverted_index
@@ -47,3 +49,30 @@ def test_a_refresh_keeps_no_tables_of_its_searches(spark, odd_dir, out):
     assert not updating.refresh_user_neighbors(spark, odd_dir, out).isEmpty()
     left = [spark.read.parquet(str(path)).columns for path in set(scratch.glob("*")) - before]
     assert left == [["user_id", "events"]]
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_does_not_grow_with_the_shards_of_an_index():
+    def packed(part):
+        ids, features = np.arange(20_000) // 4 + part * 5000, np.arange(20_000)
+        columns = [np.full(20_000, part), ids, features, np.full(20_000, part + 1.0)]
+        rows = pa.table(columns, ["part", "id", "feature", "weight"])
+        return next(sparse.pack_lists(rows.to_batches(999), 0))["lists"]
+
+    def search(shards):
+        names = ["block", "askers", "holders"]
+        tiles = (pa.record_batch([[0], packed(0), packed(part)], names) for part in range(shards))
+        return pa.Table.from_batches(sparse.best_in_shards(tiles, 1, 1e9))
+
+    search(1)
+    _, with_few = with_peak_bytes(lambda: search(4))
+    found, with_many = with_peak_bytes(lambda: search(40))
+    assert sorted(rows_of(found)) == [(one, one + 39 * 5000, 160.0, 4) for one in range(5000)]
+    assert with_many < 1.2 * with_few
