@@ -5,6 +5,8 @@ A product in single precision finds each query's few contenders, which are then
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +26,13 @@ WINNERS = pa.schema(
 _QUERIES_AT_ONCE = 512
 _ITEMS_AT_ONCE = 4096
 _CONTENDERS_AT_ONCE = 200_000
+_SCORED_AT_ONCE = 8192
 _MIN_GROUPS = 64
 _TINY = 1e-100
 
+# In single precision, products below this size may lose all their digits.
+_UNDERFLOW = 1e-30
+
 
 class _Tile:
     """The items from longest to shortest."""
@@ -60,31 +66,47 @@ def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.T
         at_once = np.clip(_CONTENDERS_AT_ONCE // farthest, 1, _QUERIES_AT_ONCE)
         batch, waiting = probes.take(waiting[:at_once]), waiting[at_once:]
         eligible = np.flatnonzero(tile.earlier_copies < farthest)
-        row, item = _contenders(batch, tile, eligible, tolerance=2 / scale if scale else 0.0)
-
-        # Adding from left to right gives equal vectors equal scores, in whichever tile they lie.
-        scores = (to_matrix(batch["features"])[row] * tile.vectors[item]).cumsum(axis=1)[:, -1]
-        order = np.lexsort((tile.ids[item], -(np.rint(scores * scale) if scale else scores), row))
-        row, item, scores = row[order], item[order], scores[order]
+        row, item, scores = _winners(batch, tile, eligible, scale)
         places, wanted = position_in_run(row) + 1, batch["wanted"].to_numpy()[row]
         columns = [batch["query_id"].take(row), places, tile.ids[item], scores, wanted]
-        found.append(pa.table(columns, WINNERS).filter(places <= wanted))
+        found.append(pa.table(columns, WINNERS))
     return pa.concat_tables(found).combine_chunks()
 
 
+def _winners(
+    probes: pa.Table, tile: _Tile, eligible: np.ndarray, scale: float | None
+) -> list[np.ndarray]:
+    """Probe, item and exact score of each probe's best, in order, however many items nearly tie."""
+    queries, wanted = to_matrix(probes["features"]), probes["wanted"].to_numpy()
+    best = [np.empty(0, int), np.empty(0, int), np.empty(0)]
+    for rows, items in _contenders(probes, tile, eligible, tolerance=2 / scale if scale else 0.0):
+        found, cuts = [best], range(_SCORED_AT_ONCE, len(rows), _SCORED_AT_ONCE)
+        for row, item in zip(np.split(rows, cuts), np.split(items, cuts)):
+            # Adding from left to right gives equal vectors equal scores, whatever their tile.
+            sums = (queries[row] * tile.vectors[item]).cumsum(axis=1)
+            found.append([row, item, sums[:, -1].copy()])
+        row, item, scores = columns = [np.concatenate(parts) for parts in zip(*found)]
+        order = np.lexsort((tile.ids[item], -(np.rint(scores * scale) if scale else scores), row))
+        kept = order[position_in_run(row[order]) < wanted[row[order]]]
+        best = [column[kept] for column in columns]
+    return best
+
+
 def _contenders(
     probes: pa.Table, tile: _Tile, eligible: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of probe and item whose rough score, scaled to at most 1, leaves them a chance.
 
     A probe stops once the items are too short to reach its cutoff. The cutoff is the ``wanted``-th
     largest maximum of some disjoint groups of items, which is far cheaper than sorting the scores.
+    The pairs come in portions of bounded size.
     """
     queries, wanted = to_matrix(probes["features"]), probes["wanted"].to_numpy()
     lengths = np.maximum(np.linalg.norm(queries, axis=1), _TINY)
     directions, units = (queries / lengths[:, None]).astype(np.float32), lengths * tile.lengths[0]
     is_zero = ~queries.any(axis=1)
-    slack = 4 * (queries.shape[1] + 2) * np.finfo(np.float32).eps + ~is_zero * tolerance / units
+    rounding = 2 * (queries.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    slack = ~is_zero * tolerance / units
     cutoff = np.clip(probes["floor"].to_numpy() / units - slack, -2, 2)
 
     barred_row = np.repeat(np.arange(len(queries)), list_lengths(probes["barred"]))
@@ -100,26 +122,39 @@ def _contenders(
         scores[barred] = -np.inf
         return scores
 
+    def still_contending(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
+        row, item, at_most = map(np.concatenate, zip(*found))
+        return row[at_most >= cutoff[row]], item[at_most >= cutoff[row]]
+
     groups = max(_MIN_GROUPS, 2 * min(int(wanted.max()), len(eligible)))
     step = max(1, _ITEMS_AT_ONCE // groups) * groups
-    maxima = np.full((len(queries), groups), -np.inf, dtype=np.float32)
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    maxima = np.full((len(queries), groups), -np.inf)
+    found = []
     for items in np.split(eligible, range(step, len(eligible), step)):
-        active = np.flatnonzero(cutoff <= tile.lengths[items[0]] / tile.lengths[0])
+        # Rounding errors shrink with the items, so short items are told apart as well as long ones.
+        longest = tile.lengths[items[0]] / tile.lengths[0]
+        error = rounding * longest + _UNDERFLOW
+        active = np.flatnonzero(cutoff <= longest + error)
         if not len(active):
             break
         scores = rough_scores(items, active)
         if missing := -len(items) % groups:
             scores = np.pad(scores, ((0, missing), (0, 0)), constant_values=-np.inf)
         grouped = scores.reshape(-1, groups, len(active))
-        tops = grouped.max(axis=0)
-        maxima[active] = np.maximum(maxima[active], tops.T)
+        tops = grouped.max(axis=0).astype(np.float64)
+        maxima[active] = np.maximum(maxima[active], tops.T - error)
         last = np.sort(maxima[active])[np.arange(len(active)), -np.minimum(wanted[active], groups)]
         cutoff[active] = np.maximum(cutoff[active], last - slack[active])
 
-        group, row = np.nonzero(tops >= cutoff[active])
-        members = grouped[:, group, row]
-        member, hit = np.nonzero(members >= cutoff[active[row]])
-        found.append((active[row[hit]], items[member * groups + group[hit]], members[member, hit]))
-    row, item, score = map(np.concatenate, zip(*found))
-    return row[score >= cutoff[row]], item[score >= cutoff[row]]
+        hits = np.array(np.nonzero(tops + error >= cutoff[active]))
+        at_once = max(1, _CONTENDERS_AT_ONCE // len(grouped))
+        for group, row in np.hsplit(hits, range(at_once, hits.shape[1], at_once)):
+            at_most = grouped[:, group, row].astype(np.float64) + error
+            member, hit = np.nonzero(at_most >= cutoff[active[row]])
+            item = items[member * groups + group[hit]]
+            found.append((active[row[hit]], item, at_most[member, hit]))
+            if sum(len(rows) for rows, *_ in found) >= _CONTENDERS_AT_ONCE:
+                yield still_contending(found)
+                found = []
+    if found:
+        yield still_contending(found)

@@ -76,3 +76,23 @@ def test_memory_does_not_grow_with_the_shards_of_an_index():
     found, with_many = with_peak_bytes(lambda: search(40))
     assert sorted(rows_of(found)) == [(one, one + 39 * 5000, 160.0, 4) for one in range(5000)]
     assert with_many < 1.2 * with_few
+
+
+def test_near_ties_among_dense_vectors_take_little_memory():
+    dice = np.random.default_rng(0)
+    items, queries = 1 + dice.random((8000, 30)) * 1e-7, dice.random((200, 30))
+    probes = {
+        "query_id": np.arange(200),
+        "features": to_lists(queries),
+        "wanted": np.full(200, 5),
+        "floor": np.full(200, -np.inf),
+        "barred": pa.nulls(200, pa.list_(pa.int64())),
+    }
+    dwarfed = np.vstack([items[:1], dice.random((7999, 30)) * 1e-9])
+    for vectors in (items, dwarfed):
+        tile = pa.table({"item_id": np.arange(8000), "features": to_lists(vectors)})
+        found, peak = with_peak_bytes(lambda: dense.best_in_tile(pa.table(probes), tile, None))
+        found = found.sort_by([("query_id", "ascending"), ("place", "ascending")])
+        best = np.argsort(-queries @ vectors.T)[:, :5]
+        assert found["item_id"].to_pylist() == best.ravel().tolist()
+        assert peak < 100e6
