@@ -58,8 +58,9 @@ class CosineSearch:
             held = held.join(keys_of(asking, "feature"), "feature", "left_semi")
             asker_rows = asking.count()
         index = unit_cells(held, holders)
-        found = best_products(asking, index, n + 1, self._size, len(self._hubs), asker_rows)
-        found = found.toDF(*_MATCH)
+        found = best_products(
+            asking, index, n + 1, self._size, len(self._hubs), asker_rows, askers.count()
+        ).toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.
             found = (

@@ -24,6 +24,9 @@ from reelwise.sources.workspace import materialize
 # About the most index entries that one task holds at a time.
 TILE_ENTRIES = 1_000_000
 
+# About the most matches that the askers of one block ask for.
+BLOCK_MATCHES = 2_000_000
+
 # About the most shards that one task goes through.
 SHARDS_PER_TASK = 32
 
@@ -41,6 +44,7 @@ def best_products(
     size: int,
     n_hubs: int = 0,
     asker_rows: int | None = None,
+    n_askers: int | None = None,
 ) -> DataFrame:
     """For each asker and task, the ``n`` best holders that share a feature and score at least 0.
 
@@ -51,6 +55,7 @@ def best_products(
         n_hubs: with hubs, each row also carries ``hubs``, a further, dense part of its vector, or
             null if that is zero. It adds to the scores but makes no vectors meet.
         asker_rows: how many rows the askers have, if that may be far less than ``size``.
+        n_askers: how many askers there are, if known; otherwise their number is estimated.
 
     Returns:
         ``id, match_id, score, shared``, where ``shared`` counts the common features.
@@ -59,7 +64,10 @@ def best_products(
     tiles = max(1, math.ceil(size / TILE_ENTRIES))
     if tiles <= SMALL_INDEX_TILES:
         asker_rows = size if asker_rows is None else asker_rows
-        blocks = cores * max(1, math.ceil(asker_rows / TILE_ENTRIES / cores))
+        if n_askers is None:
+            n_askers = askers.select(F.approx_count_distinct("id")).first()[0]
+        needed = max(asker_rows / TILE_ENTRIES, n_askers * n / BLOCK_MATCHES)
+        blocks = cores * max(1, math.ceil(min(needed, n_askers) / cores))
         return _sweep(askers, holders, blocks, tiles, n, n_hubs)
 
     needs = _needs(askers, holders)
@@ -68,7 +76,8 @@ def best_products(
     for shards, entries, n_askers in classes.collect():
         asking = askers.join(needs.where(f"shards = {shards}"), "id", "left_semi")
         asked = holders.join(keys_of(asking, "feature"), "feature", "left_semi")
-        blocks = min(n_askers, math.ceil(max(cores, entries / TILE_ENTRIES) / shards))
+        needed = max(cores / shards, entries / TILE_ENTRIES / shards, n_askers * n / BLOCK_MATCHES)
+        blocks = min(n_askers, math.ceil(needed))
         scans.append(_scan(asking, asked, blocks, shards, n, n_hubs))
     return reduce(DataFrame.unionByName, scans)
 

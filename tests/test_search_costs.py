@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from reelwise.kernels import dense, sparse
 from reelwise.kernels.arrays import to_lists
@@ -96,3 +97,17 @@ def test_near_ties_among_dense_vectors_take_little_memory():
         best = np.argsort(-queries @ vectors.T)[:, :5]
         assert found["item_id"].to_pylist() == best.ravel().tolist()
         assert peak < 100e6
+
+
+@pytest.mark.parametrize("small_index_tiles", [0, 512])
+def test_short_vectors_do_not_crowd_a_task_with_matches(spark, monkeypatch, small_index_tiles):
+    monkeypatch.setattr(inverted_index, "core_count", lambda _: 1)
+    monkeypatch.setattr(inverted_index, "SMALL_INDEX_TILES", small_index_tiles)
+    monkeypatch.setattr(inverted_index, "BLOCK_MATCHES", 1000, raising=False)
+    cells = spark.range(1000).selectExpr("id", "id div 10 AS feature", "1D AS weight")
+    found = inverted_index.best_products(cells, cells, 5, 1000)
+    rows = rows_of(found.selectExpr("id", "match_id", "spark_partition_id() AS task"))
+
+    expected = [(one, one // 10 * 10 + place) for one in range(1000) for place in range(5)]
+    assert sorted(row[:2] for row in rows) == expected
+    assert np.bincount([task for *_, task in rows]).max() < 1500
