@@ -70,7 +70,8 @@ def best_in_tile(probes: pa.Table, items: pa.Table, scale: float | None) -> pa.T
         places, wanted = position_in_run(row) + 1, batch["wanted"].to_numpy()[row]
         columns = [batch["query_id"].take(row), places, tile.ids[item], scores, wanted]
         found.append(pa.table(columns, WINNERS))
-    return pa.concat_tables(found).combine_chunks()
+    # Left in small chunks, the winners go to Spark without ever being copied as a whole.
+    return pa.concat_tables(found)
 
 
 def _winners(

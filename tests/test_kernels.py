@@ -92,3 +92,20 @@ def test_sparse_tile_finds_the_true_best_with_hubs(dice):
         best = sorted(zip(-terms.sum(axis=1), ids[met], np.count_nonzero(terms, axis=1)))[:n]
         expected += [(ids[asker], other, -score, shared) for score, other, shared in best]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_the_winners_of_a_dense_tile_are_not_copied_into_one_batch():
+    dice = np.random.default_rng(0)
+    items, queries = dice.random((100, 3)), dice.random((3000, 3))
+    probes = {
+        "query_id": np.arange(3000),
+        "features": to_lists(queries),
+        "wanted": np.full(3000, 30),
+        "floor": np.full(3000, -np.inf),
+        "barred": pa.nulls(3000, pa.list_(pa.int64())),
+    }
+    tile = pa.table({"item_id": np.arange(100), "features": to_lists(items)})
+    found = dense.best_in_tile(pa.table(probes), tile, None)
+    assert max(map(len, found.to_batches())) < 20_000
+    found = found.sort_by([("query_id", "ascending"), ("place", "ascending")])
+    assert found["item_id"].to_pylist() == np.argsort(-queries @ items.T)[:, :30].ravel().tolist()
