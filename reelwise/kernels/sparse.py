@@ -59,7 +59,8 @@ class _Side:
 
     @classmethod
     def from_packed(cls, packed: pa.StructScalar) -> _Side:
-        parts = {key: np.frombuffer(packed[key].as_py(), kind) for key, kind in _ARRAYS.items()}
+        """Views of the packed arrays, which keep their whole batch in memory."""
+        parts = {key: np.frombuffer(packed[key].as_buffer(), kind) for key, kind in _ARRAYS.items()}
         return cls(**parts | {"hubs": parts["hubs"].reshape(len(parts["ids"]), -1)})
 
 
@@ -80,16 +81,19 @@ class _Leaders:
         """Take the columns of ``MATCHES`` for one group, with the askers' positions for ids."""
         if len(matches[0]):
             group = int(matches[0][0]) // self.group_size
-            self._found.setdefault(group, []).append(matches)
+            asker, match_id, score, shared = matches
+            compact = [_narrowed(asker), match_id, score, _narrowed(shared)]
+            self._found.setdefault(group, []).append(compact)
             self._counts[group] = self._counts.get(group, 0) + len(matches[0])
             if self._counts[group] >= 2 * self.n * min(self.group_size, len(self._ids)):
                 self._rank(group)
 
     def batches(self) -> Iterator[pa.RecordBatch]:
-        """Each asker's ``n`` best ``MATCHES``."""
-        for group in self._found:
-            asker, *match = self._rank(group)
-            yield pa.record_batch([self._ids[asker], *match], MATCHES)
+        """Hand over each asker's ``n`` best ``MATCHES``, and forget them."""
+        for group in list(self._found):
+            asker, match_id, score, shared = self._rank(group)
+            del self._found[group]
+            yield pa.record_batch([self._ids[asker], match_id, score, shared.astype(int)], MATCHES)
 
     def _rank(self, group: int) -> list[np.ndarray]:
         asker, match_id, score, _ = columns = [np.concatenate(c) for c in zip(*self._found[group])]
@@ -137,7 +141,8 @@ def best_in_shards(
 ) -> Iterator[pa.RecordBatch]:
     """As ``best_in_index``, over all consecutive tiles of a ``block``, holding one at a time.
 
-    A tile is a row with the packed lists of its ``askers`` and of its ``holders``.
+    A tile is a row with the packed lists of its ``holders``. The first of a block also has those
+    of the block's ``askers``.
     """
     tiles = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
     for _, own_tiles in groupby(tiles, lambda tile: tile["block"][0].as_py()):
@@ -164,10 +169,11 @@ class _Search:
     def __init__(self, askers: _Side, n: int, scale: float):
         by_asker = np.argsort(askers.owner, kind="stable")
         self._owner, self._weights = askers.owner[by_asker], askers.weights[by_asker]
-        self._list = np.repeat(np.arange(len(askers.features)), askers.lengths)[by_asker]
-        self._features, self._hubs = askers.features, askers.hubs
+        lists = np.arange(len(askers.features), dtype=np.int32)
+        self._list = np.repeat(lists, askers.lengths)[by_asker]
+        self._features, self._hubs = askers.features.copy(), askers.hubs.copy()
         self._hub_norms = np.linalg.norm(askers.hubs, axis=1)
-        self.leaders = _Leaders(askers.ids, n, scale)
+        self.leaders = _Leaders(askers.ids.copy(), n, scale)
 
     def meet(self, holders: _Side) -> None:
         """Score the pairs that share a feature, and pass on those that may be among the best."""
@@ -179,7 +185,7 @@ class _Search:
         if not len(met):
             return
         products = np.bincount(self._owner[met], list_length[self._list[met]]).astype(np.int64)
-        hub_norms = np.linalg.norm(holders.hubs, axis=1)
+        hub_norms = np.sqrt(np.vecdot(holders.hubs, holders.hubs))
 
         at_once = max(1, _SLOTS // len(holders.ids))
         slot_of = np.empty(at_once * len(holders.ids), dtype=np.int32)
@@ -220,6 +226,11 @@ class _Search:
             leaders.add([asker[high], holders.ids[holder[high]], scores[high], shared])
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0, in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _reached_by(values: np.ndarray, spans: np.ndarray, count: int) -> np.ndarray:
     """For each span of values, 0 or one that ``count`` of them reach: that many group maxima do."""
     groups = 4 * count

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from reelwise.functions.numeric import RANKING_SCALE, hash_bucket
 from reelwise.kernels.sparse import MATCHES, PACKED, best_in_index, best_in_shards, pack_lists
 from reelwise.operators.joins import keys_of, lookup
-from reelwise.session import core_count
+from reelwise.session import core_count, prefer_small_batches
 from reelwise.sources.workspace import materialize
 
 # About the most index entries that one task holds at a time.
@@ -96,13 +96,17 @@ def _sweep(
             .mapInArrow(lambda batches: pack_lists(batches, n_hubs), from_arrow_schema(PACKED))
         )
 
+    if shards > 1:
+        prefer_small_batches(holders.sparkSession)
     index = materialize(packed(holders, shards).selectExpr("lists AS holders"))
     asking = packed(askers, blocks).toDF("block", "askers").repartitionById(blocks, "block")
     # The join streams its left side past the right one, which is a single block in each task.
     tiles = index.coalesce(math.ceil(shards / SHARDS_PER_TASK)).crossJoin(
         asking.hint("shuffle_replicate_nl")
     )
-    return tiles.mapInArrow(
+    # A task needs its block only once. The low 33 bits of this id count the rows of a task.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    return tiles.withColumn("askers", F.when(is_first, F.col("askers"))).mapInArrow(
         lambda batches: best_in_shards(batches, n, RANKING_SCALE), from_arrow_schema(MATCHES)
     )
 

@@ -80,6 +80,16 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send large rows to Python one at a time, unless the owner has set a batch size.
+
+    Spark would gather 64 MB of them, and a worker holds one batch while it reads the next.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(8 * 2**20))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -111,3 +111,44 @@ def test_short_vectors_do_not_crowd_a_task_with_matches(spark, monkeypatch, smal
     expected = [(one, one // 10 * 10 + place) for one in range(1000) for place in range(5)]
     assert sorted(row[:2] for row in rows) == expected
     assert np.bincount([task for *_, task in rows]).max() < 1500
+
+
+def test_a_task_is_sent_its_askers_once(spark, monkeypatch):
+    def count_deliveries(batches, *_):
+        askers = pa.Table.from_batches(batches)["askers"]
+        counts = [[len(askers)], [len(askers) - askers.null_count], [0.0], [0]]
+        yield pa.record_batch(counts, sparse.MATCHES)
+
+    monkeypatch.setattr(inverted_index, "core_count", lambda _: 1)
+    monkeypatch.setattr(inverted_index, "TILE_ENTRIES", 100)
+    monkeypatch.setattr(inverted_index, "best_in_shards", count_deliveries)
+    cells = spark.range(500).selectExpr("id", "id div 10 AS feature", "1D AS weight")
+    found = inverted_index.best_products(cells, cells, 3, 500)
+    assert [row[:2] for row in rows_of(found)] == [(5, 1)] * 5
+
+
+def test_a_shard_is_searched_without_being_copied():
+    def packed(ids):
+        columns = [0 * ids, ids, ids, np.ones(len(ids)), to_lists(np.ones((len(ids), 32)))]
+        rows = pa.table(columns, ["part", "id", "feature", "weight", "hubs"])
+        return next(sparse.pack_lists(rows.to_batches(10_000), 32))["lists"]
+
+    shard = packed(np.arange(200_000))
+    tile = pa.record_batch([[0], packed(np.arange(3)), shard], ["block", "askers", "holders"])
+    found, peak = with_peak_bytes(lambda: list(sparse.best_in_shards([tile], 1, 1e9)))
+    assert rows_of(pa.Table.from_batches(found)) == [(one, one, 33.0, 33) for one in range(3)]
+    assert peak < shard.nbytes / 2
+
+
+def test_large_shards_reach_a_task_one_at_a_time(spark, monkeypatch):
+    def count_shards(batches, *_):
+        sizes = [len(batch) for batch in batches]
+        yield pa.record_batch([[sum(sizes)], [max(sizes)], [0.0], [0]], sparse.MATCHES)
+
+    monkeypatch.setattr(inverted_index, "core_count", lambda _: 1)
+    monkeypatch.setattr(inverted_index, "TILE_ENTRIES", 40_000)
+    monkeypatch.setattr(inverted_index, "best_in_shards", count_shards)
+    columns = ("id", "id AS feature", "1D AS weight", "array_repeat(1D, 32) AS hubs")
+    cells = spark.range(120_000).selectExpr(*columns)
+    found = inverted_index.best_products(cells.where("id = 0"), cells, 3, 120_000, 32, asker_rows=1)
+    assert [row[:2] for row in rows_of(found)] == [(3, 1)]
