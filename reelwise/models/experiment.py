@@ -76,7 +76,7 @@ class Experiment:
 
     def predictions(self, settings: AlsSettings) -> DataFrame:
         """The test tallies that the model can score, with its capped ``prediction``."""
-        return self.model(settings).score(self.split.test).drop("score")
+        return self.model(settings).score_stored(self.split.test).drop("score")
 
     def titled_rows(self, tallies: DataFrame) -> DataFrame:
         """One row per rating, with its title."""

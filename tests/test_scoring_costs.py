@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from reelwise.models.als import random_vectors
+from reelwise.models.experiment import Experiment
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import SERVING
 from reelwise.operators import least_squares
+from reelwise.operators.split import TEST, Split
 from reelwise.sources.workspace import materialize
 
 
@@ -60,3 +62,12 @@ def test_a_pair_is_shuffled_without_a_vector(spark, model, pairs, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     shuffled = sum(path.stat().st_size for path in shuffle_files() - before)
     assert 0 < shuffled / n_scored < 30 * 4 / 2
+
+
+def test_an_experiment_predicts_a_large_test_half_in_blocks(model, pairs, monkeypatch):
+    monkeypatch.setattr(least_squares, "BLOCK_ROWS", 20_000)
+    monkeypatch.setattr(Experiment, "model", lambda *_: model)
+    expected = model.score(pairs).drop("score").collect()
+    monkeypatch.setattr(FactorModel, "score", lambda *_: pytest.fail("Pairs carried vectors."))
+    experiment = Experiment("", None, Split(pairs.selectExpr("*", f"'{TEST}' AS half")), None)
+    assert sorted(experiment.predictions(SERVING).collect()) == sorted(expected)
