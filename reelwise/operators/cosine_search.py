@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numeric import rounded
 from reelwise.operators.dot_search import best_matches
-from reelwise.operators.inverted_index import best_products
+from reelwise.operators.inverted_index import best_products, long_vectors
 from reelwise.operators.joins import keys_of, lookup
 from reelwise.operators.ranking import top_n
 from reelwise.sources.workspace import materialize
@@ -44,6 +44,7 @@ class CosineSearch:
         self._hubs = choose_hubs(materialize(holders)) if most_holders > HUB_HOLDERS else []
         self._vectors = describe_vectors(cells, self._hubs)
         self._cells = cells.where(~F.col("feature").isin(self._hubs))
+        self._long = long_vectors(self._cells, self._size)
 
     def overlapping(
         self, n: int, of: DataFrame | None = None, among: DataFrame | None = None
@@ -59,7 +60,15 @@ class CosineSearch:
             asker_rows = asking.count()
         index = unit_cells(held, holders)
         found = best_products(
-            asking, index, n + 1, self._size, len(self._hubs), asker_rows, askers.count()
+            asking,
+            index,
+            n + 1,
+            self._size,
+            len(self._hubs),
+            asker_rows,
+            askers.count(),
+            long_askers=self._long,
+            long_holders=self._long,
         ).toDF(*_MATCH)
         if self._hubs:
             # A pair that both searches find has its whole score from the index.

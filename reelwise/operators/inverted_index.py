@@ -4,26 +4,32 @@ Pairs of vectors never become rows. An inverted index lists the *holders* of eac
 cut into *shards* of bounded size. A task gets one block of *askers*, adds up their products with
 one shard after the other, and emits only each asker's best. Blocks and shards are written once and
 joined pair by pair. In a huge index, a block is instead sent the lists of just its own features.
+A block or shard holds whole vectors, so those that are too long for one are scored by joins.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.numeric import RANKING_SCALE, hash_bucket
+from reelwise.functions.numeric import RANKING_SCALE, dot, hash_bucket, rounded
 from reelwise.kernels.sparse import MATCHES, PACKED, best_in_index, best_in_shards, pack_lists
 from reelwise.operators.joins import keys_of, lookup
+from reelwise.operators.ranking import top_n
 from reelwise.session import core_count, prefer_small_batches
 from reelwise.sources.workspace import materialize
 
 # About the most index entries that one task holds at a time.
 TILE_ENTRIES = 1_000_000
 
+# A vector with more entries than this is never held by one task.
+LONG_VECTOR_ENTRIES = 2_000_000
+
 # About the most matches that the askers of one block ask for.
 BLOCK_MATCHES = 2_000_000
 
@@ -37,6 +43,14 @@ SMALL_INDEX_TILES = 512
 _ASKERS_PER_TILE = 16
 
 
+def long_vectors(cells: DataFrame, size: int) -> list[int]:
+    """The few ``id`` values, among up to ``size`` rows, with too many entries for one task."""
+    if size <= LONG_VECTOR_ENTRIES:
+        return []
+    lengths = cells.groupBy("id").count()
+    return [row.id for row in lengths.where(f"count > {LONG_VECTOR_ENTRIES}").collect()]
+
+
 def best_products(
     askers: DataFrame,
     holders: DataFrame,
@@ -45,6 +59,8 @@ def best_products(
     n_hubs: int = 0,
     asker_rows: int | None = None,
     n_askers: int | None = None,
+    long_askers: Sequence[int] = (),
+    long_holders: Sequence[int] = (),
 ) -> DataFrame:
     """For each asker and task, the ``n`` best holders that share a feature and score at least 0.
 
@@ -56,10 +72,54 @@ def best_products(
             null if that is zero. It adds to the scores but makes no vectors meet.
         asker_rows: how many rows the askers have, if that may be far less than ``size``.
         n_askers: how many askers there are, if known; otherwise their number is estimated.
+        long_askers, long_holders: the ``long_vectors`` of each side.
 
     Returns:
         ``id, match_id, score, shared``, where ``shared`` counts the common features.
     """
+    found = []
+    if long_askers:
+        is_long = F.col("id").isin(*long_askers)
+        found.append(_by_joins(askers.where(is_long), holders, n, n_hubs))
+        askers = askers.where(~is_long)
+    if long_holders:
+        is_long = F.col("id").isin(*long_holders)
+        found.append(_by_joins(askers, holders.where(is_long), n, n_hubs))
+        holders = holders.where(~is_long)
+    found.append(_by_tiles(askers, holders, n, size, n_hubs, asker_rows, n_askers))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _by_joins(askers: DataFrame, holders: DataFrame, n: int, n_hubs: int) -> DataFrame:
+    """Sum a row per product, spread by feature. One of the sides must have few vectors."""
+    theirs = holders.selectExpr("id AS match_id", "feature", "weight AS their_weight")
+    pairs = (
+        askers.join(theirs, "feature")
+        .groupBy("id", "match_id")
+        .agg(F.expr("sum(weight * their_weight) AS score"), F.count("*").alias("shared"))
+    )
+    if n_hubs:
+        for side, key, name in ((askers, "id", "own"), (holders, "match_id", "theirs")):
+            hubs = side.where("hubs IS NOT NULL").selectExpr(f"id AS {key}", f"hubs AS {name}")
+            pairs = pairs.join(keys_of(hubs, key, name), key, "left")
+        common = F.expr("array_size(filter(own, (weight, hub) -> weight * theirs[hub] != 0))")
+        in_hubs = {"score": dot("own", "theirs", n_hubs), "shared": common}
+        pairs = pairs.withColumns(
+            {name: F.col(name) + F.coalesce(part, F.lit(0)) for name, part in in_hubs.items()}
+        )
+    scored = pairs.where("score >= 0 AND NOT isnan(score)")
+    return top_n(scored, ["id"], [rounded("score").desc(), "match_id"], n).select(MATCHES.names)
+
+
+def _by_tiles(
+    askers: DataFrame,
+    holders: DataFrame,
+    n: int,
+    size: int,
+    n_hubs: int,
+    asker_rows: int | None,
+    n_askers: int | None,
+) -> DataFrame:
     cores = core_count(askers.sparkSession)
     tiles = max(1, math.ceil(size / TILE_ENTRIES))
     if tiles <= SMALL_INDEX_TILES:
