@@ -28,6 +28,7 @@ _ARRAYS = {
 PACKED = pa.schema({"part": pa.int32(), "lists": pa.struct(dict.fromkeys(_ARRAYS, pa.binary()))})
 
 _PRODUCTS_AT_ONCE = 30_000
+_BUSY_PRODUCTS = 120_000
 _SLOTS = 4_000_000
 _MATCHES_AT_ONCE = 5_000
 
@@ -192,8 +193,13 @@ class _Search:
         position = np.arange(len(products))
         batch = np.cumsum(products) // _PRODUCTS_AT_ONCE
         batch += position // at_once + position // leaders.group_size
+        is_busy = products > _BUSY_PRODUCTS
+        batch += 2 * np.cumsum(is_busy) - is_busy
 
         for cells in np.split(met, np.flatnonzero(np.diff(batch[self._owner[met]])) + 1):
+            if is_busy[self._owner[cells[0]]]:
+                self._meet_alone(holders, cells, list_length, list_end)
+                continue
             lists, owner = self._list[cells], self._owner[cells].astype(np.int64)
             lengths = list_length[lists].astype(np.int64)
             steps = np.arange(lengths.sum())
@@ -225,6 +231,31 @@ class _Search:
             shared = np.bincount(slots)[kept[high]] + np.count_nonzero(in_hubs[high], axis=1)
             leaders.add([asker[high], holders.ids[holder[high]], scores[high], shared])
 
+    def _meet_alone(
+        self, holders: _Side, cells: np.ndarray, list_length: np.ndarray, list_end: np.ndarray
+    ) -> None:
+        """Add up the products of one busy asker's ``cells`` in portions, with a sum per holder."""
+        leaders, asker = self.leaders, self._owner[cells[0]]
+        sums, shared = np.zeros(len(holders.ids)), np.zeros(len(holders.ids), np.int64)
+        done = np.cumsum(list_length[self._list[cells]])
+        cuts = done.searchsorted(np.arange(_PRODUCTS_AT_ONCE, done[-1], _PRODUCTS_AT_ONCE))
+        for some in np.split(cells, cuts):
+            lists = self._list[some]
+            lengths = list_length[lists].astype(np.int64)
+            steps = np.arange(lengths.sum())
+            entry = steps + np.repeat(list_end[lists] - np.cumsum(lengths), lengths)
+            holder, weights = holders.owner.take(entry), holders.weights.take(entry)
+            np.add.at(sums, holder, np.repeat(self._weights[some], lengths) * weights)
+            np.add.at(shared, holder, 1)
+
+        met = np.flatnonzero(shared)
+        for holder in np.split(met, range(_MATCHES_AT_ONCE, len(met), _MATCHES_AT_ONCE)):
+            in_hubs = self._hubs[asker] * holders.hubs.take(holder, axis=0)
+            scores = sums[holder] + np.einsum("ij->i", in_hubs)
+            high = np.flatnonzero(scores >= leaders.floors[asker] - 2 / leaders.scale)
+            common = shared[holder[high]] + np.count_nonzero(in_hubs[high], axis=1)
+            leaders.add([asker.repeat(len(high)), holders.ids[holder[high]], scores[high], common])
+
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:
     """Whole numbers from 0, in the smallest type that holds them."""

@@ -152,3 +152,26 @@ def test_large_shards_reach_a_task_one_at_a_time(spark, monkeypatch):
     cells = spark.range(120_000).selectExpr(*columns)
     found = inverted_index.best_products(cells.where("id = 0"), cells, 3, 120_000, 32, asker_rows=1)
     assert [row[:2] for row in rows_of(found)] == [(3, 1)]
+
+
+def test_the_products_of_a_busy_asker_are_added_up_in_portions():
+    def packed(weights, hubs):
+        ids, features = np.nonzero(weights)
+        columns = [0 * ids, ids, features, weights[ids, features], to_lists(hubs[ids])]
+        rows = pa.table(columns, ["part", "id", "feature", "weight", "hubs"])
+        return next(sparse.pack_lists(rows.to_batches(10_000), 2))["lists"]
+
+    dice = np.random.default_rng(0)
+    holders, hubs = dice.integers(1, 4, (10_000, 100)) / 4, dice.integers(0, 2, (10_000, 2)) / 2
+    askers = holders[:3].copy()
+    askers[[0, 2], 1:] = 0
+    columns = [[0], packed(askers, hubs), packed(holders, hubs)]
+    tile = pa.record_batch(columns, ["block", "askers", "holders"])
+    found, peak = with_peak_bytes(lambda: list(sparse.best_in_shards([tile], 5, 1e9)))
+
+    own, theirs = np.hstack([askers, hubs[:3]]), np.hstack([holders, hubs])
+    scores, shared = own @ theirs.T, np.sign(own) @ np.sign(theirs).T
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(a, b, scores[a, b], shared[a, b]) for a in range(3) for b in best[a]]
+    assert rows_of(pa.Table.from_batches(found)) == expected
+    assert peak < 3 * holders.nbytes
