@@ -68,3 +68,11 @@ def test_long_vectors_keep_their_hub_scores(spark, short_tiles):
     scores, shared = whole @ whole.T, np.sign(whole) @ np.sign(whole).T
     expected = [(a, b, scores[a, b], shared[a, b]) for a, b in np.argwhere(weights @ weights.T)]
     assert sorted(rows_of(found)) == expected
+
+
+@pytest.mark.parametrize("name", ["als_knn_winner"])
+def test_als_is_compared_with_the_exact_neighbours(spark, skewed_dir, short_tiles, out, name):
+    compared = JOBS[name](spark, skewed_dir, out).collect()
+    assert compared and all(None not in row for row in compared)
+    stored = JOBS["knn_user_neighbors"]
+    assert_matches_sql(stored(spark, skewed_dir, out), sql_of(stored), skewed_dir)
