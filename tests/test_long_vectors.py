@@ -46,6 +46,7 @@ def short_tiles(monkeypatch):
     [
         "knn_recommend_by_sum",
         "knn_predict_test_half",
+        "knn_global_errors",
     ],
 )
 def test_job_is_exact_without_holding_a_long_vector(spark, skewed_dir, short_tiles, name):
