@@ -47,6 +47,7 @@ def short_tiles(monkeypatch):
         "knn_recommend_by_sum",
         "knn_predict_test_half",
         "knn_global_errors",
+        "knn_user_errors",
     ],
 )
 def test_job_is_exact_without_holding_a_long_vector(spark, skewed_dir, short_tiles, name):
