@@ -12,7 +12,7 @@ from reelwise.functions.ratings import PAIR
 from reelwise.models.settings import LIST_SIZE, NEIGHBORS
 from reelwise.models.user_knn import rating_matrix
 from reelwise.operators.cosine_search import CosineSearch
-from reelwise.operators.inverted_index import best_products
+from reelwise.operators.inverted_index import best_products, long_vectors
 from reelwise.operators.ranking import top_n
 from reelwise.sources.workspace import materialize
 
@@ -63,7 +63,9 @@ class ItemKnn:
         lent = self.neighbors.selectExpr("neighbor_id id", "movie_id feature", "similarity weight")
         movies = self.neighbors.where("place = 1")
         lent = lent.union(movies.selectExpr("movie_id", "movie_id", "double('-inf')"))
-        size = max(self.matrix.count(), lent.count())
-        found = best_products(self.matrix.toDF("id", "feature", "weight"), lent, n, size)
+        rated = self.matrix.toDF("id", "feature", "weight")
+        size = max(rated.count(), lent.count())
+        long_rated, long_lent = long_vectors(rated, size), long_vectors(lent, size)
+        found = best_products(rated, lent, n, size, long_askers=long_rated, long_holders=long_lent)
         best = top_n(found, ["id"], [rounded("score").desc(), "match_id"], n)
         return best.selectExpr("id AS user_id", "place", "match_id AS movie_id", "score")
