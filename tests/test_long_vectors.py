@@ -49,6 +49,7 @@ def short_tiles(monkeypatch):
         "knn_global_errors",
         "knn_user_errors",
         "item_knn_recommend",
+        "item_knn_predict",
     ],
 )
 def test_job_is_exact_without_holding_a_long_vector(spark, skewed_dir, short_tiles, name):
