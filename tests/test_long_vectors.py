@@ -74,7 +74,7 @@ def test_long_vectors_keep_their_hub_scores(spark, short_tiles):
     assert sorted(rows_of(found)) == expected
 
 
-@pytest.mark.parametrize("name", ["als_knn_winner"])
+@pytest.mark.parametrize("name", ["als_knn_winner", "als_knn_residuals"])
 def test_als_is_compared_with_the_exact_neighbours(spark, skewed_dir, short_tiles, out, name):
     compared = JOBS[name](spark, skewed_dir, out).collect()
     assert compared and all(None not in row for row in compared)
