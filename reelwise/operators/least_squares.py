@@ -149,7 +149,8 @@ class LeastSquares:
         if census.largest[key] > HOT_ID_ROWS:
             pieces = F.ceil(F.count("*") / HOT_ID_ROWS).alias("pieces")
             self._hot_ids = materialize(tallies.groupBy(key).agg(pieces).where("pieces > 1"))
-        self._fits, self._routed = Iterate(spark), Iterate(spark)
+        # The default codec only finds repeats, which exponents and routes have few of.
+        self._fits, self._routed = (Iterate(spark, compression="zstd") for _ in range(2))
         self._reply_seating = Seating(teams=1, seats=1, rounds=1)
 
     @contextmanager

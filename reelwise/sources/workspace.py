@@ -68,17 +68,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 
 class Iterate:
-    """The changing table of a loop, of which only the latest version stays on disk."""
+    """The changing table of a loop, of which only the latest version stays on disk.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    ``options`` are passed on to the Parquet writer.
+    """
+
+    def __init__(self, spark: SparkSession, **options: str):
+        self._spark, self._options = spark, options
         self._scope = _scope.get()
         self._latest: str | None = None
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Materialize ``frame``, which may read the previous version, then remove that version."""
         folder = _scratch_folder(self._spark, self._scope)
-        stored = _store(frame, self._spark, self._scope, folder)
+        stored = _store(frame, self._spark, self._scope, folder, **self._options)
         if self._latest:
             file_system, own_folder = files.locate(self._spark, self._latest)
             file_system.delete(own_folder, True)
@@ -87,11 +90,15 @@ class Iterate:
 
 
 def _store(
-    frame: DataFrame, spark: SparkSession, scope: str | None, folder: str | None = None
+    frame: DataFrame,
+    spark: SparkSession,
+    scope: str | None,
+    folder: str | None = None,
+    **options: str,
 ) -> DataFrame:
     folder = folder or _scratch_folder(spark, scope)
     # Without dictionaries a file is quicker to write, and its size says more about its rows.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    frame.write.option("parquet.enable.dictionary", "false").options(**options).parquet(folder)
     if not scope:
         file_system, own_folder = files.locate(spark, folder)
         file_system.deleteOnExit(own_folder)
