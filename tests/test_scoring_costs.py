@@ -8,7 +8,7 @@ from reelwise.models.als import random_vectors
 from reelwise.models.experiment import Experiment
 from reelwise.models.factors import FactorModel
 from reelwise.models.settings import SERVING
-from reelwise.operators import least_squares
+from reelwise.operators import dot_search, least_squares
 from reelwise.operators.split import TEST, Split
 from reelwise.sources.workspace import materialize
 
@@ -71,3 +71,25 @@ def test_an_experiment_predicts_a_large_test_half_in_blocks(model, pairs, monkey
     monkeypatch.setattr(FactorModel, "score", lambda *_: pytest.fail("Pairs carried vectors."))
     experiment = Experiment("", None, Split(pairs.selectExpr("*", f"'{TEST}' AS half")), None)
     assert sorted(experiment.predictions(SERVING).collect()) == sorted(expected)
+
+
+def test_seen_movies_of_unreached_tiles_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(dot_search, "TILE_ITEMS", 100)
+    users = spark.range(100).selectExpr("id AS user_id", "array(1F) AS features")
+    movies = spark.range(2000).selectExpr("id AS movie_id", "array(float(id)) AS features")
+    seen = spark.range(100_000).selectExpr("id % 100 AS user_id", "id div 100 * 2 + 1 AS movie_id")
+    model, seen = FactorModel(materialize(users), materialize(movies)), materialize(seen)
+    tiles = materialize(model.movie_tiles())
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in disks.localDirsString() for path in Path(top).glob("*/*.data")}
+
+    before = shuffle_files()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lists = model.recommend(seen, 1, tiles=tiles).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(lists) == [(user, 1, 1998, 1998.0) for user in range(100)]
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
