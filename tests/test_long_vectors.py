@@ -23,7 +23,9 @@ def skewed_dir(tmp_path_factory):
     pairs = np.argwhere(rated).tolist()
     ratings = [(user, movie, dice.integers(1, 11) / 2, None) for user, movie in pairs]
     movies = [(movie, f"Movie {movie}", None) for movie in range(80)]
-    return write_tables(tmp_path_factory.mktemp("skewed"), ratings=ratings, movies=movies)
+    requests = [(number, *divmod(number, 80), None) for number in range(800)]
+    folder = tmp_path_factory.mktemp("skewed")
+    return write_tables(folder, ratings=ratings, movies=movies, score_requests=requests)
 
 
 @pytest.fixture
